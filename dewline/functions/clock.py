@@ -47,6 +47,11 @@ def micros(duration: timedelta) -> int:
     return duration // MICROSECOND
 
 
+def from_micros(since_epoch: int) -> datetime:
+    """The instant that Spark's ``unix_micros`` gives this number for."""
+    return EPOCH + since_epoch * MICROSECOND
+
+
 def instant(moment: datetime) -> str:
     """A timestamp literal."""
     return f"timestamp_micros({micros(as_utc(moment) - EPOCH)})"

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from dewline.functions.clock import DAY, floor_to, months_before
+from dewline.functions.clock import months_before
 from dewline.jobs.refresh import refresh_rollups
 from dewline.sources.store import Store
 
@@ -26,14 +26,10 @@ def apply_retention(store: Store, as_of: datetime, retention: Retention = Retent
     Expired days leave the table at once. Their files are removed if this process wrote them.
     The folders that earlier runs wrote are returned instead, for the storage's owner to remove.
     """
-    left_behind = []
-    for table, months in (
-        (store.readings, retention.reading_months),
-        (store.heartbeats, retention.heartbeat_months),
-    ):
-        first_kept_day = floor_to(months_before(as_of, months), DAY)
-        left_behind += table.drop(table.folders(end=first_kept_day))
-    return left_behind
+    return [
+        *store.readings.expire(months_before(as_of, retention.reading_months)),
+        *store.heartbeats.expire(months_before(as_of, retention.heartbeat_months)),
+    ]
 
 
 def run_maintenance(store: Store, as_of: datetime, retention: Retention = Retention()) -> list[str]:

@@ -1,7 +1,8 @@
 """Keeping the stored rollups in step with the stored readings.
 
 Buckets are always recomputed from the readings and never added to, because a correction must
-also be able to take back an earlier minimum or maximum.
+also be able to take back an earlier minimum or maximum. For the same reason, a bucket is final
+once its readings have expired: a straggler must not replace the statistics of all the others.
 """
 
 from collections.abc import Sequence
@@ -56,6 +57,7 @@ def refresh_rollup(
     rollup = rollup_of_width(width)
     table = store.rollup(rollup)
     start, end = refresh_window(rollup, as_of, start_offset, end_offset)
+    start = max(start, store.readings.complete_since() or start)
     sources, targets = store.readings.folders(start, end), table.folders(start, end)
     refresh = {"start": start.isoformat(), "end": end.isoformat(), "sources": sources}
 
@@ -112,24 +114,19 @@ def backfill_stale_rollups(
     written before the readings, so that a run which is cut short finds the same work again.
     """
     key, hour = [MAC, "time"], [MAC, "bucket_start"]
-    reach, _ = refresh_window(HOURLY, as_of)
-    late = last_write_wins(
-        admitted(arrivals.where(within("time", None, reach)), store.devices.read()), key
-    )
+    period = store.readings.complete_since(), refresh_window(HOURLY, as_of)[0]
+    late = last_write_wins(admitted(arrivals.where(within("time", *period)), store.devices.read()), key)
     stored = store.readings.read_folders(
-        store.readings.folders(end=reach), keep=partial(_in_buckets_of, changes=late, rollup=HOURLY)
+        store.readings.folders(*period),
+        hidden=True,
+        keep=partial(_in_buckets_of, changes=late, rollup=HOURLY),
     )
     measures = "struct(temperature, humidity)"
     merged = materialize(
-        stored.selectExpr(*key, f"{measures} AS old")
-        .join(late.selectExpr(*key, f"{measures} AS new"), key, "full")
-        .selectExpr(
-            *key,
-            "coalesce(new, old).temperature AS temperature",
-            "coalesce(new, old).humidity AS humidity",
-            "old IS NULL AS added",
-            "old != new AS changed",
-        )
+        stored.selectExpr(*key, f"{measures} AS old", "seq AS old_seq")
+        .join(late.selectExpr(*key, f"{measures} AS new", "seq"), key, "full")
+        .selectExpr(*key, "old", "if(new IS NULL OR seq < old_seq, old, new) AS final")
+        .selectExpr(*key, "final.*", "old IS NULL AS added", "old != final AS changed")
     )
     changes = merged.where("added OR changed")
 

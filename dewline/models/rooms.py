@@ -46,7 +46,8 @@ def cluster_daily_profiles(readings: DataFrame, clusters: int = 5, seed: int = 0
         assigned = profiles.selectExpr("*", "0 AS cluster_id")
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        k_means = KMeans(predictionCol="cluster_id", k=clusters, maxIter=100, seed=seed)
+        # The default solver fails when there are fewer distinct profiles than clusters.
+        k_means = KMeans(predictionCol="cluster_id", k=clusters, maxIter=100, seed=seed, solver="row")
         assigned = k_means.fit(points).transform(points)
 
     centre = f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)})"

@@ -1,8 +1,9 @@
 """An extract of a fleet: one folder with a Parquet file or folder per table.
 
 It holds a snapshot of the four core tables, and the traffic and the registration requests that
-came after the snapshot. The two instants below are those of the sample fleet, and are the
-default clocks of the queries.
+came after the snapshot. A query that needs only core tables takes the folder of a store as well.
+
+The two instants below are those of the sample fleet, and are the default clocks of the queries.
 """
 
 import posixpath
@@ -13,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dewline import schemas
 from dewline.concurrency import run_together
+from dewline.functions.clock import within
 from dewline.sources.scratch import new_folder
 from dewline.sources.store import Store
+from dewline.sources.table import table_exists
 
 SNAPSHOT_TIME = datetime(2024, 1, 30, 18, 10, tzinfo=UTC)
 TRAFFIC_END = datetime(2024, 1, 31, 6, 10, tzinfo=UTC)
@@ -33,8 +36,18 @@ SCHEMAS = {
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One table of the extract, with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(posixpath.join(folder, f"{table}.parquet"))
+    """One table with its declared schema, from an extract or from a store that has it."""
+    return read_period(spark, folder, table, None, None)
+
+
+def read_period(
+    spark: SparkSession, folder: str, table: str, start: datetime | None, end: datetime | None
+) -> DataFrame:
+    """The rows of a series whose ``time`` lies in ``[start, end)``."""
+    if table_exists(spark, folder, table):
+        return Store(spark, folder).open(table).read(start, end)
+    rows = spark.read.schema(SCHEMAS[table]).parquet(posixpath.join(folder, f"{table}.parquet"))
+    return rows.where(within("time", start, end)) if start or end else rows
 
 
 def read_all(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:

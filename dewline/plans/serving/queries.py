@@ -5,10 +5,17 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dewline.functions.clock import DAY, within
+from dewline.functions.clock import DAY
 from dewline.jobs import export, serving
 from dewline.operators import rollups, views
-from dewline.plans.extract import SNAPSHOT_TIME, TRAFFIC_END, read, read_all, scratch_store
+from dewline.plans.extract import (
+    SNAPSHOT_TIME,
+    TRAFFIC_END,
+    read,
+    read_all,
+    read_period,
+    scratch_store,
+)
 from dewline.sources.scratch import new_folder
 
 
@@ -26,7 +33,7 @@ def recent_hourly_stats(
     spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """The hourly statistics of the last 24 hours, the open hour included, newest first."""
-    recent = read(spark, folder, "sensor_data").where(within("time", as_of - views.LOOKBACK, None))
+    recent = read_period(spark, folder, "sensor_data", as_of - views.LOOKBACK, None)
     return views.recent_hourly_stats(rollups.sensor_data_hourly(recent), as_of)
 
 
@@ -34,7 +41,8 @@ def measurements_per_device(
     spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """The number of readings of each device in the last 24 hours."""
-    return views.measurements_per_device(read(spark, folder, "sensor_data"), as_of)
+    recent = read_period(spark, folder, "sensor_data", as_of - views.LOOKBACK, None)
+    return views.measurements_per_device(recent, as_of)
 
 
 def register_views(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -62,7 +70,8 @@ def device_history(
     end: datetime = SNAPSHOT_TIME,
 ) -> DataFrame:
     """One device's readings and heartbeats over a period, newest first."""
-    readings, heartbeats = read_all(spark, folder, "sensor_data", "device_heartbeats")
+    readings = read_period(spark, folder, "sensor_data", start, end)
+    heartbeats = read_period(spark, folder, "device_heartbeats", start, end)
     return views.device_history(readings, heartbeats, mac, start, end)
 
 

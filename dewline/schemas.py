@@ -60,7 +60,7 @@ DEVICES = StructType([
 
 READINGS = StructType([
     StructField("time", TimestampType(), False),
-    _text(MAC, MAC_LENGTH, False),
+    StructField(MAC, StringType(), False),
     StructField("temperature", FloatType()),
     StructField("humidity", FloatType()),
     StructField("reception_time", TimestampType()),
@@ -68,7 +68,7 @@ READINGS = StructType([
 
 HEARTBEATS = StructType([
     StructField("time", TimestampType(), False),
-    _text(MAC, MAC_LENGTH, False),
+    StructField(MAC, StringType(), False),
     StructField("rssi", IntegerType()),
     StructField("free_heap", IntegerType()),
     StructField("uptime", IntegerType()),

@@ -16,7 +16,8 @@ from pyspark.sql.types import (
 from dewline import schemas
 from dewline.operators.rollups import MEASURES, Rollup
 from dewline.schemas import MAC
-from dewline.sources.table import Table, TableSpec, saved_spec, table_names
+from dewline.sources import files
+from dewline.sources.table import Table, TableSpec, saved_spec, table_exists
 
 
 def _series(name: str, schema: StructType) -> TableSpec:
@@ -95,7 +96,8 @@ class Store:
 
     def tables(self) -> list[Table]:
         """Every table that exists."""
-        return [self.open(name) for name in table_names(self.spark, self.root)]
+        names = files.list_names(self.spark, self.root)
+        return [self.open(name) for name in names if table_exists(self.spark, self.root, name)]
 
     def progress_folder(self, job: str) -> str:
         """Where a streaming job keeps its checkpoint: with the tables that it belongs to."""

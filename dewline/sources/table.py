@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from dewline.functions.clock import DAY, EPOCH, MICROSECOND, as_utc, utc_day, within
+from dewline.functions.clock import DAY, EPOCH, MICROSECOND, as_utc, floor_to, utc_day, within
 from dewline.functions.expressions import named
 from dewline.operators.versions import last_write_wins
 from dewline.sources import files
@@ -197,16 +197,25 @@ class Table:
         if layered := _sharing_a_day(self.folders()):
             self.rewrite(layered, lambda rows: rows)
 
-    def drop(self, folders: Sequence[str]) -> list[str]:
-        """Take folders out of the table, and off the storage if this process wrote them.
+    def expire(self, cutoff: datetime) -> list[str]:
+        """Drop the days that lie wholly before ``cutoff``, without reading a row.
 
-        Returns the paths that earlier runs wrote. They are left for their owner to remove.
+        Their folders are removed from the storage if this process wrote them. Those that earlier
+        runs wrote are returned instead, for the owner of the storage to remove.
         """
+        first_kept_day = floor_to(cutoff, DAY)
+        folders = self.folders(end=first_kept_day)
         if folders:
-            self._publish(removed=folders)
+            horizon = max(first_kept_day, self.complete_since() or first_kept_day)
+            self._publish(removed=folders, notes={"complete_since": horizon.isoformat()})
         paths = [f"{self.path}/{folder}" for folder in folders]
         return [path for path in paths if not files.remove_own(self.spark, path)]
 
+    def complete_since(self) -> datetime | None:
+        """The instant before which rows have expired, if any have."""
+        noted = self.version().notes.get("complete_since")
+        return noted and datetime.fromisoformat(noted)
+
     def unused_paths(self) -> list[str]:
         """Folders on the storage that are not in the current version: replaced or unfinished."""
         used = set(self.folders())
@@ -295,10 +304,9 @@ class Table:
         return f"{self.path}/_versions/{number:010d}.json"
 
 
-def table_names(spark: SparkSession, root: str) -> list[str]:
-    """The names of the tables that exist under ``root``."""
-    names = files.list_names(spark, root)
-    return [name for name in names if _latest_version_file(spark, posixpath.join(root, name))]
+def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether there is a table of this name under ``root``."""
+    return _latest_version_file(spark, posixpath.join(root, name)) is not None
 
 
 def saved_spec(spark: SparkSession, root: str, name: str) -> TableSpec:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from dewline.functions.clock import MICROSECOND, as_utc, within
-from dewline.jobs.ingest import computed_once
+from dewline.functions.clock import MICROSECOND, as_utc, from_micros, instant, within
+from dewline.functions.expressions import named
 from dewline.operators.alerts import silences, temperature_alerts
 from dewline.operators.registry import from_registered
 from dewline.schemas import MAC
@@ -32,10 +32,7 @@ OFFLINE_ALERTS = TableSpec(
     day_of="last_heard",
 )
 LAST_HEARD = TableSpec(
-    "last_heard",
-    StructType().add(MAC, "string").add("heard_at", "timestamp"),
-    key=(MAC,),
-    newest_by=("heard_at",),
+    "last_heard", StructType().add(MAC, "string").add("heard_at", "timestamp"), key=(MAC,)
 )
 
 _TEMPERATURE_ALERT = (
@@ -60,38 +57,27 @@ def track_offline_alerts(
 ) -> StreamingQuery:
     """Alert on each device not heard for 30 minutes, and close the alert when it returns.
 
-    Batches must come in reception order. Any device's heartbeat moves the clock; when none
-    comes, :func:`raise_overdue_alerts` does. Heartbeats received after ``until`` are ignored.
+    Batches should come in reception order. Any heartbeat moves the clock, and when none comes,
+    :func:`raise_overdue_alerts` does. Heartbeats received after ``until`` are ignored.
     """
-    state = store.table(LAST_HEARD)
-    in_time = within("reception_time", None, until and until + MICROSECOND)
 
     def process(batch: DataFrame, number: int) -> None:
-        before = state.version()
-        if before.notes.get("batch") == number:
+        if store.table(LAST_HEARD).version().notes.get("batch") == number:
             return
-        heard = from_registered(batch.where(in_time), store.devices.read())
-        signs = heard.selectExpr(MAC, "reception_time AS heard_at")
-        with computed_once(silences(signs.unionByName(state.read_folders(before.folders)))) as found:
-            clock = found.selectExpr("max(unix_micros(last_heard))").first()[0]
-            if clock is None:
-                return
-            # A heartbeat at the very instant of the clock may still be in the next batch.
-            fell_due = f"unix_micros(offline_at) < {clock}"
-            if "clock" in before.notes:
-                fell_due += f" AND unix_micros(offline_at) >= {before.notes['clock']}"
-            store.table(OFFLINE_ALERTS).put(found.where(f"recovered_at IS NOT NULL OR {fell_due}"))
-            latest = found.where("recovered_at IS NULL").selectExpr(MAC, "last_heard AS heard_at")
-            state.rewrite(before.folders, lambda _: latest, {"batch": number, "clock": clock})
-
-    return start_job(arrivals, store, "offline_alerts", process, every)
+        (clock,) = batch.selectExpr("max(unix_micros(reception_time))").first()
+        if clock is not None:
+            heard = from_registered(batch, store.devices.read())
+            signs = heard.selectExpr(MAC, "reception_time AS heard_at")
+            _advance(store, signs, from_micros(clock), {"batch": number})
+
+    in_time = arrivals.where(within("reception_time", None, until and until + MICROSECOND))
+    return start_job(in_time, store, "offline_alerts", process, every)
 
 
 def raise_overdue_alerts(store: Store, as_of: datetime) -> None:
-    """Raise the alerts due by ``as_of``, once all heartbeats received by then are processed."""
-    alerts = store.table(OFFLINE_ALERTS)
-    due = within("offline_at", None, as_utc(as_of) + MICROSECOND)
-    alerts.insert_new(silences(store.table(LAST_HEARD).read()).where(due))
+    """Raise the alerts due by ``as_of``. Call it between runs of :func:`track_offline_alerts`."""
+    no_signs = store.table(LAST_HEARD).read_folders([])
+    _advance(store, no_signs, as_utc(as_of) + MICROSECOND, {})
 
 
 def track_temperature_alerts(
@@ -111,3 +97,20 @@ def track_temperature_alerts(
         state.rewrite(before.folders, lambda _: still_open, {"batch": number})
 
     return start_job(arrivals, store, "temperature_alerts", process, every)
+
+
+def _advance(store: Store, signs: DataFrame, clock: datetime, notes: dict) -> None:
+    """Take in new signs of life, given that every sign before ``clock`` has now been seen."""
+    state = store.table(LAST_HEARD)
+    before = state.version()
+    previous = datetime.fromisoformat(before.notes["clock"]) if before.notes else None
+    if previous:
+        # A sign that comes out of order counts from now, so it still closes an alert it missed.
+        signs = signs.selectExpr(MAC, f"greatest(heard_at, {instant(previous)}) AS heard_at")
+        clock = max(clock, previous)
+    signs = signs.unionByName(state.read_folders(before.folders))
+
+    fell_due = within("offline_at", previous, clock)
+    store.table(OFFLINE_ALERTS).put(silences(signs).where(f"recovered_at IS NOT NULL OR {fell_due}"))
+    latest = signs.groupBy(MAC).agg(*named(heard_at="max(heard_at)"))
+    state.rewrite(before.folders, lambda _: latest, {**notes, "clock": clock.isoformat()})

@@ -8,8 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from dewline.concurrency import run_together
-from dewline.functions.clock import EPOCH, MICROSECOND
-from dewline.functions.expressions import named
+from dewline.functions.clock import MICROSECOND, from_micros
 from dewline.functions.heartbeats import reported
 from dewline.operators.series import with_trailing
 from dewline.schemas import MAC
@@ -19,6 +18,9 @@ from dewline.streaming.runner import start_job
 
 SIGNAL_SPAN = timedelta(minutes=5)
 
+# The first delay at which a heartbeat no longer counts for a reading.
+_REACH = SIGNAL_SPAN + MICROSECOND
+
 # A micro-batch covers minutes, so it needs far shorter slices than a history does.
 _SLICE_WIDTH = timedelta(seconds=10)
 
@@ -80,23 +82,22 @@ def track_readings_with_signal(
     )
 
     def process(batch: DataFrame, _number: int) -> None:
-        received = "unix_micros(reception_time)"
-        spans = batch.groupBy("is_reading").agg(*named(lo=f"min({received})", hi=f"max({received})"))
-        due = {
-            row.is_reading: (EPOCH + row.lo * MICROSECOND, EPOCH + (row.hi + 1) * MICROSECOND)
-            for row in spans.collect()
-        }
-        if not due:
+        received, of_signal = "unix_micros(reception_time)", "FILTER (WHERE NOT is_reading)"
+        first, last, first_signal, last_signal = batch.selectExpr(
+            f"min({received})",
+            f"max({received})",
+            f"min({received}) {of_signal}",
+            f"max({received}) {of_signal}",
+        ).first()
+        if first is None:
             return
-        affected = batch.where("is_reading").selectExpr(*_READING_COLUMNS)
-        if False in due:
-            first, end = due[False]
-            earlier = matched.read(first, end + SIGNAL_SPAN).selectExpr(*_READING_COLUMNS)
-            affected = affected.unionByName(earlier)
 
+        affected = batch.where("is_reading").selectExpr(*_READING_COLUMNS)
+        if first_signal is not None:
+            reached = matched.read(from_micros(first_signal), from_micros(last_signal) + _REACH)
+            affected = affected.unionByName(reached.selectExpr(*_READING_COLUMNS))
         new_signals = batch.where("NOT is_reading").selectExpr(*RECEIVED_SIGNALS.schema.names)
-        starts, ends = zip(*due.values())
-        nearby = signals.read(min(starts) - SIGNAL_SPAN, max(ends) + SIGNAL_SPAN)
+        nearby = signals.read(from_micros(first) - SIGNAL_SPAN, from_micros(last) + _REACH)
         run_together(
             store.spark,
             partial(matched.put, with_recent_signal(affected, new_signals.unionByName(nearby))),

@@ -48,16 +48,19 @@ def start_job(
     )
 
 
-def run_until_stopped(
-    query: StreamingQuery, stop: threading.Event, when_idle: Callable[[], None] = lambda: None
-) -> None:
+def run_until_stopped(query: StreamingQuery, stop: threading.Event) -> None:
     """Wait for a job, raising its failure. Once ``stop`` is set, end it after the running batch."""
-    try:
-        while not stop.is_set() and not query.awaitTermination(_POLL_SECONDS):
-            if not query.status["isTriggerActive"]:
-                when_idle()
+
+    def last_batch() -> int | None:
         progress = query.lastProgress
-        while query.isActive and query.status["isTriggerActive"] and query.lastProgress == progress:
+        return progress and progress["batchId"]
+
+    try:
+        while not stop.is_set():
+            if query.awaitTermination(_POLL_SECONDS):
+                return
+        done = last_batch()
+        while query.isActive and query.status["isTriggerActive"] and last_batch() == done:
             query.awaitTermination(_POLL_SECONDS)
     finally:
         query.stop()
