@@ -47,8 +47,8 @@ def _init(store: Store, options: argparse.Namespace) -> None:
     """Create a store, and optionally load the core tables of an extract and roll them up."""
     bootstrap.create_store(store)
     if options.extract:
-        names = ("sites", "devices", "sensor_data", "device_heartbeats")
-        bootstrap.initialize_store(store, *extract.read_all(store.spark, options.extract, *names))
+        dump = extract.read_all(store.spark, options.extract, *extract.CORE_TABLES)
+        bootstrap.initialize_store(store, *dump)
         for rollup in ROLLUPS:
             refresh.build_rollup(store, rollup, store.readings.read(), until=options.as_of)
         _deliver(bootstrap.load_report(store).orderBy("table_name", "chunk"), options)
@@ -56,7 +56,9 @@ def _init(store: Store, options: argparse.Namespace) -> None:
 
 def _register_sites(store: Store, options: argparse.Namespace) -> None:
     """Add the sites in a folder of requests."""
-    registration.register_sites(store, _source(store, options, schemas.SITE_REQUESTS), options.as_of)
+    registration.register_sites(
+        store, _source(store, options, schemas.SITE_REQUESTS), options.as_of
+    )
 
 
 def _register_devices(store: Store, options: argparse.Namespace) -> None:
@@ -113,10 +115,15 @@ def _maintain(store: Store, options: argparse.Namespace) -> None:
 
 
 def _unused(store: Store, _options: argparse.Namespace) -> None:
-    """Print the folders that no table uses. A write that is still running is among them."""
+    """Print the paths that were replaced, expired or abandoned over six hours ago."""
     _print_lines([path for table in store.tables() for path in table.unused_paths()])
 
 
+def _usage(store: Store, options: argparse.Namespace) -> None:
+    """Show the files, bytes and rows of each table and day."""
+    _deliver(maintenance.storage_usage(store).orderBy("table_name", "day"), options)
+
+
 def _export(store: Store, options: argparse.Namespace) -> None:
     """Export the readings received since the last export, and print the new folder."""
     readings, devices = store.readings.read(), store.devices.read()
@@ -127,7 +134,9 @@ def _export(store: Store, options: argparse.Namespace) -> None:
 def _dashboard(store: Store, options: argparse.Namespace) -> None:
     """Ingest a folder of message files, refresh the rollups and show every device."""
     messages = _source(store, options, schemas.MESSAGES)
-    _deliver(serving.messages_to_dashboard(store, messages, options.as_of, _rules(options)), options)
+    _deliver(
+        serving.messages_to_dashboard(store, messages, options.as_of, _rules(options)), options
+    )
 
 
 def _sql(store: Store, options: argparse.Namespace) -> None:
@@ -158,7 +167,9 @@ def _ingestor(store: Store, options: argparse.Namespace) -> None:
         refresh.refresh_rollups(store, wall_clock())
 
     with _stop_on_signal() as stop:
-        job = ingestor.ingest_stream(messages, store, _rules(options), options.every, refresh_rollups)
+        job = ingestor.ingest_stream(
+            messages, store, _rules(options), options.every, refresh_rollups
+        )
         run_until_stopped(job, stop)
 
 
@@ -230,6 +241,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_retention, _clock, _months)
     command(_maintain, _clock, _months)
     command(_unused)
+    command(_usage, _output)
 
     exporting = command(_export)
     exporting.add_argument("--target", required=True, type=_folder, help="folder of the exports")
@@ -284,7 +296,9 @@ def _trigger(parser: argparse.ArgumentParser) -> None:
 
 
 def _output(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--output", type=_folder, help="new folder for the whole result, as Parquet")
+    parser.add_argument(
+        "--output", type=_folder, help="new folder for the whole result, as Parquet"
+    )
     parser.add_argument("--rows", type=int, default=50, help="rows to show without --output")
 
 

@@ -1,8 +1,9 @@
 """Reading the fields of a decoded JSON payload, whose types the firmware does not guarantee.
 
-These expressions read two columns. ``fields`` maps each top-level key to its value as text, and
-answers nearly every question. The Variant ``doc`` settles the rare ones that depend on a value's
-JSON type. None of them raises an error, whatever the payload holds.
+These expressions read the Variant ``doc``, which keeps an absent key, a null and a quoted number
+apart. Extracting a value is costly, so they use the text that :func:`extract_text` has put in a
+column, and go back to ``doc`` only in the rare cases that depend on the JSON type. None of them
+raises an error, whatever the payload holds.
 """
 
 # Strings that count as numbers.
@@ -13,9 +14,14 @@ TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
 
+def extract_text(name: str, condition: str = "true") -> str:
+    """The column :func:`text_of` a field, filled for the rows that meet the condition."""
+    return f"if({condition}, try_variant_get(doc, '$.{name}', 'string'), NULL) AS {text_of(name)}"
+
+
 def text_of(name: str) -> str:
     """A field as text, whatever its type; null if it is absent or a JSON null."""
-    return f"fields['{name}']"
+    return f"_{name}_text"
 
 
 def is_string(name: str) -> str:
@@ -60,7 +66,7 @@ def as_boolean_text(name: str, default: bool) -> str:
     text = text_of(name)
     return f"""CASE
         WHEN {text} IN ('true', 'false') THEN {text}
-        WHEN {text} IS NULL THEN if(map_contains_key(fields, '{name}'), NULL, '{default}')
+        WHEN {text} IS NULL THEN if(try_variant_get(doc, '$.{name}') IS NULL, '{default}', NULL)
         WHEN NOT {is_string(name)} THEN 'wrong type'
         WHEN {_is_one_of(text, TRUE_WORDS)} THEN 'true'
         WHEN {_is_one_of(text, FALSE_WORDS)} THEN 'false'

@@ -48,7 +48,9 @@ def load_report(store: Store) -> DataFrame:
 
     def tagged(table: Table, rows: DataFrame, loaded: bool) -> DataFrame:
         chunk = f"string({utc_day('time')})" if table.spec.day_of else "'all'"
-        return rows.select(*named(table_name=f"'{table.spec.name}'", chunk=chunk, loaded=str(loaded)))
+        return rows.select(
+            *named(table_name=f"'{table.spec.name}'", chunk=chunk, loaded=str(loaded))
+        )
 
     parts = []
     for table in _core_tables(store):

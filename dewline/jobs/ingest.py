@@ -27,7 +27,9 @@ from dewline.sources.store import Store
 from dewline.sources.table import Table, day_of
 
 
-def ingest_messages(store: Store, messages: DataFrame, rules: MessageRules = MessageRules()) -> None:
+def ingest_messages(
+    store: Store, messages: DataFrame, rules: MessageRules = MessageRules()
+) -> None:
     """Upsert the readings and heartbeats in a batch of messages, and quarantine the rest."""
     with computed_once(check_messages(messages, store.devices.read(), rules)) as checked:
         readings, heartbeats = route_messages(checked)

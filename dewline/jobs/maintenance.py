@@ -1,11 +1,16 @@
-"""Retention, and the daily cycle that it is part of."""
+"""Retention, the daily cycle that it is part of, and how much space the store takes."""
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
+
+from pyspark.sql import DataFrame
 
 from dewline.functions.clock import months_before
+from dewline.functions.expressions import named
 from dewline.jobs.refresh import refresh_rollups
 from dewline.sources.store import Store
+from dewline.sources.table import Table
 
 
 @dataclass(frozen=True)
@@ -43,3 +48,30 @@ def run_maintenance(store: Store, as_of: datetime, retention: Retention = Retent
         table.compact()
     refresh_rollups(store, as_of)
     return left_behind
+
+
+def storage_usage(store: Store) -> DataFrame:
+    """The files, bytes and rows that each table occupies per day, replaced versions included.
+
+    The day is null for a table that is not partitioned. No column of the files is read.
+    """
+
+    def files_of(table: Table) -> DataFrame:
+        location = named(
+            table_name=f"'{table.spec.name}'",
+            day="day" if table.spec.day_of else "date(NULL)",
+            path="_metadata.file_path",
+            size="_metadata.file_size",
+        )
+        return table.scan(table.folders()).select(*location)
+
+    filled = [files_of(table) for table in store.tables() if table.folders()]
+    if not filled:
+        raise LookupError(f"nothing has been written to {store.root}")
+    return (
+        reduce(DataFrame.unionByName, filled)
+        .groupBy("table_name", "day", "path", "size")
+        .count()
+        .groupBy("table_name", "day")
+        .agg(*named(file_count="count(*)", total_bytes="sum(size)", row_count="sum(count)"))
+    )

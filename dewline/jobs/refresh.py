@@ -12,7 +12,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from dewline.concurrency import run_together
-from dewline.functions.clock import DAY, EPOCH, MINUTE, bucket_start, floor_to, within
+from dewline.functions.clock import MINUTE, bucket_start, floor_to, within
 from dewline.functions.expressions import named
 from dewline.jobs.ingest import upsert_readings
 from dewline.operators.registry import admitted
@@ -31,7 +31,7 @@ from dewline.operators.versions import last_write_wins
 from dewline.schemas import MAC
 from dewline.sources.scratch import materialize
 from dewline.sources.store import Store
-from dewline.sources.table import Table, TableSpec, day_of
+from dewline.sources.table import Table, TableSpec, day_of, folders_between
 
 
 def build_rollup(
@@ -49,62 +49,48 @@ def refresh_rollup(
     start_offset: timedelta = REFRESH_REACH,
     end_offset: timedelta = timedelta(0),
 ) -> None:
-    """Recompute the buckets that lie wholly in ``[as_of - start_offset, as_of - end_offset)``.
+    """Update the buckets that lie wholly in ``[as_of - start_offset, as_of - end_offset)``.
 
-    Buckets outside the window keep their values, also on the window's first and last day. A day
-    is skipped if the previous refresh covered it and no reading has been written to it since.
+    All other buckets keep their values. The work follows the change and not the size of the
+    window: of the buckets that the previous refresh covered, only those are recomputed to which
+    a reading has been written since.
     """
     rollup = rollup_of_width(width)
-    table = store.rollup(rollup)
+    table, readings = store.rollup(rollup), store.readings
     start, end = refresh_window(rollup, as_of, start_offset, end_offset)
-    start = max(start, store.readings.complete_since() or start)
-    sources, targets = store.readings.folders(start, end), table.folders(start, end)
-    refresh = {"start": start.isoformat(), "end": end.isoformat(), "sources": sources}
-
-    previous = table.version().notes.get("refresh")
-    days = {day_of(folder) for folder in [*sources, *targets]}
-    stale = {day for day in days if not (previous and _still_fresh(day, previous, refresh))}
-    if not stale:
-        return
-
-    readings = store.readings.read_folders([f for f in sources if day_of(f) in stale])
-    fresh = roll_up(readings.where(within("time", start, end)), rollup)
-    table.rewrite(
-        [folder for folder in targets if day_of(folder) in stale],
-        lambda stored: stored.where(f"NOT {within('bucket_start', start, end)}").unionByName(fresh),
-        notes={"refresh": refresh},
+    start = max(start, readings.complete_since() or start)
+    sources = readings.folders(start, end)
+
+    previous = table.version().notes
+    covered_from, covered_until = (
+        min(max(datetime.fromisoformat(previous[edge]), start), end) if previous else start
+        for edge in ("start", "end")
     )
+    stale = [
+        readings.read(*period)
+        for period in ((start, covered_from), (covered_until, end))
+        if folders_between(sources, *period)
+    ]
+    covered = folders_between(sources, covered_from, covered_until)
+    if new := sorted(set(covered).difference(previous.get("sources", ()))):
+        changes = readings.scan(new).where(within("time", covered_from, covered_until))
+        days = set(map(day_of, new))
+        touched = partial(_in_buckets_of, changes=changes, rollup=rollup)
+        stale.append(readings.read_folders([f for f in covered if day_of(f) in days], keep=touched))
+
+    if stale:
+        table.put(
+            roll_up(reduce(DataFrame.unionByName, stale), rollup),
+            notes={"start": start.isoformat(), "end": end.isoformat(), "sources": sources},
+        )
 
 
 def refresh_rollups(store: Store, as_of: datetime) -> None:
-    """Refresh both rollups over the last seven days. Meant to be scheduled every five minutes."""
+    """Refresh both rollups over the last seven days. Meant to be run every five minutes."""
     refreshes = (partial(refresh_rollup, store, rollup.width, as_of) for rollup in ROLLUPS)
     run_together(store.spark, *refreshes)
 
 
-def refresh_touched_buckets(
-    store: Store, rollup: Rollup, written: Sequence[str], as_of: datetime
-) -> None:
-    """The refresh for a stream, after an upsert of readings has ``written`` these folders.
-
-    Within the refresh window, it recomputes only the buckets that the upsert touched and those
-    that have closed since the previous call.
-    """
-    table = store.rollup(rollup)
-    start, end = refresh_window(rollup, as_of)
-    noted = table.version().notes.get("closed_until", start.isoformat())
-    done_until = min(max(datetime.fromisoformat(noted), start), end)
-
-    readings = store.readings.read(done_until, end)
-    if start < done_until:
-        days = {day_of(folder) for folder in written}
-        changes = store.readings.read_folders(written).where(within("time", start, done_until))
-        folders = [f for f in store.readings.folders(start, done_until) if day_of(f) in days]
-        keep = partial(_in_buckets_of, changes=changes, rollup=rollup)
-        readings = readings.unionByName(store.readings.read_folders(folders, keep=keep))
-    table.put(roll_up(readings, rollup), notes={"closed_until": end.isoformat()})
-
-
 def backfill_stale_rollups(
     store: Store, arrivals: DataFrame, as_of: datetime, rollups: Sequence[Rollup] = ROLLUPS
 ) -> DataFrame:
@@ -115,7 +101,8 @@ def backfill_stale_rollups(
     """
     key, hour = [MAC, "time"], [MAC, "bucket_start"]
     period = store.readings.complete_since(), refresh_window(HOURLY, as_of)[0]
-    late = last_write_wins(admitted(arrivals.where(within("time", *period)), store.devices.read()), key)
+    out_of_reach = arrivals.where(within("time", *period))
+    late = last_write_wins(admitted(out_of_reach, store.devices.read()), key)
     stored = store.readings.read_folders(
         store.readings.folders(*period),
         hidden=True,
@@ -156,7 +143,8 @@ def stored_buckets(store: Store) -> DataFrame:
 def rebuild_long_term_rollups(store: Store) -> Table:
     """Replace the stored daily, weekly and monthly statistics, from the stored hourly rollup."""
     periods = long_term_rollups(store.rollup(HOURLY).read(hidden=True))
-    table = store.table(TableSpec("long_term_rollups", periods.schema, (MAC, "grain", "period_start")))
+    key = (MAC, "grain", "period_start")
+    table = store.table(TableSpec("long_term_rollups", periods.schema, key))
     table.rewrite(table.folders(), lambda _: periods)
     return table
 
@@ -174,19 +162,3 @@ def _in_buckets_of(readings: DataFrame, changes: DataFrame, rollup: Rollup) -> D
     bucket = f"{bucket_start('time', rollup.width)} AS _bucket"
     touched = changes.selectExpr(MAC, bucket).distinct()
     return readings.selectExpr("*", bucket).join(touched, [MAC, "_bucket"], "left_semi")
-
-
-def _still_fresh(day: int, previous: dict, current: dict) -> bool:
-    """Whether the previous refresh saw the same readings on a day and covered as much of it."""
-    midnight = EPOCH + day * DAY
-
-    def seen(refresh: dict) -> tuple[list[str], datetime, datetime]:
-        return (
-            [folder for folder in refresh["sources"] if day_of(folder) == day],
-            max(datetime.fromisoformat(refresh["start"]), midnight),
-            min(datetime.fromisoformat(refresh["end"]), midnight + DAY),
-        )
-
-    sources_then, start_then, end_then = seen(previous)
-    sources_now, start_now, end_now = seen(current)
-    return sources_then == sources_now and start_then <= start_now and end_now <= end_then

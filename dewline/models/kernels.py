@@ -20,6 +20,9 @@ def cheapest_cuts(values: np.ndarray, penalty: float) -> list[int]:
     pruning of Killick, Fearnhead and Eckley (JASA 2012), run from the end of the series.
     """
     size = len(values)
+    if values.var() * size <= penalty:
+        return [0]
+
     totals = np.concatenate(([0.0], np.cumsum(values)))
     # The sum of the squared values is the same for every split, so it is left out of the cost.
     cost = np.zeros(size + 1)

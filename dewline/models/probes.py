@@ -60,7 +60,8 @@ def detect_level_shifts(readings: DataFrame, penalty: float = 100) -> DataFrame:
         .groupBy(MAC)
         .applyInPandas(
             lambda hours: kernels.level_segments(hours, penalty),
-            f"{MAC} string, first_hour long, last_hour long, hour_count long, avg_temperature double",
+            f"{MAC} string, first_hour long, last_hour long, hour_count long,"
+            " avg_temperature double",
         )
         .selectExpr(
             MAC,

@@ -45,7 +45,7 @@ _DROPOUT_FEATURES = {
 }
 
 _ANY_MISSING = " OR ".join(f"{reported(metric)} IS NULL" for metric in METRIC_DEFAULTS)
-_STILL_UP = "uptime > previous.uptime AND previous.uptime > 0 AND free_heap > 0 AND previous.free_heap > 0"
+_STILL_UP = "uptime > previous.uptime AND previous.uptime > 0 AND heap_lost IS NOT NULL"
 
 # Each symptom, as a value that rises with the trouble, and the least difference in it that
 # matters. The latter stands in for the fleet's spread where nearly all devices are alike.
@@ -53,7 +53,7 @@ _SYMPTOMS = {
     "weak_signal": (f"-avg({reported('rssi')})", 3),
     "low_memory": (f"-avg({reported('min_heap')})", 5000),
     "memory_leak": (
-        f"""3600 * sum(if({_STILL_UP}, previous.free_heap - free_heap, 0))
+        f"""3600 * sum(if({_STILL_UP}, heap_lost, 0))
             / greatest(sum(if({_STILL_UP}, uptime - previous.uptime, 0)), 6 * 3600)""",
         500,
     ),
@@ -79,7 +79,10 @@ def predict_device_dropout(heartbeats: DataFrame, split: datetime, end: datetime
     no label looks past it. ``went_offline`` is what really happened.
     """
     signals = heartbeats.where(within("time", None, end + OFFLINE_AFTER + MICROSECOND)).selectExpr(
-        MAC, "time", f"{bucket_number('time', HOUR)} AS hour", f"double({reported('rssi')}) AS signal"
+        MAC,
+        "time",
+        f"{bucket_number('time', HOUR)} AS hour",
+        f"double({reported('rssi')}) AS signal",
     )
     frames = {
         "usual_signal": over([MAC], "hour", EARLIER_ROWS),
@@ -122,7 +125,8 @@ def heartbeat_anomaly_ranking(heartbeats: DataFrame, devices: DataFrame) -> Data
     """
     plausible = slice_by_time(heartbeats.where(plausible_time("time")))
     observed = materialize(
-        with_neighbours(plausible, [MAC], "time", ["uptime", "free_heap"])
+        with_neighbours(plausible, [MAC], "time", ["uptime", f"{reported('free_heap')} AS heap"])
+        .selectExpr("*", f"bigint(previous.heap) - {reported('free_heap')} AS heap_lost")
         .groupBy(MAC)
         .agg(*named(heartbeat_count="count(*)", **{n: text for n, (text, _) in _SYMPTOMS.items()}))
         .join(devices.selectExpr(MAC, "site_ref"), MAC)
@@ -160,5 +164,6 @@ def _fit_risk(training: DataFrame) -> str:
     assembled = VectorAssembler(inputCols=features, outputCol="features").transform(cells)
     regression = LogisticRegression(weightCol="count", regParam=1 / (stayed + dropped), tol=1e-5)
     model = regression.fit(assembled)
-    terms = (f"{weight}D * {name}" for weight, name in zip(model.coefficients.toArray().tolist(), features))
+    weights = model.coefficients.toArray().tolist()
+    terms = (f"{weight}D * {name}" for weight, name in zip(weights, features))
     return f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))"

@@ -47,7 +47,9 @@ def cluster_daily_profiles(readings: DataFrame, clusters: int = 5, seed: int = 0
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))
         # The default solver fails when there are fewer distinct profiles than clusters.
-        k_means = KMeans(predictionCol="cluster_id", k=clusters, maxIter=100, seed=seed, solver="row")
+        k_means = KMeans(
+            predictionCol="cluster_id", k=clusters, maxIter=100, seed=seed, solver="row"
+        )
         assigned = k_means.fit(points).transform(points)
 
     centre = f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)})"
@@ -134,7 +136,8 @@ def impute_missing_humidity(readings: DataFrame, held_out_hour: int | None = Non
     ).first()
 
     slope = f"(sxy + {_SLOPE_EVIDENCE} * {fleet_slope}D) / {evidence}"
-    line = f"coalesce(usual_humidity + {slope} * (temperature - usual_temperature), {fleet_humidity}D)"
+    own_line = f"usual_humidity + {slope} * (temperature - usual_temperature)"
+    line = f"coalesce({own_line}, {fleet_humidity}D)"
     return lookup(usable.where(f"NOT {known}"), lines, [MAC], "left", spread_by="time").selectExpr(
         MAC,
         "time",

@@ -68,8 +68,9 @@ def temperature_alerts(arrivals: DataFrame, devices: DataFrame, still_open: Data
             "cleared": ("min", "if(hot, NULL, struct(seq, reception_time))"),
             "peak_temperature": ("max", "temperature"),
         },
+        having="raised IS NOT NULL",
     )
-    return runs.where("raised IS NOT NULL").selectExpr(
+    return runs.selectExpr(
         "raised.seq AS raised_seq",
         MAC,
         "raised.reception_time AS raised_at",

@@ -16,6 +16,7 @@ from dewline.operators.rollups import REFRESH_REACH
 from dewline.operators.series import SLICE, slice_by_quantiles, slice_by_time, with_neighbours
 from dewline.operators.views import both_kinds
 from dewline.schemas import MAC
+from dewline.sources.scratch import materialize
 
 # How often the rollups are meant to be refreshed. A row that takes longer misses a refresh.
 REFRESH_PERIOD = timedelta(minutes=5)
@@ -103,7 +104,9 @@ def payload_field_profile(identified: DataFrame) -> DataFrame:
         .groupBy("kind", MAC, *named(shape=shape))
         .agg(
             *named(
-                message_count="count(*)", first_seen="min(received_at)", last_seen="max(received_at)"
+                message_count="count(*)",
+                first_seen="min(received_at)",
+                last_seen="max(received_at)",
             )
         )
         .selectExpr("*", "inline_outer(shape)")
@@ -143,13 +146,14 @@ def ingestion_lag_daily(readings: DataFrame, heartbeats: DataFrame) -> DataFrame
             "kind",
             *named(day=utc_day("reception_time"), lag=micros_between("time", "reception_time")),
         )
+        .transform(quantiles.histogram, group, "lag")
     )
     counts = lags.groupBy(*group).agg(
         *named(
-            row_count="count(*)",
-            ahead_count="count_if(lag < 0)",
-            over_5_minutes=f"count_if(lag > {micros(REFRESH_PERIOD)})",
-            over_7_days=f"count_if(lag > {micros(REFRESH_REACH)})",
+            row_count="sum(frequency)",
+            ahead_count="sum(if(lag < 0, frequency, 0))",
+            over_5_minutes=f"sum(if(lag > {micros(REFRESH_PERIOD)}, frequency, 0))",
+            over_7_days=f"sum(if(lag > {micros(REFRESH_REACH)}, frequency, 0))",
         )
     )
     positions = {f"p{percent}": quantiles.percentile_position(percent) for percent in (50, 99)}
@@ -169,22 +173,26 @@ def reading_gaps(
 ) -> DataFrame:
     """The intervals between readings that exceed both limits; usual is the device's median."""
     times = slice_by_time(readings.where(plausible_time("time")).selectExpr(MAC, "time"))
-    intervals = with_neighbours(times, [MAC], "time", ["time"]).selectExpr(
-        MAC,
-        "time AS gap_start",
-        "next.time AS gap_end",
-        f"{micros_between('time', 'next.time')} AS length",
+    intervals = materialize(
+        with_neighbours(times, [MAC], "time", ["time"]).selectExpr(
+            MAC, "time AS gap_start", f"{micros_between('time', 'next.time')} AS length"
+        )
     )
     # One device's intervals add up to at most 30 years, so they cover few distinct seconds.
     _, by_second = quantiles.duration_bins("length")
-    usual = quantiles.values_at(
-        intervals, [MAC], "length", {"usual": quantiles.MIDDLE["lower_middle"]}, [by_second]
-    )
+    lengths = quantiles.histogram(intervals, [MAC], "length")
+    position = {"usual": quantiles.MIDDLE["lower_middle"]}
+    usual = measured(quantiles.values_at(lengths, [MAC], "length", position, [by_second]))
+
     candidates = intervals.where(f"length > {micros(at_least)}")
     return (
-        lookup(candidates, measured(usual), [MAC], "inner", spread_by="gap_start")
+        lookup(candidates, usual, [MAC], "inner", spread_by="gap_start")
         .where(f"length > {times_usual} * usual")
         .selectExpr(
-            MAC, "gap_start", "gap_end", "length / 1e6 AS gap_seconds", "usual / 1e6 AS usual_seconds"
+            MAC,
+            "gap_start",
+            "timestamp_micros(unix_micros(gap_start) + length) AS gap_end",
+            "length / 1e6 AS gap_seconds",
+            "usual / 1e6 AS usual_seconds",
         )
     )

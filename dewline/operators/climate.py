@@ -118,7 +118,8 @@ def site_peer_deviation(readings: DataFrame, devices: DataFrame) -> DataFrame:
     def with_median_by_counting(local_devices: DataFrame) -> DataFrame:
         placed = at_sites(means, local_devices, spread_by="bucket_start")
         positions = {**quantiles.MIDDLE, "last_required": str(MIN_PEERS)}
-        middles = quantiles.values_at(placed, site_hour, "mean", positions, ["floor(mean * 1000)"])
+        counted = quantiles.histogram(placed, site_hour, "mean")
+        middles = quantiles.values_at(counted, site_hour, "mean", positions, ["floor(mean * 1000)"])
         return lookup(placed, middles, site_hour, "inner", spread_by=MAC).selectExpr(
             *placed.columns,
             "last_required IS NOT NULL AS has_peers",

@@ -95,14 +95,14 @@ def heap_leak_trend(
 def signal_quality_daily(heartbeats: DataFrame, devices: DataFrame) -> DataFrame:
     """Signal strength per site and day, over the heartbeats that report one."""
     group = ["site_ref", "day"]
-    signals = at_sites(
-        heartbeats.selectExpr(MAC, "time", f"{utc_day('time')} AS day", f"{reported('rssi')} AS rssi"),
-        devices,
-        spread_by="time",
+    signals = at_sites(heartbeats, devices, spread_by="time").selectExpr(
+        "site_ref", MAC, f"{utc_day('time')} AS day", f"{reported('rssi')} AS rssi"
     )
     totals = (
         signals.groupBy(*group, MAC)
-        .agg(*named(sent="count(*)", measured="count(rssi)", total="sum(rssi)", weakest="min(rssi)"))
+        .agg(
+            *named(sent="count(*)", measured="count(rssi)", total="sum(rssi)", weakest="min(rssi)")
+        )
         .groupBy(*group)
         .agg(
             *named(
@@ -114,7 +114,8 @@ def signal_quality_daily(heartbeats: DataFrame, devices: DataFrame) -> DataFrame
             )
         )
     )
-    middles = quantiles.values_at(signals, group, "rssi", quantiles.MIDDLE)
+    levels = quantiles.histogram(signals, group, "rssi")
+    middles = quantiles.values_at(levels, group, "rssi", quantiles.MIDDLE)
     return totals.join(middles, group, "left").selectExpr(
         *group,
         "heartbeat_count",
@@ -129,14 +130,17 @@ def signal_quality_daily(heartbeats: DataFrame, devices: DataFrame) -> DataFrame
 def clock_drift_daily(heartbeats: DataFrame) -> DataFrame:
     """Each device's exact median clock offset per day of reception, and its change overnight."""
     group = [MAC, "day"]
-    offsets = heartbeats.where("reception_time IS NOT NULL").selectExpr(
-        MAC,
-        "ntp_sync",
-        f"{utc_day('reception_time')} AS day",
-        f"{micros_between('reception_time', 'time')} AS ahead",
+    offsets = (
+        heartbeats.where("reception_time IS NOT NULL")
+        .selectExpr(
+            "*",
+            f"{utc_day('reception_time')} AS day",
+            f"{micros_between('reception_time', 'time')} AS ahead",
+        )
+        .transform(quantiles.histogram, group, "ahead", unsynced="count_if(NOT ntp_sync)")
     )
     counts = offsets.groupBy(*group).agg(
-        *named(heartbeat_count="count(*)", unsynced_count="count_if(NOT ntp_sync)")
+        *named(heartbeat_count="sum(frequency)", unsynced_count="sum(unsynced)")
     )
     middles = quantiles.values_at(
         offsets, group, "ahead", quantiles.MIDDLE, quantiles.duration_bins("ahead")
@@ -192,6 +196,5 @@ def shared_power_groups(heartbeats: DataFrame, devices: DataFrame) -> DataFrame:
 def _between_reboots(heartbeats: DataFrame, aggregates: Aggregates) -> DataFrame:
     """Aggregate each run of heartbeats in which the uptime never falls."""
     usable = heartbeats.where(f"uptime > 0 AND {plausible_time('time')}")
-    return summarize_runs(
-        slice_by_time(usable), [MAC], "time", ["uptime"], "this.uptime < previous.uptime", aggregates
-    )
+    rebooted = "this.uptime < previous.uptime"
+    return summarize_runs(slice_by_time(usable), [MAC], "time", ["uptime"], rebooted, aggregates)

@@ -18,7 +18,8 @@ def stuck_sensors(
 ) -> DataFrame:
     """Long runs of readings that are equal in both measures. Incomplete readings are skipped."""
     measures = ["temperature", "humidity"]
-    runs = summarize_runs(
+    duration = micros_between("run_start", "run_end")
+    return summarize_runs(
         slice_by_time(readings.dropna(subset=measures)),
         [MAC],
         "time",
@@ -30,9 +31,8 @@ def stuck_sensors(
             "reading_count": ("sum", "1"),
             **{measure: ("min", measure) for measure in measures},
         },
+        having=f"reading_count >= {min_readings} AND {duration} >= {micros(min_duration)}",
     )
-    duration = micros_between("run_start", "run_end")
-    return runs.where(f"reading_count >= {min_readings} AND {duration} >= {micros(min_duration)}")
 
 
 def temperature_excursions(
@@ -45,7 +45,8 @@ def temperature_excursions(
     """Lasting runs of readings above ``limit``, each with its peak and the device's site."""
     pause = micros_between("previous.time", "this.time")
     judged = readings.where(GOOD_TEMPERATURE).selectExpr("*", f"temperature > {limit} AS above")
-    runs = summarize_runs(
+    duration = micros_between("excursion_start", "excursion_end")
+    lasting = summarize_runs(
         slice_by_time(judged),
         [MAC],
         "time",
@@ -58,9 +59,8 @@ def temperature_excursions(
             "reading_count": ("sum", "1"),
             "peak": ("min", "struct(-temperature AS coldness, time)"),
         },
+        having=f"too_warm AND {duration} >= {micros(min_duration)}",
     )
-    duration = micros_between("excursion_start", "excursion_end")
-    lasting = runs.where(f"too_warm AND {duration} >= {micros(min_duration)}")
     sites = devices.selectExpr(MAC, "site_ref")
     return lookup(lasting, sites, [MAC], "left", spread_by="excursion_start").selectExpr(
         MAC,

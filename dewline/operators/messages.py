@@ -84,28 +84,24 @@ def parse_topics(messages: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> Dat
 
 
 def decode_payloads(messages: DataFrame) -> DataFrame:
-    """Decode each payload that is exactly one JSON object in UTF-8.
-
-    Adds the object as the Variant ``doc``, and its top-level values as text in the map ``fields``.
-    """
+    """Add the Variant ``doc`` for each payload that is exactly one JSON object in UTF-8."""
     # Spark's parser ignores whatever follows the first value. So the payload is parsed as the first
     # item of an array whose second item is the payload's own hash, which the parser reaches only
     # if nothing but white space follows.
     seal = "xxhash64(payload)"
     sealed = f"try_parse_json(concat('[', try_validate_utf8(string(payload)), ',', {seal}, ']'))"
-    whole = f"try_variant_get(_sealed, '$[1]', 'bigint') = {seal}"
+    whole = rf"try_variant_get(_sealed, '$[1]', 'bigint') = {seal} AND payload RLIKE r'\A\s*\{{'"
     decoded = messages.selectExpr("*", f"{sealed} AS _sealed").selectExpr(
-        *messages.columns,
-        f"if({whole}, try_variant_get(_sealed, '$[0]'), NULL) AS doc",
-        "try_cast(doc AS map<string, string>) AS fields",
+        *messages.columns, f"if({whole}, try_variant_get(_sealed, '$[0]'), NULL) AS doc"
     )
-    return refuse(decoded, bad_payload="fields IS NULL")
+    return refuse(decoded, bad_payload="doc IS NULL")
 
 
 def match_identity(messages: DataFrame) -> DataFrame:
-    """Require the payload's ``device_id`` to be a string equal to the MAC of the topic."""
-    matches = f"{payload.text_of('device_id')} <=> {MAC} AND {payload.is_string('device_id')}"
-    return refuse(messages, device_mismatch=f"NOT ({matches})")
+    """Add the payload's ``device_id``, and require it to be a string equal to the topic's MAC."""
+    claimed = messages.selectExpr("*", "try_variant_get(doc, '$.device_id', 'string') AS device_id")
+    matches = f"device_id <=> {MAC} AND {payload.is_string('device_id')}"
+    return refuse(claimed, device_mismatch=f"NOT ({matches})")
 
 
 def identify_messages(messages: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
@@ -125,11 +121,13 @@ def project_readings(messages: DataFrame) -> DataFrame:
         *(f"{payload.text_of(name)} IS NULL" for name in _MEASURES),
         payload.is_blank("timestamp"),
     ]
+    required = (*_MEASURES, "timestamp")
+    texts = (payload.extract_text(name, _IS_READING) for name in required)
     return refuse(
-        messages.selectExpr("*", *measures),
+        messages.selectExpr("*", *texts).selectExpr("*", *measures),
         missing_field=f"{_IS_READING} AND ({' OR '.join(gaps)})",
         bad_number=f"{_IS_READING} AND (temperature IS NULL OR humidity IS NULL)",
-    )
+    ).drop(*map(payload.text_of, required))
 
 
 def project_heartbeats(messages: DataFrame) -> DataFrame:
@@ -138,11 +136,13 @@ def project_heartbeats(messages: DataFrame) -> DataFrame:
     They stay text until :func:`enforce_columns` converts them, because a value of the wrong
     type is reported only for a registered sender.
     """
-    texts = {name: payload.as_integer_text(name, value) for name, value in METRIC_DEFAULTS.items()}
-    texts["ntp_sync"] = payload.as_boolean_text("ntp_sync", default=False)
-    metrics = (f"if({_IS_HEARTBEAT}, {text}, NULL) AS {name}" for name, text in texts.items())
+    values = {name: payload.as_integer_text(name, value) for name, value in METRIC_DEFAULTS.items()}
+    values["ntp_sync"] = payload.as_boolean_text("ntp_sync", default=False)
+    texts = (payload.extract_text(name, _IS_HEARTBEAT) for name in values)
+    metrics = (f"if({_IS_HEARTBEAT}, {value}, NULL) AS {name}" for name, value in values.items())
     return refuse(
-        messages.selectExpr("*", *metrics), missing_field=f"{_IS_HEARTBEAT} AND {MAC} = ''"
+        messages.selectExpr("*", *texts).selectExpr(*messages.columns, *metrics),
+        missing_field=f"{_IS_HEARTBEAT} AND {MAC} = ''",
     )
 
 
@@ -154,8 +154,8 @@ def repair_unsynced_clock(messages: DataFrame) -> DataFrame:
     """
     sent = payload.text_of("timestamp")
     unset = f"({_IS_READING} AND {sent} <=> '{UNSET_CLOCK}')"
-    return messages.selectExpr(
-        "*",
+    return messages.selectExpr("*", payload.extract_text("timestamp")).selectExpr(
+        *messages.columns,
         f"if({payload.is_string('timestamp')} AND NOT {unset}, {sent}, NULL) AS device_clock",
         f"{unset} AS clock_repaired",
     )
@@ -174,6 +174,7 @@ def normalize_timestamps(messages: DataFrame, apply_negative_offsets: bool = Fal
         ELSE 'reception'
     END"""
     sent_offset = f"if(_wall_clock IS NULL, NULL, {iso_time.offset_micros('device_clock')})"
+    applied_offset = "_offset" if apply_negative_offsets else "greatest(_offset, 0)"
 
     def time_given(offset: str) -> str:
         return f"if(origin = 'reception', received_at, timestamp_micros(_wall_clock - {offset}))"
@@ -183,9 +184,9 @@ def normalize_timestamps(messages: DataFrame, apply_negative_offsets: bool = Fal
         .selectExpr("*", f"{origin} AS origin", f"{sent_offset} AS _offset")
         .selectExpr(
             *messages.columns,
-            time_given("_offset" if apply_negative_offsets else "greatest(_offset, 0)") + " AS time",
+            f"{time_given(applied_offset)} AS time",
             "origin",
-            time_given("_offset") + " AS time_with_offset",
+            f"{time_given('_offset')} AS time_with_offset",
         )
     )
 

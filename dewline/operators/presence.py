@@ -63,7 +63,8 @@ def site_health_summary(
         **{f"{s}_count": f"count_if(status = '{s}')" for s in ("online", "warning", "offline")},
         "never_seen_count": "count_if(status IS NULL)",
     }
-    statuses = heartbeats.groupBy(MAC).agg(*named(status=health_status("max(time)", instant(as_of))))
+    status = health_status("max(time)", instant(as_of))
+    statuses = heartbeats.groupBy(MAC).agg(*named(status=status))
     return (
         devices.join(statuses, MAC, "left")
         .groupBy("site_ref")
@@ -144,8 +145,9 @@ def site_outages(
     end. The more there are, the likelier it is that the site's power or network failed.
     """
     heard = (
-        heartbeats.where("reception_time IS NOT NULL")
-        .groupBy(MAC, *named(bucket=bucket_number("reception_time", silence)))
+        heartbeats.selectExpr("*", f"{bucket_number('reception_time', silence)} AS bucket")
+        .where("bucket IS NOT NULL")
+        .groupBy(MAC, "bucket")
         .agg(*named(earliest="min(reception_time)", latest="max(reception_time)"))
         .transform(at_sites, devices, spread_by="bucket")
     )

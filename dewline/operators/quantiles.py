@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from dewline.functions.expressions import ROWS_SO_FAR, named, over
+from dewline.sources.scratch import materialize
 
 # Positions of the two middle values among ``n``, which are the same one if ``n`` is odd.
 MIDDLE = {"lower_middle": "(n + 1) DIV 2", "upper_middle": "n DIV 2 + 1"}
@@ -26,41 +27,45 @@ def duration_bins(microseconds: str) -> list[str]:
     return [f"shiftright({microseconds}, 40)", f"shiftright({microseconds}, 20)"]
 
 
+def histogram(rows: DataFrame, keys: Sequence[str], value: str, **tallies: str) -> DataFrame:
+    """The ``frequency`` of each value in each group, and any further aggregates of those rows.
+
+    It is materialized, so the rows are read once however many statistics come from it.
+    """
+    return materialize(rows.groupBy(*keys, value).agg(*named(frequency="count(*)", **tallies)))
+
+
 def values_at(
-    rows: DataFrame,
+    frequencies: DataFrame,
     keys: Sequence[str],
     value: str,
     positions: Mapping[str, str],
     bins: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per group, with the non-null ``value`` at each of the named ascending positions.
+    """One row per group of a :func:`histogram`, with the value at each of the named positions.
 
-    A position is an expression in the number of values ``n``, counted from 1. ``bins`` go from
-    coarse to fine; each is an expression that never falls as the value rises. A value with few
-    distinct levels needs none. ``keys`` must not be null.
+    A position is an expression in the number ``n`` of non-null values, counted upwards from 1.
+    ``bins`` go from coarse to fine; each is an expression that never falls as the value rises.
+    A value with few distinct levels needs none. ``keys`` must not be null.
     """
     bin_columns = {f"_bin{depth}": text for depth, text in enumerate(bins)}
     levels = [*bin_columns, value]
-    histograms = [
-        rows.where(" AND ".join(f"{name} IS NOT NULL" for name in [*keys, value]))
-        .groupBy(*keys, value)
-        .agg(*named(_count="count(*)"))
-        .select("*", *named(**bin_columns))
-    ]
+    present = frequencies.where(f"{value} IS NOT NULL")
+    histograms = [present.select(*keys, value, *named(_count="frequency", **bin_columns))]
     for depth in range(len(bins), 0, -1):
         coarser = histograms[0].groupBy(*keys, *levels[:depth]).agg(*named(_count="sum(_count)"))
         histograms.insert(0, coarser)
 
     wanted = ", ".join(f"bigint({position})" for position in positions.values())
     found = None
-    for depth, histogram in enumerate(histograms):
+    for depth, counts in enumerate(histograms):
         parent = [*keys, *levels[:depth]]
         if found is None:
-            candidates = histogram.selectExpr("*", f"sum(_count) {over(parent)} AS n").selectExpr(
+            candidates = counts.selectExpr("*", f"sum(_count) {over(parent)} AS n").selectExpr(
                 "*", f"posexplode(array({wanted})) AS (_target, _position)"
             )
         else:
-            candidates = histogram.join(found, parent)
+            candidates = counts.join(found, parent)
         so_far = over([*parent, "_target"], levels[depth], ROWS_SO_FAR)
         found = (
             candidates.selectExpr("*", f"_position - sum(_count) {so_far} + _count AS _inside")

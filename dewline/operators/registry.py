@@ -79,7 +79,8 @@ def check_sites(sites: DataFrame) -> DataFrame:
 
 def check_devices(devices: DataFrame, sites: DataFrame, spread_by: str) -> DataFrame:
     """Refuse devices, or requests for them, with no MAC, an over-long one or an unknown site."""
-    well_formed = enforce_columns(devices, StructType([schemas.DEVICES["id"], schemas.DEVICES[MAC]]))
+    identity = StructType([schemas.DEVICES["id"], schemas.DEVICES[MAC]])
+    well_formed = enforce_columns(devices, identity)
     return require_parent(well_formed, sites, "site_ref", "unknown_site", spread_by)
 
 

@@ -61,7 +61,9 @@ def time_weighted_hourly(
         with_neighbours(points, [MAC], "time", ["time"])
         .selectExpr(*_POINT, f"least(next.time, {shifted('time', longest_hold)}) AS held_until")
         .selectExpr("*", f"explode({hours}) AS hour")
-        .selectExpr("*", f"timestamp_micros(hour * {micros(HOUR)}) AS bucket_start", f"{held} AS held")
+        .selectExpr(
+            "*", f"timestamp_micros(hour * {micros(HOUR)}) AS bucket_start", f"{held} AS held"
+        )
         .where("held > 0")
         .groupBy(MAC, "bucket_start")
         .agg(

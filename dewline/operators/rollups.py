@@ -42,7 +42,9 @@ class Rollup:
 
 
 SEMI_HOURLY = Rollup(
-    "sensor_data_semi_hourly", HOUR / 2, "temperature", (*_BUCKET, "measurement_count", *_STATISTICS)
+    "sensor_data_semi_hourly", HOUR / 2, "temperature", (
+        *_BUCKET, "measurement_count", *_STATISTICS
+    )
 )
 HOURLY = Rollup("sensor_data_hourly", HOUR, "*", (*_BUCKET, *_STATISTICS, "measurement_count"))
 ROLLUPS = (SEMI_HOURLY, HOURLY)

@@ -25,9 +25,11 @@ Aggregates = Mapping[str, tuple[str, str]]
 
 
 def slice_by_time(rows: DataFrame, time: str = "time", width: timedelta | None = None) -> DataFrame:
-    """Add each row's slice, by default of the session's slice width."""
+    """Add each row's slice, by default of the session's slice width. A row needs a time."""
     width = width or tuning.slice_width(rows.sparkSession)
-    return rows.selectExpr("*", f"{bucket_number(time, width)} AS {SLICE}")
+    sliced = rows.selectExpr("*", f"{bucket_number(time, width)} AS {SLICE}")
+    # Left to a later join, this filter would reach one branch only and keep it from sharing a scan.
+    return sliced.where(f"{SLICE} IS NOT NULL")
 
 
 def slice_by_quantiles(rows: DataFrame, number: str) -> DataFrame:
@@ -73,17 +75,13 @@ def join_latest(rows: DataFrame, states: DataFrame, keys: Sequence[str]) -> Data
     )
 
     # Every slice that has rows is opened with the last state of the slices before it.
+    across_slices = over(keys, f"{SLICE}, _probe NULLS LAST", ROWS_SO_FAR)
     closing = changes.groupBy(*keys, SLICE).agg(*named(latest="max(latest)"))
     opening = (
         probes.selectExpr(*keys, SLICE, "_probe")
         .distinct()
         .unionByName(closing, allowMissingColumns=True)
-        .selectExpr(
-            *keys,
-            SLICE,
-            "_probe",
-            f"last(latest, true) {over(keys, f'{SLICE}, _probe NULLS LAST', ROWS_SO_FAR)} AS latest",
-        )
+        .selectExpr(*keys, SLICE, "_probe", f"last(latest, true) {across_slices} AS latest")
         .where("_probe AND latest IS NOT NULL")
         .selectExpr(*keys, SLICE, "latest.time", "latest")
     )
@@ -104,21 +102,23 @@ def summarize_runs(
     compared: Sequence[str],
     starts_run: str,
     aggregates: Aggregates,
+    having: str = "true",
 ) -> DataFrame:
     """Cut each series into runs of consecutive rows, and give one row of aggregates per run.
 
     ``sliced`` comes from one of the slicing functions, and ``order`` is unique within a series.
     ``starts_run`` is a condition on the structs ``previous`` and ``this``, which hold ``order``
-    and the ``compared`` columns of two adjacent rows.
+    and the ``compared`` columns of two adjacent rows. Only runs that meet ``having`` are kept.
     """
     in_slice = over([*keys, SLICE], order)
     so_far_in_slice = over([*keys, SLICE], order, ROWS_SO_FAR)
+    starts = f"previous IS NULL OR ({starts_run})"
     pieces = (
         sliced.selectExpr("*", f"struct({', '.join([order, *compared])}) AS this")
         .selectExpr(
             "*", f"lag(this) {in_slice} AS previous", f"lead({order}) {in_slice} AS _following"
         )
-        .selectExpr("*", f"count_if(previous IS NULL OR ({starts_run})) {so_far_in_slice} AS _piece")
+        .selectExpr("*", f"count_if({starts}) {so_far_in_slice} AS _piece")
         .groupBy(*keys, SLICE, "_piece")
         .agg(
             *named(
@@ -135,13 +135,14 @@ def summarize_runs(
     lane = [*keys, "_lane"]
     in_lane = over(lane, f"{SLICE}, _piece")
     so_far_in_lane = over(lane, f"{SLICE}, _piece", ROWS_SO_FAR)
-    starts = f"_piece > 1 OR previous IS NULL OR ({starts_run})"
     return (
-        pieces.selectExpr("*", f"if(_at_edge, NULL, {SLICE}) AS _lane")
+        pieces.where(f"_at_edge OR ({having})")
+        .selectExpr("*", f"if(_at_edge, NULL, {SLICE}) AS _lane")
         .selectExpr("*", f"lag(_last) {in_lane} AS previous")
-        .selectExpr("*", f"count_if({starts}) {so_far_in_lane} AS _run")
+        .selectExpr("*", f"count_if(_piece > 1 OR {starts}) {so_far_in_lane} AS _run")
         .groupBy(*lane, "_run")
         .agg(*named(**{name: f"{merge}({name})" for name, (merge, _) in aggregates.items()}))
+        .where(having)
         .drop("_lane", "_run")
     )
 

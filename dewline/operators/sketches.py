@@ -19,11 +19,12 @@ _QUANTILE_ACCURACY = 1000
 
 def daily_activity(readings: DataFrame, heartbeats: DataFrame) -> DataFrame:
     """Per day, the exact ``row_count`` and a mergeable ``sketch`` of the devices that sent."""
+    sketch = f"hll_sketch_agg(xxhash64({MAC}), {_REGISTER_BITS})"
     return (
         readings.selectExpr(MAC, "time")
         .unionByName(heartbeats.selectExpr(MAC, "time"))
         .groupBy(*named(day=utc_day("time")))
-        .agg(*named(row_count="count(*)", sketch=f"hll_sketch_agg(xxhash64({MAC}), {_REGISTER_BITS})"))
+        .agg(*named(row_count="count(*)", sketch=sketch))
     )
 
 

@@ -1,6 +1,9 @@
 -- The delay from a row's time to its reception, per kind and day of reception.
 WITH lags AS (
-    SELECT kind, reception_time::DATE AS day, (epoch_us(reception_time) - epoch_us(time)) / 1e6 AS lag
+    SELECT
+        kind,
+        reception_time::DATE AS day,
+        (epoch_us(reception_time) - epoch_us(time)) / 1e6 AS lag
     FROM (
         SELECT 'data' AS kind, time, reception_time FROM sensor_data
         UNION ALL

@@ -8,7 +8,8 @@ WITH intervals AS (
     FROM sensor_data
     WHERE year(time) BETWEEN 2000 AND 2029
 )
-SELECT device_mac_addr, gap_start, gap_end, length / 1e6 AS gap_seconds, usual / 1e6 AS usual_seconds
+SELECT
+    device_mac_addr, gap_start, gap_end, length / 1e6 AS gap_seconds, usual / 1e6 AS usual_seconds
 FROM intervals
 JOIN (
     SELECT device_mac_addr, quantile_disc(length, 0.5) AS usual FROM intervals GROUP BY ALL

@@ -1,6 +1,7 @@
 -- Observed half hours, and those between two that are at most 12 steps apart.
 WITH observed AS (
-    SELECT device_mac_addr, time_bucket(INTERVAL 30 MINUTES, time) AS opens, avg(temperature) AS mean
+    SELECT
+        device_mac_addr, time_bucket(INTERVAL 30 MINUTES, time) AS opens, avg(temperature) AS mean
     FROM {{good_temperatures}}
     GROUP BY ALL
 ),

@@ -10,7 +10,8 @@ hours AS (
 ),
 parts AS (
     SELECT
-        *, epoch(least(until, bucket_start + INTERVAL 1 HOUR) - greatest(time, bucket_start)) AS held
+        *,
+        epoch(least(until, bucket_start + INTERVAL 1 HOUR) - greatest(time, bucket_start)) AS held
     FROM hours
 )
 SELECT

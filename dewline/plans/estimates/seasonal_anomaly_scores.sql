@@ -4,7 +4,8 @@ WITH points AS (
     FROM {{good_temperatures}}
 ),
 baselines AS (
-    SELECT device_mac_addr, hour_of_day, avg(temperature) AS mean, stddev_samp(temperature) AS spread
+    SELECT
+        device_mac_addr, hour_of_day, avg(temperature) AS mean, stddev_samp(temperature) AS spread
     FROM points
     WHERE NOT is_new
     GROUP BY ALL

@@ -17,11 +17,12 @@ from dewline.concurrency import run_together
 from dewline.functions.clock import within
 from dewline.sources.scratch import new_folder
 from dewline.sources.store import Store
-from dewline.sources.table import table_exists
+from dewline.sources.table import Table, saved_spec
 
 SNAPSHOT_TIME = datetime(2024, 1, 30, 18, 10, tzinfo=UTC)
 TRAFFIC_END = datetime(2024, 1, 31, 6, 10, tzinfo=UTC)
 
+CORE_TABLES = ("sites", "devices", "sensor_data", "device_heartbeats")
 SCHEMAS = {
     "sites": schemas.SITES,
     "devices": schemas.DEVICES,
@@ -44,8 +45,8 @@ def read_period(
     spark: SparkSession, folder: str, table: str, start: datetime | None, end: datetime | None
 ) -> DataFrame:
     """The rows of a series whose ``time`` lies in ``[start, end)``."""
-    if table_exists(spark, folder, table):
-        return Store(spark, folder).open(table).read(start, end)
+    if spec := saved_spec(spark, folder, table):
+        return Table(spark, folder, spec).read(start, end)
     rows = spark.read.schema(SCHEMAS[table]).parquet(posixpath.join(folder, f"{table}.parquet"))
     return rows.where(within("time", start, end)) if start or end else rows
 

@@ -51,7 +51,8 @@ def heap_leak_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def signal_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Wireless signal strength per site and day."""
-    return diagnostics.signal_quality_daily(*read_all(spark, folder, "device_heartbeats", "devices"))
+    tables = read_all(spark, folder, "device_heartbeats", "devices")
+    return diagnostics.signal_quality_daily(*tables)
 
 
 def clock_drift_daily(spark: SparkSession, folder: str) -> DataFrame:

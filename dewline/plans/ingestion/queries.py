@@ -1,7 +1,7 @@
 """Ingestion into a fresh store. Each query returns what the store holds afterwards."""
 
 from datetime import UTC, datetime, timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +13,12 @@ from dewline.jobs import bootstrap, ingest, registration
 from dewline.operators import versions
 from dewline.operators.registry import admitted
 from dewline.operators.views import both_kinds
-from dewline.plans.extract import TRAFFIC_END, read, read_all, scratch_store
+from dewline.plans.extract import CORE_TABLES, TRAFFIC_END, read, read_all, scratch_store
 from dewline.schemas import MAC
 from dewline.sources.message_log import land_messages
 from dewline.sources.scratch import new_folder
 from dewline.sources.store import Store
+from dewline.sources.table import Table
 from dewline.streaming import ingestor
 from dewline.streaming.replay import BY_RECEPTION, Inbox, between_cuts, even_cuts, replay
 
@@ -29,15 +30,15 @@ class _PlannedStop(Exception):
 def initialize_store(spark: SparkSession, folder: str) -> DataFrame:
     """Create a store, load the four tables, and count loaded and refused rows per day."""
     store = scratch_store(spark, folder)
-    dump = read_all(spark, folder, "sites", "devices", "sensor_data", "device_heartbeats")
-    bootstrap.initialize_store(store, *dump)
+    bootstrap.initialize_store(store, *read_all(spark, folder, *CORE_TABLES))
     return bootstrap.load_report(store)
 
 
 def ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The stored readings after the log's ``data`` messages have been ingested."""
     store = scratch_store(spark, folder, "devices", "sensor_data")
-    ingest.ingest_messages(store, read(spark, folder, "sensor_messages").where("topic LIKE '%/data'"))
+    log = read(spark, folder, "sensor_messages")
+    ingest.ingest_messages(store, log.where("topic LIKE '%/data'"))
     return store.readings.read()
 
 
@@ -110,7 +111,7 @@ def ingest_restart(
 
 
 def ingest_with_live_registry(spark: SparkSession, folder: str, deliveries: int = 2) -> DataFrame:
-    """Whether each reading is admitted by one running stream, while devices are being registered."""
+    """Whether each reading is admitted by one running stream, while the registry grows."""
     store = scratch_store(spark, folder)
     arrivals, devices = read_all(spark, folder, "reading_arrivals", "devices")
     inbox = Inbox(arrivals)
@@ -120,7 +121,8 @@ def ingest_with_live_registry(spark: SparkSession, folder: str, deliveries: int
         inbox.deliver(received)
 
     cuts = even_cuts(arrivals, BY_RECEPTION, deliveries)
-    first, *later = zip(between_cuts("unix_micros(created_at)", cuts), between_cuts(BY_RECEPTION, cuts))
+    registrations = between_cuts("unix_micros(created_at)", cuts)
+    first, *later = zip(registrations, between_cuts(BY_RECEPTION, cuts))
     advance(*first)
     query = ingestor.ingest_with_live_registry(inbox.stream(), store, every=timedelta(0))
     try:
@@ -176,13 +178,12 @@ def replay_after_registration(
 
 def _stored_messages(store: Store) -> DataFrame:
     """One row per stored reading, heartbeat and refusal, with the message behind it."""
-    parts = [
-        table.read(hidden=True).selectExpr(
-            "seq", f"'{table.spec.name}' AS table_name", MAC, "time", "reception_time AS received_at"
-        )
-        for table in (store.readings, store.heartbeats)
-    ]
-    quarantined = store.quarantine.read().selectExpr(
-        "seq", f"'{store.quarantine.spec.name}' AS table_name", "received_at", "reject_reason"
-    )
-    return reduce(DataFrame.unionByName, parts).unionByName(quarantined, allowMissingColumns=True)
+
+    def labelled(table: Table, *columns: str) -> DataFrame:
+        label = f"'{table.spec.name}' AS table_name"
+        return table.read(hidden=True).selectExpr("seq", label, *columns)
+
+    stored = (MAC, "time", "reception_time AS received_at")
+    series = labelled(store.readings, *stored).unionByName(labelled(store.heartbeats, *stored))
+    refusals = labelled(store.quarantine, "received_at", "reject_reason")
+    return series.unionByName(refusals, allowMissingColumns=True)

@@ -21,7 +21,8 @@ parsed AS (
     SELECT
         *,
         CASE WHEN piece['date'][:4] != '0000' AND shift[:2] < '24' AND shift[3:] < '60' THEN
-            try_strptime(replace(piece['date'], '-', '') || digits, '%Y%m%d%H%M%S%f') AT TIME ZONE 'UTC'
+            try_strptime(replace(piece['date'], '-', '') || digits, '%Y%m%d%H%M%S%f')
+                AT TIME ZONE 'UTC'
         END AS wall_clock,
         if(piece['sign'] = '-', -1, 1) * (shift[:2]::INTEGER * 60 + shift[3:]::INTEGER) AS east,
         CASE

@@ -6,7 +6,7 @@ from dewline import schemas
 from dewline.functions.heartbeats import METRIC_DEFAULTS
 from dewline.operators import constraints, messages
 from dewline.plans.extract import read, read_all
-from dewline.schemas import HEARTBEAT, MAC, READING
+from dewline.schemas import MAC
 from dewline.sources import message_log
 from dewline.sources.scratch import new_folder
 
@@ -31,13 +31,14 @@ def parse_topics(spark: SparkSession, folder: str) -> DataFrame:
 def decode_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each payload is one JSON object, and how many top-level fields it has."""
     decoded = messages.decode_payloads(read(spark, folder, "sensor_messages"))
-    return decoded.selectExpr("seq", "array_size(map_keys(fields)) AS field_count", "reject_reason")
+    keys = "map_keys(try_cast(doc AS map<string, variant>))"
+    return decoded.selectExpr("seq", f"array_size({keys}) AS field_count", "reject_reason")
 
 
 def match_identity(spark: SparkSession, folder: str) -> DataFrame:
     """The messages whose payload names another sender than their topic does, or none."""
     mismatched = _identified(spark, folder).where("reject_reason = 'device_mismatch'")
-    return mismatched.selectExpr("seq", MAC, "fields['device_id'] AS claimed_device")
+    return mismatched.selectExpr("seq", MAC, "device_id")
 
 
 def route_messages(
@@ -86,7 +87,8 @@ def normalize_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 def enforce_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The messages of registered devices that carry a time or a value which no column can hold."""
     checked = messages.check_messages(*read_all(spark, folder, "sensor_messages", "devices"))
-    return checked.where("reject_reason = 'bad_column_value'").selectExpr("seq", "kind", MAC, "time")
+    unfit = checked.where("reject_reason = 'bad_column_value'")
+    return unfit.selectExpr("seq", "kind", MAC, "time")
 
 
 def _identified(

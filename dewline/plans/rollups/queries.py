@@ -13,7 +13,7 @@ from dewline.functions.expressions import named
 from dewline.jobs import ingest, maintenance, refresh
 from dewline.operators import rollups
 from dewline.operators.rollups import HOURLY, ROLLUPS, SEMI_HOURLY, Rollup
-from dewline.plans.extract import SNAPSHOT_TIME, TRAFFIC_END, read, scratch_store
+from dewline.plans.extract import CORE_TABLES, SNAPSHOT_TIME, TRAFFIC_END, read, scratch_store
 from dewline.schemas import MAC
 from dewline.sources.store import Store
 
@@ -119,6 +119,11 @@ def maintenance_cycle(
     )
 
 
+def storage_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """The files, bytes and rows that the core tables take in a store, per table and day."""
+    return maintenance.storage_usage(scratch_store(spark, folder, *CORE_TABLES))
+
+
 def _complete_rollup(spark: SparkSession, folder: str, rollup: Rollup) -> DataFrame:
     store = scratch_store(spark, folder)
     refresh.build_rollup(store, rollup, read(spark, folder, "sensor_data"))

@@ -9,6 +9,7 @@ from dewline.functions.clock import DAY
 from dewline.jobs import export, serving
 from dewline.operators import rollups, views
 from dewline.plans.extract import (
+    CORE_TABLES,
     SNAPSHOT_TIME,
     TRAFFIC_END,
     read,
@@ -47,8 +48,7 @@ def measurements_per_device(
 
 def register_views(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """An overview of the fleet, answered in SQL over the named tables and views."""
-    names = ("sites", "devices", "sensor_data", "device_heartbeats")
-    serving.register_views({name: read(spark, folder, name) for name in names}, as_of)
+    serving.register_views({name: read(spark, folder, name) for name in CORE_TABLES}, as_of)
     return spark.sql(serving.FLEET_OVERVIEW)
 
 

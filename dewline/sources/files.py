@@ -6,7 +6,9 @@ something inside one, can be removed. A mistyped location therefore never costs
 
 import posixpath
 import threading
+import time
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
@@ -37,12 +39,14 @@ def remove_own(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str, older_than: timedelta | None = None) -> list[str]:
+    """The sorted names in a folder, or those last changed so long ago; none if it is absent."""
     system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    entries = list(system.listStatus(location)) if system.exists(location) else []
+    if older_than:
+        latest = 1000 * (time.time() - older_than.total_seconds())
+        entries = [entry for entry in entries if entry.getModificationTime() <= latest]
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

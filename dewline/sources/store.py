@@ -17,7 +17,7 @@ from dewline import schemas
 from dewline.operators.rollups import MEASURES, Rollup
 from dewline.schemas import MAC
 from dewline.sources import files
-from dewline.sources.table import Table, TableSpec, saved_spec, table_exists
+from dewline.sources.table import Table, TableSpec, saved_spec
 
 
 def _series(name: str, schema: StructType) -> TableSpec:
@@ -92,12 +92,17 @@ class Store:
 
     def open(self, name: str) -> Table:
         """An existing table, as it describes itself."""
-        return self._tables.get(name) or self.table(saved_spec(self.spark, self.root, name))
+        if name in self._tables:
+            return self._tables[name]
+        spec = saved_spec(self.spark, self.root, name)
+        if spec is None:
+            raise LookupError(f"there is no table {name} in {self.root}")
+        return self.table(spec)
 
     def tables(self) -> list[Table]:
         """Every table that exists."""
         names = files.list_names(self.spark, self.root)
-        return [self.open(name) for name in names if table_exists(self.spark, self.root, name)]
+        return [self.open(name) for name in names if saved_spec(self.spark, self.root, name)]
 
     def progress_folder(self, job: str) -> str:
         """Where a streaming job keeps its checkpoint: with the tables that it belongs to."""

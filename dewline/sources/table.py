@@ -14,34 +14,27 @@ last-write-wins to that day until :meth:`Table.compact` has merged them.
 """
 
 import contextlib
-import json
+import math
 import posixpath
-import time
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from dewline.functions.clock import DAY, EPOCH, MICROSECOND, as_utc, floor_to, utc_day, within
+from dewline.functions.clock import DAY, EPOCH, as_utc, floor_to, micros, utc_day, within
 from dewline.functions.expressions import named
 from dewline.operators.versions import last_write_wins
 from dewline.sources import files
+from dewline.sources.version_log import READER_GRACE, ConcurrentChangeError, Version, VersionLog
 
 # An upsert merges a day's recent folders once it has more than this many.
 MAX_FOLDERS_PER_DAY = 16
 
-# Replaced files stay this long, for the queries that are still reading them.
-READER_GRACE = timedelta(hours=6)
-
-
-class ConcurrentChangeError(RuntimeError):
-    """Another job changed the same part of the table first. The failed job can be run again."""
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -80,15 +73,6 @@ class TableSpec:
         )
 
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a table. Jobs keep their progress in ``notes``, to save it with their rows."""
-
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    notes: dict = field(default_factory=dict)
-
-
 class Table:
     """The table described by ``spec``, in its own folder under ``root``."""
 
@@ -97,12 +81,12 @@ class Table:
         self.spec = spec
         self.path = posixpath.join(root, spec.name)
         self._stored_fields = [*spec.schema, *spec.hidden]
-        self._replaced: dict[str, float] = {}
+        self._log = VersionLog(spark, self.path)
+        self._publish = partial(self._log.publish, spec.to_json())
 
     def version(self) -> Version:
         """The current version; number 0 if the table does not exist."""
-        saved = _latest_version_file(self.spark, self.path)
-        return Version(**saved["version"]) if saved else Version()
+        return self._log.latest()
 
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
@@ -111,19 +95,15 @@ class Table:
 
     def folders(self, start: datetime | None = None, end: datetime | None = None) -> list[str]:
         """The folders of the days that ``[start, end)`` touches, oldest write first."""
-        return [
-            folder
-            for folder in self.version().folders
-            if (start is None or day_of(folder) >= day_at(start))
-            and (end is None or day_of(folder) <= day_at(end - MICROSECOND))
-        ]
+        return folders_between(self.version().folders, start, end)
 
     def read(
         self, start: datetime | None = None, end: datetime | None = None, hidden: bool = False
     ) -> DataFrame:
         """The current rows whose ``day_of`` lies in ``[start, end)``. No other day is opened."""
         in_range = within(self.spec.day_of, start, end)
-        return self.read_folders(self.folders(start, end), hidden, lambda rows: rows.where(in_range))
+        folders = self.folders(start, end)
+        return self.read_folders(folders, hidden, keep=lambda rows: rows.where(in_range))
 
     def read_folders(
         self,
@@ -137,18 +117,26 @@ class Table:
         """
         fields = self._stored_fields if hidden else self.spec.schema.fields
         if not folders:
-            nulls = {column.name: f"cast(NULL AS {_sql_type(column)})" for column in fields}
+            nulls = _typed(fields, absent={column.name for column in fields})
             return self.spark.range(0).select(*named(**nulls)).limit(0)
 
         layered = [] if self.spec.append_only else _sharing_a_day(folders)
         parts = []
         if settled := sorted(set(folders).difference(layered)):
-            parts.append(keep(self._scan(settled)))
+            parts.append(keep(self.scan(settled)))
         if layered:
             newest_by = [*self.spec.newest_by, "write"]
-            parts.append(last_write_wins(keep(self._scan(layered)), self.spec.key, newest_by))
-        rows = parts[0].unionByName(parts[1]) if len(parts) == 2 else parts[0]
-        return rows.selectExpr(*(column.name for column in fields))
+            parts.append(last_write_wins(keep(self.scan(layered)), self.spec.key, newest_by))
+        return reduce(DataFrame.unionByName, parts).selectExpr(*(column.name for column in fields))
+
+    def scan(self, folders: Sequence[str]) -> DataFrame:
+        """Every row in the given folders, including those that a newer one has replaced."""
+        schema = StructType([StructField(f.name, f.dataType) for f in self._stored_fields])
+        schema.add("write", "string")
+        if self.spec.day_of:
+            schema.add("day", "date")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def upsert(self, rows: DataFrame, notes: Mapping | None = None) -> list[str]:
         """Insert rows or replace older versions of them, and return the folders written."""
@@ -216,31 +204,22 @@ class Table:
         noted = self.version().notes.get("complete_since")
         return noted and datetime.fromisoformat(noted)
 
-    def unused_paths(self) -> list[str]:
-        """Folders on the storage that are not in the current version: replaced or unfinished."""
-        used = set(self.folders())
-        writes = [name for name in files.list_names(self.spark, self.path) if "=" in name]
-        stored = [folder for write in writes for folder in self._folders_of(write)]
-        return [f"{self.path}/{folder}" for folder in stored if folder not in used]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType([StructField(f.name, f.dataType) for f in self._stored_fields])
-        schema.add("write", "string")
-        if self.spec.day_of:
-            schema.add("day", "date")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+    def unused_paths(self, grace: timedelta = READER_GRACE) -> list[str]:
+        """What is safe to remove: files that were replaced, expired or abandoned ``grace`` ago."""
+        versions, outdated_files = self._log.since(grace)
+        used = {folder for version in versions for folder in version.folders}
+        unused = []
+        for name in files.list_names(self.spark, self.path, older_than=grace):
+            if name.startswith("write="):
+                stored = set(self._folders_of(name))
+                unused += sorted(stored - used) if stored & used else [name]
+        return [*(f"{self.path}/{name}" for name in unused), *outdated_files]
 
     def _write(self, rows: DataFrame, number: int) -> list[str]:
         # Spark's default timestamp encoding has no statistics, so no time filter could skip data.
         rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        columns = {
-            column.name: f"cast({column.name} AS {_sql_type(column)})"
-            for column in self._stored_fields
-        }
-        for column in self.spec.hidden:
-            if column.name not in rows.columns:
-                rows = rows.withColumn(column.name, F.lit(None))
+        absent = {column.name for column in self.spec.hidden}.difference(rows.columns)
+        columns = _typed(self._stored_fields, absent)
         partition = {"day": utc_day(self.spec.day_of)} if self.spec.day_of else {}
 
         path = files.new_path(self.path, f"write={number:010d}-")
@@ -271,50 +250,11 @@ class Table:
             with contextlib.suppress(ConcurrentChangeError):
                 self.rewrite(recent, lambda rows: rows)
 
-    def _publish(
-        self,
-        added: Collection[str] = (),
-        removed: Collection[str] = (),
-        notes: Mapping | None = None,
-        only_after: int | None = None,
-    ) -> Version:
-        """Apply a change to the latest version, starting over if another job publishes first."""
-        while True:
-            latest = self.version()
-            if not set(removed) <= set(latest.folders) or only_after not in (None, latest.number):
-                raise ConcurrentChangeError(f"{self.path} was changed by another job")
-            folders = sorted({*latest.folders, *added}.difference(removed))
-            following = Version(latest.number + 1, folders, {**latest.notes, **(notes or {})})
-            saved = json.dumps({"table": self.spec.to_json(), "version": vars(following)})
-            if files.publish_text(self.spark, self._version_file(following.number), saved):
-                break
-        self._retire([self._version_file(latest.number), *(f"{self.path}/{f}" for f in removed)])
-        return following
-
-    def _retire(self, paths: Sequence[str]) -> None:
-        """Note replaced files of this process, and remove those whose grace period is over."""
-        now = time.monotonic()
-        for path, since in list(self._replaced.items()):
-            if now - since >= READER_GRACE.total_seconds():
-                files.remove_own(self.spark, path)
-                self._replaced.pop(path, None)
-        self._replaced.update((path, now) for path in paths if files.is_own(path))
-
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:010d}.json"
-
-
-def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    """Whether there is a table of this name under ``root``."""
-    return _latest_version_file(spark, posixpath.join(root, name)) is not None
-
-
-def saved_spec(spark: SparkSession, root: str, name: str) -> TableSpec:
-    """The description that an existing table has saved of itself."""
-    saved = _latest_version_file(spark, posixpath.join(root, name))
-    if not saved:
-        raise LookupError(f"there is no table {name} in {root}")
-    return TableSpec.from_json(saved["table"])
+
+def saved_spec(spark: SparkSession, root: str, name: str) -> TableSpec | None:
+    """The description that a table under ``root`` has saved of itself, if there is such a table."""
+    description = VersionLog(spark, posixpath.join(root, name)).latest().description
+    return TableSpec.from_json(description) if description else None
 
 
 def day_of(folder: str) -> int:
@@ -324,15 +264,14 @@ def day_of(folder: str) -> int:
     return int(np.datetime64(date, "D").astype(np.int64)) if date else 0
 
 
-def day_at(moment: datetime) -> int:
-    """The day that holds an instant, counted from the epoch."""
-    return (as_utc(moment) - EPOCH) // DAY
-
-
-def _latest_version_file(spark: SparkSession, path: str) -> dict | None:
-    folder = f"{path}/_versions"
-    names = [name for name in files.list_names(spark, folder) if name.endswith(".json")]
-    return json.loads(files.read_text(spark, f"{folder}/{max(names)}")) if names else None
+def folders_between(
+    folders: Sequence[str], start: datetime | None, end: datetime | None
+) -> list[str]:
+    """The folders whose day overlaps ``[start, end)``. A bound that is ``None`` is open."""
+    first = micros(as_utc(start) - EPOCH) if start else -math.inf
+    limit = micros(as_utc(end) - EPOCH) if end else math.inf
+    day = micros(DAY)
+    return [f for f in folders if max(first, day_of(f) * day) < min(limit, (day_of(f) + 1) * day)]
 
 
 def _sharing_a_day(folders: Sequence[str]) -> list[str]:
@@ -344,5 +283,9 @@ def _write_number(folder: str) -> int:
     return int(folder.removeprefix("write=").partition("-")[0])
 
 
-def _sql_type(column: StructField) -> str:
-    return column.dataType.simpleString()
+def _typed(fields: Sequence[StructField], absent: set[str]) -> dict[str, str]:
+    """Each column in its declared type, with nulls for those that are absent."""
+    return {
+        f.name: f"cast({'NULL' if f.name in absent else f.name} AS {f.dataType.simpleString()})"
+        for f in fields
+    }

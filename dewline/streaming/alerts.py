@@ -111,6 +111,7 @@ def _advance(store: Store, signs: DataFrame, clock: datetime, notes: dict) -> No
     signs = signs.unionByName(state.read_folders(before.folders))
 
     fell_due = within("offline_at", previous, clock)
-    store.table(OFFLINE_ALERTS).put(silences(signs).where(f"recovered_at IS NOT NULL OR {fell_due}"))
+    changed = silences(signs).where(f"recovered_at IS NOT NULL OR {fell_due}")
+    store.table(OFFLINE_ALERTS).put(changed)
     latest = signs.groupBy(MAC).agg(*named(heard_at="max(heard_at)"))
     state.rewrite(before.folders, lambda _: latest, {**notes, "clock": clock.isoformat()})

@@ -2,19 +2,16 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from dewline.concurrency import run_together
 from dewline.functions.clock import bucket_number, micros, shifted
 from dewline.functions.expressions import named
 from dewline.functions.measures import GOOD_TEMPERATURE
-from dewline.jobs.refresh import refresh_touched_buckets
+from dewline.jobs.refresh import refresh_rollups
 from dewline.operators.registry import admitted, at_sites
-from dewline.operators.rollups import ROLLUPS
 from dewline.schemas import MAC
 from dewline.sources.store import Store
 from dewline.sources.table import TableSpec, day_of
@@ -51,10 +48,8 @@ def track_rollups(
     """
 
     def process(batch: DataFrame, _number: int) -> None:
-        written = store.readings.upsert(admitted(batch, store.devices.read()))
-        as_of = clock()
-        refreshes = (partial(refresh_touched_buckets, store, r, written, as_of) for r in ROLLUPS)
-        run_together(store.spark, *refreshes)
+        store.readings.upsert(admitted(batch, store.devices.read()))
+        refresh_rollups(store, clock())
 
     return start_job(arrivals, store, "rollups", process, every)
 
@@ -93,10 +88,12 @@ def _touched_windows(store: Store, devices: DataFrame, written: Sequence[str]) -
     )
     needed = touched.selectExpr("site_ref", f"explode(sequence(window, window + {reach})) AS slide")
     days = {day_of(folder) + step for folder in written for step in (-1, 0, 1)}
-    readings = store.readings.read_folders(
-        [folder for folder in store.readings.folders() if day_of(folder) in days],
-        keep=lambda rows: with_site_and_slide(rows).join(needed, ["site_ref", "slide"], "left_semi"),
-    )
+    nearby = [folder for folder in store.readings.folders() if day_of(folder) in days]
+
+    def in_touched_windows(rows: DataFrame) -> DataFrame:
+        return with_site_and_slide(rows).join(needed, ["site_ref", "slide"], "left_semi")
+
+    readings = store.readings.read_folders(nearby, keep=in_touched_windows)
 
     # Unusable temperatures stay in as nulls, so a window that a correction empties is written too.
     usable = f"if({GOOD_TEMPERATURE}, temperature, NULL)"

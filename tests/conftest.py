@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -7,6 +8,9 @@ from dewline import tuning
 from dewline.sources.store import Store
 from tests import odd_fleet, samples
 
+# The inputs are too small to repay the optimizing compiler.
+SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,7 +22,10 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
+        .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", SHORT_LIVED_JVM)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("FATAL")
@@ -54,3 +61,19 @@ def store(spark, tmp_path):
     created = Store(spark, str(tmp_path / "store"))
     created.devices.put(samples.devices(spark))
     return created
+
+
+@pytest.fixture(scope="session")
+def side_by_side(request):
+    """Compute ``result(name)`` for each selected case of a test, several at a time.
+
+    A small query spends most of its time in planning, on one core. Gives a future per name.
+    """
+
+    def compute(test, result):
+        cases = [item for item in request.session.items if item.function is test]
+        names = [case.callspec.params["name"] for case in cases]
+        with ThreadPoolExecutor(min(os.cpu_count(), 6)) as pool:
+            return {name: pool.submit(result, name) for name in names}
+
+    return compute

@@ -31,7 +31,22 @@ PLACEMENTS = {
 STRANGERS = ["02a75e4b1dc3", f" {BUSY}", "::", "nobody"]
 SENDERS = [*PLACEMENTS, *STRANGERS, *[BUSY] * 10]
 
-TEMPERATURES = [None, math.nan, -127.0, -40.0, -0.0, 0.0, 20.5, 25.5, 26.0, 28.0, 28.5, 31.0, 80.0, 85.0]
+TEMPERATURES = [
+    None,
+    math.nan,
+    -127.0,
+    -40.0,
+    -0.0,
+    0.0,
+    20.5,
+    25.5,
+    26.0,
+    28.0,
+    28.5,
+    31.0,
+    80.0,
+    85.0,
+]
 HUMIDITIES = [None, math.nan, -1.0, 0.0, 40.0, 40.0, 55.5, 95.0, 100.0, 255.0]
 SIGNALS = [None, -999, -90, -81, -80, -60, -45, 0]
 ODD_TIMES = [
@@ -61,13 +76,48 @@ ODD_TIMES = [
     )
 ]
 
-ODD_TOPICS = ["", "telemetry/sensor/x", "telemetry/sensor/x/data/", "other/sensor/x/data", "telemetry/sensor/x/status"]
-ODD_PAYLOADS = [None, b"", b"null", b"[1]", b'{"a":', b"{'a':1}", b'{"a":nan}', b'{"a":1} ok', b'{"a":"\xb0"}', b"{}"]
+ODD_TOPICS = [
+    "",
+    "telemetry/sensor/x",
+    "telemetry/sensor/x/data/",
+    "other/sensor/x/data",
+    "telemetry/sensor/x/status",
+]
+ODD_PAYLOADS = [
+    None,
+    b"",
+    b"null",
+    b"[1]",
+    b'{"a":',
+    b"{'a':1}",
+    b'{"a":nan}',
+    b'{"a":1} ok',
+    b'{"a":"\xb0"}',
+    b"{}",
+]
 ODD_MEASURES = [ABSENT, None, 0, " 21.5 ", "2e1", True, "hot", "", [1], 1e39, 1e-50]
 ODD_METRICS = [ABSENT, None, "-60", -60.5, "-60.5", True, "weak", 2**31, 2**31 - 1]
 ODD_FLAGS = [ABSENT, None, " On ", "F", "pending", 1]
-ODD_CLOCKS = [ABSENT, None, "", 0, False, 1705312800, "1970-01-01 01:00:02", "NOTSET", "no clock", "2024-02-30T00:00:00Z", "2024-01-30"]
-CLOCK_FORMATS = ["%Y-%m-%dT%H:%M:%S.%fZ", "%Y-%m-%d %H:%M:%S", "%Y%m%dT%H%M%S", "%Y-%m-%dT%H:%M+05:30", "%Y-%m-%dT%H:%M:%S-05:00"]
+ODD_CLOCKS = [
+    ABSENT,
+    None,
+    "",
+    0,
+    False,
+    1705312800,
+    "1970-01-01 01:00:02",
+    "NOTSET",
+    "no clock",
+    "2024-02-30T00:00:00Z",
+    "2024-01-30",
+]
+CLOCK_FORMATS = [
+    "%Y-%m-%dT%H:%M:%S.%fZ",
+    "%Y-%m-%d %H:%M:%S",
+    "%Y%m%dT%H%M%S",
+    "%Y-%m-%dT%H:%M+05:30",
+    "%Y-%m-%dT%H:%M:%S-05:00",
+]
 
 
 def write(folder: Path, seed: int = 0) -> None:
@@ -113,7 +163,9 @@ class _Fleet(random.Random):
         found = set(self.sample(ODD_TIMES, len(ODD_TIMES) if mac == BUSY else 4))
         for start in (utc("2024-01-28 21:00"), utc("2024-01-29 21:00")):
             for _ in range(150 if mac == BUSY else 25):
-                start += MINUTE * self.choice([1, 4, 5, 5] if mac == BUSY else [5, 5, 10, 15, 30, 35])
+                start += MINUTE * self.choice(
+                    [1, 4, 5, 5] if mac == BUSY else [5, 5, 10, 15, 30, 35]
+                )
                 found.add(start + self.jitter())
             found.add(start + MINUTE * self.choice([30, 360, 390]))
         return sorted(found)
@@ -133,7 +185,9 @@ class _Fleet(random.Random):
         booted = None
         for time in self.times(mac):
             if booted is None or self.random() < 0.03 or time - booted > timedelta(days=9000):
-                booted = time.replace(minute=0, second=0, microsecond=0) - self.randrange(8) * MINUTE
+                booted = time.replace(
+                    minute=0, second=0, microsecond=0
+                ) - self.randrange(8) * MINUTE
             uptime = (time - booted) // timedelta(seconds=1)
             heap = max(200_000 - uptime * (len(mac) % 2) + self.randrange(500), 1)
             metrics = [self.usually(value, [None, 0, -1]) for value in (heap, uptime, heap - 1)]
@@ -142,7 +196,9 @@ class _Fleet(random.Random):
 
     def traffic(self, count: int) -> list[tuple]:
         """Arrival numbers with gaps, and reception times that tie and run past the end."""
-        times = [SNAPSHOT_TIME + 5 * MINUTE * self.randrange(148) + self.jitter() for _ in range(count)]
+        times = [
+            SNAPSHOT_TIME + 5 * MINUTE * self.randrange(148) + self.jitter() for _ in range(count)
+        ]
         return [(7 * n - 20, time) for n, time in enumerate(sorted(times))]
 
     def arrivals(self, stored: list[tuple], *choices: list) -> list[tuple]:
@@ -164,13 +220,20 @@ class _Fleet(random.Random):
             "timestamp": self.usually(clock, ODD_CLOCKS),
         }
         if self.random() < 0.5:
-            measures = {name: self.usually(seq % 90, ODD_MEASURES) for name in ("temperature", "humidity")}
+            measures = {
+                name: self.usually(seq % 90, ODD_MEASURES) for name in ("temperature", "humidity")
+            }
             topic, payload = reading_message(mac, **shared, **measures)
         else:
-            metrics = {name: self.usually(seq, ODD_METRICS) for name in ("rssi", "free_heap", "uptime")}
+            metrics = {
+                name: self.usually(seq, ODD_METRICS) for name in ("rssi", "free_heap", "uptime")
+            }
             synced = self.usually(True, ODD_FLAGS, odds=0.3)
-            topic, payload = heartbeat_message(mac, **shared, **metrics, ntp_sync=synced, extra={"a": []})
-        return seq, received, self.usually(topic, ODD_TOPICS, 0.04), self.usually(payload, ODD_PAYLOADS)
+            topic, payload = heartbeat_message(
+                mac, **shared, **metrics, ntp_sync=synced, extra={"a": []}
+            )
+        topic = self.usually(topic, ODD_TOPICS, odds=0.04)
+        return seq, received, topic, self.usually(payload, ODD_PAYLOADS)
 
     def usually(self, value, otherwise: list, odds: float = 0.1):
         return self.choice(otherwise) if self.random() < odds else value

@@ -78,5 +78,7 @@ def message_log(spark, *messages: tuple[str, bytes | None], first_seq: int = 0)
 
 
 def _message(mac: str, kind: str, fields: dict) -> tuple[str, bytes]:
-    sent = {key: value for key, value in {"device_id": mac, **fields}.items() if value is not ABSENT}
+    sent = {
+        key: value for key, value in {"device_id": mac, **fields}.items() if value is not ABSENT
+    }
     return f"telemetry/sensor/{mac}/{kind}", json.dumps(sent).encode()

@@ -42,7 +42,9 @@ def test_neighbours(sliced):
     expected = []
     for key, points in SERIES.items():
         times = [None, *(time for _, time, _ in points), None]
-        expected += [(key, now, before, after) for before, now, after in zip(times, times[1:], times[2:])]
+        expected += [
+            (key, now, before, after) for before, now, after in zip(times, times[1:], times[2:])
+        ]
     linked = series.with_neighbours(sliced, ["key"], "time", ["time", "value"])
     assert sorted_rows(linked, "key", "time", "previous.time AS a", "next.time AS b") == expected
 
@@ -90,7 +92,9 @@ def test_as_of_join(crowded):
     for key, now, _ in POINTS:
         earlier = [(time, value) for other, time, value in states if other == key and time <= now]
         expected.append((key, now, *(earlier[-1] if earlier else (None, None))))
-    found = series.join_latest(frame(crowded, POINT, POINTS), frame(crowded, POINT, states), ["key"])
+    found = series.join_latest(
+        frame(crowded, POINT, POINTS), frame(crowded, POINT, states), ["key"]
+    )
     assert sorted_rows(found, "key", "time", "latest.time AS since", "latest.value") == expected
 
 
@@ -116,7 +120,8 @@ def test_exact_quantiles(spark, bins):
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     positions = {**quantiles.MIDDLE, "p99": quantiles.percentile_position(99)}
-    values = frame(spark, "key string, value long", [*rows, ("empty", None)])
+    table = frame(spark, "key string, value long", [*rows, ("empty", None)])
+    values = quantiles.histogram(table, ["key"], "value")
 
     expected = []
     for key, group in groups.items():
@@ -130,7 +135,9 @@ def test_salted_lookup_equals_a_plain_join_beyond_the_hot_key_limit(crowded, mon
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
     keys = ["hot"] * 60 + ["orphan"] * 30 + [None] * 20 + ["warm"] * 10 + ["cold", "lone orphan"]
     rows = frame(crowded, "number int, key string", list(enumerate(keys)))
-    table = frame(crowded, "key string, label int", [("hot", 1), ("warm", 2), ("cold", None), ("unused", 4)])
+    table = frame(
+        crowded, "key string, label int", [("hot", 1), ("warm", 2), ("cold", None), ("unused", 4)]
+    )
     found = joins.lookup(rows, table, ["key"], how, spread_by="number")
     assert sorted_rows(found) == sorted_rows(rows.join(table, "key", how))
 
@@ -146,7 +153,9 @@ def test_components_follow_long_chains_and_large_stars(spark):
         *pairwise([*ring, ring[0]]),
     ]
     expected = [
-        (node, min(group)) for group in (chain, ordered_chain, star, ring) for node in sorted(group)[1:]
+        (node, min(group)) for group in (
+            chain, ordered_chain, star, ring
+        ) for node in sorted(group)[1:]
     ]
     found = connected_components(frame(spark, "node string, parent string", links))
     assert sorted_rows(found) == sorted(expected)

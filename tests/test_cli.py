@@ -41,7 +41,9 @@ def test_from_registration_to_retention(spark, tmp_path, capsys):
         return "--source", tmp_path / name
 
     run("init")
-    run("register-sites", *landed("s", frame(spark, schemas.SITE_REQUESTS, [(1, SITE, None, None)])))
+    run(
+        "register-sites", *landed("s", frame(spark, schemas.SITE_REQUESTS, [(1, SITE, None, None)]))
+    )
     run("register-devices", *landed("d", frame(spark, schemas.DEVICE_REQUESTS, [(1, A, SITE)])))
 
     topic, payload = reading_message()

@@ -36,7 +36,9 @@ def smoothed_by_loop(points):
 
 def test_smoothing_equals_the_recurrence_on_odd_rows(crowded, odd_extract):
     found = sorted_rows(smooth_temperature_trend(crowded, odd_extract))
-    points = sorted(tuple(r.values()) for r in run_statement(odd_extract, "good_temperatures").to_pylist())
+    points = sorted(
+        tuple(r.values()) for r in run_statement(odd_extract, "good_temperatures").to_pylist()
+    )
     assert [row[:3] for row in found] == points
     assert [row[3] for row in found] == pytest.approx(list(smoothed_by_loop(points)), abs=1e-9)
 
@@ -64,7 +66,9 @@ def test_calibration_equals_ten_plain_iterations(request, odd_extract, session):
                 residuals[device].append(mean - level)
         offsets = {device: fmean(values) for device, values in residuals.items()}
 
-    found = sorted_rows(queries.calibrate_sensor_offsets(request.getfixturevalue(session), odd_extract))
+    found = sorted_rows(
+        queries.calibrate_sensor_offsets(request.getfixturevalue(session), odd_extract)
+    )
     assert [row[:3] for row in found] == sorted((*d, len(v)) for d, v in residuals.items())
     assert [row[3] for row in found] == pytest.approx([offsets[row[:2]] for row in found], abs=1e-9)
 
@@ -109,11 +113,15 @@ def test_active_devices_of_a_large_fleet_are_within_five_percent(spark):
     assert len(found) == 8
     for number, (_, row_count, daily, weekly) in enumerate(found):
         assert row_count == 100_000
-        assert (daily, weekly) == pytest.approx((50_000, 50_000 + 10_000 * min(number, 6)), rel=0.05)
+        assert (daily, weekly) == pytest.approx(
+            (50_000, 50_000 + 10_000 * min(number, 6)), rel=0.05
+        )
 
 
 @pytest.mark.parametrize("odd", [False, True])
-def test_climate_quantiles_are_within_one_percent_of_their_rank(spark, sample_fleet, odd_extract, odd):
+def test_climate_quantiles_are_within_one_percent_of_their_rank(
+    spark, sample_fleet, odd_extract, odd
+):
     folder = odd_extract if odd else sample_fleet("sf0.01")
     exact = run_statement(folder, "sorted_measures_per_site").to_pylist()
     ordered = {(row["site_ref"], row["measure"]): row["ascending"] for row in exact}
@@ -155,7 +163,9 @@ def test_clustering_copes_with_few_and_equal_profiles(spark, count):
         (queries.predict_device_dropout, "risk", "heartbeats_to_score"),
     ],
 )
-def test_models_estimate_exactly_the_rows_asked_for(crowded, odd_extract, query, estimate, statement):
+def test_models_estimate_exactly_the_rows_asked_for(
+    crowded, odd_extract, query, estimate, statement
+):
     found = query(crowded, odd_extract).toArrow()
     assert_same_rows(found.drop_columns(estimate), run_statement(odd_extract, statement))
     assert np.isfinite(found[estimate].to_numpy()).all()
@@ -197,7 +207,9 @@ def test_dropout_risk_ranks_real_dropouts_high(spark, sample_fleet):
 
 def test_no_model_looks_ahead(spark, odd_extract):
     cut, end = LAST_DAY + 2 * HOUR, LAST_DAY + DAY
-    stored, beats = (read(spark, odd_extract, name) for name in ("sensor_data", "device_heartbeats"))
+    stored, beats = (
+        read(spark, odd_extract, name) for name in ("sensor_data", "device_heartbeats")
+    )
 
     def assert_unmoved(model, original, altered):
         assert_same_rows(model(altered).toArrow(), model(original).toArrow())
@@ -214,7 +226,9 @@ def test_no_model_looks_ahead(spark, odd_extract):
         return rooms.impute_missing_humidity(rows, held_out_hour=23).drop("held_out_humidity")
 
     cooled = f"if(time < {instant(cut)}, temperature, temperature / 2) AS temperature"
-    assert_unmoved(forecasts, stored, stored.where("temperature <= 80").selectExpr(MAC, "time", cooled))
+    assert_unmoved(
+        forecasts, stored, stored.where("temperature <= 80").selectExpr(MAC, "time", cooled)
+    )
     assert_unmoved(risks, beats, beats.where(f"time <= {instant(cut + 20 * MINUTE)}"))
     dried = f"if({hour_of_day('time')} = 23, humidity / 2, humidity) AS humidity"
     assert_unmoved(humidities, stored, stored.selectExpr(MAC, "time", "temperature", dried))
@@ -229,7 +243,9 @@ def test_models_without_training_rows_fall_back(spark):
     assert rows_of(rooms.impute_missing_humidity(dry), "predicted_humidity") == [(50,)]
 
     beats = frame(spark, schemas.HEARTBEATS, [(TEN, A, *[None] * 6)])
-    assert rows_of(reliability.predict_device_dropout(beats, TEN, TEN + DAY)) == [(A, TEN, True, 0.5)]
+    assert rows_of(
+        reliability.predict_device_dropout(beats, TEN, TEN + DAY)
+    ) == [(A, TEN, True, 0.5)]
 
 
 def test_planted_faults_lead_the_ranking(spark):
@@ -256,7 +272,9 @@ def test_planted_faults_lead_the_ranking(spark):
         rows.append((time, mac, *metrics.values(), time))
 
     registry = devices(spark, [(mac, None) for mac in [*macs, "mute"]])
-    ranking = reliability.heartbeat_anomaly_ranking(frame(spark, schemas.HEARTBEATS, rows), registry)
+    ranking = reliability.heartbeat_anomaly_ranking(
+        frame(spark, schemas.HEARTBEATS, rows), registry
+    )
     found = pd.DataFrame(rows_of(ranking), columns=ranking.columns)
     assert found["rank"].tolist() == list(range(1, len(macs) + 1))
     assert found["anomaly_score"].is_monotonic_decreasing

@@ -63,7 +63,9 @@ def test_log_settings_are_checked(spark, folder, file_format):
 
 def test_refused_arrivals_are_set_aside_once(spark, store):
     batch = arrivals(
-        spark, (1, A, TEN, 1.0), (2, A, None, 1.0), (3, None, TEN, 1.0), *[(4, STRANGER, TEN, 1.0)] * 2
+        spark, (1, A, TEN, 1.0), (2, A, None, 1.0), (3, None, TEN, 1.0), *[
+            (4, STRANGER, TEN, 1.0)
+        ] * 2
     )
     for _ in range(2):
         ingest.upsert_readings(store, batch)
@@ -131,10 +133,16 @@ def test_registration_keeps_old_rows_and_numbers_new_ones(
 
 def test_invalid_requests_are_set_aside_and_repeats_change_nothing(spark, tmp_path):
     store = Store(spark, str(tmp_path))
-    site_requests = [(1, "attic", "n" * 256, None), (3, "attic", "Late", None), (2, "attic", "Attic", None)]
+    site_requests = [
+        (1, "attic", "n" * 256, None),
+        (3, "attic", "Late", None),
+        (2, "attic", "Attic", None),
+    ]
     device_requests = [(1, A, "nowhere"), (2, A, "attic"), (3, None, None), (4, "m" * 18, None)]
     for as_of in (TEN, RECEIVED):
-        registration.register_sites(store, frame(spark, schemas.SITE_REQUESTS, site_requests), as_of)
+        registration.register_sites(
+            store, frame(spark, schemas.SITE_REQUESTS, site_requests), as_of
+        )
         requests = frame(spark, schemas.DEVICE_REQUESTS, device_requests)
         registration.register_devices(store, requests, as_of)
 

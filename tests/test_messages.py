@@ -73,7 +73,16 @@ REFUSED = {
     ],
 }
 
-FALLS_BACK = ["garbage", "2024", "10:00:00", "0", "2024-02-30", "2024-1-5 1:2:3", 1705312800, 20240115]
+FALLS_BACK = [
+    "garbage",
+    "2024",
+    "10:00:00",
+    "0",
+    "2024-02-30",
+    "2024-1-5 1:2:3",
+    1705312800,
+    20240115,
+]
 MEANS_TEN = [
     "2024-01-15T10:00:00+00:00",
     "2024-01-15T12:00:00+02:00",
@@ -94,7 +103,9 @@ ACCEPTED = [
     ((TOPIC, b" \r\n" + VALID.replace(b"02:", b"02\\u003a") + b"\t\n"), {"device_mac_addr": A}),
     *(
         (reading(temperature=sent), {"temperature": stored})
-        for sent, stored in ((0, 0), (True, 1), (False, 0), (999, 999), (" +2.5e1 ", 25), (".5", 0.5))
+        for sent, stored in (
+            (0, 0), (True, 1), (False, 0), (999, 999), (" +2.5e1 ", 25), (".5", 0.5)
+        )
     ),
     *((reading(timestamp=text), {"time": TEN}) for text in MEANS_TEN),
     *((reading(timestamp=value), {"time": RECEIVED}) for value in FALLS_BACK),
@@ -103,7 +114,10 @@ ACCEPTED = [
         for text in (" 2024-01-15", "2024-01-15 10:00:00\n", "2024-0115", "0000-01-01")
     ),
     (reading(timestamp="2024-01-15"), {"time": utc("2024-01-15")}),
-    (reading(timestamp="2024-01-15T10:00:00.1234569Z"), {"time": utc("2024-01-15 10:00:00.123456")}),
+    (
+        reading(timestamp="2024-01-15T10:00:00.1234569Z"),
+        {"time": utc("2024-01-15 10:00:00.123456")},
+    ),
     (reading(timestamp="2024-03-10 02:30:00"), {"time": utc("2024-03-10 02:30")}),
     (reading(timestamp="1970-01-01 01:00:02"), {"time": RECEIVED}),
     (reading(timestamp="1970-01-01 01:00:03"), {"time": utc("1970-01-01 01:00:03")}),
@@ -115,7 +129,9 @@ ACCEPTED = [
     ),
     *(
         (heartbeat(rssi=sent), {"rssi": stored})
-        for sent, stored in ((0, 0), (" -60 ", -60), (-60.5, -61), (2.5, 3), (1e-7, 0), (-(2**31), -(2**31)))
+        for sent, stored in (
+            (0, 0), (" -60 ", -60), (-60.5, -61), (2.5, 3), (1e-7, 0), (-(2**31), -(2**31))
+        )
     ),
     *((heartbeat(ntp_sync=word), {"ntp_sync": True}) for word in (True, " ON ", "y", "1", "True")),
     *((heartbeat(ntp_sync=word), {"ntp_sync": False}) for word in (False, "off", "F", "0", "No")),

@@ -41,7 +41,9 @@ def test_half_hours_count_temperatures_and_hours_count_rows(spark):
 
 
 def test_refresh_window_holds_whole_buckets_only():
-    assert rollups.refresh_window(HOURLY, AS_OF) == (utc("2024-01-23 13:00"), utc("2024-01-30 12:00"))
+    assert rollups.refresh_window(HOURLY, AS_OF) == (
+        utc("2024-01-23 13:00"), utc("2024-01-30 12:00")
+    )
     assert rollups.refresh_window(SEMI_HOURLY, TEN) == (TEN - 7 * DAY, TEN)
     with pytest.raises(ValueError):
         rollups.rollup_of_width(DAY)
@@ -62,21 +64,35 @@ def test_refresh_changes_only_buckets_inside_its_window(spark, store):
     assert peaks(store) == {too_old: 30, first: 20, last: 20, still_open: 20}
 
 
-def test_refresh_skips_days_without_new_readings(spark, store):
-    quiet, busy = utc("2024-01-25 08:00"), utc("2024-01-28 08:00")
-    store.readings.put(readings(spark, (A, quiet, 1.0), (A, busy, 1.0)))
+def test_refresh_recomputes_only_the_buckets_with_new_readings(spark, store):
+    quiet, busy = utc("2024-01-28 07:00"), utc("2024-01-28 08:00")
+    store.readings.put(readings(spark, (A, quiet, 1.0), (A, busy, 1.0), (A, busy + MINUTE, 9.0)))
     table = store.rollup(HOURLY)
     refresh.refresh_rollup(store, HOUR, AS_OF)
     before = table.version()
     refresh.refresh_rollup(store, HOUR, AS_OF + 5 * MINUTE)
     assert table.version() == before
 
-    store.readings.upsert(arrivals(spark, (1, A, busy, 2.0)))
+    store.readings.upsert(arrivals(spark, (1, A, busy + MINUTE, 2.0)))
     refresh.refresh_rollup(store, HOUR, AS_OF)
-    assert set(table.folders()) & set(before.folders) == set(table.folders(quiet, quiet + HOUR))
+    rewritten = table.scan(sorted(set(table.folders()) - set(before.folders)))
+    assert rows_of(rewritten, "bucket_start", "measurement_count") == [(busy, 2)]
     assert peaks(store) == {quiet: 1, busy: 2}
 
 
+def test_wider_refresh_catches_up_on_what_narrower_ones_left_out(spark, store):
+    old, new = utc("2024-01-25 08:00"), utc("2024-01-30 08:00")
+    store.readings.put(readings(spark, (A, old, 1.0), (A, new, 1.0)))
+    refresh.refresh_rollup(store, HOUR, AS_OF)
+    store.readings.upsert(arrivals(spark, (1, A, old, 2.0), (2, A, new, 2.0)))
+    refresh.refresh_rollup(store, HOUR, AS_OF, start_offset=DAY)
+    assert peaks(store) == {old: 1, new: 2}
+
+    store.readings.compact()
+    refresh.refresh_rollup(store, HOUR, AS_OF)
+    assert peaks(store) == {old: 2, new: 2}
+
+
 def test_backfill_repairs_old_buckets_of_both_rollups_and_no_others(spark, store):
     resent, recent = TEN + 2 * HOUR, utc("2024-01-30 08:00")
     history = readings(spark, (A, TEN, 30.0), (A, TEN + 30 * MINUTE, 9.0), (A, resent, 5.0))
@@ -95,14 +111,20 @@ def test_backfill_repairs_old_buckets_of_both_rollups_and_no_others(spark, store
 def test_backfill_ignores_an_arrival_older_than_the_stored_version(spark, store):
     store.readings.upsert(arrivals(spark, (9, A, TEN, 20.0)))
     refresh.build_rollup(store, HOURLY, store.readings.read())
-    report = refresh.backfill_stale_rollups(store, arrivals(spark, (1, A, TEN, 30.0)), AS_OF, [HOURLY])
+    report = refresh.backfill_stale_rollups(
+        store, arrivals(spark, (1, A, TEN, 30.0)), AS_OF, [HOURLY]
+    )
     assert report.count() == 0
     assert peaks(store) == {TEN: 20}
 
 
 @pytest.mark.parametrize(
     ("moment", "months", "expected"),
-    [("2024-08-31", 6, "2024-02-29"), ("2024-02-29", 12, "2023-02-28"), ("2024-01-30", 6, "2023-07-30")],
+    [
+        ("2024-08-31", 6, "2024-02-29"),
+        ("2024-02-29", 12, "2023-02-28"),
+        ("2024-01-30", 6, "2023-07-30"),
+    ],
 )
 def test_months_are_calendar_months(moment, months, expected):
     assert months_before(utc(moment), months) == utc(expected)
@@ -135,10 +157,21 @@ def test_retention_reports_the_folders_that_another_run_wrote(spark, year_old_st
     inherited = Store(spark, str(shutil.copytree(year_old_store.root, tmp_path / "inherited")))
     left_behind = maintenance.apply_retention(inherited, utc("2025-01-15 12:00"))
     assert [Path(path).name for path in left_behind] == ["day=1970-01-01", "day=2024-01-14"]
-    assert inherited.readings.unused_paths() == left_behind
+    first_version = f"{inherited.readings.path}/_versions/0000000001.json"
+    assert inherited.readings.unused_paths(grace=0 * DAY) == [*left_behind, first_version]
     assert inherited.readings.read().count() == 2
 
 
+def test_storage_usage_agrees_with_the_files(year_old_store):
+    usage = rows_of(maintenance.storage_usage(year_old_store))
+    sizes = [path.stat().st_size for path in Path(year_old_store.root).rglob("*.parquet")]
+    assert sorted(size for *_, size, _ in usage) == sorted(sizes)
+    assert {(name, day is None, files, rows) for name, day, files, _, rows in usage} == {
+        ("devices", True, 1, 2),
+        ("sensor_data", False, 1, 1),
+    }
+
+
 def test_rollups_outlive_the_readings_through_repeated_cycles(year_old_store):
     store = year_old_store
     refresh.build_rollup(store, HOURLY, store.readings.read())

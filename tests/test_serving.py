@@ -32,7 +32,9 @@ def test_health_changes_at_exactly_5_and_30_minutes(spark):
     ],
 )
 def test_rows_come_in_their_stated_order(spark, odd_extract, name, order):
-    found = all_queries()[name](spark, odd_extract).toArrow().select([column for column, _ in order])
+    found = all_queries()[name](spark, odd_extract).toArrow().select(
+        [column for column, _ in order]
+    )
     assert found.equals(found.sort_by(order))
 
 

@@ -31,6 +31,17 @@ from tests.samples import (
     sorted_rows,
 )
 
+IN_ORDER = ["stream_offline_alerts", "stream_temperature_alerts"]
+ORDER_FREE = [
+    "ingest_stream",
+    "stream_latest_readings",
+    "stream_device_health",
+    "stream_rollups",
+    "stream_site_sliding_stats",
+    "stream_readings_with_signal",
+    "stream_ingest_metrics",
+]
+
 
 @pytest.fixture
 def feed(spark, tmp_path):
@@ -49,35 +60,21 @@ def heard(spark, *signs):
     return frame(spark, schemas.HEARTBEAT_ARRIVALS, rows)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "ingest_stream",
-        "stream_latest_readings",
-        "stream_device_health",
-        "stream_rollups",
-        "stream_site_sliding_stats",
-        "stream_readings_with_signal",
-    ],
-)
-def test_batches_may_come_in_reverse(spark, odd_extract, monkeypatch, name):
+@pytest.fixture(scope="module")
+def in_three_batches(spark, odd_extract):
+    return lambda name: all_queries()[name](spark, odd_extract, deliveries=3).toArrow()
+
+
+@pytest.fixture(scope="module")
+def reversed_runs(side_by_side, in_three_batches):
     in_order = replay.between_cuts
-    monkeypatch.setattr(replay, "between_cuts", lambda *cuts: in_order(*cuts)[::-1])
-    result = all_queries()[name](spark, odd_extract, deliveries=3)
-    assert_same_rows(result.toArrow(), run_statement(odd_extract, name))
-
-
-@pytest.mark.parametrize(
-    ("name", "module"),
-    [
-        ("stream_latest_readings", current_state),
-        ("stream_offline_alerts", alerts),
-        ("stream_temperature_alerts", alerts),
-        ("stream_readings_with_signal", link_quality),
-        ("stream_ingest_metrics", ingestor),
-    ],
-)
-def test_every_batch_may_be_repeated(spark, odd_extract, monkeypatch, name, module):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(replay, "between_cuts", lambda *cuts: in_order(*cuts)[::-1])
+        return side_by_side(test_batches_may_come_in_reverse, in_three_batches)
+
+
+@pytest.fixture(scope="module")
+def repeating_runs(side_by_side, in_three_batches):
     def start_repeating(stream, store, job, process, every):
         def twice(batch, number):
             process(batch, number)
@@ -85,9 +82,20 @@ def test_every_batch_may_be_repeated(spark, odd_extract, monkeypatch, name, modu
 
         return runner.start_job(stream, store, job, twice, every)
 
-    monkeypatch.setattr(module, "start_job", start_repeating)
-    result = all_queries()[name](spark, odd_extract, deliveries=3)
-    assert_same_rows(result.toArrow(), run_statement(odd_extract, name))
+    with pytest.MonkeyPatch.context() as patch:
+        for module in (alerts, current_state, ingestor, link_quality, windows):
+            patch.setattr(module, "start_job", start_repeating)
+        return side_by_side(test_every_batch_may_be_repeated, in_three_batches)
+
+
+@pytest.mark.parametrize("name", ORDER_FREE)
+def test_batches_may_come_in_reverse(reversed_runs, odd_extract, name):
+    assert_same_rows(reversed_runs[name].result(), run_statement(odd_extract, name))
+
+
+@pytest.mark.parametrize("name", [*ORDER_FREE, *IN_ORDER])
+def test_every_batch_may_be_repeated(repeating_runs, odd_extract, name):
+    assert_same_rows(repeating_runs[name].result(), run_statement(odd_extract, name))
 
 
 @pytest.mark.parametrize("leader", [0, 1])
@@ -104,7 +112,9 @@ def test_either_stream_may_run_ahead(spark, store, odd_extract, leader):
 
 
 def test_batch_whose_write_failed_halfway_is_completed_on_restart(spark, store, feed, monkeypatch):
-    stream = feed(message_log(spark, reading_message(), heartbeat_message(), reading_message(STRANGER)))
+    stream = feed(
+        message_log(spark, reading_message(), heartbeat_message(), reading_message(STRANGER))
+    )
     publish = files.publish_text
 
     def fail_for_heartbeats(session, path, text):

@@ -1,5 +1,6 @@
 """Stored tables: upserts, pruning, failures, concurrent jobs, and what may be removed."""
 
+import os
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
@@ -10,10 +11,10 @@ from pyspark.errors import PySparkException
 
 from dewline.concurrency import run_together
 from dewline.functions.clock import DAY
-from dewline.sources import files
+from dewline.sources import files, version_log
 from dewline.sources import table as table_module
 from dewline.sources.store import READINGS, Store
-from dewline.sources.table import ConcurrentChangeError, Table
+from dewline.sources.table import Table
 from tests.samples import MINUTE, TEN, A, B, arrivals, readings, sorted_rows, utc
 
 
@@ -79,7 +80,9 @@ def test_failed_write_changes_nothing(spark, table):
     table.put(readings(spark, (A, TEN, 1.0), (A, TEN + DAY, 2.0)))
     before = table.version()
     with pytest.raises(PySparkException):
-        table.rewrite(before.folders, lambda rows: rows.where("assert_true(temperature < 2) IS NULL"))
+        table.rewrite(
+            before.folders, lambda rows: rows.where("assert_true(temperature < 2) IS NULL")
+        )
     assert table.version() == before
     assert temperatures(table) == [(A, TEN, 1.0), (A, TEN + DAY, 2.0)]
 
@@ -94,7 +97,8 @@ def test_rows_written_but_not_published_stay_invisible(spark, table, monkeypatch
     with pytest.raises(OSError, match="storage is down"):
         table.upsert(arrivals(spark, (1, A, TEN, 5.0)))
     assert temperatures(table) == [(A, TEN, 1.0)]
-    assert len(table.unused_paths()) == 1
+    assert table.unused_paths() == []
+    assert len(table.unused_paths(grace=timedelta(0))) == 1
 
 
 def test_folders_per_day_stay_bounded(spark, table, monkeypatch):
@@ -129,7 +133,7 @@ def test_write_that_lands_during_a_compaction_wins(spark, tmp_path):
 def test_rewrite_of_folders_that_were_replaced_meanwhile_fails(spark, table):
     outdated = table.put(readings(spark, (A, TEN, 1.0)))
     table.rewrite(outdated, lambda rows: rows.limit(0))
-    with pytest.raises(ConcurrentChangeError):
+    with pytest.raises(version_log.ConcurrentChangeError):
         table.rewrite(outdated, lambda rows: rows)
     assert temperatures(table) == []
 
@@ -141,12 +145,27 @@ def test_replaced_files_outlive_their_readers_then_go(spark, table, monkeypatch)
     table.compact()
     assert sorted_rows(reader, "temperature") == [(1.0,)]
 
-    monkeypatch.setattr(table_module, "READER_GRACE", timedelta(0))
+    monkeypatch.setattr(version_log, "READER_GRACE", timedelta(0))
     table.upsert(arrivals(spark, (2, B, TEN, 3.0)))
     assert not Path(table.path, first).exists()
     assert temperatures(table) == [(A, TEN, 2.0), (B, TEN, 3.0)]
 
 
+def test_files_are_reported_unused_only_a_grace_period_after_their_replacement(spark, table):
+    def age_everything():
+        for path in Path(table.path).rglob("*"):
+            os.utime(path, (0, 0))
+
+    (first,) = table.put(readings(spark, (A, TEN, 1.0)))
+    age_everything()
+    table.rewrite([first], lambda rows: rows)
+    assert table.unused_paths() == []
+
+    age_everything()
+    replaced_write = Path(table.path, first).parent
+    assert table.unused_paths() == [str(replaced_write), f"{table.path}/_versions/0000000001.json"]
+
+
 def test_only_paths_made_by_this_process_can_be_removed(spark, tmp_path):
     foreign = tmp_path / "foreign"
     own = Path(files.new_path(str(tmp_path), "own-"))
