@@ -14,13 +14,15 @@ from dewline.concurrency import run_together
 from dewline.functions.clock import DAY, bucket_number
 from dewline.operators.constraints import accepted, refused
 from dewline.operators.messages import (
+    DEFAULT_NAMESPACE,
     MessageRules,
     check_messages,
+    identify_messages,
     rejected_messages,
     route_messages,
 )
 from dewline.operators.registry import check_arrivals, with_metric_defaults
-from dewline.schemas import MAC
+from dewline.schemas import MAC, MESSAGES
 from dewline.sources.message_log import read_messages
 from dewline.sources.scratch import materialize
 from dewline.sources.store import Store
@@ -48,6 +50,23 @@ def ingest_log_files(
     ingest_messages(store, read_messages(store.spark, folder, file_format), rules)
 
 
+def split_log(messages: DataFrame, target: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Split a log by the checks of topic, payload and identity, and return it as read back.
+
+    One pass writes the folders ``route=data``, ``route=heartbeat`` and ``route=refused`` under the
+    new folder ``target``. Each is a message log of its own, for a consumer of only that kind.
+    """
+    routed = identify_messages(messages, namespace).selectExpr(
+        *MESSAGES.names,
+        "if(reject_reason IS NULL, kind, NULL) AS kind",
+        f"if(reject_reason IS NULL, {MAC}, NULL) AS {MAC}",
+        "reject_reason",
+        "if(reject_reason IS NULL, kind, 'refused') AS route",
+    )
+    routed.write.partitionBy("route").parquet(target)
+    return messages.sparkSession.read.schema(routed.schema).parquet(target)
+
+
 def quarantine_messages(
     store: Store, messages: DataFrame, devices: DataFrame, rules: MessageRules = MessageRules()
 ) -> None:

@@ -58,13 +58,17 @@ def enforce_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     return refuse(rows, bad_column_value=" OR ".join(faults) or "false").withColumns(conversions)
 
 
-def require_parent(
-    rows: DataFrame, parent: DataFrame, key: str, reason: str, spread_by: str
-) -> DataFrame:
-    """Refuse the rows whose ``key`` is not in ``parent``, where it is unique. A null passes."""
-    known = parent.select(key, *named(_known="true"))
-    joined = lookup(rows, known, [key], "left", spread_by)
-    return refuse(joined, **{reason: f"{key} IS NOT NULL AND _known IS NULL"}).drop("_known")
+def flag_orphans(rows: DataFrame, parent: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Add ``is_orphan``: whether ``key`` has a value that ``parent``, where it is unique, lacks."""
+    known = parent.selectExpr(key, "true AS _known")
+    return lookup(rows, known, [key], "left", spread_by).selectExpr(
+        *rows.columns, f"{key} IS NOT NULL AND _known IS NULL AS is_orphan"
+    )
+
+
+def refuse_orphans(flagged: DataFrame, reason: str) -> DataFrame:
+    """Refuse the rows that :func:`flag_orphans` has flagged."""
+    return refuse(flagged, **{reason: "is_orphan"}).drop("is_orphan")
 
 
 def find_orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """From raw messages to typed readings and heartbeats.
 
-:func:`check_messages` chains the steps of this module. All of them run in the stage that scans
-the log, except for the registry lookup when the registry is too large to broadcast. A message
+:func:`check_messages` chains the steps of this module. They are built-in expressions that run in
+one stage, and a large log is shuffled only if the registry is too large to broadcast. A message
 is refused with the first of these reasons that applies:
 
 ====================  =========================================================================
@@ -26,9 +26,15 @@ from dewline import schemas
 from dewline.functions import iso_time, payload
 from dewline.functions.expressions import named
 from dewline.functions.heartbeats import METRIC_DEFAULTS
-from dewline.operators.constraints import accepted, enforce_columns, refuse, refused
+from dewline.operators.constraints import (
+    accepted,
+    enforce_columns,
+    flag_orphans,
+    refuse,
+    refuse_orphans,
+    refused,
+)
 from dewline.operators.joins import estimated_bytes
-from dewline.operators.registry import admit_registered
 from dewline.schemas import HEARTBEAT, MAC, READING
 
 DEFAULT_NAMESPACE = "telemetry"
@@ -199,12 +205,16 @@ def check_messages(
     Accepted messages keep only the ``size`` of their payload, which makes them cheap to cache.
     """
     checked = (
-        identify_messages(messages.selectExpr(*schemas.MESSAGES.names), rules.namespace)
+        parse_topics(_on_all_cores(messages.selectExpr(*schemas.MESSAGES.names)), rules.namespace)
+        # Looked up before decoding, so that a lookup which has to shuffle repeats no parsing.
+        .transform(flag_orphans, devices, MAC, spread_by="seq")
+        .transform(decode_payloads)
+        .transform(match_identity)
         .transform(project_readings)
         .transform(project_heartbeats)
         .transform(repair_unsynced_clock)
         .transform(normalize_timestamps, rules.apply_negative_offsets)
-        .transform(admit_registered, devices, spread_by="seq")
+        .transform(refuse_orphans, "unknown_device")
         .transform(enforce_columns, _SENT_COLUMNS)
     )
     return checked.selectExpr(

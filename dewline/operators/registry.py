@@ -10,15 +10,15 @@ from dewline import schemas, tuning
 from dewline.functions.clock import instant
 from dewline.functions.expressions import named
 from dewline.functions.heartbeats import METRIC_DEFAULTS
-from dewline.operators.constraints import enforce_columns, refuse, require_parent
+from dewline.operators.constraints import enforce_columns, flag_orphans, refuse, refuse_orphans
 from dewline.operators.joins import lookup, measured
 from dewline.operators.series import SLICE, number_rows
 from dewline.schemas import MAC
 
 
-def admit_registered(rows: DataFrame, devices: DataFrame, spread_by: str = "time") -> DataFrame:
+def admit_registered(rows: DataFrame, devices: DataFrame) -> DataFrame:
     """Refuse rows from unregistered MACs as ``unknown_device``. A device needs no site."""
-    return require_parent(rows, devices, MAC, "unknown_device", spread_by)
+    return refuse_orphans(flag_orphans(rows, devices, MAC, spread_by="time"), "unknown_device")
 
 
 def check_arrivals(
@@ -81,7 +81,7 @@ def check_devices(devices: DataFrame, sites: DataFrame, spread_by: str) -> DataF
     """Refuse devices, or requests for them, with no MAC, an over-long one or an unknown site."""
     identity = StructType([schemas.DEVICES["id"], schemas.DEVICES[MAC]])
     well_formed = enforce_columns(devices, identity)
-    return require_parent(well_formed, sites, "site_ref", "unknown_site", spread_by)
+    return refuse_orphans(flag_orphans(well_formed, sites, "site_ref", spread_by), "unknown_site")
 
 
 def as_new_entries(new: DataFrame, registry: DataFrame, key: str, as_of: datetime) -> DataFrame:

@@ -19,6 +19,9 @@ from dewline.functions.expressions import EARLIER_ROWS, ROWS_SO_FAR, named, over
 
 SLICE = "_slice"
 
+# The sketch that finds quantiles grows with their number.
+_MOST_QUANTILES = 2000
+
 # An output column's aggregate function and the expression it is applied to. The function must
 # also be able to combine its own partial results, as ``sum``, ``min`` and ``max`` can.
 Aggregates = Mapping[str, tuple[str, str]]
@@ -34,7 +37,7 @@ def slice_by_time(rows: DataFrame, time: str = "time", width: timedelta | None =
 
 def slice_by_quantiles(rows: DataFrame, number: str) -> DataFrame:
     """Add each row's slice, for an order that is not a time. Runs a job to find even slices."""
-    slices = 4 * tuning.shuffle_partitions(rows.sparkSession)
+    slices = min(4 * tuning.shuffle_partitions(rows.sparkSession), _MOST_QUANTILES)
     cuts = rows.approxQuantile(number, [i / slices for i in range(1, slices)], 0.25 / slices)
     splits = [-math.inf, *sorted(set(filter(math.isfinite, cuts)) or {0.0}), math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol=number, outputCol=SLICE, handleInvalid="keep")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dewline import schemas
 from dewline.functions.heartbeats import METRIC_DEFAULTS
+from dewline.jobs.ingest import split_log
 from dewline.operators import constraints, messages
 from dewline.plans.extract import read, read_all
 from dewline.schemas import MAC
@@ -45,12 +46,9 @@ def route_messages(
     spark: SparkSession, folder: str, namespace: str = messages.DEFAULT_NAMESPACE
 ) -> DataFrame:
     """Each message's kind and sender if its topic, payload and identity pass, else the reason."""
-    return _identified(spark, folder, namespace).selectExpr(
-        "seq",
-        "if(reject_reason IS NULL, kind, NULL) AS kind",
-        f"if(reject_reason IS NULL, {MAC}, NULL) AS {MAC}",
-        "reject_reason",
-    )
+    log = read(spark, folder, "sensor_messages")
+    routed = split_log(log, new_folder(spark, "routes"), namespace)
+    return routed.selectExpr("seq", "kind", MAC, "reject_reason")
 
 
 def project_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +89,5 @@ def enforce_columns(spark: SparkSession, folder: str) -> DataFrame:
     return unfit.selectExpr("seq", "kind", MAC, "time")
 
 
-def _identified(
-    spark: SparkSession, folder: str, namespace: str = messages.DEFAULT_NAMESPACE
-) -> DataFrame:
-    return messages.identify_messages(read(spark, folder, "sensor_messages"), namespace)
+def _identified(spark: SparkSession, folder: str) -> DataFrame:
+    return messages.identify_messages(read(spark, folder, "sensor_messages"))

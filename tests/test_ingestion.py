@@ -55,6 +55,15 @@ def test_landed_log_reads_back_exactly(spark, tmp_path, file_format):
     assert sorted_rows(read_messages(spark, str(tmp_path), file_format)) == sorted_rows(log)
 
 
+def test_split_log_gives_one_log_per_route(spark, tmp_path):
+    log = message_log(spark, *LOG)
+    ingest.split_log(log, str(tmp_path / "routes"))
+    everything = sorted_rows(log)
+    parts = {"data": everything[:3], "heartbeat": everything[3:5], "refused": everything[5:]}
+    for route, expected in parts.items():
+        assert sorted_rows(read_messages(spark, f"{tmp_path}/routes/route={route}")) == expected
+
+
 @pytest.mark.parametrize(("folder", "file_format"), [("", "json"), ("somewhere", "csv")])
 def test_log_settings_are_checked(spark, folder, file_format):
     with pytest.raises(ValueError):

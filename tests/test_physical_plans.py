@@ -25,9 +25,12 @@ def operators(rows, name: str) -> int:
     return len(re.findall(rf"\b{name}\b", tree))
 
 
-def test_a_filter_on_the_verdict_parses_each_payload_once(spark, sample_fleet):
-    checked = check_messages(*read_all(spark, sample_fleet(), "sensor_messages", "devices"))
-    plan = plan_of(refused(checked))
+@pytest.mark.parametrize("session", ["spark", "crowded"])
+def test_a_filter_on_the_verdict_parses_each_payload_once(request, sample_fleet, session):
+    tables = read_all(
+        request.getfixturevalue(session), sample_fleet(), "sensor_messages", "devices"
+    )
+    plan = plan_of(refused(check_messages(*tables)))
     assert plan.count("parseJson") == 1
     assert "Python" not in plan
 
