@@ -40,7 +40,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Missing or invalid settings are refused before Spark starts."""
     options = _parser().parse_args(arguments)
     spark = SparkSession.builder.appName(f"dewline {options.command}").getOrCreate()
-    options.run(Store(spark, options.store), options)
+    store = Store(spark, options.store)
+    if options.run not in (_init, _query) and not store.devices.version().number:
+        sys.exit(f"there is no store in {store.root}; create one with init")
+    options.run(store, options)
 
 
 def _init(store: Store, options: argparse.Namespace) -> None:

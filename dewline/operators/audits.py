@@ -9,7 +9,7 @@ from dewline.functions.clock import micros, micros_between, plausible_time, utc_
 from dewline.functions.expressions import named
 from dewline.functions.measures import GOOD_HUMIDITY, GOOD_TEMPERATURE
 from dewline.operators import quantiles
-from dewline.operators.constraints import accepted
+from dewline.operators.constraints import accepted, flag_orphans
 from dewline.operators.joins import lookup, measured
 from dewline.operators.registry import admitted
 from dewline.operators.rollups import REFRESH_REACH
@@ -60,14 +60,13 @@ def unknown_device_report(
 ) -> DataFrame:
     """Each unregistered sender, with the registered MAC that it may be a misspelling of."""
     columns = (MAC, "seq", "reception_time")
-    arrivals = (
-        reading_arrivals.selectExpr(*columns, "true AS is_reading")
-        .unionByName(heartbeat_arrivals.selectExpr(*columns, "false AS is_reading"))
-        .where(f"{MAC} IS NOT NULL")
+    arrivals = reading_arrivals.selectExpr(*columns, "true AS is_reading").unionByName(
+        heartbeat_arrivals.selectExpr(*columns, "false AS is_reading")
     )
     bare = f"upper(regexp_replace({MAC}, '[^A-Za-z0-9]', ''))"
     senders = (
-        lookup(arrivals, devices.select(MAC), [MAC], "left_anti", spread_by="seq")
+        flag_orphans(arrivals, devices, MAC, spread_by="seq")
+        .where("is_orphan")
         .distinct()
         .groupBy(MAC)
         .agg(

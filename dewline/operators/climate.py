@@ -82,7 +82,7 @@ def warmest_devices_daily(readings: DataFrame, devices: DataFrame, places: int =
     ranking = over(["site_ref", "day"], f"peak.coldness, peak.time, {MAC}")
     return (
         readings.where(GOOD_TEMPERATURE)
-        .groupBy(MAC, *named(day=utc_day("time")))
+        .groupBy(*named(day=utc_day("time")), MAC)
         .agg(*named(peak="min(struct(-temperature AS coldness, time))"))
         .transform(at_sites, devices, spread_by="day")
         .selectExpr(

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, StructType
 
 from dewline.functions.expressions import named
-from dewline.operators.joins import lookup
+from dewline.operators.joins import fits_broadcast, lookup
+from dewline.sources.scratch import materialize
 
 
 def refuse(rows: DataFrame, **conditions: str) -> DataFrame:
@@ -59,11 +60,20 @@ def enforce_columns(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def flag_orphans(rows: DataFrame, parent: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Add ``is_orphan``: whether ``key`` has a value that ``parent``, where it is unique, lacks."""
-    known = parent.selectExpr(key, "true AS _known")
-    return lookup(rows, known, [key], "left", spread_by).selectExpr(
-        *rows.columns, f"{key} IS NOT NULL AND _known IS NULL AS is_orphan"
-    )
+    """Add ``is_orphan``: whether ``key`` has a value that ``parent``, where it is unique, lacks.
+
+    If the parent is too large to broadcast, the values that it lacks are looked up instead. They
+    are usually few, so the rows still need no shuffle.
+    """
+    known = parent.selectExpr(key, "true AS _listed")
+    if fits_broadcast(known):
+        listed, is_orphan = known, f"{key} IS NOT NULL AND _listed IS NULL"
+    else:
+        lacking = find_orphans(rows, parent, key)
+        listed = materialize(lacking.selectExpr(f"missing_key AS {key}", "true AS _listed"))
+        is_orphan = "_listed IS NOT NULL"
+    joined = lookup(rows, listed, [key], "left", spread_by)
+    return joined.selectExpr(*rows.columns, f"{is_orphan} AS is_orphan")
 
 
 def refuse_orphans(flagged: DataFrame, reason: str) -> DataFrame:

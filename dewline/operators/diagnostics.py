@@ -59,6 +59,7 @@ def heap_leak_trend(
     heartbeats: DataFrame, min_heartbeats: int = 12, min_span: timedelta = timedelta(hours=1)
 ) -> DataFrame:
     """The least-squares trend of free memory between reboots, and when a leak would exhaust it."""
+    least_span = max(min_span.total_seconds(), 1)
     x, y = "cast(uptime AS decimal(10, 0))", "cast(free_heap AS decimal(10, 0))"
     sessions = _between_reboots(
         heartbeats.where("free_heap > 0"),
@@ -73,6 +74,7 @@ def heap_leak_trend(
             "xx": ("sum", f"{x} * {x}"),
             "xy": ("sum", f"{x} * {y}"),
         },
+        having=f"n >= {min_heartbeats} AND max_uptime - min_uptime >= {least_span}",
     )
     # The sums are exact. Moving their origin to the session's start before they become doubles
     # keeps the slope accurate for a device that has been up for years.
@@ -80,9 +82,7 @@ def heap_leak_trend(
     dxx = "double(xx - min_uptime * (2 * x - min_uptime * cast(n AS decimal(19, 0))))"
     dxy = "double(xy - min_uptime * y)"
     slope = f"({dxy} - {dx} * double(y) / n) / ({dxx} - {dx} * {dx} / n)"
-    return sessions.where(
-        f"n >= {min_heartbeats} AND max_uptime - min_uptime >= {max(min_span.total_seconds(), 1)}"
-    ).selectExpr(
+    return sessions.selectExpr(
         MAC,
         "first_heartbeat",
         "n AS heartbeat_count",
@@ -95,13 +95,17 @@ def heap_leak_trend(
 def signal_quality_daily(heartbeats: DataFrame, devices: DataFrame) -> DataFrame:
     """Signal strength per site and day, over the heartbeats that report one."""
     group = ["site_ref", "day"]
-    signals = at_sites(heartbeats, devices, spread_by="time").selectExpr(
-        "site_ref", MAC, f"{utc_day('time')} AS day", f"{reported('rssi')} AS rssi"
-    )
+    days = heartbeats.selectExpr(MAC, f"{utc_day('time')} AS day", f"{reported('rssi')} AS rssi")
+    signals = at_sites(quantiles.histogram(days, [MAC, "day"], "rssi"), devices, spread_by="day")
     totals = (
         signals.groupBy(*group, MAC)
         .agg(
-            *named(sent="count(*)", measured="count(rssi)", total="sum(rssi)", weakest="min(rssi)")
+            *named(
+                sent="sum(frequency)",
+                measured="sum(if(rssi IS NULL, 0, frequency))",
+                total="sum(rssi * frequency)",
+                weakest="min(rssi)",
+            )
         )
         .groupBy(*group)
         .agg(
@@ -114,7 +118,7 @@ def signal_quality_daily(heartbeats: DataFrame, devices: DataFrame) -> DataFrame
             )
         )
     )
-    levels = quantiles.histogram(signals, group, "rssi")
+    levels = signals.groupBy(*group, "rssi").agg(*named(frequency="sum(frequency)"))
     middles = quantiles.values_at(levels, group, "rssi", quantiles.MIDDLE)
     return totals.join(middles, group, "left").selectExpr(
         *group,
@@ -193,8 +197,10 @@ def shared_power_groups(heartbeats: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
-def _between_reboots(heartbeats: DataFrame, aggregates: Aggregates) -> DataFrame:
+def _between_reboots(
+    heartbeats: DataFrame, aggregates: Aggregates, having: str = "true"
+) -> DataFrame:
     """Aggregate each run of heartbeats in which the uptime never falls."""
-    usable = heartbeats.where(f"uptime > 0 AND {plausible_time('time')}")
+    usable = slice_by_time(heartbeats.where(f"uptime > 0 AND {plausible_time('time')}"))
     rebooted = "this.uptime < previous.uptime"
-    return summarize_runs(slice_by_time(usable), [MAC], "time", ["uptime"], rebooted, aggregates)
+    return summarize_runs(usable, [MAC], "time", ["uptime"], rebooted, aggregates, having)

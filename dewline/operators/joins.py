@@ -27,13 +27,13 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
-def measured(summary: DataFrame) -> DataFrame:
-    """Prepare an aggregate for :func:`lookup`.
+def measured(table: DataFrame) -> DataFrame:
+    """Prepare an aggregated or filtered table for :func:`lookup`.
 
-    Spark takes an aggregate to be about as large as its input. Writing it out reveals its true
-    size, which often spares the other side of the join its shuffle.
+    Spark takes it to be about as large as its input. Writing it out reveals its true size, which
+    often spares the other side of the join its shuffle.
     """
-    return summary if fits_broadcast(summary) else materialize(summary)
+    return table if fits_broadcast(table) else materialize(table)
 
 
 def lookup(

@@ -1,8 +1,7 @@
 """From raw messages to typed readings and heartbeats.
 
 :func:`check_messages` chains the steps of this module. They are built-in expressions that run in
-one stage, and a large log is shuffled only if the registry is too large to broadcast. A message
-is refused with the first of these reasons that applies:
+the stage that scans the log. A message is refused with the first of these reasons that applies:
 
 ====================  =========================================================================
 ``bad_topic``         not ``<namespace>/sensor/<MAC>/<kind>``
@@ -206,7 +205,7 @@ def check_messages(
     """
     checked = (
         parse_topics(_on_all_cores(messages.selectExpr(*schemas.MESSAGES.names)), rules.namespace)
-        # Looked up before decoding, so that a lookup which has to shuffle repeats no parsing.
+        # Looked up before decoding, so that the extra pass for a large registry parses nothing.
         .transform(flag_orphans, devices, MAC, spread_by="seq")
         .transform(decode_payloads)
         .transform(match_identity)

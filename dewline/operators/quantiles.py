@@ -56,22 +56,28 @@ def values_at(
         coarser = histograms[0].groupBy(*keys, *levels[:depth]).agg(*named(_count="sum(_count)"))
         histograms.insert(0, coarser)
 
-    wanted = ", ".join(f"bigint({position})" for position in positions.values())
-    found = None
-    for depth, counts in enumerate(histograms):
+    wanted = (f"struct('{name}' AS _name, bigint({at}) AS _at)" for name, at in positions.items())
+    candidates = (
+        histograms[0]
+        .selectExpr("*", f"sum(_count) {over(keys)} AS n")
+        .selectExpr("*", f"array({', '.join(wanted)}) AS _wanted")
+    )
+    for depth in range(1, len(levels)):
         parent = [*keys, *levels[:depth]]
-        if found is None:
-            candidates = counts.selectExpr("*", f"sum(_count) {over(parent)} AS n").selectExpr(
-                "*", f"posexplode(array({wanted})) AS (_target, _position)"
-            )
-        else:
-            candidates = counts.join(found, parent)
-        so_far = over([*parent, "_target"], levels[depth], ROWS_SO_FAR)
-        found = (
-            candidates.selectExpr("*", f"_position - sum(_count) {so_far} + _count AS _inside")
-            .where("_inside BETWEEN 1 AND _count")
-            .selectExpr(*parent, levels[depth], "_target", "_inside AS _position")
-        )
-
-    picks = {name: f"max(if(_target = {i}, {value}, NULL))" for i, name in enumerate(positions)}
-    return found.groupBy(*keys).agg(*named(**picks))
+        hits = _locate(candidates, parent[:-1], parent[-1])
+        inside = hits.groupBy(*parent).agg(*named(_wanted="collect_list(struct(_name, _at))"))
+        candidates = histograms[depth].join(inside, parent)
+
+    picks = {name: f"max(if(_name = '{name}', {value}, NULL))" for name in positions}
+    return _locate(candidates, [*keys, *bin_columns], value).groupBy(*keys).agg(*named(**picks))
+
+
+def _locate(candidates: DataFrame, parent: Sequence[str], level: str) -> DataFrame:
+    """For each position ``_wanted`` in a parent, the ``level`` that holds it and where in it."""
+    before = f"sum(_count) {over(parent, level, ROWS_SO_FAR)} - _count"
+    return (
+        candidates.selectExpr("*", f"{before} AS _before")
+        .selectExpr("*", "inline(_wanted)")
+        .where("_at - _before BETWEEN 1 AND _count")
+        .selectExpr(*parent, level, "_name", "_at - _before AS _at")
+    )

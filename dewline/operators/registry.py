@@ -29,18 +29,21 @@ def check_arrivals(
     With ``since_registration``, a device is unknown until its ``created_at``. The verdict on a
     row then does not depend on how long the row waited to be processed.
     """
-    known = devices.selectExpr(MAC, "true AS _known", "created_at AS _known_from")
-    too_early = "reception_time < _known_from" if since_registration else "false"
-    return refuse(
-        lookup(arrivals, known, [MAC], "left", spread_by="seq"),
-        missing_field=f"time IS NULL OR {MAC} IS NULL",
-        unknown_device=f"_known IS NULL OR {too_early}",
-    ).selectExpr(*arrivals.columns, "reject_reason")
+    if since_registration:
+        known = devices.selectExpr(MAC, "struct(created_at) AS _device")
+        flagged = lookup(arrivals, known, [MAC], "left", spread_by="seq").selectExpr(
+            *arrivals.columns, "_device IS NULL OR reception_time < _device.created_at AS is_orphan"
+        )
+    else:
+        flagged = flag_orphans(arrivals, devices, MAC, spread_by="seq")
+    keyless = f"time IS NULL OR {MAC} IS NULL"
+    return refuse(flagged, missing_field=keyless, unknown_device="is_orphan").drop("is_orphan")
 
 
 def from_registered(arrivals: DataFrame, devices: DataFrame) -> DataFrame:
     """The decoded rows that registered devices sent."""
-    return lookup(arrivals, devices.select(MAC), [MAC], "left_semi", spread_by="seq")
+    flagged = flag_orphans(arrivals.where(f"{MAC} IS NOT NULL"), devices, MAC, spread_by="seq")
+    return flagged.where("NOT is_orphan").drop("is_orphan")
 
 
 def admitted(arrivals: DataFrame, devices: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def downsample_for_charts(readings: DataFrame, width: timedelta = timedelta(hour
     }
     return (
         readings.dropna(subset=["temperature"])
-        .groupBy(MAC, *named(bucket=bucket_number("time", width)))
+        .groupBy(*named(bucket=bucket_number("time", width)), MAC)
         .agg(*named(**{f"_{role}": pick for role, pick in picks.items()}))
         .selectExpr("*", "inline(array_distinct(array(_first, _last, _min, _max)))")
         .selectExpr(*_POINT, *(f"time = _{role}.time AS is_{role}" for role in picks))
@@ -108,7 +108,7 @@ def smooth_temperature_trend(
 
     era = half_life * _HALF_LIVES_PER_ERA
     width = min(tuning.slice_width(readings.sparkSession), era)
-    in_slice, so_far_in_slice = (over([MAC, SLICE], "time", frame) for frame in ("", ROWS_SO_FAR))
+    in_slice, so_far_in_slice = (over([SLICE, MAC], "time", frame) for frame in ("", ROWS_SO_FAR))
     share = f"coalesce(1 - {kept('previous_time', 'time')}, 0) * temperature"
 
     # `rest` is what the readings after the first of the slice contribute.
@@ -152,6 +152,6 @@ def smooth_temperature_trend(
             ) AS opening""",
         )
     )
-    return points.join(openings, [MAC, SLICE]).selectExpr(
+    return points.join(openings, [SLICE, MAC]).selectExpr(
         *_POINT, "opening * decay + rest AS smoothed_temperature"
     )

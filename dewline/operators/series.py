@@ -53,7 +53,7 @@ def with_neighbours(
     and ``order`` is unique within a series.
     """
     carried = f"struct({', '.join(columns)})"
-    in_slice, in_series = over([*keys, SLICE], order), over(keys, f"{SLICE}, {order}")
+    in_slice, in_series = over([SLICE, *keys], order), over(keys, f"{SLICE}, {order}")
     linked = sliced.selectExpr(
         "*", f"lag({carried}) {in_slice} AS previous", f"lead({carried}) {in_slice} AS next"
     )
@@ -79,7 +79,7 @@ def join_latest(rows: DataFrame, states: DataFrame, keys: Sequence[str]) -> Data
 
     # Every slice that has rows is opened with the last state of the slices before it.
     across_slices = over(keys, f"{SLICE}, _probe NULLS LAST", ROWS_SO_FAR)
-    closing = changes.groupBy(*keys, SLICE).agg(*named(latest="max(latest)"))
+    closing = changes.groupBy(SLICE, *keys).agg(*named(latest="max(latest)"))
     opening = (
         probes.selectExpr(*keys, SLICE, "_probe")
         .distinct()
@@ -89,7 +89,7 @@ def join_latest(rows: DataFrame, states: DataFrame, keys: Sequence[str]) -> Data
         .selectExpr(*keys, SLICE, "latest.time", "latest")
     )
 
-    in_slice = over([*keys, SLICE], "time, _probe NULLS FIRST", ROWS_SO_FAR)
+    in_slice = over([SLICE, *keys], "time, _probe NULLS FIRST", ROWS_SO_FAR)
     return (
         probes.unionByName(changes.unionByName(opening), allowMissingColumns=True)
         .selectExpr(*rows.columns, "_probe", f"last(latest, true) {in_slice} AS latest")
@@ -113,8 +113,8 @@ def summarize_runs(
     ``starts_run`` is a condition on the structs ``previous`` and ``this``, which hold ``order``
     and the ``compared`` columns of two adjacent rows. Only runs that meet ``having`` are kept.
     """
-    in_slice = over([*keys, SLICE], order)
-    so_far_in_slice = over([*keys, SLICE], order, ROWS_SO_FAR)
+    in_slice = over([SLICE, *keys], order)
+    so_far_in_slice = over([SLICE, *keys], order, ROWS_SO_FAR)
     starts = f"previous IS NULL OR ({starts_run})"
     pieces = (
         sliced.selectExpr("*", f"struct({', '.join([order, *compared])}) AS this")
@@ -122,7 +122,7 @@ def summarize_runs(
             "*", f"lag(this) {in_slice} AS previous", f"lead({order}) {in_slice} AS _following"
         )
         .selectExpr("*", f"count_if({starts}) {so_far_in_slice} AS _piece")
-        .groupBy(*keys, SLICE, "_piece")
+        .groupBy(SLICE, *keys, "_piece")
         .agg(
             *named(
                 this="min(this)",
@@ -155,7 +155,7 @@ def number_rows(sliced: DataFrame, keys: Sequence[str], order_by: str, name: str
 
     ``sliced`` is read twice, so a costly one should be materialized first.
     """
-    group = [*keys, SLICE]
+    group = [SLICE, *keys]
     offsets = (
         sliced.groupBy(*group)
         .agg(*named(_rows="count(*)"))
@@ -231,7 +231,7 @@ def with_trailing(
     if reach > 1:
         between = over(keys, SLICE, f"RANGE BETWEEN {reach - 1} PRECEDING AND 1 PRECEDING")
         whole_slices = (
-            valued.groupBy(*keys, SLICE)
+            valued.groupBy(SLICE, *keys)
             .agg(*named(**{f"_{name}": f"{merge}(_{name})" for name, merge in merges.items()}))
             .selectExpr(
                 *keys,
@@ -243,8 +243,8 @@ def with_trailing(
         events = events.unionByName(whole_slices, allowMissingColumns=True)
 
     until = "CURRENT ROW" if include_now else "1 PRECEDING"
-    head = over([*keys, SLICE], "_at", f"RANGE BETWEEN UNBOUNDED PRECEDING AND {until}")
-    tail = over([*keys, SLICE], "_at DESC", "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
+    head = over([SLICE, *keys], "_at", f"RANGE BETWEEN UNBOUNDED PRECEDING AND {until}")
+    tail = over([SLICE, *keys], "_at DESC", "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
     halves = events.selectExpr(
         "*",
         *(f"{merge}(if(_echo, NULL, _{n})) {head} AS _head_{n}" for n, merge in merges.items()),

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from dewline.functions.expressions import named, over
+from dewline.functions.expressions import over
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order_by: str) -> DataFrame:
@@ -13,7 +13,10 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order_by: str) -> DataFra
     Spark applies the limit on the map side too, so a key with any number of copies sends one
     row per input task through the shuffle.
     """
-    ranked = rows.select("*", *named(_place=f"row_number() {over(key, order_by)}"))
+    # A sort is fast where its first eight bytes decide, and those of a MAC only name the vendor.
+    types = dict(rows.dtypes)
+    text_last = sorted(key, key=lambda name: types[name] == "string")
+    ranked = rows.selectExpr("*", f"row_number() {over(text_last, order_by)} AS _place")
     return ranked.where("_place = 1").drop("_place")
 
 

@@ -9,6 +9,7 @@ from dewline import schemas
 from dewline.functions.clock import as_utc, instant, within
 from dewline.functions.expressions import named
 from dewline.functions.heartbeats import METRIC_DEFAULTS, health_status
+from dewline.operators.joins import measured
 from dewline.operators.registry import at_sites
 from dewline.operators.rollups import MEASURES
 from dewline.schemas import HEARTBEAT, MAC, READING
@@ -90,7 +91,7 @@ def device_history(
 
 def site_heartbeats(heartbeats: DataFrame, devices: DataFrame, site_ref: str) -> DataFrame:
     """All heartbeats of the devices that are now at one site, newest first."""
-    local = devices.where(F.col("site_ref") == site_ref)
+    local = measured(devices.where(F.col("site_ref") == site_ref).selectExpr(MAC, "site_ref"))
     return at_sites(heartbeats, local, spread_by="time").orderBy(F.desc("time"))
 
 

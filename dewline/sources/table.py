@@ -10,7 +10,8 @@ Nothing is overwritten, so a write that fails midway loses no stored row and sho
 
 An upsert writes only its own batch, at a cost that does not depend on the size of the days it
 touches. Keys are unique within a folder. Where a day has several folders, reads apply
-last-write-wins to that day until :meth:`Table.compact` has merged them.
+last-write-wins to that day until :meth:`Table.compact` has merged them. Compaction and bulk loads
+also sort their files by key, which lets a query for one device skip most of each file.
 """
 
 import contextlib
@@ -125,8 +126,9 @@ class Table:
         if settled := sorted(set(folders).difference(layered)):
             parts.append(keep(self.scan(settled)))
         if layered:
-            newest_by = [*self.spec.newest_by, "write"]
-            parts.append(last_write_wins(keep(self.scan(layered)), self.spec.key, newest_by))
+            # A key has at most one row per folder, so a pass before the shuffle would save nothing.
+            versions = keep(self.scan(layered)).repartition(*self.spec.key)
+            parts.append(last_write_wins(versions, self.spec.key, [*self.spec.newest_by, "write"]))
         return reduce(DataFrame.unionByName, parts).selectExpr(*(column.name for column in fields))
 
     def scan(self, folders: Sequence[str]) -> DataFrame:
@@ -165,7 +167,7 @@ class Table:
         before = self.version()
         stored = self.read_folders(before.folders)
         new = rows.join(stored, list(self.spec.key), "left_anti") if before.folders else rows
-        written = self._write(complete(new, stored), before.number + 1)
+        written = self._write(complete(new, stored), before.number + 1, self.spec.key)
         self._publish(written, only_after=before.number)
 
     def rewrite(
@@ -178,7 +180,7 @@ class Table:
         rows = change(self.read_folders(folders, hidden=True))
         # Reusing the number keeps the result older than an upsert that lands in the meantime.
         number = max(map(_write_number, folders), default=0)
-        self._publish(self._write(rows, number), folders, notes)
+        self._publish(self._write(rows, number, self.spec.key), folders, notes)
 
     def compact(self) -> None:
         """Merge the folders of each day that has several, so that reading it needs no shuffle."""
@@ -215,22 +217,21 @@ class Table:
                 unused += sorted(stored - used) if stored & used else [name]
         return [*(f"{self.path}/{name}" for name in unused), *outdated_files]
 
-    def _write(self, rows: DataFrame, number: int) -> list[str]:
+    def _write(self, rows: DataFrame, number: int, sort_by: Sequence[str] = ()) -> list[str]:
         # Spark's default timestamp encoding has no statistics, so no time filter could skip data.
         rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         absent = {column.name for column in self.spec.hidden}.difference(rows.columns)
         columns = _typed(self._stored_fields, absent)
         partition = {"day": utc_day(self.spec.day_of)} if self.spec.day_of else {}
 
-        path = files.new_path(self.path, f"write={number:010d}-")
-        (
-            rows.select(*named(**columns, **partition))
+        laid_out = rows.select(*named(**columns, **partition))
+        if partition:
             # Gathers a small day in one file, and splits a large one over many tasks.
-            .hint("rebalance", *partition)
-            .sortWithinPartitions(*partition, *self.spec.key)
-            .write.partitionBy(*partition)
-            .parquet(path)
-        )
+            laid_out = laid_out.hint("rebalance", *partition)
+        if sort_by:
+            laid_out = laid_out.sortWithinPartitions(*partition, *sort_by)
+        path = files.new_path(self.path, f"write={number:010d}-")
+        laid_out.write.partitionBy(*partition).parquet(path)
         return self._folders_of(posixpath.basename(path))
 
     def _folders_of(self, write: str) -> list[str]:

@@ -29,6 +29,12 @@ def test_missing_and_invalid_settings_are_refused(arguments):
     assert refusal.value.code == 2
 
 
+def test_a_folder_that_is_no_store_is_refused(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no store"):
+        main(["ingest", "--store", str(tmp_path), "--source", str(tmp_path)])
+    assert not list(tmp_path.iterdir())
+
+
 def test_from_registration_to_retention(spark, tmp_path, capsys):
     store = Store(spark, str(tmp_path / "store"))
 

@@ -5,8 +5,8 @@ import re
 import pytest
 
 from dewline.functions.clock import DAY
-from dewline.operators.constraints import refused
-from dewline.operators.joins import lookup
+from dewline.operators.constraints import flag_orphans, refused
+from dewline.operators.joins import fits_broadcast, lookup
 from dewline.operators.messages import check_messages
 from dewline.plans.catalog import all_queries
 from dewline.plans.extract import read_all
@@ -42,6 +42,15 @@ def test_registry_is_broadcast_only_while_it_is_small(spark, crowded, sample_fle
         assert operators(joined, "SortMergeJoin") == shuffled_joins
 
 
+def test_rows_are_admitted_without_a_shuffle_even_by_a_large_registry(spark):
+    rows = spark.range(1000).selectExpr("id AS seq", "nullif(id % 100, 50) AS key")
+    registry = spark.range(2, 3_000_000).toDF("key")
+    assert not fits_broadcast(registry)
+    flagged = flag_orphans(rows, registry, "key", spread_by="seq")
+    assert operators(flagged, "Exchange") == 0
+    assert sorted(row.key for row in flagged.collect() if row.is_orphan) == [0] * 10 + [1] * 10
+
+
 def test_hot_key_of_a_shuffled_lookup_is_spread_over_tasks(crowded):
     session = crowded.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
