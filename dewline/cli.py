@@ -109,12 +109,12 @@ def _long_term_rollups(store: Store, _options: argparse.Namespace) -> None:
 
 def _retention(store: Store, options: argparse.Namespace) -> None:
     """Expire old days of both series, and print the folders that can now be removed."""
-    _print_lines(maintenance.apply_retention(store, options.as_of, _retention_of(options)))
+    _print_lines(maintenance.apply_retention(store, options.as_of, dict(options.keep)))
 
 
 def _maintain(store: Store, options: argparse.Namespace) -> None:
     """Expire, compact and refresh, and print the expired folders that can now be removed."""
-    _print_lines(maintenance.run_maintenance(store, options.as_of, _retention_of(options)))
+    _print_lines(maintenance.run_maintenance(store, options.as_of, dict(options.keep)))
 
 
 def _unused(store: Store, _options: argparse.Namespace) -> None:
@@ -286,9 +286,14 @@ def _clock(parser: argparse.ArgumentParser) -> None:
 
 
 def _months(parser: argparse.ArgumentParser) -> None:
-    default = maintenance.Retention()
-    parser.add_argument("--reading-months", type=int, default=default.reading_months)
-    parser.add_argument("--heartbeat-months", type=int, default=default.heartbeat_months)
+    parser.add_argument(
+        "--keep",
+        type=_table_and_months,
+        action="append",
+        default=list(maintenance.RETENTION.items()),
+        metavar="TABLE=MONTHS",
+        help="how long to keep a table that is partitioned by day; default: %(default)s",
+    )
 
 
 def _trigger(parser: argparse.ArgumentParser) -> None:
@@ -327,8 +332,9 @@ def _rules(options: argparse.Namespace) -> MessageRules:
     return MessageRules(options.namespace, options.apply_negative_offsets)
 
 
-def _retention_of(options: argparse.Namespace) -> maintenance.Retention:
-    return maintenance.Retention(options.reading_months, options.heartbeat_months)
+def _table_and_months(text: str) -> tuple[str, int]:
+    table, months = text.split("=")
+    return table, int(months)
 
 
 def _source(store: Store, options: argparse.Namespace, schema: StructType) -> DataFrame:

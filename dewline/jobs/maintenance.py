@@ -1,43 +1,45 @@
 """Retention, the daily cycle that it is part of, and how much space the store takes."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 
 from dewline.functions.clock import months_before
 from dewline.functions.expressions import named
 from dewline.jobs.refresh import refresh_rollups
-from dewline.sources.store import Store
+from dewline.sources.store import HEARTBEATS, READINGS, Store
 from dewline.sources.table import Table
 
 
-@dataclass(frozen=True)
-class Retention:
-    """How many calendar months the raw series are kept. Rollups never expire."""
+# How many calendar months each table is kept. Rollups never expire.
+RETENTION = MappingProxyType({READINGS.name: 12, HEARTBEATS.name: 6})
 
-    reading_months: int = 12
-    heartbeat_months: int = 6
 
-    def __post_init__(self):
-        if min(self.reading_months, self.heartbeat_months) < 1:
-            raise ValueError("raw data must be kept for at least one month")
-
-
-def apply_retention(store: Store, as_of: datetime, retention: Retention = Retention()) -> list[str]:
-    """Expire the UTC days that lie wholly before each series' cutoff, without reading a row.
+def apply_retention(
+    store: Store, as_of: datetime, retention: Mapping[str, int] = RETENTION
+) -> list[str]:
+    """Expire the UTC days that lie wholly before each table's cutoff, without reading a row.
 
     Expired days leave the table at once. Their files are removed if this process wrote them.
     The folders that earlier runs wrote are returned instead, for the storage's owner to remove.
     """
-    return [
-        *store.readings.expire(months_before(as_of, retention.reading_months)),
-        *store.heartbeats.expire(months_before(as_of, retention.heartbeat_months)),
-    ]
+    tables = {store.open(name): months for name, months in retention.items()}
+    for table, months in tables.items():
+        if months < 1 or not table.spec.day_of:
+            raise ValueError(f"{table.spec.name} cannot expire after {months} months")
+
+    left_behind = []
+    for table, months in tables.items():
+        left_behind += table.expire(months_before(as_of, months))
+    return left_behind
 
 
-def run_maintenance(store: Store, as_of: datetime, retention: Retention = Retention()) -> list[str]:
+def run_maintenance(
+    store: Store, as_of: datetime, retention: Mapping[str, int] = RETENTION
+) -> list[str]:
     """Apply retention, compact every table and refresh both rollups.
 
     Each step is all or nothing, so a cycle that was stopped can be run again. Returns what

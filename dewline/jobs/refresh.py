@@ -5,7 +5,7 @@ also be able to take back an earlier minimum or maximum. For the same reason, a
 once its readings have expired: a straggler must not replace the statistics of all the others.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from functools import partial, reduce
 
@@ -15,6 +15,7 @@ from dewline.concurrency import run_together
 from dewline.functions.clock import MINUTE, bucket_start, floor_to, within
 from dewline.functions.expressions import named
 from dewline.jobs.ingest import upsert_readings
+from dewline.operators.joins import lookup, measured
 from dewline.operators.registry import admitted
 from dewline.operators.rollups import (
     HOURLY,
@@ -51,9 +52,8 @@ def refresh_rollup(
 ) -> None:
     """Update the buckets that lie wholly in ``[as_of - start_offset, as_of - end_offset)``.
 
-    All other buckets keep their values. The work follows the change and not the size of the
-    window: of the buckets that the previous refresh covered, only those are recomputed to which
-    a reading has been written since.
+    All other buckets keep their values. Of the buckets that the previous refresh covered, only
+    those are recomputed to which a reading has been written since.
     """
     rollup = rollup_of_width(width)
     table, readings = store.rollup(rollup), store.readings
@@ -61,6 +61,7 @@ def refresh_rollup(
     start = max(start, readings.complete_since() or start)
     sources = readings.folders(start, end)
 
+    # The previous refresh noted its window, and the folders of readings that it saw.
     previous = table.version().notes
     covered_from, covered_until = (
         min(max(datetime.fromisoformat(previous[edge]), start), end) if previous else start
@@ -75,7 +76,7 @@ def refresh_rollup(
     if new := sorted(set(covered).difference(previous.get("sources", ()))):
         changes = readings.scan(new).where(within("time", covered_from, covered_until))
         days = set(map(day_of, new))
-        touched = partial(_in_buckets_of, changes=changes, rollup=rollup)
+        touched = _touched_by(changes, rollup)
         stale.append(readings.read_folders([f for f in covered if day_of(f) in days], keep=touched))
 
     if stale:
@@ -104,9 +105,7 @@ def backfill_stale_rollups(
     out_of_reach = arrivals.where(within("time", *period))
     late = last_write_wins(admitted(out_of_reach, store.devices.read()), key)
     stored = store.readings.read_folders(
-        store.readings.folders(*period),
-        hidden=True,
-        keep=partial(_in_buckets_of, changes=late, rollup=HOURLY),
+        store.readings.folders(*period), hidden=True, keep=_touched_by(late, HOURLY)
     )
     measures = "struct(temperature, humidity)"
     merged = materialize(
@@ -118,7 +117,7 @@ def backfill_stale_rollups(
     changes = merged.where("added OR changed")
 
     def repair(rollup: Rollup) -> None:
-        store.rollup(rollup).put(roll_up(_in_buckets_of(merged, changes, rollup), rollup))
+        store.rollup(rollup).put(roll_up(merged.transform(_touched_by(changes, rollup)), rollup))
 
     run_together(store.spark, *(partial(repair, rollup) for rollup in rollups))
     upsert_readings(store, arrivals)
@@ -157,8 +156,12 @@ def summarize_activity(store: Store, readings: DataFrame, heartbeats: DataFrame)
     return table
 
 
-def _in_buckets_of(readings: DataFrame, changes: DataFrame, rollup: Rollup) -> DataFrame:
-    """The readings that share a device and a bucket with one of the changes."""
-    bucket = f"{bucket_start('time', rollup.width)} AS _bucket"
-    touched = changes.selectExpr(MAC, bucket).distinct()
-    return readings.selectExpr("*", bucket).join(touched, [MAC, "_bucket"], "left_semi")
+def _touched_by(changes: DataFrame, rollup: Rollup) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the readings that share a device and a bucket with one of the changes."""
+    key, bucket = [MAC, "_bucket"], f"{bucket_start('time', rollup.width)} AS _bucket"
+    touched = measured(changes.selectExpr(MAC, bucket).distinct())
+
+    def keep(readings: DataFrame) -> DataFrame:
+        return lookup(readings.selectExpr("*", bucket), touched, key, "left_semi", spread_by="time")
+
+    return keep

@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame
 
 from dewline.functions.clock import (
     DAY,
-    HOUR,
-    MICROSECOND,
     bucket_number,
     micros,
     micros_between,
@@ -39,6 +37,7 @@ _DROPOUT_FEATURES = {
     "pace": f"rint(4 * ln(1 + least(waited, {_OFFLINE}) / 1e6))",
     "one_miss_from_offline": f"double((waited BETWEEN {_OFFLINE // 2} AND {_OFFLINE}) IS TRUE)",
     "just_returned": f"double((waited <= {_OFFLINE}) IS NOT TRUE)",
+    "past_dropouts": "rint(4 * ln(dropout_rate))",
     "signal_step": _coarse_decibels("signal - previous.signal"),
     "signal_against_recent": _coarse_decibels("signal - recent_signal"),
     "signal_against_usual": _coarse_decibels("signal - usual_signal"),
@@ -74,33 +73,20 @@ _QUARTILE_SPAN = 1.349
 def predict_device_dropout(heartbeats: DataFrame, split: datetime, end: datetime) -> DataFrame:
     """Give each heartbeat in ``[split, end)`` the ``risk`` that no other follows in 30 minutes.
 
-    A logistic regression learns from the device's pace and from how its signal fades. Features
-    use only the heartbeat and earlier ones. Training stops 30 minutes before ``split``, so that
-    no label looks past it. ``went_offline`` is what really happened.
+    A logistic regression learns from the device's pace, its past dropouts and how its signal
+    fades. Features use only the heartbeat and earlier ones. Training stops 30 minutes before
+    ``split``, so that no label looks past it. ``went_offline`` is what really happened.
     """
-    signals = heartbeats.where(within("time", None, end + OFFLINE_AFTER + MICROSECOND)).selectExpr(
+    signals = heartbeats.where(within("time", None, end + OFFLINE_AFTER)).selectExpr(
         MAC,
         "time",
-        f"{bucket_number('time', HOUR)} AS hour",
+        f"{bucket_number('time', OFFLINE_AFTER)} AS bucket",
         f"double({reported('rssi')}) AS signal",
     )
-    frames = {
-        "usual_signal": over([MAC], "hour", EARLIER_ROWS),
-        "recent_signal": over([MAC], "hour", "RANGE BETWEEN 2 PRECEDING AND 1 PRECEDING"),
-    }
-    baselines = (
-        signals.groupBy(MAC, "hour")
-        .agg(*named(total="sum(signal)", n="count(signal)"))
-        .selectExpr(
-            MAC,
-            "hour",
-            *(f"try_divide(sum(total) {w}, sum(n) {w}) AS {name}" for name, w in frames.items()),
-        )
-    )
     examples = materialize(
         with_neighbours(slice_by_time(signals), [MAC], "time", ["time", "signal"])
         .selectExpr("*", f"{micros_between('previous.time', 'time')} AS waited")
-        .join(baselines, [MAC, "hour"])
+        .join(_habits_so_far(signals), [MAC, "bucket"])
         .selectExpr(
             MAC,
             "time",
@@ -151,6 +137,36 @@ def heartbeat_anomaly_ranking(heartbeats: DataFrame, devices: DataFrame) -> Data
     ).orderBy("rank")
 
 
+def _habits_so_far(signals: DataFrame) -> DataFrame:
+    """Per device and bucket, its signal and its rate of dropouts over the earlier buckets."""
+    ever = over([MAC], "bucket", EARLIER_ROWS)
+    lately = over([MAC], "bucket", "RANGE BETWEEN 4 PRECEDING AND 1 PRECEDING")
+    pause = micros_between(f"lag(last_time) {over([MAC], 'bucket')}", "first_time")
+    return (
+        signals.groupBy(MAC, "bucket")
+        .agg(
+            *named(
+                sent="count(*)",
+                measured="count(signal)",
+                total="sum(signal)",
+                first_time="min(time)",
+                last_time="max(time)",
+            )
+        )
+        .selectExpr("*", f"{pause} > {_OFFLINE} AS returned")
+        .select(
+            MAC,
+            "bucket",
+            *named(
+                usual_signal=f"try_divide(sum(total) {ever}, sum(measured) {ever})",
+                recent_signal=f"try_divide(sum(total) {lately}, sum(measured) {lately})",
+                # A new device is taken to drop out once in a hundred heartbeats.
+                dropout_rate=f"(count_if(returned) {ever} + 1) / (nvl(sum(sent) {ever}, 0) + 100)",
+            ),
+        )
+    )
+
+
 def _fit_risk(training: DataFrame) -> str:
     """Fit the logistic regression, and return its probability as an expression."""
     features = list(_DROPOUT_FEATURES)

@@ -50,21 +50,23 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
 
-    hot = F.broadcast(_hot_keys(rows, on))
-    salted_rows = rows.join(hot, on, "left").select(
-        *rows.columns, *named(_salt=f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))")
+    most_salts = _SALTS_PER_TASK * tuning.shuffle_partitions(rows.sparkSession)
+    hot = F.broadcast(_hot_keys(rows, on, most_salts))
+    # A null key matches nothing, so its rows can go to any task.
+    keyless = " OR ".join(f"{name} IS NULL" for name in on)
+    salts = f"if({keyless}, {most_salts}, coalesce(_salts, 1))"
+    salted_rows = rows.join(hot, on, "left").selectExpr(
+        *rows.columns, f"pmod(xxhash64({spread_by}), {salts}) AS _salt"
     )
-    salted_table = table.join(hot, on, "left").select(
-        *table.columns, *named(_salt="explode(sequence(0, coalesce(_salts, 1) - 1))")
+    salted_table = table.join(hot, on, "left").selectExpr(
+        *table.columns, "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
     )
     return salted_rows.join(salted_table, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, on: list[str], most_salts: int) -> DataFrame:
     """At most ``MAX_HOT_KEYS`` keys that are too heavy for one task, with their number of salts."""
-    spark = rows.sparkSession
-    group_rows = tuning.group_rows(spark)
-    most_salts = _SALTS_PER_TASK * tuning.shuffle_partitions(spark)
+    group_rows = tuning.group_rows(rows.sparkSession)
     return (
         rows.groupBy(*on)
         .agg(*named(_rows="count(*)"))

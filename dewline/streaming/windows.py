@@ -11,8 +11,10 @@ from dewline.functions.clock import bucket_number, micros, shifted
 from dewline.functions.expressions import named
 from dewline.functions.measures import GOOD_TEMPERATURE
 from dewline.jobs.refresh import refresh_rollups
+from dewline.operators.joins import lookup
 from dewline.operators.registry import admitted, at_sites
 from dewline.schemas import MAC
+from dewline.sources.scratch import materialize
 from dewline.sources.store import Store
 from dewline.sources.table import TableSpec, day_of
 from dewline.streaming.runner import start_job, wall_clock
@@ -77,21 +79,23 @@ def _touched_windows(store: Store, devices: DataFrame, written: Sequence[str]) -
     slide = f"{bucket_number('time', SLIDE)} AS slide"
     reach = SLIDES_PER_WINDOW - 1
     its_windows = f"explode(sequence(slide - {reach}, slide)) AS window"
+    its_slides = f"explode(sequence(window, window + {reach})) AS slide"
 
     def with_site_and_slide(readings: DataFrame) -> DataFrame:
         return at_sites(readings.selectExpr("*", slide), devices, spread_by="time")
 
-    touched = (
+    touched = materialize(
         with_site_and_slide(store.readings.read_folders(written))
         .selectExpr("site_ref", its_windows)
         .distinct()
     )
-    needed = touched.selectExpr("site_ref", f"explode(sequence(window, window + {reach})) AS slide")
+    needed = touched.selectExpr("site_ref", its_slides).distinct()
     days = {day_of(folder) + step for folder in written for step in (-1, 0, 1)}
     nearby = [folder for folder in store.readings.folders() if day_of(folder) in days]
 
     def in_touched_windows(rows: DataFrame) -> DataFrame:
-        return with_site_and_slide(rows).join(needed, ["site_ref", "slide"], "left_semi")
+        placed = with_site_and_slide(rows)
+        return lookup(placed, needed, ["site_ref", "slide"], "left_semi", spread_by="time")
 
     readings = store.readings.read_folders(nearby, keep=in_touched_windows)
 

@@ -69,5 +69,7 @@ def test_from_registration_to_retention(spark, tmp_path, capsys):
     exported = run("export", "--target", tmp_path / "warehouse", "--limit", "2024-01-16")
     assert rows_of(spark.read.parquet(exported.strip()), "site_ref") == [(SITE,)]
 
+    run("retention", "--as-of", "2025-02-01", "--keep", "sensor_data=24")
+    assert "sensor_data " in run("usage")
     run("maintain", "--as-of", "2025-02-01")
     assert (store.readings.read().count(), store.rollup(HOURLY).read().count()) == (0, 1)

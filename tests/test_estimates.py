@@ -100,6 +100,31 @@ def test_level_shift_is_found_under_a_daily_cycle(spark):
     ]
 
 
+@pytest.mark.parametrize("odd", [False, True])
+def test_level_shifts_equal_a_search_without_pruning(spark, sample_fleet, odd_extract, odd):
+    folder = odd_extract if odd else sample_fleet("sf0.01")
+    expected = []
+    for device in run_statement(folder, "hourly_residuals").to_pylist():
+        residuals = device["residuals"]
+        totals = [0, *itertools.accumulate(residuals)]
+        squares = [0, *itertools.accumulate(value**2 for value in residuals)]
+        best = [(0.0, [])]
+        for end in range(1, len(residuals) + 1):
+            costs = [
+                so_far + 100 + squares[end] - squares[i] - (
+                    totals[end] - totals[i]
+                ) ** 2 / (end - i)
+                for i, (so_far, _) in enumerate(best)
+            ]
+            start = costs.index(min(costs))
+            segment = (device[MAC], device["hours"][start], device["hours"][end - 1], end - start)
+            best.append((costs[start], [*best[start][1], segment]))
+        expected += best[-1][1]
+
+    found = queries.detect_level_shifts(spark, folder).drop("avg_temperature")
+    assert sorted_rows(found) == sorted(expected)
+
+
 def test_active_devices_on_odd_rows(spark, odd_extract):
     found = queries.approx_active_devices(spark, odd_extract).toArrow()
     assert_same_rows(found, run_statement(odd_extract, "exact_active_devices"))

@@ -51,13 +51,14 @@ def test_rows_are_admitted_without_a_shuffle_even_by_a_large_registry(spark):
     assert sorted(row.key for row in flagged.collect() if row.is_orphan) == [0] * 10 + [1] * 10
 
 
-def test_hot_key_of_a_shuffled_lookup_is_spread_over_tasks(crowded):
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_hot_key_of_a_shuffled_lookup_is_spread_over_tasks(crowded, hot_key):
     session = crowded.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.dewline.groupRows", "100")
-    rows = session.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    joined = lookup(rows, session.range(30_000).toDF("key"), ["key"], "inner", spread_by="id")
+    rows = session.range(30_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key")
+    joined = lookup(rows, session.range(30_000).toDF("key"), ["key"], "left", spread_by="id")
     per_task = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(row["count"] for row in per_task.collect()) < 30_000 / 5
 

@@ -1,8 +1,10 @@
 """Rollups, their refresh window, and retention."""
 
 import shutil
+from collections import defaultdict
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from dewline import schemas
@@ -162,14 +164,27 @@ def test_retention_reports_the_folders_that_another_run_wrote(spark, year_old_st
     assert inherited.readings.read().count() == 2
 
 
+@pytest.mark.parametrize("wrong", [{"devices": 12}, {"device_heartbeats": 0}])
+def test_invalid_retention_expires_nothing(year_old_store, wrong):
+    before = year_old_store.readings.version()
+    with pytest.raises(ValueError, match="cannot expire"):
+        maintenance.apply_retention(year_old_store, utc("2030-01-01"), {"sensor_data": 1, **wrong})
+    assert year_old_store.readings.version() == before
+
+
 def test_storage_usage_agrees_with_the_files(year_old_store):
-    usage = rows_of(maintenance.storage_usage(year_old_store))
-    sizes = [path.stat().st_size for path in Path(year_old_store.root).rglob("*.parquet")]
-    assert sorted(size for *_, size, _ in usage) == sorted(sizes)
-    assert {(name, day is None, files, rows) for name, day, files, _, rows in usage} == {
-        ("devices", True, 1, 2),
-        ("sensor_data", False, 1, 1),
-    }
+    root = Path(year_old_store.root)
+    on_disk = defaultdict(list)
+    for path in root.rglob("*.parquet"):
+        table, day = path.relative_to(root).parts[0], path.parent.name.partition("day=")[2]
+        on_disk[table, day or None].append(
+            (1, path.stat().st_size, pq.read_metadata(path).num_rows)
+        )
+
+    usage = maintenance.storage_usage(year_old_store)
+    found = rows_of(usage, "table_name", "string(day)", "file_count", "total_bytes", "row_count")
+    assert set(found) == {(*key, *map(sum, zip(*files))) for key, files in on_disk.items()}
+    assert len(found) == 5
 
 
 def test_rollups_outlive_the_readings_through_repeated_cycles(year_old_store):
