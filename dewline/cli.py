@@ -91,6 +91,11 @@ def _backfill(store: Store, options: argparse.Namespace) -> None:
     _deliver(refresh.backfill_stale_rollups(store, arrivals, options.as_of), options)
 
 
+def _repair(store: Store, options: argparse.Namespace) -> None:
+    """Repair the buckets, too old for a refresh, that recently ingested backlog has changed."""
+    refresh.repair_late_buckets(store, options.received_since, options.as_of)
+
+
 def _replay_quarantine(store: Store, options: argparse.Namespace) -> None:
     """Recover the quarantined messages of devices that have been registered since."""
     _deliver(ingest.replay_quarantine(store, _rules(options)), options)
@@ -204,14 +209,10 @@ def _offline_alerts(store: Store, options: argparse.Namespace) -> None:
     """Alert on silent devices from decoded heartbeats, even when the whole fleet is silent."""
     heartbeats = _stream(store, options, schemas.HEARTBEAT_ARRIVALS)
     with _stop_on_signal() as stop:
-        while True:
-            landed_until = wall_clock() - options.landing_delay
+        if options.every is None:
             run_until_stopped(alerts.track_offline_alerts(heartbeats, store), stop)
-            if options.every is None or stop.is_set():
-                return
-            alerts.raise_overdue_alerts(store, landed_until)
-            if stop.wait(options.every.total_seconds()):
-                return
+        else:
+            alerts.watch_for_silence(heartbeats, store, options.every, stop, options.landing_delay)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -234,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_upsert_readings, _files)
     command(_upsert_heartbeats, _files)
     command(_backfill, _files, _clock, _output)
+    command(_repair, _clock).add_argument("--received-since", required=True, type=_instant)
     command(_replay_quarantine, _topics, _output)
 
     widths = [rollup.width // MINUTE for rollup in ROLLUPS]

@@ -11,7 +11,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from dewline.concurrency import run_together
-from dewline.functions.clock import DAY, bucket_number
 from dewline.operators.constraints import accepted, refused
 from dewline.operators.messages import (
     DEFAULT_NAMESPACE,
@@ -26,7 +25,7 @@ from dewline.schemas import MAC, MESSAGES
 from dewline.sources.message_log import read_messages
 from dewline.sources.scratch import materialize
 from dewline.sources.store import Store
-from dewline.sources.table import Table, day_of
+from dewline.sources.table import Table, folders_of_days
 
 
 def ingest_messages(
@@ -99,21 +98,20 @@ def replay_quarantine(store: Store, rules: MessageRules = MessageRules()) -> Dat
     checked = materialize(check_messages(waiting, store.devices.read(), rules))
 
     readings, heartbeats = route_messages(checked)
-    decided = checked.where("NOT reject_reason <=> 'unknown_device'")
-    decided_days = decided.selectExpr(f"{bucket_number('received_at', DAY)} AS day").distinct()
-    *_, days = run_together(
+    run_together(
         store.spark,
         partial(store.readings.upsert, readings),
         partial(store.heartbeats.upsert, heartbeats),
-        lambda: {row.day for row in decided_days.collect()},
     )
-    if days:
-        quarantine.rewrite(
-            [folder for folder in folders if day_of(folder) in days],
-            lambda stored: stored.join(decided.select("seq"), "seq", "left_anti").unionByName(
-                rejected_messages(decided)
-            ),
-        )
+
+    decided = checked.where("NOT reject_reason <=> 'unknown_device'")
+
+    def with_new_verdicts(stored: DataFrame) -> DataFrame:
+        others = stored.join(decided.select("seq"), "seq", "left_anti")
+        return others.unionByName(rejected_messages(decided))
+
+    if affected := folders_of_days(folders, decided, "received_at"):
+        quarantine.rewrite(affected, with_new_verdicts)
     return checked.selectExpr(
         "seq",
         MAC,

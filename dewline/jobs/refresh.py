@@ -21,6 +21,7 @@ from dewline.operators.rollups import (
     HOURLY,
     REFRESH_REACH,
     ROLLUPS,
+    WEIGHTS,
     Rollup,
     long_term_rollups,
     refresh_window,
@@ -32,7 +33,7 @@ from dewline.operators.versions import last_write_wins
 from dewline.schemas import MAC
 from dewline.sources.scratch import materialize
 from dewline.sources.store import Store
-from dewline.sources.table import Table, TableSpec, day_of, folders_between
+from dewline.sources.table import Table, TableSpec, day_of, folders_between, folders_of_days
 
 
 def build_rollup(
@@ -104,9 +105,8 @@ def backfill_stale_rollups(
     period = store.readings.complete_since(), refresh_window(HOURLY, as_of)[0]
     out_of_reach = arrivals.where(within("time", *period))
     late = last_write_wins(admitted(out_of_reach, store.devices.read()), key)
-    stored = store.readings.read_folders(
-        store.readings.folders(*period), hidden=True, keep=_touched_by(late, HOURLY)
-    )
+    affected = folders_of_days(store.readings.folders(), out_of_reach, "time")
+    stored = store.readings.read_folders(affected, ["seq"], keep=_touched_by(late, HOURLY))
     measures = "struct(temperature, humidity)"
     merged = materialize(
         stored.selectExpr(*key, f"{measures} AS old", "seq AS old_seq")
@@ -130,6 +130,28 @@ def backfill_stale_rollups(
     )
 
 
+def repair_late_buckets(store: Store, received_since: datetime, as_of: datetime) -> None:
+    """Recompute the buckets, too old for a refresh, that hold a recently received reading.
+
+    This is for backlog that is in the store already, as the ingestor leaves it.
+    """
+    readings = store.readings
+    period = readings.complete_since(), refresh_window(HOURLY, as_of)[0]
+    folders = readings.folders(*period)
+    late = materialize(
+        readings.scan(folders)
+        .where(f"{within('time', *period)} AND {within('reception_time', received_since, None)}")
+        .selectExpr(MAC, "time")
+    )
+    affected = folders_of_days(folders, late, "time")
+
+    def repair(rollup: Rollup) -> None:
+        touched = readings.read_folders(affected, keep=_touched_by(late, rollup))
+        store.rollup(rollup).put(roll_up(touched, rollup))
+
+    run_together(store.spark, *(partial(repair, rollup) for rollup in ROLLUPS))
+
+
 def stored_buckets(store: Store) -> DataFrame:
     """The buckets of both stored rollups, told apart by ``width_minutes``."""
     parts = (
@@ -141,7 +163,7 @@ def stored_buckets(store: Store) -> DataFrame:
 
 def rebuild_long_term_rollups(store: Store) -> Table:
     """Replace the stored daily, weekly and monthly statistics, from the stored hourly rollup."""
-    periods = long_term_rollups(store.rollup(HOURLY).read(hidden=True))
+    periods = long_term_rollups(store.rollup(HOURLY).read(extra=WEIGHTS))
     key = (MAC, "grain", "period_start")
     table = store.table(TableSpec("long_term_rollups", periods.schema, key))
     table.rewrite(table.folders(), lambda _: periods)

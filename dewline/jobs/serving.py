@@ -60,10 +60,16 @@ def register_views(tables: Mapping[str, DataFrame], as_of: datetime | None = Non
 
 
 def register_store_views(store: Store, as_of: datetime | None = None) -> list[str]:
-    """Expose every table of a store as it is now. Call again to see later writes."""
-    core = [store.sites, store.devices, store.readings, store.heartbeats]
-    tables = {table.spec.name: table for table in [*core, *store.tables()]}
-    return register_views({name: table.read() for name, table in tables.items()}, as_of)
+    """Expose every table of a store as it is now. Call again to see later writes.
+
+    A partitioned table also shows its ``day``, and a condition on that opens only those days.
+    """
+    tables = [store.sites, store.devices, store.readings, store.heartbeats, *store.tables()]
+    contents = {
+        table.spec.name: table.read(extra=["day"] if table.spec.day_of else [])
+        for table in dict.fromkeys(tables)
+    }
+    return register_views(contents, as_of)
 
 
 def read_dashboard(store: Store, as_of: datetime) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from dewline.functions.expressions import ROWS_SO_FAR, named, over
+from dewline.operators.joins import fits_broadcast
 from dewline.sources.scratch import materialize
 
 # Positions of the two middle values among ``n``, which are the same one if ``n`` is odd.
@@ -48,6 +49,9 @@ def values_at(
     ``bins`` go from coarse to fine; each is an expression that never falls as the value rises.
     A value with few distinct levels needs none. ``keys`` must not be null.
     """
+    if fits_broadcast(frequencies):
+        # What every executor could hold whole is small enough for one task to sort.
+        bins = ()
     bin_columns = {f"_bin{depth}": text for depth, text in enumerate(bins)}
     levels = [*bin_columns, value]
     present = frequencies.where(f"{value} IS NOT NULL")

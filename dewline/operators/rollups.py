@@ -20,6 +20,9 @@ from dewline.schemas import MAC
 
 MEASURES = ("temperature", "humidity")
 
+# The number of values behind each mean, by which buckets can be combined without their readings.
+WEIGHTS = tuple(f"{measure}_count" for measure in MEASURES)
+
 # How far back a refresh looks for late and corrected readings.
 REFRESH_REACH = timedelta(days=7)
 
@@ -59,11 +62,8 @@ def rollup_of_width(width: timedelta) -> Rollup:
 
 
 def roll_up(readings: DataFrame, rollup: Rollup) -> DataFrame:
-    """The rollup's non-empty buckets, plus the number of values behind each mean.
-
-    Those numbers let :func:`long_term_rollups` combine the buckets after the readings expire.
-    """
-    weights = {f"{measure}_count": f"count({measure})" for measure in MEASURES}
+    """The rollup's non-empty buckets, with their ``WEIGHTS``."""
+    weights = {name: f"count({measure})" for name, measure in zip(WEIGHTS, MEASURES)}
     return (
         readings.groupBy(MAC, *named(bucket_start=bucket_start("time", rollup.width)))
         .agg(*named(measurement_count=f"count({rollup.counted})", **_STATISTICS, **weights))

@@ -180,8 +180,8 @@ def _stored_messages(store: Store) -> DataFrame:
     """One row per stored reading, heartbeat and refusal, with the message behind it."""
 
     def labelled(table: Table, *columns: str) -> DataFrame:
-        label = f"'{table.spec.name}' AS table_name"
-        return table.read(hidden=True).selectExpr("seq", label, *columns)
+        rows = table.read(extra=table.spec.newest_by)
+        return rows.selectExpr("seq", f"'{table.spec.name}' AS table_name", *columns)
 
     stored = (MAC, "time", "reception_time AS received_at")
     series = labelled(store.readings, *stored).unionByName(labelled(store.heartbeats, *stored))

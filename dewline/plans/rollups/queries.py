@@ -75,6 +75,16 @@ def backfill_stale_rollups(
     return refresh.backfill_stale_rollups(store, arrivals, as_of, [HOURLY])
 
 
+def repair_late_buckets(
+    spark: SparkSession, folder: str, as_of: datetime = TRAFFIC_END
+) -> DataFrame:
+    """The old buckets that backlog in the message log touches, as recomputed after ingesting it."""
+    store = scratch_store(spark, folder, "devices", "sensor_data")
+    ingest.ingest_messages(store, read(spark, folder, "sensor_messages"))
+    refresh.repair_late_buckets(store, received_since=SNAPSHOT_TIME, as_of=as_of)
+    return refresh.stored_buckets(store)
+
+
 def apply_retention(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The rows of each series and day, before and after the expired days are removed."""
     series = ("sensor_data", "device_heartbeats")

@@ -14,7 +14,7 @@ from pyspark.sql.types import (
 )
 
 from dewline import schemas
-from dewline.operators.rollups import MEASURES, Rollup
+from dewline.operators.rollups import WEIGHTS, Rollup
 from dewline.schemas import MAC
 from dewline.sources import files
 from dewline.sources.table import Table, TableSpec, saved_spec
@@ -41,7 +41,7 @@ def _rollup(rollup: Rollup) -> TableSpec:
         StructType([StructField(name, types[name.split("_")[0]]) for name in rollup.columns]),
         key=(MAC, "bucket_start"),
         day_of="bucket_start",
-        hidden=tuple(StructField(f"{measure}_count", LongType()) for measure in MEASURES),
+        hidden=tuple(StructField(name, LongType()) for name in WEIGHTS),
     )
 
 

@@ -25,9 +25,19 @@ from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from dewline.functions.clock import DAY, EPOCH, as_utc, floor_to, micros, utc_day, within
+from dewline.functions.clock import (
+    DAY,
+    EPOCH,
+    as_utc,
+    bucket_number,
+    floor_to,
+    micros,
+    utc_day,
+    within,
+)
 from dewline.functions.expressions import named
 from dewline.operators.versions import last_write_wins
 from dewline.sources import files
@@ -82,6 +92,7 @@ class Table:
         self.spec = spec
         self.path = posixpath.join(root, spec.name)
         self._stored_fields = [*spec.schema, *spec.hidden]
+        self._partition = {"day": utc_day(spec.day_of)} if spec.day_of else {}
         self._log = VersionLog(spark, self.path)
         self._publish = partial(self._log.publish, spec.to_json())
 
@@ -99,44 +110,44 @@ class Table:
         return folders_between(self.version().folders, start, end)
 
     def read(
-        self, start: datetime | None = None, end: datetime | None = None, hidden: bool = False
+        self, start: datetime | None = None, end: datetime | None = None, extra: Sequence[str] = ()
     ) -> DataFrame:
-        """The current rows whose ``day_of`` lies in ``[start, end)``. No other day is opened."""
+        """The current rows whose ``day_of`` lies in ``[start, end)``. No other day is opened.
+
+        ``extra`` names further columns to read: hidden ones, or the partition column ``day``.
+        """
         in_range = within(self.spec.day_of, start, end)
-        folders = self.folders(start, end)
-        return self.read_folders(folders, hidden, keep=lambda rows: rows.where(in_range))
+        return self.read_folders(self.folders(start, end), extra, lambda rows: rows.where(in_range))
 
     def read_folders(
         self,
         folders: Sequence[str],
-        hidden: bool = False,
+        extra: Sequence[str] = (),
         keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """The newest row of each key in the given folders.
 
         ``keep`` can choose among the keys first, so that only their versions are shuffled.
         """
-        fields = self._stored_fields if hidden else self.spec.schema.fields
-        if not folders:
-            nulls = _typed(fields, absent={column.name for column in fields})
-            return self.spark.range(0).select(*named(**nulls)).limit(0)
-
         layered = [] if self.spec.append_only else _sharing_a_day(folders)
-        parts = []
-        if settled := sorted(set(folders).difference(layered)):
-            parts.append(keep(self.scan(settled)))
+        settled = sorted(set(folders).difference(layered))
+        parts = [keep(self.scan(settled))] if settled or not layered else []
         if layered:
+            # With the day in the key, a filter on it passes the window and prunes partitions.
+            key = [*self.spec.key, *self._partition]
             # A key has at most one row per folder, so a pass before the shuffle would save nothing.
-            versions = keep(self.scan(layered)).repartition(*self.spec.key)
-            parts.append(last_write_wins(versions, self.spec.key, [*self.spec.newest_by, "write"]))
-        return reduce(DataFrame.unionByName, parts).selectExpr(*(column.name for column in fields))
+            versions = keep(self.scan(layered)).repartition(*key)
+            parts.append(last_write_wins(versions, key, [*self.spec.newest_by, "write"]))
+        return reduce(DataFrame.unionByName, parts).selectExpr(*self.spec.schema.names, *extra)
 
     def scan(self, folders: Sequence[str]) -> DataFrame:
         """Every row in the given folders, including those that a newer one has replaced."""
         schema = StructType([StructField(f.name, f.dataType) for f in self._stored_fields])
         schema.add("write", "string")
-        if self.spec.day_of:
-            schema.add("day", "date")
+        for name in self._partition:
+            schema.add(name, "date")
+        if not folders:
+            return self.spark.range(0).select(*named(**_typed(schema, set(schema.names)))).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
@@ -177,7 +188,7 @@ class Table:
         notes: Mapping | None = None,
     ) -> None:
         """Replace the rows in ``folders`` by ``change(those rows)``."""
-        rows = change(self.read_folders(folders, hidden=True))
+        rows = change(self.read_folders(folders, [column.name for column in self.spec.hidden]))
         # Reusing the number keeps the result older than an upsert that lands in the meantime.
         number = max(map(_write_number, folders), default=0)
         self._publish(self._write(rows, number, self.spec.key), folders, notes)
@@ -221,17 +232,15 @@ class Table:
         # Spark's default timestamp encoding has no statistics, so no time filter could skip data.
         rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         absent = {column.name for column in self.spec.hidden}.difference(rows.columns)
-        columns = _typed(self._stored_fields, absent)
-        partition = {"day": utc_day(self.spec.day_of)} if self.spec.day_of else {}
-
-        laid_out = rows.select(*named(**columns, **partition))
-        if partition:
+        laid_out = rows.select(*named(**_typed(self._stored_fields, absent), **self._partition))
+        if self._partition:
             # Gathers a small day in one file, and splits a large one over many tasks.
-            laid_out = laid_out.hint("rebalance", *partition)
+            laid_out = laid_out.hint("rebalance", *self._partition)
         if sort_by:
-            laid_out = laid_out.sortWithinPartitions(*partition, *sort_by)
+            laid_out = laid_out.sortWithinPartitions(*self._partition, *sort_by)
+
         path = files.new_path(self.path, f"write={number:010d}-")
-        laid_out.write.partitionBy(*partition).parquet(path)
+        laid_out.write.partitionBy(*self._partition).parquet(path)
         return self._folders_of(posixpath.basename(path))
 
     def _folders_of(self, write: str) -> list[str]:
@@ -275,6 +284,14 @@ def folders_between(
     return [f for f in folders if max(first, day_of(f) * day) < min(limit, (day_of(f) + 1) * day)]
 
 
+def folders_of_days(folders: Sequence[str], rows: DataFrame, time: str) -> list[str]:
+    """The folders on whose day the ``time`` of one of the rows lies."""
+    stored = F.col("day").isin(sorted(set(map(day_of, folders))))
+    found = rows.selectExpr(f"{bucket_number(time, DAY)} AS day").where(stored).distinct()
+    days = {row.day for row in found.collect()}
+    return [folder for folder in folders if day_of(folder) in days]
+
+
 def _sharing_a_day(folders: Sequence[str]) -> list[str]:
     per_day = Counter(map(day_of, folders))
     return [folder for folder in folders if per_day[day_of(folder)] > 1]

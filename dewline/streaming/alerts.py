@@ -5,20 +5,21 @@ the history of alerts. It writes the alerts first. Then it writes the state toge
 batch's number, which makes a repeated batch either redo the same writes or do nothing.
 """
 
+import threading
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from dewline.functions.clock import MICROSECOND, as_utc, from_micros, instant, within
+from dewline.functions.clock import MICROSECOND, MINUTE, as_utc, from_micros, instant, within
 from dewline.functions.expressions import named
 from dewline.operators.alerts import silences, temperature_alerts
 from dewline.operators.registry import from_registered
 from dewline.schemas import MAC
 from dewline.sources.store import Store
 from dewline.sources.table import TableSpec
-from dewline.streaming.runner import start_job
+from dewline.streaming.runner import run_until_stopped, start_job, wall_clock
 
 OFFLINE_ALERTS = TableSpec(
     "offline_alerts",
@@ -48,6 +49,9 @@ TEMPERATURE_ALERTS = TableSpec(
 )
 OPEN_TEMPERATURE_ALERTS = TableSpec("open_temperature_alerts", _TEMPERATURE_ALERT, key=(MAC,))
 
+# The stream and the wall clock advance the same state from different threads.
+_advancing = threading.Lock()
+
 
 def track_offline_alerts(
     arrivals: DataFrame,
@@ -68,16 +72,40 @@ def track_offline_alerts(
         if clock is not None:
             heard = from_registered(batch, store.devices.read())
             signs = heard.selectExpr(MAC, "reception_time AS heard_at")
-            _advance(store, signs, from_micros(clock), {"batch": number})
+            with _advancing:
+                _advance(store, signs, from_micros(clock), {"batch": number})
 
     in_time = arrivals.where(within("reception_time", None, until and until + MICROSECOND))
     return start_job(in_time, store, "offline_alerts", process, every)
 
 
 def raise_overdue_alerts(store: Store, as_of: datetime) -> None:
-    """Raise the alerts due by ``as_of``. Call it between runs of :func:`track_offline_alerts`."""
+    """Raise the alerts due by ``as_of``, once the heartbeats received by then are processed."""
     no_signs = store.table(LAST_HEARD).read_folders([])
-    _advance(store, no_signs, as_utc(as_of) + MICROSECOND, {})
+    with _advancing:
+        _advance(store, no_signs, as_utc(as_of) + MICROSECOND, {})
+
+
+def watch_for_silence(
+    arrivals: DataFrame,
+    store: Store,
+    every: timedelta,
+    stop: threading.Event,
+    landing_delay: timedelta = MINUTE,
+) -> None:
+    """Track offline alerts until ``stop`` is set, going by the wall clock while no input comes.
+
+    ``landing_delay`` is the longest that a heartbeat takes from its reception to a landed file.
+    """
+    next_check = wall_clock()
+
+    def check_the_clock() -> None:
+        nonlocal next_check
+        if (now := wall_clock()) >= next_check:
+            raise_overdue_alerts(store, now - every - landing_delay)
+            next_check = now + max(every, MINUTE)
+
+    run_until_stopped(track_offline_alerts(arrivals, store, every), stop, check_the_clock)
 
 
 def track_temperature_alerts(

@@ -48,8 +48,13 @@ def start_job(
     )
 
 
-def run_until_stopped(query: StreamingQuery, stop: threading.Event) -> None:
-    """Wait for a job, raising its failure. Once ``stop`` is set, end it after the running batch."""
+def run_until_stopped(
+    query: StreamingQuery, stop: threading.Event, when_idle: Callable[[], None] = lambda: None
+) -> None:
+    """Wait for a job, raising its failure. Once ``stop`` is set, end it after the running batch.
+
+    ``when_idle`` is called again and again while the job's last look for input has found none.
+    """
 
     def last_batch() -> int | None:
         progress = query.lastProgress
@@ -59,6 +64,9 @@ def run_until_stopped(query: StreamingQuery, stop: threading.Event) -> None:
         while not stop.is_set():
             if query.awaitTermination(_POLL_SECONDS):
                 return
+            status = query.status
+            if query.lastProgress and not (status["isTriggerActive"] or status["isDataAvailable"]):
+                when_idle()
         done = last_batch()
         while query.isActive and query.status["isTriggerActive"] and last_batch() == done:
             query.awaitTermination(_POLL_SECONDS)

@@ -110,7 +110,7 @@ def test_pauses(spark):
 
 
 @pytest.mark.parametrize("bins", [[], ["floor(value / 7)"], quantiles.duration_bins("value")])
-def test_exact_quantiles(spark, bins):
+def test_exact_quantiles(crowded, bins):
     chance = random.Random(3)
     groups = {
         "copies": [5] * 40,
@@ -120,7 +120,7 @@ def test_exact_quantiles(spark, bins):
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     positions = {**quantiles.MIDDLE, "p99": quantiles.percentile_position(99)}
-    table = frame(spark, "key string, value long", [*rows, ("empty", None)])
+    table = frame(crowded, "key string, value long", [*rows, ("empty", None)])
     values = quantiles.histogram(table, ["key"], "value")
 
     expected = []

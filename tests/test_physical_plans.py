@@ -5,6 +5,7 @@ import re
 import pytest
 
 from dewline.functions.clock import DAY
+from dewline.jobs.serving import register_store_views
 from dewline.operators.constraints import flag_orphans, refused
 from dewline.operators.joins import fits_broadcast, lookup
 from dewline.operators.messages import check_messages
@@ -98,6 +99,15 @@ def test_ordered_analyses_scan_their_series_once(spark, sample_fleet, name):
     assert operators(rows, "Scan parquet") == 1
 
 
+def test_condition_on_the_day_prunes_partitions_in_sql(spark, store):
+    store.readings.put(readings(spark, (A, TEN, 1.0), (A, TEN + DAY, 1.0)))
+    store.readings.upsert(arrivals(spark, (1, A, TEN, 2.0)))
+    register_store_views(store)
+    one_day = spark.sql("SELECT temperature FROM sensor_data WHERE day = '2024-01-15'")
+    assert len(re.findall(r"PartitionFilters: .*2024-01-15", plan_of(one_day))) == 2
+    assert one_day.collect() == [(2.0,)]
+
+
 def test_only_days_with_unmerged_upserts_are_shuffled(spark, store):
     store.readings.put(readings(spark, (A, TEN, 1.0), (A, TEN + DAY, 1.0)))
     store.readings.upsert(arrivals(spark, (1, A, TEN, 2.0)))

@@ -188,6 +188,23 @@ def test_offline_alert_opens_without_the_device_and_closes_on_its_return(spark,
     ]
 
 
+def test_wall_clock_raises_alerts_when_the_whole_fleet_is_silent(spark, store, feed, monkeypatch):
+    stop, raise_overdue = threading.Event(), alerts.raise_overdue_alerts
+
+    def raise_and_stop(*arguments):
+        raise_overdue(*arguments)
+        stop.set()
+
+    monkeypatch.setattr(alerts, "raise_overdue_alerts", raise_and_stop)
+    now = runner.wall_clock()
+    stream = feed(heard(spark, (A, now - 40 * MINUTE), (B, now - 20 * MINUTE)))
+    give_up = threading.Timer(120, stop.set)
+    give_up.start()
+    alerts.watch_for_silence(stream, store, timedelta(seconds=1), stop)
+    give_up.cancel()
+    assert rows_of(store.table(alerts.OFFLINE_ALERTS).read(), "device_mac_addr") == [(A,)]
+
+
 def test_temperature_alert_stays_open_across_restarts_without_flapping(spark, store, feed):
     def run(first_seq, *temperatures):
         points = [(n, A, TEN + n * MINUTE, t) for n, t in enumerate(temperatures, first_seq)]
