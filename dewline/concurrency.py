@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,5 +21,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     if len(actions) < 2:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        # Each action is wrapped anew, so that it gets its own copy of the caller's properties.
+        inheriting = [inheritable_thread_target(spark)(action) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in futures]

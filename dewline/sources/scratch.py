@@ -2,6 +2,9 @@
 
 import functools
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from dewline.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_to_discard: ContextVar[list[str]] = ContextVar("to_discard")
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Name a fresh folder that every executor can reach."""
@@ -23,10 +28,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
+    _to_discard.get([]).append(folder)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def discarding_materialized(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block materializes when it ends, for work that returns no DataFrame."""
+    folders: list[str] = []
+    token = _to_discard.set(folders)
+    try:
+        yield
+    finally:
+        _to_discard.reset(token)
+        for folder in folders:
+            files.remove_own(spark, folder)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()

@@ -12,6 +12,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from dewline.sources.scratch import discarding_materialized
 from dewline.sources.store import Store
 
 _POLL_SECONDS = 0.5
@@ -35,13 +36,18 @@ def start_job(
     has landed. A batch that was not recorded as done is passed again, so ``process`` must give
     the same tables when it is repeated.
     """
+
+    def process_and_tidy(batch: DataFrame, number: int) -> None:
+        with discarding_materialized(store.spark):
+            process(batch, number)
+
     trigger = (
         {"processingTime": f"{every // timedelta(milliseconds=1)} milliseconds"}
         if every is not None
         else {"availableNow": True}
     )
     return (
-        stream.writeStream.foreachBatch(process)
+        stream.writeStream.foreachBatch(process_and_tidy)
         .option("checkpointLocation", store.progress_folder(name))
         .trigger(**trigger)
         .start()
