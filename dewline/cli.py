@@ -40,6 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Missing or invalid settings are refused before Spark starts."""
     options = _parser().parse_args(arguments)
     spark = SparkSession.builder.appName(f"dewline {options.command}").getOrCreate()
+    # Times in SQL statements and in printed rows are in UTC, like the days of the tables.
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     store = Store(spark, options.store)
     if options.run not in (_init, _query) and not store.devices.version().number:
         sys.exit(f"there is no store in {store.root}; create one with init")
@@ -148,8 +150,7 @@ def _dashboard(store: Store, options: argparse.Namespace) -> None:
 
 
 def _sql(store: Store, options: argparse.Namespace) -> None:
-    """Run a SQL query, in UTC, over the tables and views of the store."""
-    store.spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Run a SQL query over the tables and views of the store."""
     serving.register_store_views(store, options.as_of)
     _deliver(store.spark.sql(options.statement), options)
 

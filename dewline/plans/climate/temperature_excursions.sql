@@ -5,7 +5,7 @@ WITH marked AS (
     WINDOW series AS (PARTITION BY device_mac_addr ORDER BY time)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY device_mac_addr ORDER BY time) AS run
+    SELECT *, sum(if(breaks, 1, 0)) OVER (PARTITION BY device_mac_addr ORDER BY time) AS run
     FROM marked
 )
 SELECT

@@ -1,7 +1,8 @@
 -- Usable heartbeats, numbered by the reboots before them.
 SELECT
     *,
-    1 + count(*) FILTER (rebooted) OVER (PARTITION BY device_mac_addr ORDER BY time) AS session_no
+    1 + (sum(if(rebooted, 1, 0)) OVER (PARTITION BY device_mac_addr ORDER BY time))::BIGINT
+        AS session_no
 FROM (
     SELECT *, uptime < lag(uptime) OVER (PARTITION BY device_mac_addr ORDER BY time) AS rebooted
     FROM device_heartbeats

@@ -7,7 +7,18 @@ from dewline.cli import main
 from dewline.operators.rollups import HOURLY
 from dewline.sources.message_log import land_messages
 from dewline.sources.store import Store
-from tests.samples import SITE, TEN, A, arrivals, frame, message_log, reading_message, rows_of
+from tests.samples import (
+    MINUTE,
+    SITE,
+    TEN,
+    A,
+    arrivals,
+    devices,
+    frame,
+    message_log,
+    reading_message,
+    rows_of,
+)
 
 
 @pytest.mark.parametrize(
@@ -29,23 +40,42 @@ def test_missing_and_invalid_settings_are_refused(arguments):
     assert refusal.value.code == 2
 
 
-def test_a_folder_that_is_no_store_is_refused(spark, tmp_path):
-    with pytest.raises(SystemExit, match="no store"):
-        main(["ingest", "--store", str(tmp_path), "--source", str(tmp_path)])
-    assert not list(tmp_path.iterdir())
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, str(tmp_path / "store"))
 
 
-def test_from_registration_to_retention(spark, tmp_path, capsys):
-    store = Store(spark, str(tmp_path / "store"))
+@pytest.fixture
+def run(store, capsys):
+    """Runs a command on the store, and returns what it printed."""
 
-    def run(*arguments):
+    def run_command(*arguments):
         main([*map(str, arguments), "--store", store.root])
         return capsys.readouterr().out
 
-    def landed(name, rows):
+    zone = store.spark.conf.get("spark.sql.session.timeZone")
+    yield run_command
+    store.spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.fixture
+def landed(tmp_path):
+    """Writes rows to a folder, and returns the arguments that name it as the source."""
+
+    def land(name, rows):
         rows.write.parquet(str(tmp_path / name))
         return "--source", tmp_path / name
 
+    return land
+
+
+def test_a_folder_that_is_no_store_is_refused(run, tmp_path):
+    with pytest.raises(SystemExit, match="no store"):
+        run("ingest", "--source", tmp_path)
+    assert not list(tmp_path.iterdir())
+
+
+def test_from_registration_to_retention(spark, store, run, landed, tmp_path):
     run("init")
     run(
         "register-sites", *landed("s", frame(spark, schemas.SITE_REQUESTS, [(1, SITE, None, None)]))
@@ -73,3 +103,43 @@ def test_from_registration_to_retention(spark, tmp_path, capsys):
     assert "sensor_data " in run("usage")
     run("maintain", "--as-of", "2025-02-01")
     assert (store.readings.read().count(), store.rollup(HOURLY).read().count()) == (0, 1)
+
+
+def test_recovering_messages_and_repairing_old_buckets(spark, store, run, landed):
+    def peak():
+        return rows_of(store.rollup(HOURLY).read(), "max_temperature")
+
+    run("init")
+    log = landed("log", message_log(spark, reading_message()))
+    run("ingest", *log)
+    store.devices.put(devices(spark))
+    assert "recovered" in run("replay-quarantine")
+    assert "21.5" in run("dashboard", *log, "--as-of", "2024-01-15T11:00")
+
+    run("backfill", *landed("late", arrivals(spark, (1, A, TEN, 8.0))))
+    assert peak() == [(8,)]
+    run("upsert-readings", *landed("later", arrivals(spark, (2, A, TEN, 9.0))))
+    run("repair", "--received-since", "2024-01-15")
+    assert peak() == [(9,)]
+
+    run("long-term-rollups")
+    assert store.open("long_term_rollups").read().count() == 3
+    assert run("unused") == ""
+
+
+def test_commands_on_heartbeats_and_metrics(spark, store, run, landed):
+    store.devices.put(devices(spark))
+    rows = [(n, TEN, A, -60, *[None] * 4, TEN + 45 * n * MINUTE) for n in range(2)]
+    source = landed("heartbeats", frame(spark, schemas.HEARTBEAT_ARRIVALS, rows))
+
+    run("upsert-heartbeats", *source)
+    assert rows_of(store.heartbeats.read(), "rssi", "uptime") == [(-60, 0)]
+    run("offline-alerts", *source)
+    assert rows_of(store.open("offline_alerts").read(), "last_heard") == [(TEN,)]
+
+    readings = landed("readings", arrivals(spark, (1, A, TEN, 8.0)))
+    run("link-quality", *readings, "--heartbeats", source[1])
+    assert rows_of(store.open("readings_with_signal").read(), "weakest_rssi") == [(-60,)]
+
+    run("metrics", *landed("log", message_log(spark, reading_message())))
+    assert rows_of(store.open("ingest_metrics").read(), "outcome") == [("accepted",)]
