@@ -25,8 +25,8 @@ def wall_clock_micros(text: str) -> str:
         WHEN {text} RLIKE r'{_USUAL}' THEN {text}
         WHEN {text} RLIKE r'{_READABLE}' THEN {zero_filled}
     END"""
-    epoch = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-    return f"timestampdiff(MICROSECOND, {epoch}, try_cast({castable} AS timestamp_ntz))"
+    since_epoch = f"try_cast({castable} AS timestamp_ntz) - TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+    return f"(({since_epoch}) DIV INTERVAL '0.000001' SECOND)"
 
 
 def offset_micros(text: str) -> str:
