@@ -20,7 +20,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.new_path(_shared_root(spark), f"dewline-{purpose}-")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **parquet_options: str) -> DataFrame:
     """Write the rows to shared storage and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and tells the optimizer
@@ -29,17 +29,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
     _to_discard.get([]).append(folder)
-    rows.write.parquet(folder)
+    rows.write.options(**parquet_options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def discarding_materialized(spark: SparkSession) -> Iterator[None]:
-    """Remove what the block materializes when it ends, for work that returns no DataFrame."""
-    folders: list[str] = []
+def discarding_materialized(spark: SparkSession, keep_last: bool = False) -> Iterator[None]:
+    """Remove what the block materializes when it ends.
+
+    With ``keep_last``, the rows that a successful block materialized last stay: they are its
+    result, and the others were only steps towards it.
+    """
+    enclosing, folders = _to_discard.get([]), []
     token = _to_discard.set(folders)
     try:
         yield
+        if keep_last and folders:
+            enclosing.append(folders.pop())
     finally:
         _to_discard.reset(token)
         for folder in folders:

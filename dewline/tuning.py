@@ -1,5 +1,8 @@
 """Session settings that decide how work is spread over tasks. None of them changes a result."""
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
@@ -7,24 +10,43 @@ from pyspark.sql import SparkSession
 SLICE_SECONDS = "spark.dewline.sliceSeconds"
 GROUP_ROWS = "spark.dewline.groupRows"
 
+_overriding = threading.Lock()
+_earlier_values: dict[tuple[SparkSession, str], list[str]] = {}
+
 
 def slice_width(spark: SparkSession) -> timedelta:
     """How much of one device's series a single task sorts. Lower it for denser series."""
-    return timedelta(seconds=_positive(spark, SLICE_SECONDS, 3600))
+    return timedelta(seconds=positive(spark, SLICE_SECONDS, 3600))
 
 
 def group_rows(spark: SparkSession) -> int:
     """The most rows of one key that stay together; a key with more is split over tasks."""
-    return _positive(spark, GROUP_ROWS, 200_000)
+    return positive(spark, GROUP_ROWS, 200_000)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds."""
-    return _positive(spark, "spark.sql.shuffle.partitions", 200)
+    return positive(spark, "spark.sql.shuffle.partitions", 200)
 
 
-def _positive(spark: SparkSession, setting: str, default: int) -> int:
+def positive(spark: SparkSession, setting: str, default: int) -> int:
+    """The value of a setting that must be a positive integer."""
     value = int(spark.conf.get(setting, str(default)))
     if value < 1:
         raise ValueError(f"{setting} must be at least 1, not {value}")
     return value
+
+
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Hold one of Spark's settings at a value until the last thread that needs it is done."""
+    with _overriding:
+        _earlier_values.setdefault((spark, setting), []).append(spark.conf.get(setting))
+        spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        with _overriding:
+            spark.conf.set(setting, _earlier_values[spark, setting].pop())
+            if not _earlier_values[spark, setting]:
+                del _earlier_values[spark, setting]
