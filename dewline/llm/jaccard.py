@@ -36,18 +36,21 @@ _SIZE_CLASSES_PER_DOUBLING = 4
 _POSTING = ["signature", "set_id", "component", "size", "reach"]
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, boundary: int | None = None
+) -> DataFrame:
     """Group the documents that are linked by a Jaccard similarity of at least ``percent``.
 
     A document's set holds its distinct runs of ``shingle_words`` words, told apart by 64-bit
     hashes; a shorter text is one shingle. Words lie between ASCII white space, with A-Z in lower
-    case. A text that is null or has no words is linked with nothing.
+    case. A text that is null or has no words is linked with nothing. ``boundary`` fixes the size
+    up to which a set counts as small, which changes no result.
 
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the least id reachable by links, for
     every row. Each row is a document of its own, even if its id is repeated. A null id comes
     last, so it names only a group without any other. Other columns are ignored.
     """
-    groups = _grouped(docs, shingle_words, percent)
+    groups = _grouped(docs, shingle_words, percent, boundary)
     return groups.selectExpr("doc_id", "size AS n_shingles", "leader.doc_id AS component_id")
 
 
@@ -63,7 +66,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     return unwrapped(once.where("copy = 1").join(leaders.distinct(), KEY, "left_semi"))
 
 
-def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _grouped(
+    docs: DataFrame, shingle_words: int, percent: int, boundary: int | None = None
+) -> DataFrame:
     """Each document's id, ``KEY`` and ``size``, and the ``leader`` of its group."""
     if shingle_words < 1 or not 50 < percent <= 100:
         raise ValueError("shingle_words must be at least 1, and percent from 51 to 100")
@@ -76,7 +81,7 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
             .where("copy = 1")
             .withColumn("set_id", F.monotonically_increasing_id())
         )
-        stars = _join_sets(sets, percent)
+        stars = _join_sets(sets, percent, boundary)
 
         own = members.selectExpr("doc_id", *KEY, "size", "twins", "struct(id_key, text_key, doc_id) AS own")
         labels = staged(_with_components(sets, stars).select("twins", "component"))
@@ -88,7 +93,7 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         return staged(led.select(result).union(alone.select(result)))
 
 
-def _join_sets(sets: DataFrame, percent: int) -> DataFrame:
+def _join_sets(sets: DataFrame, percent: int, boundary: int | None) -> DataFrame:
     """Point every set that is linked with another at the least of its component."""
     stars = sets.selectExpr("set_id AS node", "set_id AS parent").limit(0)
     postings = _unsettled(_prefix_postings(sets, percent), percent)
@@ -101,7 +106,7 @@ def _join_sets(sets: DataFrame, percent: int) -> DataFrame:
         if found < _WORTHWHILE_SHARE * tries:
             break
 
-    boundary = _cheapest_boundary(postings)
+    boundary = _cheapest_boundary(postings) if boundary is None else boundary
     by_subsets = _meetings(_unsettled(_subset_postings(postings, boundary), percent), percent)
     by_lists = _meetings(postings, percent, boundary).groupBy("node", "parent").count()
     pairs = staged(by_subsets.distinct().union(by_lists.where("count >= 2").drop("count")))

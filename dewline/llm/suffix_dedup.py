@@ -52,7 +52,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     Other columns are ignored.
     """
     spark = docs.sparkSession
-    windowing = Windowing(_bytes_of, min_bytes, shard_symbols=block_bytes(spark) // 2 + 1)
+    windowing = Windowing(bytes_of, min_bytes, shard_symbols=block_bytes(spark) // 2 + 1)
     blocks = Blocks.of(docs)
     with discarding_materialized(spark, keep_last=True):
         suspects = find_suspects(blocks, windowing)
@@ -61,7 +61,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     return blocks.join(repeats, partial(_remove, window=min_bytes), _RESULT)
 
 
-def _bytes_of(texts: pa.ChunkedArray) -> Symbols:
+def bytes_of(texts: pa.ChunkedArray) -> Symbols:
+    """Texts as sequences of their UTF-8 bytes."""
     data, offsets = from_binary(texts)
     return Symbols(data, offsets, data, lambda starts, ends: (starts, ends))
 
