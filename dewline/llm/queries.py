@@ -19,12 +19,16 @@ from dewline.llm.quality import QualityModel, fit_quality, score_quality
 from dewline.llm.substring_dedup import remove_repeated_words
 from dewline.llm.suffix_dedup import remove_repeated_bytes
 from dewline.llm.top_k import quantized, top_inner_products
+from dewline.operators.joins import estimated_bytes
 
 MIN_QUALITY = 0.3
 """The score from which a document counts as good. In doubt, a document is kept."""
 
 _HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
 
+# By default, Spark gives a scan task no fewer bytes than this.
+_LEAST_SCAN_BYTES = 4 << 20
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One table of a folder."""
@@ -136,4 +140,8 @@ def trigram_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "documents").select("doc_id", "text")
+    """The ids and texts. A table too small for its scan to occupy every core is dealt out."""
+    docs = read_table(spark, folder, "documents")
+    texts, cores = docs.select("doc_id", "text"), spark.sparkContext.defaultParallelism
+    small = estimated_bytes(docs) < cores * _LEAST_SCAN_BYTES
+    return texts.repartition(cores, "doc_id") if small else texts
