@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline import tuning
-from dewline.functions.expressions import named, over
+from dewline.functions.expressions import named
 from dewline.llm.documents import KEY, unwrapped, wrapped
 from dewline.llm.graphs import components_of
 from dewline.llm.shingles import shingle_sets
 from dewline.llm.staging import broadcast_rows, staged
 from dewline.operators.joins import lookup
+from dewline.operators.versions import first_per_key
 from dewline.sources.scratch import discarding_materialized
 
 _LONG_LIST = 8
@@ -62,8 +63,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     """
     groups = _grouped(docs, shingle_words, percent)
     leaders = groups.where("id_key = leader.id_key AND text_key = leader.text_key").select(KEY)
-    once = wrapped(docs).drop("text").withColumn("copy", F.expr(f"row_number() {over(KEY, KEY[0])}"))
-    return unwrapped(once.where("copy = 1").join(leaders.distinct(), KEY, "left_semi"))
+    once = first_per_key(wrapped(docs).drop("text"), KEY, order_by="id_key")
+    return unwrapped(once.join(leaders.distinct(), KEY, "left_semi"))
 
 
 def _grouped(
@@ -75,15 +76,14 @@ def _grouped(
     with discarding_materialized(docs.sparkSession, keep_last=True):
         members = shingle_sets(docs, shingle_words, percent)
         sets = staged(
-            members.where("size(shared) > 0")
-            .selectExpr("twins", "size", "shared", "centrality")
-            .withColumn("copy", F.expr(f"row_number() {over(['twins'], 'size')}"))
-            .where("copy = 1")
+            first_per_key(members.where("size(shared) > 0"), ["twins"], order_by="size")
+            .select("twins", "size", "shared", "centrality")
             .withColumn("set_id", F.monotonically_increasing_id())
         )
         stars = _join_sets(sets, percent, boundary)
 
-        own = members.selectExpr("doc_id", *KEY, "size", "twins", "struct(id_key, text_key, doc_id) AS own")
+        identity = F.struct(*KEY, "doc_id").alias("own")
+        own = members.select("doc_id", *KEY, "size", "twins", identity)
         labels = staged(_with_components(sets, stars).select("twins", "component"))
         linked = staged(_attach(own.where("twins IS NOT NULL"), labels, "twins", "text_key"))
         leaders = staged(linked.groupBy("component").agg(F.min("own").alias("leader")))
@@ -136,10 +136,10 @@ def _unsettled(postings: DataFrame, percent: int) -> DataFrame:
     reach enough for the smallest such set in its list.
     """
     postings = postings.select(_POSTING)
-    may_be_smaller = _enough("reach", "size", "size", percent)
+    smaller = f"min(size) FILTER (WHERE {_enough('reach', 'size', 'size', percent)})"
     lists = staged(
         postings.groupBy("signature", "component")
-        .agg(*named(members="count(*)", least="min(size)", smaller=f"min(size) FILTER (WHERE {may_be_smaller})"))
+        .agg(*named(members="count(*)", least="min(size)", smaller=smaller))
         .groupBy("signature")
         .agg(
             *named(
@@ -157,7 +157,7 @@ def _unsettled(postings: DataFrame, percent: int) -> DataFrame:
 
 
 def _pivot_pairs(postings: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pair each set in a long list with the most central pivot of its lists in another component."""
+    """Pair each set in long lists with their most central member of another component."""
     crowded = postings.where(f"outsiders > {_LONG_LIST}").select("signature", "set_id", "component")
     ranked = _attach(crowded, sets.select("set_id", "centrality"), "set_id", "signature")
     pivots = staged(
@@ -204,8 +204,8 @@ def _meetings(postings: DataFrame, percent: int, boundary: int = 0) -> DataFrame
     One of the two is an outsider, which scans the list. Two sets within ``boundary`` do not
     meet. A long list is cut into stretches, and each is scanned in a task of its own.
     """
-    stretches = f"int(ceil(length * double(outsiders) / {tuning.group_rows(postings.sparkSession)}))"
-    sized = postings.withColumn("stretches", F.expr(f"least({stretches}, ceil(sqrt(length)))"))
+    tasks = f"length * double(outsiders) / {tuning.group_rows(postings.sparkSession)}"
+    sized = postings.withColumn("stretches", F.expr(f"ceil(least({tasks}, sqrt(length)))"))
     scans_small = f"size > {boundary} AND least_size <= {boundary}"
     scanning = (
         sized.where("component != main")
@@ -229,18 +229,24 @@ def _meetings(postings: DataFrame, percent: int, boundary: int = 0) -> DataFrame
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the stored pairs whose sets are similar enough."""
-    few = pairs.count() <= broadcast_rows(pairs.sparkSession)
+    """Those of the stored pairs whose sets are similar enough.
 
-    def side(end: str) -> DataFrame:
+    The pairs of one parent, such as a pivot, are salted, and its set is sent once to each salt.
+    """
+    spark = pairs.sparkSession
+    few = pairs.count() <= broadcast_rows(spark)
+    salt = f"pmod(xxhash64(node), {tuning.shuffle_partitions(spark)}) AS salt"
+    salted = pairs.selectExpr("node", "parent", salt)
+
+    def with_set(ends: DataFrame, end: str) -> DataFrame:
         own = sets.selectExpr(f"set_id AS {end}", f"struct(size, shared) AS {end}_set")
-        return own.join(F.broadcast(pairs.select(end)), end, "left_semi") if few else own
+        return own.join(F.broadcast(ends) if few else ends, end)
 
+    parents = with_set(salted.select("parent", "salt").distinct(), "parent")
     overlap = "size(array_intersect(node_set.shared, parent_set.shared))"
     return staged(
-        side("node")
-        .join(F.broadcast(pairs) if few else pairs, "node")
-        .join(side("parent").hint("merge"), "parent")
+        with_set(salted, "node")
+        .join(parents.hint("merge"), ["parent", "salt"])
         .where(_enough(overlap, "node_set.size", "parent_set.size", percent))
         .select("node", "parent")
     )

@@ -11,7 +11,6 @@ import numpy as np
 from dewline.llm.kernels.arrays import (
     from_binary,
     from_lists,
-    offsets_of,
     owners_of,
     ranges,
     run_starts,

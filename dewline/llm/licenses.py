@@ -132,7 +132,8 @@ def _verified(catalog: Column) -> Column:
         known = catalog[span.template].words
         quoted = F.slice("words", (span.start + 1).cast("int"), (span.end - span.start).cast("int"))
         letters = _one_letter_per_word(quoted, known), _one_letter_per_word(known, known)
-        return span.withField("edits", F.when(quoted == known, 0).otherwise(F.levenshtein(*letters)))
+        edits = F.when(quoted == known, 0).otherwise(F.levenshtein(*letters))
+        return span.withField("edits", edits)
 
     def describe(span: Column) -> Column:
         template = catalog[span.template]

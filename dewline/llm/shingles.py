@@ -64,7 +64,7 @@ def _reduce(
     block: int, documents: pa.Table, joined: pa.Table, shingle_words: int, percent: int
 ) -> dict:
     shingles, members, offsets = _sets_of(documents, shingle_words)
-    counts, owners, sizes = counts_in_key_order(joined)[members], owners_of(offsets), np.diff(offsets)
+    counts, sizes = counts_in_key_order(joined)[members], np.diff(offsets)
     overlaps = np.diff(offsets_of(counts > 0)[offsets])
     may_link = (sizes > 0) & (100 * overlaps >= percent * sizes)
     links_with_twin = 100 * overlaps >= percent * (2 * sizes - overlaps)
@@ -82,10 +82,11 @@ def _reduce(
     for row, shared in arrays.values():
         lengths[row] = len(shared)
     values = np.concatenate([np.empty(0, np.int64), *(shared for _, shared in arrays.values())])
+    commonness = np.bincount(owners_of(offsets), np.log1p(counts), len(sizes))
     return {
         **{name: documents[name] for name in ("doc_id", "id_key", "text_key")},
         "size": sizes,
         "twins": pa.array(twins, pa.binary()),
         "shared": to_lists(values, offsets_of(lengths)),
-        "centrality": np.bincount(owners, np.log1p(counts), len(sizes)) / np.maximum(sizes, 1),
+        "centrality": commonness / np.maximum(sizes, 1),
     }

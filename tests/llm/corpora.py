@@ -19,7 +19,7 @@ def prose(rng: random.Random, length: int, vocabulary: int = 3000) -> list[str]:
 def edited(rng: random.Random, words: list[str], edits: int) -> list[str]:
     words = list(words)
     for _ in range(edits):
-        place = rng.randrange(len(words))
+        place = rng.randint(0, len(words))
         words[place : place + rng.randint(0, 1)] = prose(rng, rng.randint(0, 2))
     return words
 
@@ -31,7 +31,7 @@ def odd_corpus() -> list[tuple[int | None, str | None]]:
     footer = "Subscribe to our Newsletter"
     word_lists = [
         *(prose(rng, length) for length in (1, 2, 4, 5, 6, 34, 35, 36, 200)),
-        *(prose(rng, rng.randrange(30)) + passage + prose(rng, rng.randrange(30)) for _ in range(6)),
+        *(prose(rng, length) + passage + prose(rng, 25 - length) for length in range(0, 30, 5)),
         *(prose(rng, 30) + phrase + prose(rng, 30) for _ in range(40)),
         *(edited(rng, source, rng.randrange(6)) for _ in range(40)),
         *(passage[:length] for length in (3, 3, 4, 8, 9, 34, 35)),

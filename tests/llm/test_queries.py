@@ -39,10 +39,10 @@ def test_query_equals_its_statement(spark, sample_fleet, name):
 
 
 def test_repeated_bytes_equal_brute_force(spark, sample_fleet):
-    cleaned = brute_force.repeated_bytes(read_rows(sample_fleet(), "documents", "doc_id", "text"), 100)
+    rows = read_rows(sample_fleet(), "documents", "doc_id", "text")
     assert found(queries.repeated_bytes(spark, sample_fleet()), "*") == in_any_order(
         (doc_id, size, removed, len(spans), sha256(kept).hexdigest())
-        for doc_id, size, removed, spans, kept in cleaned
+        for doc_id, size, removed, spans, kept in brute_force.repeated_bytes(rows, 100)
     )
 
 

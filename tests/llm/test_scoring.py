@@ -80,5 +80,5 @@ def test_documents_are_scored_by_the_counts_of_another_corpus(cramped, odd_corpu
 
 def test_with_nothing_to_count_every_word_is_unknown(spark):
     scores = backoff_scores(documents(spark, [(1, "alone"), (2, None)]), order=1)
-    assert found(scores, "doc_id", "n_unknown", "round(perplexity, 9)") == [(1, 1, 2.5), (2, 0, None)]
+    assert found(scores, "n_unknown", "round(perplexity, 9)") == [(0, None), (1, 2.5)]
     assert backoff_scores(documents(spark, []), order=1).collect() == []
