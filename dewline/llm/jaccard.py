@@ -97,13 +97,14 @@ def _join_sets(sets: DataFrame, percent: int, boundary: int | None) -> DataFrame
     """Point every set that is linked with another at the least of its component."""
     stars = sets.selectExpr("set_id AS node", "set_id AS parent").limit(0)
     postings = _unsettled(_prefix_postings(sets, percent), percent)
-    while tries := (pairs := _pivot_pairs(postings, sets)).count():
+    while _outgrow_a_task(long_lists := postings.where(f"outsiders > {_LONG_LIST}")):
+        pairs = _pivot_pairs(long_lists, sets)
         links = _verified(pairs, sets, percent)
         if not (found := links.count()):
             break
         stars = components_of(stars.union(links))
         postings = _unsettled(_with_components(postings, stars), percent)
-        if found < _WORTHWHILE_SHARE * tries:
+        if found < _WORTHWHILE_SHARE * pairs.count():
             break
 
     boundary = _cheapest_boundary(postings) if boundary is None else boundary
@@ -156,9 +157,15 @@ def _unsettled(postings: DataFrame, percent: int) -> DataFrame:
     return staged(listed.where(_enough("reach", "size", "smaller", percent)).drop("smaller"))
 
 
-def _pivot_pairs(postings: DataFrame, sets: DataFrame) -> DataFrame:
+def _outgrow_a_task(postings: DataFrame) -> bool:
+    """Whether scanning the lists of these postings would give more rows than one task takes."""
+    (meetings,) = postings.selectExpr("coalesce(sum(double(outsiders)), 0)").first()
+    return meetings > tuning.group_rows(postings.sparkSession)
+
+
+def _pivot_pairs(long_lists: DataFrame, sets: DataFrame) -> DataFrame:
     """Pair each set in long lists with their most central member of another component."""
-    crowded = postings.where(f"outsiders > {_LONG_LIST}").select("signature", "set_id", "component")
+    crowded = long_lists.select("signature", "set_id", "component")
     ranked = _attach(crowded, sets.select("set_id", "centrality"), "set_id", "signature")
     pivots = staged(
         ranked.groupBy("signature").agg(*named(pivot="max(struct(centrality, set_id, component))"))
