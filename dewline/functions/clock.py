@@ -18,6 +18,9 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 PLAUSIBLE_FROM = datetime(2000, 1, 1, tzinfo=UTC)
 PLAUSIBLE_UNTIL = datetime(2030, 1, 1, tzinfo=UTC)
 
+# A device time this far from the reception time is a wrong clock rather than a backlog.
+WRONG_CLOCK = 30 * DAY
+
 
 def as_utc(moment: datetime) -> datetime:
     """The same instant in UTC. A value without a zone is taken to be in UTC already."""

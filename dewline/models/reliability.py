@@ -6,14 +6,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-from dewline.functions.clock import (
-    DAY,
-    bucket_number,
-    micros,
-    micros_between,
-    plausible_time,
-    within,
-)
+from dewline.functions.clock import DAY, WRONG_CLOCK, bucket_number, micros, micros_between, within
 from dewline.functions.expressions import EARLIER_ROWS, named, over
 from dewline.functions.heartbeats import METRIC_DEFAULTS, OFFLINE_AFTER, reported
 from dewline.operators.series import (
@@ -45,6 +38,7 @@ _DROPOUT_FEATURES = {
 
 _ANY_MISSING = " OR ".join(f"{reported(metric)} IS NULL" for metric in METRIC_DEFAULTS)
 _STILL_UP = "uptime > previous.uptime AND previous.uptime > 0 AND heap_lost IS NOT NULL"
+_DAYS_WAITED = f"{micros_between('previous.moment', 'moment')} / {micros(DAY)}"
 
 # Each symptom, as a value that rises with the trouble, and the least difference in it that
 # matters. The latter stands in for the fleet's spread where nearly all devices are alike.
@@ -58,7 +52,7 @@ _SYMPTOMS = {
     ),
     "reboots": (
         f"""count_if(uptime > 0 AND uptime < previous.uptime)
-            / greatest({micros_between('min(time)', 'max(time)')} / {micros(DAY)}, 1)""",
+            / greatest(sum(if({_DAYS_WAITED} < 1, {_DAYS_WAITED}, 0)), 1)""",
         0.5,
     ),
     "unsynced_clock": ("count_if(NOT ntp_sync) / count(*)", 0.15),
@@ -94,8 +88,7 @@ def predict_device_dropout(heartbeats: DataFrame, split: datetime, end: datetime
             *(f"{text} AS {name}" for name, text in _DROPOUT_FEATURES.items()),
         )
     )
-    training = examples.where(within("time", None, split - OFFLINE_AFTER))
-    risk = _fit_risk(training.where(plausible_time("time")))
+    risk = _fit_risk(examples.where(within("time", None, split - OFFLINE_AFTER)))
     return examples.where(within("time", split, end)).selectExpr(
         MAC, "time", "went_offline", f"{risk} AS risk"
     )
@@ -107,11 +100,13 @@ def heartbeat_anomaly_ranking(heartbeats: DataFrame, devices: DataFrame) -> Data
     Each symptom column holds how far the device lies on the bad side of the fleet's median, in
     units of the fleet's spread. Quartiles give that spread, so the faulty devices cannot hide
     by widening it. ``anomaly_score`` is the length of that vector, and ``main_symptom`` its
-    largest part.
+    largest part. Every heartbeat counts, and one from a wrong clock is placed by its reception.
     """
-    plausible = slice_by_time(heartbeats.where(plausible_time("time")))
+    wrong_clock = f"abs({micros_between('time', 'reception_time')}) > {micros(WRONG_CLOCK)}"
+    placed = heartbeats.selectExpr("*", f"if({wrong_clock}, reception_time, time) AS moment")
+    carried = ["moment", "uptime", f"{reported('free_heap')} AS heap"]
     observed = materialize(
-        with_neighbours(plausible, [MAC], "time", ["uptime", f"{reported('free_heap')} AS heap"])
+        with_neighbours(slice_by_time(placed, "moment"), [MAC], "moment, time", carried)
         .selectExpr("*", f"bigint(previous.heap) - {reported('free_heap')} AS heap_lost")
         .groupBy(MAC)
         .agg(*named(heartbeat_count="count(*)", **{n: text for n, (text, _) in _SYMPTOMS.items()}))

@@ -5,25 +5,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from dewline.functions import payload
-from dewline.functions.clock import micros, micros_between, plausible_time, utc_day
+from dewline.functions.clock import WRONG_CLOCK, micros, micros_between, plausible_time, utc_day
 from dewline.functions.expressions import named
 from dewline.functions.measures import GOOD_HUMIDITY, GOOD_TEMPERATURE
 from dewline.operators import quantiles
 from dewline.operators.constraints import accepted, flag_orphans
 from dewline.operators.joins import lookup, measured
 from dewline.operators.registry import admitted
-from dewline.operators.rollups import REFRESH_REACH
+from dewline.operators.rollups import REFRESH_PERIOD, REFRESH_REACH
 from dewline.operators.series import SLICE, slice_by_quantiles, slice_by_time, with_neighbours
 from dewline.operators.views import both_kinds
 from dewline.schemas import MAC
 from dewline.sources.scratch import materialize
 
-# How often the rollups are meant to be refreshed. A row that takes longer misses a refresh.
-REFRESH_PERIOD = timedelta(minutes=5)
-
-# A device time this far from the reception time is a wrong clock rather than a backlog.
-WRONG_CLOCK = timedelta(days=30)
-
 
 def overwritten_readings(readings: DataFrame, arrivals: DataFrame, devices: DataFrame) -> DataFrame:
     """Each admitted arrival that replaces a stored reading or an earlier arrival.

@@ -26,6 +26,9 @@ WEIGHTS = tuple(f"{measure}_count" for measure in MEASURES)
 # How far back a refresh looks for late and corrected readings.
 REFRESH_REACH = timedelta(days=7)
 
+# How often the rollups are refreshed.
+REFRESH_PERIOD = timedelta(minutes=5)
+
 _BUCKET = (MAC, "bucket_start", "bucket_end")
 _STATISTICS = {
     f"{function}_{measure}": f"{function}({measure})"
@@ -72,6 +75,32 @@ def roll_up(readings: DataFrame, rollup: Rollup) -> DataFrame:
     )
 
 
+def half_hour_sums(readings: DataFrame) -> DataFrame:
+    """Per device and ``half_hour``, the partial aggregates from which both rollups follow."""
+    parts = {
+        f"{function}_{measure}": f"{function}({measure})"
+        for measure in MEASURES
+        for function in ("count", "sum", "min", "max")
+    }
+    half_hour = named(half_hour=bucket_start("time", SEMI_HOURLY.width))
+    return readings.groupBy(MAC, *half_hour).agg(*named(count_rows="count(*)", **parts))
+
+
+def roll_up_sums(sums: DataFrame, rollup: Rollup) -> DataFrame:
+    """What :func:`roll_up` gives, from :func:`half_hour_sums`."""
+    merged = {"measurement_count": f"sum(count_{rollup.counted.replace('*', 'rows')})"}
+    for measure, weight in zip(MEASURES, WEIGHTS):
+        merged[weight] = f"sum(count_{measure})"
+        merged[f"avg_{measure}"] = f"try_divide(sum(sum_{measure}), sum(count_{measure}))"
+        merged |= {f"{end}_{measure}": f"{end}({end}_{measure})" for end in ("min", "max")}
+    return (
+        sums.groupBy(MAC, *named(bucket_start=bucket_start("half_hour", rollup.width)))
+        .agg(*named(**merged))
+        .selectExpr("*", f"{shifted('bucket_start', rollup.width)} AS bucket_end")
+        .selectExpr(*rollup.columns, *WEIGHTS)
+    )
+
+
 def sensor_data_semi_hourly(readings: DataFrame) -> DataFrame:
     """Statistics per device and half hour. The count is of non-null temperatures."""
     return roll_up(readings, SEMI_HOURLY).selectExpr(*SEMI_HOURLY.columns)
