@@ -13,6 +13,17 @@ DECIMAL_PATTERN = r"\A\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*\z"
 TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
+# Spark's JSON parser refuses a longer number. The digits kept still exceed the range of a double.
+_LONGEST_NUMBER = 1000
+_DIGITS_KEPT = 330
+
+
+def with_short_numbers(text: str, size: str) -> str:
+    """JSON text of ``size`` bytes, its runs of digits cut short if the parser would refuse one."""
+    too_long = rf"{size} > {_LONGEST_NUMBER} AND {text} RLIKE r'[\d.eE+-]{{{_LONGEST_NUMBER}}}'"
+    string_or_digits = rf'("(?:[^"\\]++|\\.)*+")|(\d{{{_DIGITS_KEPT}}})\d++'
+    return f"if({too_long}, regexp_replace({text}, r'{string_or_digits}', '$1$2'), {text})"
+
 
 def extract_text(name: str, condition: str = "true") -> str:
     """The column :func:`text_of` a field, filled for the rows that meet the condition."""

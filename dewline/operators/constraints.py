@@ -63,10 +63,10 @@ def flag_orphans(rows: DataFrame, parent: DataFrame, key: str, spread_by: str) -
     """Add ``is_orphan``: whether ``key`` has a value that ``parent``, where it is unique, lacks.
 
     If the parent is too large to broadcast, the values that it lacks are looked up instead. They
-    are usually few, so the rows still need no shuffle.
+    are usually few, so the rows still need no shuffle. A stream is always joined to the parent.
     """
     known = parent.selectExpr(key, "true AS _listed")
-    if fits_broadcast(known):
+    if rows.isStreaming or fits_broadcast(known):
         listed, is_orphan = known, f"{key} IS NOT NULL AND _listed IS NULL"
     else:
         lacking = find_orphans(rows, parent, key)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline import tuning
@@ -21,10 +21,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    """Whether a table is within the :func:`broadcast_limit`."""
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -44,11 +48,14 @@ def lookup(
     A table that passes the size check is broadcast. A larger one is joined through a shuffle, in
     which the rows of each hot key are spread over many tasks by the hash of ``spread_by``, and
     only that key's table row is copied to them. The salt depends on the row alone, so a task
-    that is run again sends every row where it went before.
+    that is run again sends every row where it went before. The keys of a stream cannot be
+    counted beforehand, so it is joined without salt.
     """
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
+    if rows.isStreaming:
+        return rows.join(table, on, how)
 
     most_salts = _SALTS_PER_TASK * tuning.shuffle_partitions(rows.sparkSession)
     hot = F.broadcast(_hot_keys(rows, on, most_salts))

@@ -89,12 +89,16 @@ def parse_topics(messages: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> Dat
 
 
 def decode_payloads(messages: DataFrame) -> DataFrame:
-    """Add the Variant ``doc`` for each payload that is exactly one JSON object in UTF-8."""
+    """Add the Variant ``doc`` for each payload that is exactly one JSON object in UTF-8.
+
+    Spark's parser refuses a repeated key, and nesting deeper than about 1,000 levels.
+    """
     # Spark's parser ignores whatever follows the first value. So the payload is parsed as the first
     # item of an array whose second item is the payload's own hash, which the parser reaches only
     # if nothing but white space follows.
     seal = "xxhash64(payload)"
-    sealed = f"try_parse_json(concat('[', try_validate_utf8(string(payload)), ',', {seal}, ']'))"
+    text = payload.with_short_numbers("try_validate_utf8(string(payload))", size="length(payload)")
+    sealed = f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"
     whole = rf"try_variant_get(_sealed, '$[1]', 'bigint') = {seal} AND payload RLIKE r'\A\s*\{{'"
     decoded = messages.selectExpr("*", f"{sealed} AS _sealed").selectExpr(
         *messages.columns, f"if({whole}, try_variant_get(_sealed, '$[0]'), NULL) AS doc"

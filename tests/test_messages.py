@@ -38,6 +38,8 @@ REFUSED = {
             VALID.replace(b'"', b"'"),
             VALID.replace(b"21.5", b"NaN"),
             VALID.replace(b"21.5", b"021"),
+            VALID.replace(b"21.5", b"0" * 1100),
+            VALID[:-1] + b', "too deep": ' + b"[" * 1100 + b"]" * 1100 + b"}",
             *(VALID + tail for tail in (b" ok", b"}", b"]", b"] x", b",", b",1]", b"\x00", VALID)),
         )
     ],
@@ -65,6 +67,7 @@ REFUSED = {
     ],
     "bad_column_value": [
         *(reading(temperature=value) for value in (1e39, -1e39, "1e39", "1e999", 1e-50, 10**60)),
+        reading(temperature=10**1100),
         *(reading(timestamp=text) for text in ("garbageZ", "TBD", "2024-02-30T00:00:00Z")),
         *(heartbeat(timestamp=f"2024-01-15{t}") for t in ("Z", "T24:00:00Z", "T10:00:60+00:00")),
         *(heartbeat(rssi=value) for value in ("weak", "", True, "-60.5", "1e2", [1], 1e30)),
@@ -99,6 +102,10 @@ NO_METRICS = {"rssi": -999, "free_heap": 0, "uptime": 0, "min_heap": 0}
 
 ACCEPTED = [
     (reading(extra={"temperature": 9}), {"time": TEN, "temperature": 21.5, "humidity": 40}),
+    (reading(note='\\"' + "7" * 1100, extra=10**1100), {"temperature": 21.5}),
+    ((TOPIC, VALID.replace(b"21.5", b"21.5" + b"0" * 1100)), {"temperature": 21.5}),
+    ((TOPIC, VALID[:-1] + b', "deep": ' + b"[" * 900 + b"]" * 900 + b"}"), {"temperature": 21.5}),
+    *(((TOPIC, VALID.replace(b"21.5", v)), {"temperature": 0}) for v in (b"1e-400", b'"1e-400"')),
     (reading(B), {"device_mac_addr": B}),
     ((TOPIC, b" \r\n" + VALID.replace(b"02:", b"02\\u003a") + b"\t\n"), {"device_mac_addr": A}),
     *(
