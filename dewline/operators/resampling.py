@@ -4,7 +4,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from dewline import tuning
 from dewline.functions.clock import (
     HOUR,
     bucket_number,
@@ -16,7 +15,7 @@ from dewline.functions.clock import (
 from dewline.functions.expressions import ROWS_SO_FAR, named, over
 from dewline.functions.measures import GOOD_TEMPERATURE
 from dewline.operators.climate import mean_temperatures
-from dewline.operators.series import SLICE, slice_by_time, with_neighbours
+from dewline.operators.series import SLICE, fitting_width, slice_by_time, with_neighbours
 from dewline.schemas import MAC
 
 _POINT = (MAC, "time", "temperature")
@@ -107,7 +106,7 @@ def smooth_temperature_trend(
         return f"pow(0.5, {micros_between(start, end)} / {micros(half_life)})"
 
     era = half_life * _HALF_LIVES_PER_ERA
-    width = min(tuning.slice_width(readings.sparkSession), era)
+    width = min(fitting_width(readings), era)
     in_slice, so_far_in_slice = (over([SLICE, MAC], "time", frame) for frame in ("", ROWS_SO_FAR))
     share = f"coalesce(1 - {kept('previous_time', 'time')}, 0) * temperature"
 

@@ -3,7 +3,7 @@
 A window partitioned by device would sort the busiest device in one task. These operators cut
 each series into slices of time, do the work on rows within a slice, and connect the slices
 through at most two rows from each. So a task sees either one slice of a series, or a summary
-whose length depends on the calendar and not on the number of rows.
+with two rows per slice.
 """
 
 import math
@@ -16,9 +16,16 @@ from pyspark.sql import DataFrame
 from dewline import tuning
 from dewline.functions.clock import MICROSECOND, bucket_number, micros, micros_between
 from dewline.functions.expressions import EARLIER_ROWS, ROWS_SO_FAR, named, over
+from dewline.schemas import MAC
 
 SLICE = "_slice"
 
+# Each of these divides an hour.
+_SLICE_WIDTHS = [
+    *(timedelta(seconds=seconds) for seconds in (3600, 1200, 600, 300, 120, 60, 30, 10)),
+    *(digit * 10**power * MICROSECOND for power in range(6, -1, -1) for digit in (5, 2, 1)),
+]
+
 # The sketch that finds quantiles grows with their number.
 _MOST_QUANTILES = 2000
 
@@ -27,9 +34,28 @@ _MOST_QUANTILES = 2000
 Aggregates = Mapping[str, tuple[str, str]]
 
 
+def fitting_width(rows: DataFrame, time: str = "time", keys: Sequence[str] = (MAC,)) -> timedelta:
+    """The session's slice width if it sets one, or else one in which no series is too dense.
+
+    That is an hour, unless a series has more rows in one than a task should sort. Finding out
+    takes a job that counts, and another for each narrower width that is tried.
+    """
+    if fixed := tuning.slice_width(rows.sparkSession):
+        return fixed
+    limit, width = tuning.group_rows(rows.sparkSession), _SLICE_WIDTHS[0]
+    while width > MICROSECOND:
+        slices = rows.groupBy(*keys, *named(_bucket=bucket_number(time, width))).count()
+        (most,) = slices.where("_bucket IS NOT NULL").selectExpr("coalesce(max(count), 0)").first()
+        if most <= limit:
+            break
+        wanted = width * limit // most
+        width = next((finer for finer in _SLICE_WIDTHS if finer <= wanted), MICROSECOND)
+    return width
+
+
 def slice_by_time(rows: DataFrame, time: str = "time", width: timedelta | None = None) -> DataFrame:
-    """Add each row's slice, by default of the session's slice width. A row needs a time."""
-    width = width or tuning.slice_width(rows.sparkSession)
+    """Add each row's slice, by default of the width that fits each device. A row needs a time."""
+    width = width or fitting_width(rows, time)
     sliced = rows.selectExpr("*", f"{bucket_number(time, width)} AS {SLICE}")
     # Left to a later join, this filter would reach one branch only and keep it from sharing a scan.
     return sliced.where(f"{SLICE} IS NOT NULL")
@@ -72,8 +98,10 @@ def join_latest(rows: DataFrame, states: DataFrame, keys: Sequence[str]) -> Data
     It is null where there is none. ``time`` must be unique within a series of ``states``.
     """
     others = [name for name in states.columns if name not in (*keys, "time")]
-    probes = slice_by_time(rows).selectExpr("*", "true AS _probe")
-    changes = slice_by_time(states).selectExpr(
+    both = rows.select(*keys, "time").union(states.select(*keys, "time"))
+    width = fitting_width(both, keys=keys)
+    probes = slice_by_time(rows, width=width).selectExpr("*", "true AS _probe")
+    changes = slice_by_time(states, width=width).selectExpr(
         *keys, SLICE, "time", f"struct({', '.join(['time', *others])}) AS latest"
     )
 
@@ -211,7 +239,7 @@ def with_trailing(
     three running aggregates: the head of the row's own slice, the tail of the slice ``span``
     earlier, and the whole slices between them. A row whose values are null adds nothing.
     """
-    wanted = slice_width or tuning.slice_width(rows.sparkSession)
+    wanted = slice_width or fitting_width(rows, time, keys)
     width = math.gcd(micros(span), micros(wanted)) * MICROSECOND
     reach = span // width
     merges = {name: merge for name, (merge, _) in aggregates.items()}

@@ -14,9 +14,10 @@ _overriding = threading.Lock()
 _earlier_values: dict[tuple[SparkSession, str], list[str]] = {}
 
 
-def slice_width(spark: SparkSession) -> timedelta:
-    """How much of one device's series a single task sorts. Lower it for denser series."""
-    return timedelta(seconds=positive(spark, SLICE_SECONDS, 3600))
+def slice_width(spark: SparkSession) -> timedelta | None:
+    """How much of one device's series a single task sorts, if that is fixed and not measured."""
+    fixed = spark.conf.get(SLICE_SECONDS, None) is not None
+    return timedelta(seconds=positive(spark, SLICE_SECONDS, 1)) if fixed else None
 
 
 def group_rows(spark: SparkSession) -> int:

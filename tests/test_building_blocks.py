@@ -10,6 +10,7 @@ import pytest
 from dewline.functions.clock import DAY, EPOCH, HOUR
 from dewline.operators import joins, quantiles, series
 from dewline.operators.components import connected_components
+from dewline.schemas import MAC
 from tests.samples import MINUTE, frame, sorted_rows
 
 WIDTHS = [timedelta(seconds=1), 7 * MINUTE, HOUR, 400 * DAY]
@@ -86,6 +87,22 @@ def test_trailing_window_with_tied_times(spark, width, include_now):
     assert sorted_rows(found.drop("value")) == sorted(expected, key=lambda row: row[:2])
 
 
+def test_slices_narrow_until_a_burst_fits_and_results_stay(spark):
+    session = spark.newSession()
+    session.conf.set("spark.dewline.groupRows", "100")
+    # A third of the rows lie in one hour of one device, and half of those in one second.
+    time = "CASE id % 6 WHEN 0 THEN id * 100 WHEN 3 THEN id * 500000 ELSE id * 60000000 END"
+    rows = session.range(6000).selectExpr(
+        "string(id % 3) AS device_mac_addr", f"timestamp_micros({time}) AS time"
+    )
+    narrow, hourly = series.slice_by_time(rows), series.slice_by_time(rows, width=HOUR)
+    sizes = narrow.groupBy(MAC, series.SLICE).count()
+    assert 10 < sizes.agg({"count": "max"}).first()[0] <= 100
+    linked = (series.with_neighbours(cut, [MAC], "time", ["time"]) for cut in (narrow, hourly))
+    one, other = (sorted_rows(rows, MAC, "time", "next.time AS b") for rows in linked)
+    assert one == other
+
+
 def test_as_of_join(crowded):
     states = [point for key in ("dense", "sparse") for point in make_series(2)[key][::3]]
     expected = []
