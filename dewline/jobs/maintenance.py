@@ -13,7 +13,6 @@ from dewline.jobs.refresh import refresh_rollups
 from dewline.sources.store import HEARTBEATS, READINGS, Store
 from dewline.sources.table import Table
 
-
 # How many calendar months each table is kept. Rollups never expire.
 RETENTION = MappingProxyType({READINGS.name: 12, HEARTBEATS.name: 6})
 
@@ -23,8 +22,9 @@ def apply_retention(
 ) -> list[str]:
     """Expire the UTC days that lie wholly before each table's cutoff, without reading a row.
 
-    Expired days leave the table at once. Their files are removed if this process wrote them.
-    The folders that earlier runs wrote are returned instead, for the storage's owner to remove.
+    Expired days leave the table at once. All their files, replaced versions included, are
+    removed if this process wrote them. Every folder of an expired day that earlier runs left is
+    returned instead, on each call until the storage's owner has removed it.
     """
     tables = {store.open(name): months for name, months in retention.items()}
     for table, months in tables.items():
@@ -40,15 +40,15 @@ def apply_retention(
 def run_maintenance(
     store: Store, as_of: datetime, retention: Mapping[str, int] = RETENTION
 ) -> list[str]:
-    """Apply retention, compact every table and refresh both rollups.
+    """Apply retention, refresh both rollups and compact every table.
 
     Each step is all or nothing, so a cycle that was stopped can be run again. Returns what
     :func:`apply_retention` does.
     """
     left_behind = apply_retention(store, as_of, retention)
+    refresh_rollups(store, as_of)
     for table in store.tables():
         table.compact()
-    refresh_rollups(store, as_of)
     return left_behind
 
 

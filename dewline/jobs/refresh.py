@@ -12,7 +12,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from dewline.concurrency import run_together
-from dewline.functions.clock import MINUTE, bucket_start, floor_to, within
+from dewline.functions.clock import MINUTE, bucket_start, ceil_to, floor_to, within
 from dewline.functions.expressions import named
 from dewline.jobs.ingest import upsert_readings
 from dewline.operators.joins import lookup, measured
@@ -23,9 +23,11 @@ from dewline.operators.rollups import (
     ROLLUPS,
     WEIGHTS,
     Rollup,
+    half_hour_sums,
     long_term_rollups,
     refresh_window,
     roll_up,
+    roll_up_sums,
     rollup_of_width,
 )
 from dewline.operators.sketches import daily_activity
@@ -33,7 +35,7 @@ from dewline.operators.versions import last_write_wins
 from dewline.schemas import MAC
 from dewline.sources.scratch import materialize
 from dewline.sources.store import Store
-from dewline.sources.table import Table, TableSpec, day_of, folders_between, folders_of_days
+from dewline.sources.table import Table, TableSpec, folders_between, folders_of_days, last_write
 
 
 def build_rollup(
@@ -54,43 +56,17 @@ def refresh_rollup(
     """Update the buckets that lie wholly in ``[as_of - start_offset, as_of - end_offset)``.
 
     All other buckets keep their values. Of the buckets that the previous refresh covered, only
-    those are recomputed to which a reading has been written since.
+    those are recomputed to which a reading has been written since. Compaction is no such write.
     """
-    rollup = rollup_of_width(width)
-    table, readings = store.rollup(rollup), store.readings
-    start, end = refresh_window(rollup, as_of, start_offset, end_offset)
-    start = max(start, readings.complete_since() or start)
-    sources = readings.folders(start, end)
-
-    # The previous refresh noted its window, and the folders of readings that it saw.
-    previous = table.version().notes
-    covered_from, covered_until = (
-        min(max(datetime.fromisoformat(previous[edge]), start), end) if previous else start
-        for edge in ("start", "end")
-    )
-    stale = [
-        readings.read(*period)
-        for period in ((start, covered_from), (covered_until, end))
-        if folders_between(sources, *period)
-    ]
-    covered = folders_between(sources, covered_from, covered_until)
-    if new := sorted(set(covered).difference(previous.get("sources", ()))):
-        changes = readings.scan(new).where(within("time", covered_from, covered_until))
-        days = set(map(day_of, new))
-        touched = _touched_by(changes, rollup)
-        stale.append(readings.read_folders([f for f in covered if day_of(f) in days], keep=touched))
-
-    if stale:
-        table.put(
-            roll_up(reduce(DataFrame.unionByName, stale), rollup),
-            notes={"start": start.isoformat(), "end": end.isoformat(), "sources": sources},
-        )
+    _refresh(store, [rollup_of_width(width)], as_of, start_offset, end_offset)
 
 
 def refresh_rollups(store: Store, as_of: datetime) -> None:
-    """Refresh both rollups over the last seven days. Meant to be run every five minutes."""
-    refreshes = (partial(refresh_rollup, store, rollup.width, as_of) for rollup in ROLLUPS)
-    run_together(store.spark, *refreshes)
+    """Refresh both rollups over the last seven days, in one pass over the readings.
+
+    Meant to be run every five minutes.
+    """
+    _refresh(store, ROLLUPS, as_of)
 
 
 def backfill_stale_rollups(
@@ -143,11 +119,10 @@ def repair_late_buckets(store: Store, received_since: datetime, as_of: datetime)
         .where(f"{within('time', *period)} AND {within('reception_time', received_since, None)}")
         .selectExpr(MAC, "time")
     )
-    affected = folders_of_days(folders, late, "time")
 
     def repair(rollup: Rollup) -> None:
-        touched = readings.read_folders(affected, keep=_touched_by(late, rollup))
-        store.rollup(rollup).put(roll_up(touched, rollup))
+        if (touched := _read_touched(readings, folders, late, rollup)) is not None:
+            store.rollup(rollup).put(roll_up(touched, rollup))
 
     run_together(store.spark, *(partial(repair, rollup) for rollup in ROLLUPS))
 
@@ -178,6 +153,61 @@ def summarize_activity(store: Store, readings: DataFrame, heartbeats: DataFrame)
     return table
 
 
+def _refresh(store: Store, rollups: Sequence[Rollup], as_of: datetime, *offsets: timedelta) -> None:
+    """Each rollup notes the window that it covers, and the last write of readings that it saw."""
+    readings, widest = store.readings, max(rollups, key=lambda rollup: rollup.width)
+    folders, horizon = readings.folders(), readings.complete_since()
+    windows, uncovered, seen = {}, [], last_write(folders)
+    for rollup in rollups:
+        start, end = refresh_window(rollup, as_of, *offsets)
+        windows[rollup] = start, end = max(start, horizon or start), end
+        noted = store.rollup(rollup).version().notes
+        covered_from, covered_until = (
+            min(max(datetime.fromisoformat(noted[edge]), start), end) if noted else start
+            for edge in ("start", "end")
+        )
+        uncovered += [(start, covered_from), (covered_until, end)]
+        if covered_from < covered_until:
+            seen = min(seen, noted.get("seen", 0))
+
+    periods = [
+        (floor_to(start, widest.width), ceil_to(end, widest.width))
+        for start, end in uncovered
+        if start < end
+    ]
+    is_uncovered = " OR ".join(within("time", *period) for period in periods) or "false"
+    opened = sorted({folder for period in periods for folder in folders_between(folders, *period)})
+    stale = [readings.read_folders(opened, where=is_uncovered)] if opened else []
+
+    reach = min(start for start, _ in windows.values()), max(end for _, end in windows.values())
+    if new := [f for f in folders_between(folders, *reach) if last_write([f]) > seen]:
+        changes = readings.scan(new).where(f"{within('time', *reach)} AND NOT ({is_uncovered})")
+        if (touched := _read_touched(readings, folders, changes, widest)) is not None:
+            stale.append(touched)
+    if not stale:
+        return
+
+    sums = half_hour_sums(reduce(DataFrame.unionByName, stale))
+    sums = materialize(sums) if len(rollups) > 1 else sums
+
+    def update(rollup: Rollup) -> None:
+        start, end = windows[rollup]
+        store.rollup(rollup).put(
+            roll_up_sums(sums.where(within("half_hour", start, end)), rollup),
+            notes={"start": start.isoformat(), "end": end.isoformat(), "seen": last_write(folders)},
+        )
+
+    run_together(store.spark, *(partial(update, rollup) for rollup in rollups))
+
+
+def _read_touched(
+    readings: Table, folders: Sequence[str], changes: DataFrame, rollup: Rollup
+) -> DataFrame | None:
+    """The readings that share a device and a bucket with one of the changes, if there are any."""
+    starts = changes.select(*named(start=bucket_start("time", rollup.width)))
+    return readings.read_around(folders, starts, rollup.width, _touched_by(changes, rollup))
+
+
 def _touched_by(changes: DataFrame, rollup: Rollup) -> Callable[[DataFrame], DataFrame]:
     """A filter for the readings that share a device and a bucket with one of the changes."""
     key, bucket = [MAC, "_bucket"], f"{bucket_start('time', rollup.width)} AS _bucket"

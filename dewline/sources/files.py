@@ -5,6 +5,7 @@ something inside one, can be removed. A mistyped location therefore never costs
 """
 
 import posixpath
+import re
 import threading
 import time
 import uuid
@@ -39,6 +40,26 @@ def remove_own(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths, relative to a folder, that match a glob pattern."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    system, location = _resolve(spark, f"{literal}/{pattern}")
+    found = (entry.getPath().toString() for entry in system.globStatus(location) or ())
+    return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in found)
+
+
 def list_names(spark: SparkSession, folder: str, older_than: timedelta | None = None) -> list[str]:
     """The sorted names in a folder, or those last changed so long ago; none if it is absent."""
     system, location = _resolve(spark, folder)
@@ -59,16 +80,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Make a small file appear whole, unless it exists. Tell whether this call made it."""
-    draft = new_path(posixpath.dirname(path), "_draft-")
-    system, draft_location = _resolve(spark, draft)
-    stream = system.create(draft_location, False)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file in place. A reader may see it unfinished."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, True)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
 
+
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear whole, unless it exists. Tell whether this call made it."""
+    draft = new_path(posixpath.dirname(path), "_draft-")
+    write_text(spark, draft, text)
+    system, draft_location = _resolve(spark, draft)
     _, location = _resolve(spark, path)
     with _publishing:
         published = not system.exists(location) and system.rename(draft_location, location)

@@ -10,14 +10,17 @@ Nothing is overwritten, so a write that fails midway loses no stored row and sho
 
 An upsert writes only its own batch, at a cost that does not depend on the size of the days it
 touches. Keys are unique within a folder. Where a day has several folders, reads apply
-last-write-wins to that day until :meth:`Table.compact` has merged them. Compaction and bulk loads
-also sort their files by key, which lets a query for one device skip most of each file.
+last-write-wins to the keys of the smaller ones, until :meth:`Table.compact` has merged them.
+Compaction and bulk loads also sort their files by key, which lets a query for one device skip
+most of each file.
+
+One process at a time adds rows to a table. A second one fails, and loses nothing.
 """
 
 import contextlib
 import math
 import posixpath
-from collections import Counter
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -28,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from dewline import tuning
 from dewline.functions.clock import (
     DAY,
     EPOCH,
@@ -39,12 +43,16 @@ from dewline.functions.clock import (
     within,
 )
 from dewline.functions.expressions import named
+from dewline.operators.joins import broadcast_limit
 from dewline.operators.versions import last_write_wins
 from dewline.sources import files
 from dewline.sources.version_log import READER_GRACE, ConcurrentChangeError, Version, VersionLog
 
-# An upsert merges a day's recent folders once it has more than this many.
-MAX_FOLDERS_PER_DAY = 16
+# Once a day has so many folders that were never merged, the next write merges them. What has been
+# merged waits for compaction, so no row is written more than three times.
+MERGE_AFTER = 16
+
+_MERGED = "merged-"
 
 
 @dataclass(frozen=True)
@@ -95,6 +103,7 @@ class Table:
         self._partition = {"day": utc_day(spec.day_of)} if spec.day_of else {}
         self._log = VersionLog(spark, self.path)
         self._publish = partial(self._log.publish, spec.to_json())
+        self._writing = threading.RLock()
 
     def version(self) -> Version:
         """The current version; number 0 if the table does not exist."""
@@ -102,8 +111,8 @@ class Table:
 
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
-        if not self.version().number:
-            self._publish()
+        if not (latest := self.version()).number:
+            self._publish(latest)
 
     def folders(self, start: datetime | None = None, end: datetime | None = None) -> list[str]:
         """The folders of the days that ``[start, end)`` touches, oldest write first."""
@@ -117,29 +126,68 @@ class Table:
         ``extra`` names further columns to read: hidden ones, or the partition column ``day``.
         """
         in_range = within(self.spec.day_of, start, end)
-        return self.read_folders(self.folders(start, end), extra, lambda rows: rows.where(in_range))
+        return self.read_folders(self.folders(start, end), extra, in_range)
 
     def read_folders(
         self,
         folders: Sequence[str],
         extra: Sequence[str] = (),
-        keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        where: str = "true",
+        keep: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """The newest row of each key in the given folders.
 
-        ``keep`` can choose among the keys first, so that only their versions are shuffled.
+        ``where`` is a condition on what all rows of a key share. ``keep`` can choose a few of
+        the keys, so that only their versions are shuffled.
         """
-        layered = [] if self.spec.append_only else _sharing_a_day(folders)
-        settled = sorted(set(folders).difference(layered))
-        parts = [keep(self.scan(settled))] if settled or not layered else []
-        if layered:
-            # With the day in the key, a filter on it passes the window and prunes partitions.
-            key = [*self.spec.key, *self._partition]
+
+        def scan(chosen: Sequence[str]) -> DataFrame:
+            rows = self.scan(chosen).where(where)
+            return keep(rows) if keep else rows
+
+        days = [] if self.spec.append_only else _layered_days(folders)
+        large = [] if keep else self._largest_folders(days)
+        small = [folder for day in days for folder in day if folder not in large]
+        settled = sorted(set(folders).difference(large, small))
+        parts = [scan(settled)] if settled or not days else []
+        if days:
+            # With the day in the key, a filter on it reaches every scan and prunes partitions.
+            key, versions = [*self.spec.key, *self._partition], scan(small)
+            if large:
+                newer = F.broadcast(versions.select(*key).alias("newer"))
+                equals = {column.name: "<=>" for column in self.spec.schema if column.nullable}
+                same = [F.expr(f"bulk.{name} {equals.get(name, '=')} newer.{name}") for name in key]
+                against_newer = partial(scan(large).alias("bulk").join, newer, same)
+                parts.append(against_newer("left_anti"))
+                versions = versions.unionByName(against_newer("left_semi"))
             # A key has at most one row per folder, so a pass before the shuffle would save nothing.
-            versions = keep(self.scan(layered)).repartition(*key)
-            parts.append(last_write_wins(versions, key, [*self.spec.newest_by, "write"]))
+            newest_by = [*self.spec.newest_by, "write"]
+            parts.append(last_write_wins(versions.repartition(*key), key, newest_by))
         return reduce(DataFrame.unionByName, parts).selectExpr(*self.spec.schema.names, *extra)
 
+    def read_around(
+        self,
+        folders: Sequence[str],
+        starts: DataFrame,
+        width: timedelta,
+        keep: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame | None:
+        """Read the periods of a ``width`` that begin at the timestamps in ``starts``, if any.
+
+        The scan is given one range for each day, and ``keep`` chooses within those.
+        """
+        (start,) = starts.columns
+        bounds = named(first=f"min(unix_micros({start}))", last=f"max(unix_micros({start}))")
+        by_day = starts.groupBy(F.expr(bucket_number(start, DAY))).agg(*bounds).collect()
+        ranges = [(day.first, day.last + micros(width) - 1) for day in by_day]
+        days = {edge // micros(DAY) for edges in ranges for edge in edges}
+        where = " OR ".join(
+            f"{self.spec.day_of} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
+            for first, last in sorted(ranges)
+        )
+        opened = [folder for folder in folders if day_of(folder) in days]
+        return self.read_folders(opened, where=where, keep=keep) if ranges else None
+
     def scan(self, folders: Sequence[str]) -> DataFrame:
         """Every row in the given folders, including those that a newer one has replaced."""
         schema = StructType([StructField(f.name, f.dataType) for f in self._stored_fields])
@@ -158,12 +206,15 @@ class Table:
 
     def put(self, rows: DataFrame, notes: Mapping | None = None) -> list[str]:
         """As :meth:`upsert`, for rows known to have unique keys, which saves a shuffle."""
-        before = self.version()
-        written = self._write(rows, before.number + 1)
-        if written or notes or not before.number:
-            published = self._publish(written, notes=notes)
-            if not self.spec.append_only:
-                self._merge_crowded_days(published.folders)
+        with self._writing:
+            before = self.version()
+            if not self.spec.append_only and (crowded := _ready_to_merge(before.folders)):
+                # If another job has compacted or expired them, there is nothing left to do.
+                with contextlib.suppress(ConcurrentChangeError):
+                    self.rewrite(crowded, lambda rows: rows)
+            written = self._write(rows, before.number + 1)
+            if written or notes or not before.number:
+                self._publish(self._without_writes_since(before), written, notes=notes)
         return written
 
     def insert_new(
@@ -175,11 +226,12 @@ class Table:
 
         ``complete(new, stored)`` can fill in columns that depend on the stored rows.
         """
-        before = self.version()
-        stored = self.read_folders(before.folders)
-        new = rows.join(stored, list(self.spec.key), "left_anti") if before.folders else rows
-        written = self._write(complete(new, stored), before.number + 1, self.spec.key)
-        self._publish(written, only_after=before.number)
+        with self._writing:
+            before = self.version()
+            stored = self.read_folders(before.folders)
+            new = rows.join(stored, list(self.spec.key), "left_anti") if before.folders else rows
+            written = self._write(complete(new, stored), before.number + 1, self.spec.key)
+            self._publish(self._without_writes_since(before), written)
 
     def rewrite(
         self,
@@ -190,27 +242,30 @@ class Table:
         """Replace the rows in ``folders`` by ``change(those rows)``."""
         rows = change(self.read_folders(folders, [column.name for column in self.spec.hidden]))
         # Reusing the number keeps the result older than an upsert that lands in the meantime.
-        number = max(map(_write_number, folders), default=0)
-        self._publish(self._write(rows, number, self.spec.key), folders, notes)
+        written = self._write(rows, last_write(folders), self.spec.key, _MERGED)
+        with self._writing:
+            self._publish(self.version(), written, folders, notes)
 
-    def compact(self) -> None:
-        """Merge the folders of each day that has several, so that reading it needs no shuffle."""
-        if layered := _sharing_a_day(self.folders()):
-            self.rewrite(layered, lambda rows: rows)
+    def compact(self, end: datetime | None = None) -> None:
+        """Merge the folders of each day that has several, or only of the days before ``end``."""
+        if days := _layered_days(self.folders(end=end)):
+            self.rewrite([folder for day in days for folder in day], lambda rows: rows)
 
     def expire(self, cutoff: datetime) -> list[str]:
         """Drop the days that lie wholly before ``cutoff``, without reading a row.
 
-        Their folders are removed from the storage if this process wrote them. Those that earlier
-        runs wrote are returned instead, for the owner of the storage to remove.
+        All their folders, also replaced and abandoned ones, are removed from the storage if this
+        process wrote them. The others are returned, for the owner of the storage to remove.
         """
         first_kept_day = floor_to(cutoff, DAY)
-        folders = self.folders(end=first_kept_day)
-        if folders:
-            horizon = max(first_kept_day, self.complete_since() or first_kept_day)
-            self._publish(removed=folders, notes={"complete_since": horizon.isoformat()})
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return [path for path in paths if not files.remove_own(self.spark, path)]
+        with self._writing:
+            latest = self.version()
+            if folders := folders_between(latest.folders, None, first_kept_day):
+                horizon = max(first_kept_day, self.complete_since() or first_kept_day)
+                self._publish(latest, (), folders, {"complete_since": horizon.isoformat()})
+            stored = files.matching(self.spark, self.path, "write=*/day=*")
+            paths = [f"{self.path}/{f}" for f in folders_between(stored, None, first_kept_day)]
+            return [path for path in paths if not self._log.remove_own(path)]
 
     def complete_since(self) -> datetime | None:
         """The instant before which rows have expired, if any have."""
@@ -228,9 +283,26 @@ class Table:
                 unused += sorted(stored - used) if stored & used else [name]
         return [*(f"{self.path}/{name}" for name in unused), *outdated_files]
 
-    def _write(self, rows: DataFrame, number: int, sort_by: Sequence[str] = ()) -> list[str]:
-        # Spark's default timestamp encoding has no statistics, so no time filter could skip data.
-        rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    def _without_writes_since(self, before: Version) -> Version:
+        """The latest version, given that no other process has added rows after ``before``."""
+        latest = self.version()
+        if last_write(latest.folders) > before.number:
+            raise ConcurrentChangeError(f"another process is writing to {self.path}")
+        return latest
+
+    def _largest_folders(self, days: Sequence[Sequence[str]]) -> list[str]:
+        """The largest folder of as many days as leave all their others within one broadcast."""
+        sizes = {f: files.size_of(self.spark, f"{self.path}/{f}") for day in days for f in day}
+        by_size = [sorted(day, key=sizes.get) for day in days]
+        largest, room = [], broadcast_limit(self.spark)
+        for others, folder in sorted((sum(map(sizes.get, day[:-1])), day[-1]) for day in by_size):
+            if (room := room - others) >= 0:
+                largest.append(folder)
+        return largest
+
+    def _write(
+        self, rows: DataFrame, number: int, sort_by: Sequence[str] = (), mark: str = ""
+    ) -> list[str]:
         absent = {column.name for column in self.spec.hidden}.difference(rows.columns)
         laid_out = rows.select(*named(**_typed(self._stored_fields, absent), **self._partition))
         if self._partition:
@@ -239,8 +311,11 @@ class Table:
         if sort_by:
             laid_out = laid_out.sortWithinPartitions(*self._partition, *sort_by)
 
-        path = files.new_path(self.path, f"write={number:010d}-")
-        laid_out.write.partitionBy(*self._partition).parquet(path)
+        path = files.new_path(self.path, f"write={number:010d}-{mark}")
+        # Spark's default timestamp encoding has no statistics, so no time filter could skip data.
+        encoding = "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"
+        with tuning.overridden(rows.sparkSession, *encoding):
+            laid_out.write.partitionBy(*self._partition).parquet(path)
         return self._folders_of(posixpath.basename(path))
 
     def _folders_of(self, write: str) -> list[str]:
@@ -249,17 +324,6 @@ class Table:
         names = files.list_names(self.spark, f"{self.path}/{write}")
         return [f"{write}/{name}" for name in names if name.startswith("day=")]
 
-    def _merge_crowded_days(self, folders: Sequence[str]) -> None:
-        """Bound the folders per day, without rewriting the day's first and usually largest one."""
-        by_day: dict[int, list[str]] = {}
-        for folder in folders:
-            by_day.setdefault(day_of(folder), []).append(folder)
-        crowded = [layers for layers in by_day.values() if len(layers) > MAX_FOLDERS_PER_DAY]
-        if recent := [folder for layers in crowded for folder in layers[1:]]:
-            # If another job has merged or expired them meanwhile, there is nothing left to do.
-            with contextlib.suppress(ConcurrentChangeError):
-                self.rewrite(recent, lambda rows: rows)
-
 
 def saved_spec(spark: SparkSession, root: str, name: str) -> TableSpec | None:
     """The description that a table under ``root`` has saved of itself, if there is such a table."""
@@ -292,13 +356,23 @@ def folders_of_days(folders: Sequence[str], rows: DataFrame, time: str) -> list[
     return [folder for folder in folders if day_of(folder) in days]
 
 
-def _sharing_a_day(folders: Sequence[str]) -> list[str]:
-    per_day = Counter(map(day_of, folders))
-    return [folder for folder in folders if per_day[day_of(folder)] > 1]
+def last_write(folders: Sequence[str]) -> int:
+    """The number of the newest write whose rows are in the folders. Merging them keeps it."""
+    return max((int(f.removeprefix("write=").partition("-")[0]) for f in folders), default=0)
+
+
+def _layered_days(folders: Sequence[str]) -> list[list[str]]:
+    """The folders of each day that has several, oldest first."""
+    by_day: dict[int, list[str]] = {}
+    for folder in folders:
+        by_day.setdefault(day_of(folder), []).append(folder)
+    return [day for day in by_day.values() if len(day) > 1]
 
 
-def _write_number(folder: str) -> int:
-    return int(folder.removeprefix("write=").partition("-")[0])
+def _ready_to_merge(folders: Sequence[str]) -> list[str]:
+    """A day's first folder may be a bulk load, so it is left alone like those merged before."""
+    days = ([f for f in day[1:] if _MERGED not in f] for day in _layered_days(folders))
+    return [folder for day in days if len(day) >= MERGE_AFTER for folder in day]
 
 
 def _typed(fields: Sequence[StructField], absent: set[str]) -> dict[str, str]:

@@ -16,7 +16,7 @@ from dewline.operators.registry import admitted, at_sites
 from dewline.schemas import MAC
 from dewline.sources.scratch import materialize
 from dewline.sources.store import Store
-from dewline.sources.table import TableSpec, day_of
+from dewline.sources.table import TableSpec
 from dewline.streaming.runner import start_job, wall_clock
 
 SLIDE = timedelta(minutes=15)
@@ -64,7 +64,8 @@ def track_site_windows(
     def process(batch: DataFrame, _number: int) -> None:
         devices = store.devices.read()
         if written := store.readings.upsert(admitted(batch, devices)):
-            store.table(SITE_WINDOWS).put(_touched_windows(store, devices, written))
+            if (windows := _touched_windows(store, devices, written)) is not None:
+                store.table(SITE_WINDOWS).put(windows)
 
     return start_job(arrivals, store, "site_windows", process, every)
 
@@ -74,7 +75,7 @@ def site_windows(store: Store) -> DataFrame:
     return store.table(SITE_WINDOWS).read().where("reading_count > 0")
 
 
-def _touched_windows(store: Store, devices: DataFrame, written: Sequence[str]) -> DataFrame:
+def _touched_windows(store: Store, devices: DataFrame, written: Sequence[str]) -> DataFrame | None:
     """Recompute from the stored readings each window that a newly written reading falls in."""
     slide = f"{bucket_number('time', SLIDE)} AS slide"
     reach = SLIDES_PER_WINDOW - 1
@@ -90,14 +91,16 @@ def _touched_windows(store: Store, devices: DataFrame, written: Sequence[str]) -
         .distinct()
     )
     needed = touched.selectExpr("site_ref", its_slides).distinct()
-    days = {day_of(folder) + step for folder in written for step in (-1, 0, 1)}
-    nearby = [folder for folder in store.readings.folders() if day_of(folder) in days]
+    starts = touched.selectExpr(f"timestamp_micros(window * {micros(SLIDE)}) AS window_start")
 
     def in_touched_windows(rows: DataFrame) -> DataFrame:
         placed = with_site_and_slide(rows)
         return lookup(placed, needed, ["site_ref", "slide"], "left_semi", spread_by="time")
 
-    readings = store.readings.read_folders(nearby, keep=in_touched_windows)
+    folders, width = store.readings.folders(), SLIDE * SLIDES_PER_WINDOW
+    readings = store.readings.read_around(folders, starts, width, in_touched_windows)
+    if readings is None:
+        return None
 
     # Unusable temperatures stay in as nulls, so a window that a correction empties is written too.
     usable = f"if({GOOD_TEMPERATURE}, temperature, NULL)"
@@ -116,7 +119,7 @@ def _touched_windows(store: Store, devices: DataFrame, written: Sequence[str]) -
         .selectExpr(
             "site_ref",
             f"timestamp_micros(window * {micros(SLIDE)}) AS window_start",
-            f"{shifted('window_start', SLIDE * SLIDES_PER_WINDOW)} AS window_end",
+            f"{shifted('window_start', width)} AS window_end",
             "n AS reading_count",
             "device_count",
             "try_divide(total, n) AS avg_temperature",

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from dewline.functions.clock import DAY
+from dewline.functions.clock import DAY, HOUR
+from dewline.jobs.refresh import refresh_rollup
 from dewline.jobs.serving import register_store_views
 from dewline.operators.constraints import flag_orphans, refused
 from dewline.operators.joins import fits_broadcast, lookup
@@ -12,7 +13,10 @@ from dewline.operators.messages import check_messages
 from dewline.plans.catalog import all_queries
 from dewline.plans.extract import read_all
 from dewline.schemas import MAC
-from tests.samples import TEN, A, arrivals, readings
+from dewline.sources.store import READINGS
+from dewline.sources.table import Table
+from dewline.streaming.windows import _touched_windows
+from tests.samples import MINUTE, TEN, A, arrivals, readings
 
 
 def plan_of(rows) -> str:
@@ -104,7 +108,8 @@ def test_condition_on_the_day_prunes_partitions_in_sql(spark, store):
     store.readings.upsert(arrivals(spark, (1, A, TEN, 2.0)))
     register_store_views(store)
     one_day = spark.sql("SELECT temperature FROM sensor_data WHERE day = '2024-01-15'")
-    assert len(re.findall(r"PartitionFilters: .*2024-01-15", plan_of(one_day))) == 2
+    pruned = re.findall(r"PartitionFilters: .*2024-01-15", plan_of(one_day))
+    assert len(pruned) == operators(one_day, "Scan parquet")
     assert one_day.collect() == [(2.0,)]
 
 
@@ -115,3 +120,35 @@ def test_only_days_with_unmerged_upserts_are_shuffled(spark, store):
     assert operators(store.readings.read(), "Exchange") == 1
     store.readings.compact()
     assert operators(store.readings.read(), "Exchange") == 0
+
+
+def test_a_late_row_sends_only_its_own_key_through_the_shuffle(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = Table(session, str(tmp_path), READINGS)
+    table.put(readings(session, *((A, TEN + n * MINUTE, 1.0) for n in range(500))))
+    table.upsert(arrivals(session, (1, A, TEN, 2.0)))
+    current = table.read()
+    assert len(current.collect()) == 500
+
+    pending, shuffled = [current._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(child) for child in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            shuffled.append(node.metrics().apply("shuffleRecordsWritten").value())
+    assert shuffled == [2]
+
+
+def test_incremental_jobs_scan_only_the_times_that_changed(spark, store, monkeypatch):
+    store.readings.put(readings(spark, *((A, TEN + n * DAY, 1.0) for n in (-1, 0, 1))))
+    refresh_rollup(store, HOUR, TEN + 2 * DAY)
+    written = store.readings.upsert(arrivals(spark, (1, A, TEN, 2.0)))
+
+    results = [_touched_windows(store, store.devices.read(), written)]
+    monkeypatch.setattr(Table, "put", lambda _, rows, notes: results.append(rows))
+    refresh_rollup(store, HOUR, TEN + 2 * DAY)
+    for rows in results:
+        assert re.search(r"PushedFilters: .*LessThanOrEqual\(time", plan_of(rows))
+        assert set(re.findall(r"day=([\d-]+)", str(rows.inputFiles()))) == {"2024-01-15"}
+    assert len(results) == 2

@@ -82,6 +82,41 @@ def test_refresh_recomputes_only_the_buckets_with_new_readings(spark, store):
     assert peaks(store) == {quiet: 1, busy: 2}
 
 
+def test_maintenance_without_new_readings_recomputes_no_bucket(spark, store):
+    time = utc("2024-01-28 07:00")
+    store.readings.put(readings(spark, (A, time, 1.0)))
+    store.readings.upsert(arrivals(spark, (1, B, time, 2.0)))
+    refresh.refresh_rollups(store, AS_OF)
+    before = [store.rollup(rollup).version() for rollup in ROLLUPS]
+    for _ in range(2):
+        maintenance.run_maintenance(store, AS_OF)
+    assert len(store.readings.folders()) == 1
+    assert [store.rollup(rollup).version() for rollup in ROLLUPS] == before
+
+
+def test_a_joint_refresh_completes_rollups_that_stand_at_different_points(spark, store):
+    times = [utc(f"2024-01-30 {time}") for time in ("11:00", "11:30", "12:00", "12:30")]
+    store.readings.put(readings(spark, *((A, time, 9.0 - n) for n, time in enumerate(times))))
+    refresh.refresh_rollup(store, HOUR, AS_OF)
+    refresh.refresh_rollup(store, HOUR / 2, times[1])
+    refresh.refresh_rollups(store, times[3])
+    assert peaks(store) == {times[0]: 9}
+    assert peaks(store, SEMI_HOURLY) == dict(zip(times, [9, 8, 7]))
+
+
+def test_repair_changes_the_stale_buckets_of_both_widths_and_no_others(spark, store):
+    half_past, untouched = TEN + 30 * MINUTE, TEN + HOUR
+    history = readings(spark, (A, TEN, 30.0), (A, half_past, 9.0), (A, untouched, 5.0))
+    store.readings.put(history.where("temperature != 5"))
+    for rollup in ROLLUPS:
+        refresh.build_rollup(store, rollup, history)
+
+    store.readings.upsert(frame(spark, schemas.READING_ARRIVALS, [(1, TEN, A, 2.0, 50.0, AS_OF)]))
+    refresh.repair_late_buckets(store, received_since=AS_OF, as_of=AS_OF)
+    assert peaks(store) == {TEN: 9, untouched: 5}
+    assert peaks(store, SEMI_HOURLY) == {TEN: 2, half_past: 9, untouched: 5}
+
+
 def test_wider_refresh_catches_up_on_what_narrower_ones_left_out(spark, store):
     old, new = utc("2024-01-25 08:00"), utc("2024-01-30 08:00")
     store.readings.put(readings(spark, (A, old, 1.0), (A, new, 1.0)))
@@ -155,6 +190,19 @@ def test_retention_removes_whole_expired_days_from_storage(year_old_store):
     assert store.readings.version() == before
 
 
+def test_retention_covers_the_versions_that_compaction_replaced(spark, year_old_store, tmp_path):
+    store, as_of = year_old_store, utc("2025-01-15 12:00")
+    store.readings.upsert(arrivals(spark, (1, A, utc("2024-01-14 23:59"), 2.0)))
+    store.readings.compact()
+    inherited = Store(spark, str(shutil.copytree(store.root, tmp_path / "inherited")))
+
+    assert maintenance.apply_retention(store, as_of) == []
+    assert stored_days(store) == ["day=2024-01-15", "day=2036-02-07"]
+    for _ in range(2):
+        listed = sorted(Path(path).name for path in maintenance.apply_retention(inherited, as_of))
+        assert listed == ["day=1970-01-01", *["day=2024-01-14"] * 3]
+
+
 def test_retention_reports_the_folders_that_another_run_wrote(spark, year_old_store, tmp_path):
     inherited = Store(spark, str(shutil.copytree(year_old_store.root, tmp_path / "inherited")))
     left_behind = maintenance.apply_retention(inherited, utc("2025-01-15 12:00"))

@@ -101,14 +101,53 @@ def test_rows_written_but_not_published_stay_invisible(spark, table, monkeypatch
     assert len(table.unused_paths(grace=timedelta(0))) == 1
 
 
-def test_folders_per_day_stay_bounded(spark, table, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_FOLDERS_PER_DAY", 2)
+def test_small_folders_are_merged_once_and_no_row_is_written_over_three_times(
+    spark, table, monkeypatch
+):
+    monkeypatch.setattr(table_module, "MERGE_AFTER", 3)
     (first,) = table.put(readings(spark, (B, TEN, 0.0)))
     for seq in (2, 3, 1):
         table.upsert(arrivals(spark, (seq, A, TEN, float(seq))))
-        assert len(table.folders()) == 2
-    assert first in table.folders()
-    assert temperatures(table) == [(A, TEN, 3.0), (B, TEN, 0.0)]
+    later = [(A, TEN + n * MINUTE, 1.0) for n in range(1, 8)]
+    for point in later:
+        table.put(readings(spark, point))
+    assert first in table.folders() and len(table.folders()) == 5
+    assert temperatures(table) == [(A, TEN, 3.0), *later, (B, TEN, 0.0)]
+
+    table.compact()
+    written = spark.read.parquet(*map(str, Path(table.path).rglob("*.parquet")))
+    assert written.groupBy(written.columns).count().agg({"count": "max"}).first()[0] == 3
+
+
+def test_finding_the_latest_version_lists_no_history(spark, tmp_path, monkeypatch):
+    log = version_log.VersionLog(spark, str(tmp_path))
+    for _ in range(version_log.BOOKMARK_EVERY + 2):
+        log.publish({}, log.latest())
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "list_names", None)
+        assert log.latest().number == version_log.BOOKMARK_EVERY + 2
+
+    (tmp_path / "_versions" / "_bookmark").write_text("torn")
+    assert log.latest().number == version_log.BOOKMARK_EVERY + 2
+
+
+def test_a_second_writing_process_fails_and_loses_nothing(spark, table, tmp_path, monkeypatch):
+    other, write = Table(spark, str(tmp_path), READINGS), table._write
+
+    def overtaken(*arguments):
+        other.put(readings(spark, (B, TEN, 2.0)))
+        return write(*arguments)
+
+    monkeypatch.setattr(table, "_write", overtaken)
+    with pytest.raises(version_log.ConcurrentChangeError):
+        table.put(readings(spark, (A, TEN, 1.0)))
+    assert temperatures(table) == [(B, TEN, 2.0)]
+
+
+def test_a_write_leaves_the_settings_of_the_session_alone(spark, table):
+    before = spark.conf.get("spark.sql.parquet.outputTimestampType")
+    table.put(readings(spark, (A, TEN, 1.0)))
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == before == "INT96"
 
 
 def test_simultaneous_upserts_are_all_kept(spark, table):
