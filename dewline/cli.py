@@ -15,14 +15,24 @@ from pyspark.sql.types import StructType
 
 from dewline import schemas
 from dewline.functions.clock import MINUTE, as_utc
-from dewline.jobs import bootstrap, export, ingest, maintenance, refresh, registration, serving
+from dewline.jobs import (
+    backup,
+    bootstrap,
+    export,
+    ingest,
+    maintenance,
+    refresh,
+    registration,
+    serving,
+)
 from dewline.operators.messages import DEFAULT_NAMESPACE, MessageRules
 from dewline.operators.rollups import REFRESH_REACH, ROLLUPS
 from dewline.plans import extract
 from dewline.plans.catalog import all_queries
-from dewline.sources.message_log import FILE_FORMATS, read_records
+from dewline.sources.message_log import BYTES_PER_BATCH, FILE_FORMATS, read_records
+from dewline.sources.scratch import discarding_materialized
 from dewline.sources.store import Store
-from dewline.streaming import alerts, current_state, ingestor, link_quality, windows
+from dewline.streaming import alerts, current_state, ingestor, link_quality, unattended, windows
 from dewline.streaming.runner import run_until_stopped, wall_clock
 
 # The streaming jobs that take one feed of decoded rows and no further settings.
@@ -43,9 +53,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     # Times in SQL statements and in printed rows are in UTC, like the days of the tables.
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     store = Store(spark, options.store)
-    if options.run not in (_init, _query) and not store.devices.version().number:
+    if options.run not in (_init, _restore, _query) and not store.devices.version().number:
         sys.exit(f"there is no store in {store.root}; create one with init")
-    options.run(store, options)
+    with discarding_materialized(spark):
+        options.run(store, options)
 
 
 def _init(store: Store, options: argparse.Namespace) -> None:
@@ -72,6 +83,17 @@ def _register_devices(store: Store, options: argparse.Namespace) -> None:
     registration.register_devices(store, requests, options.as_of)
 
 
+def _update_sites(store: Store, options: argparse.Namespace) -> None:
+    """Rename and describe anew the sites in a folder of requests."""
+    registration.update_sites(store, _source(store, options, schemas.SITE_REQUESTS), options.as_of)
+
+
+def _update_devices(store: Store, options: argparse.Namespace) -> None:
+    """Move the devices in a folder of requests to other sites."""
+    requests = _source(store, options, schemas.DEVICE_REQUESTS)
+    registration.update_devices(store, requests, options.as_of)
+
+
 def _ingest(store: Store, options: argparse.Namespace) -> None:
     """Ingest a folder of message files in one batch."""
     ingest.ingest_log_files(store, options.source, options.format, _rules(options))
@@ -120,7 +142,7 @@ def _retention(store: Store, options: argparse.Namespace) -> None:
 
 
 def _maintain(store: Store, options: argparse.Namespace) -> None:
-    """Expire, compact and refresh, and print the expired folders that can now be removed."""
+    """Expire, refresh and compact, and print the expired folders that can now be removed."""
     _print_lines(maintenance.run_maintenance(store, options.as_of, dict(options.keep)))
 
 
@@ -134,6 +156,16 @@ def _usage(store: Store, options: argparse.Namespace) -> None:
     _deliver(maintenance.storage_usage(store).orderBy("table_name", "day"), options)
 
 
+def _backup(store: Store, options: argparse.Namespace) -> None:
+    """Copy every table to an empty folder."""
+    backup.back_up(store, options.target)
+
+
+def _restore(store: Store, options: argparse.Namespace) -> None:
+    """Fill an empty store from a complete backup."""
+    backup.restore(store, options.source)
+
+
 def _export(store: Store, options: argparse.Namespace) -> None:
     """Export the readings received since the last export, and print the new folder."""
     readings, devices = store.readings.read(), store.devices.read()
@@ -169,17 +201,19 @@ def _query(store: Store, options: argparse.Namespace) -> None:
 
 
 def _ingestor(store: Store, options: argparse.Namespace) -> None:
-    """Ingest message files as they land, refreshing the rollups after each batch."""
-    messages = _stream(store, options, schemas.MESSAGES)
+    """Ingest landed message files and refresh. With --every, stay up, expire and compact too."""
+    messages, rules = _stream(store, options, schemas.MESSAGES), _rules(options)
 
     def refresh_rollups() -> None:
         refresh.refresh_rollups(store, wall_clock())
 
     with _stop_on_signal() as stop:
-        job = ingestor.ingest_stream(
-            messages, store, _rules(options), options.every, refresh_rollups
-        )
-        run_until_stopped(job, stop)
+        if options.every is None:
+            job = ingestor.ingest_stream(messages, store, rules, after_batch=refresh_rollups)
+            run_until_stopped(job, stop)
+        else:
+            retention = dict(options.keep)
+            unattended.run_unattended(messages, store, stop, rules, options.every, retention)
 
 
 def _metrics(store: Store, options: argparse.Namespace) -> None:
@@ -232,6 +266,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_init, _clock, _output).add_argument("--extract", type=_folder, help="folder to load")
     command(_register_sites, _files, _clock)
     command(_register_devices, _files, _clock)
+    command(_update_sites, _files, _clock)
+    command(_update_devices, _files, _clock)
     command(_ingest, _files, _topics)
     command(_upsert_readings, _files)
     command(_upsert_heartbeats, _files)
@@ -248,6 +284,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_maintain, _clock, _months)
     command(_unused)
     command(_usage, _output)
+    command(_backup).add_argument("--target", required=True, type=_folder, help="empty folder")
+    command(_restore).add_argument("--source", required=True, type=_folder, help="a backup")
 
     exporting = command(_export)
     exporting.add_argument("--target", required=True, type=_folder, help="folder of the exports")
@@ -258,7 +296,7 @@ def _parser() -> argparse.ArgumentParser:
     querying.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     querying.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
-    command(_ingestor, _files, _topics, _trigger)
+    command(_ingestor, _files, _topics, _trigger, _months)
     command(_metrics, _files, _topics, _trigger)
     command(_track, _files, _trigger).add_argument("table", choices=_TRACKERS)
     command(_link_quality, _files, _trigger).add_argument(
@@ -304,6 +342,9 @@ def _trigger(parser: argparse.ArgumentParser) -> None:
         "--every", type=_seconds, help="seconds between batches; default: end when caught up"
     )
     parser.add_argument("--files-per-batch", type=int, help="most files in one batch")
+    parser.add_argument(
+        "--bytes-per-batch", type=int, help="default: 1 GiB, and no limit for the alert jobs"
+    )
 
 
 def _output(parser: argparse.ArgumentParser) -> None:
@@ -347,8 +388,11 @@ def _source(store: Store, options: argparse.Namespace, schema: StructType) -> Da
 def _stream(
     store: Store, options: argparse.Namespace, schema: StructType, folder: str | None = None
 ) -> DataFrame:
-    read = partial(read_records, streaming=True, files_per_batch=options.files_per_batch)
-    return read(store.spark, folder or options.source, schema, options.format)
+    # Alerts need their input in order, which cutting a backlog of unordered files would break.
+    in_order = getattr(options, "table", options.command).endswith("-alerts")
+    most_bytes = options.bytes_per_batch or (None if in_order else BYTES_PER_BATCH)
+    read = partial(read_records, store.spark, folder or options.source, schema, options.format)
+    return read(streaming=True, files_per_batch=options.files_per_batch, bytes_per_batch=most_bytes)
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:

@@ -1,14 +1,23 @@
-"""Adding sites and devices. Ingestion never does: a sender must be registered first."""
+"""Adding and changing sites and devices. Ingestion never does: senders are registered first."""
 
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from dewline.concurrency import run_together
-from dewline.operators.constraints import accepted, refused
-from dewline.operators.registry import as_new_entries, check_devices, check_sites
+from dewline.operators.constraints import (
+    accepted,
+    enforce_columns,
+    flag_orphans,
+    refuse,
+    refuse_orphans,
+    refused,
+)
+from dewline.operators.registry import as_new_entries, check_devices, check_sites, with_changes
 from dewline.operators.versions import first_per_key
+from dewline.schemas import SITES
 from dewline.sources.store import Store
 from dewline.sources.table import Table
 
@@ -30,6 +39,44 @@ def register_devices(store: Store, requests: DataFrame, as_of: datetime) -> None
     _register(store, store.devices, "device_requests", checked, as_of)
 
 
+def update_sites(store: Store, requests: DataFrame, as_of: datetime) -> None:
+    """Give each site the name and description of its last valid request, nulls included.
+
+    A request for an unknown site or with an over-long name goes to ``refused_site_updates``.
+    """
+    known = _naming_an_entry(requests, store.sites, "unknown_site")
+    checked = enforce_columns(known, StructType([SITES["site_name"]]))
+    _update(store, store.sites, "site_updates", checked, as_of)
+
+
+def update_devices(store: Store, requests: DataFrame, as_of: datetime) -> None:
+    """Move each device to the site of its last valid request. Null means no site.
+
+    A request for an unknown device or site goes to ``refused_device_updates``.
+    """
+    known = _naming_an_entry(requests, store.devices, "unknown_device")
+    placed = flag_orphans(known, store.sites.read(), "site_ref", spread_by="request_id")
+    _update(store, store.devices, "device_updates", refuse_orphans(placed, "unknown_site"), as_of)
+
+
+def _naming_an_entry(requests: DataFrame, registry: Table, reason: str) -> DataFrame:
+    (key,) = registry.spec.key
+    flagged = flag_orphans(requests, registry.read(), key, spread_by="request_id")
+    return refuse(flagged, **{reason: f"is_orphan OR {key} IS NULL"}).drop("is_orphan")
+
+
+def _update(store: Store, registry: Table, source: str, checked: DataFrame, as_of: datetime):
+    """The registry is written anew, so that the many jobs that read it have nothing to merge."""
+    (key,) = registry.spec.key
+    latest = first_per_key(accepted(checked), [key], "request_id DESC").drop("request_id")
+    change = partial(with_changes, changes=latest, key=key, as_of=as_of)
+    run_together(
+        store.spark,
+        partial(registry.rewrite, registry.folders(), change),
+        partial(store.set_aside, source, refused(checked), ("request_id",)),
+    )
+
+
 def _register(store: Store, registry: Table, source: str, checked: DataFrame, as_of: datetime):
     (key,) = registry.spec.key
     earliest = first_per_key(accepted(checked), [key], "request_id")

@@ -1,9 +1,9 @@
 """Serving the store to SQL users and dashboards."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dewline.functions.clock import as_utc
 from dewline.jobs.ingest import ingest_messages
@@ -39,6 +39,47 @@ FLEET_OVERVIEW = """
     LEFT JOIN temperatures USING (device_mac_addr)
 """
 
+DEVICE_STATUS = """
+    SELECT
+        device_mac_addr,
+        latest.time AS last_reading,
+        latest.temperature,
+        latest.humidity,
+        last_heartbeat,
+        rssi,
+        health_status,
+        coalesce(stored.total, 0) AS reading_count
+    FROM devices
+    LEFT JOIN latest_sensor_readings AS latest USING (device_mac_addr)
+    LEFT JOIN device_health USING (device_mac_addr)
+    LEFT JOIN (
+        SELECT device_mac_addr, count(*) AS total FROM sensor_data GROUP BY device_mac_addr
+    ) AS stored USING (device_mac_addr)
+"""
+
+
+class LiveSql:
+    """SQL over the tables and views of a store, for a client that stays connected and polls.
+
+    Each statement sees every write that finished before it was submitted, by any process, and no
+    later one. The views live in a session of their own. Health is judged by ``clock``, or else by
+    the time at which the statement runs.
+    """
+
+    def __init__(self, store: Store, clock: Callable[[], datetime] | None = None):
+        spark = store.spark
+        own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        self._store, self._clock, self._registered = Store(own, store.root), clock, None
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run a statement, first bringing the views up to date if anything has changed."""
+        as_of = self._clock and self._clock()
+        state = as_of, {table.spec.name: table.version().number for table in self._store.tables()}
+        if state != self._registered:
+            register_store_views(self._store, as_of)
+            self._registered = state
+        return self._store.spark.sql(statement)
+
 
 def register_views(tables: Mapping[str, DataFrame], as_of: datetime | None = None) -> list[str]:
     """Expose the tables and the four standard views to ``spark.sql``, and return their names.
@@ -60,7 +101,7 @@ def register_views(tables: Mapping[str, DataFrame], as_of: datetime | None = Non
 
 
 def register_store_views(store: Store, as_of: datetime | None = None) -> list[str]:
-    """Expose every table of a store as it is now. Call again to see later writes.
+    """Expose every table of a store as it is now. :class:`LiveSql` also sees later writes.
 
     A partitioned table also shows its ``day``, and a condition on that opens only those days.
     """

@@ -97,3 +97,16 @@ def as_new_entries(new: DataFrame, registry: DataFrame, key: str, as_of: datetim
         *new.columns,
         *named(created_at=instant(as_of), updated_at=instant(as_of)),
     )
+
+
+def with_changes(registry: DataFrame, changes: DataFrame, key: str, as_of: datetime) -> DataFrame:
+    """Give registry rows the values of their key in ``changes``, and mark those that differ."""
+    names = [name for name in changes.columns if name != key]
+    values = f"struct({', '.join(names)})"
+    updates = {name: f"_wanted.{name}" for name in names} | {"updated_at": instant(as_of)}
+    differs = f"_wanted IS NOT NULL AND NOT _wanted <=> {values}"
+    return (
+        registry.join(changes.selectExpr(key, f"{values} AS _wanted"), key, "left")
+        .withColumns({n: F.expr(f"if({differs}, {value}, {n})") for n, value in updates.items()})
+        .select(registry.columns)
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dewline.functions.clock import HOUR, floor_to
 from dewline.functions.heartbeats import OFFLINE_AFTER
 from dewline.jobs.refresh import summarize_activity
-from dewline.models import probes, reliability, rooms
+from dewline.models import placement, probes, reliability, rooms
 from dewline.operators import sketches
 from dewline.plans.extract import SNAPSHOT_TIME, read, read_all, scratch_store
 
@@ -36,6 +36,11 @@ def calibrate_sensor_offsets(spark: SparkSession, folder: str) -> DataFrame:
     return probes.calibrate_sensor_offsets(*read_all(spark, folder, "sensor_data", "devices"))
 
 
+def suggest_device_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """The site that each device's climate points to, beside the one that it is registered at."""
+    return placement.suggest_device_sites(*read_all(spark, folder, "sensor_data", "devices"))
+
+
 def detect_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's history, split where its temperature level changed for good."""
     return probes.detect_level_shifts(read(spark, folder, "sensor_data"))

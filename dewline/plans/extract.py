@@ -7,6 +7,7 @@ The two instants below are those of the sample fleet, and are the default clocks
 """
 
 import posixpath
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dewline import schemas
 from dewline.concurrency import run_together
 from dewline.functions.clock import within
+from dewline.jobs.refresh import build_rollup
+from dewline.operators.rollups import Rollup
 from dewline.sources.scratch import new_folder
 from dewline.sources.store import Store
 from dewline.sources.table import Table, saved_spec
@@ -62,3 +65,21 @@ def scratch_store(spark: SparkSession, folder: str, *tables: str) -> Store:
     copies = (partial(store.open(name).put, read(spark, folder, name)) for name in tables)
     run_together(spark, *copies)
     return store
+
+
+def store_with_rollups(
+    spark: SparkSession,
+    folder: str,
+    wanted: Sequence[Rollup],
+    until: datetime | None = None,
+    copies: Sequence[str] = ("devices", "sensor_data"),
+) -> Store:
+    """A fresh store with copies of core tables, and the buckets that had closed by ``until``."""
+    store = scratch_store(spark, folder)
+    readings = read(spark, folder, "sensor_data")
+    run_together(
+        spark,
+        *(partial(store.open(name).put, read(spark, folder, name)) for name in copies),
+        *(partial(build_rollup, store, rollup, readings, until) for rollup in wanted),
+    )
+    return store

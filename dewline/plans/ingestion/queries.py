@@ -35,18 +35,16 @@ def initialize_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored readings after the log's ``data`` messages have been ingested."""
+    """The stored readings after the whole log has been ingested."""
     store = scratch_store(spark, folder, "devices", "sensor_data")
-    log = read(spark, folder, "sensor_messages")
-    ingest.ingest_messages(store, log.where("topic LIKE '%/data'"))
+    ingest.ingest_messages(store, read(spark, folder, "sensor_messages"))
     return store.readings.read()
 
 
 def ingest_heartbeats(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored heartbeats after the log's ``heartbeat`` messages have been ingested."""
+    """The stored heartbeats after the whole log has been ingested."""
     store = scratch_store(spark, folder, "devices", "device_heartbeats")
-    log = read(spark, folder, "sensor_messages")
-    ingest.ingest_messages(store, log.where("topic LIKE '%/heartbeat'"))
+    ingest.ingest_messages(store, read(spark, folder, "sensor_messages"))
     return store.heartbeats.read()
 
 

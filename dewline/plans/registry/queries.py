@@ -36,6 +36,19 @@ def register_devices(spark: SparkSession, folder: str, as_of: datetime = TRAFFIC
     return store.devices.read()
 
 
+def update_registry(spark: SparkSession, folder: str, as_of: datetime = TRAFFIC_END) -> DataFrame:
+    """Both registries after the requests have renamed known sites and moved known devices."""
+    store = scratch_store(spark, folder, "sites", "devices")
+    registration.update_sites(store, read(spark, folder, "site_requests"), as_of)
+    registration.update_devices(store, read(spark, folder, "device_requests"), as_of)
+    sites, devices = (
+        table.read().selectExpr(f"'{table.spec.name}' AS table_name", "*")
+        for table in (store.sites, store.devices)
+    )
+    both = sites.unionByName(devices, allowMissingColumns=True)
+    return both.select("table_name", "id", MAC, *sites.columns[2:])
+
+
 def admit_registered(spark: SparkSession, folder: str) -> DataFrame:
     """Each decoded reading once, with the reason if it lacks its key or its device is unknown."""
     arrivals, devices = read_all(spark, folder, "reading_arrivals", "devices")

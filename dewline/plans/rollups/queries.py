@@ -2,20 +2,27 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dewline.concurrency import run_together
 from dewline.functions.clock import HOUR, utc_day, within
 from dewline.functions.expressions import named
-from dewline.jobs import ingest, maintenance, refresh
+from dewline.jobs import backup, ingest, maintenance, refresh
 from dewline.operators import rollups
 from dewline.operators.rollups import HOURLY, ROLLUPS, SEMI_HOURLY, Rollup
-from dewline.plans.extract import CORE_TABLES, SNAPSHOT_TIME, TRAFFIC_END, read, scratch_store
+from dewline.plans.extract import (
+    CORE_TABLES,
+    SNAPSHOT_TIME,
+    TRAFFIC_END,
+    read,
+    scratch_store,
+    store_with_rollups,
+)
 from dewline.schemas import MAC
-from dewline.sources.store import Store
+from dewline.sources.scratch import new_folder
+from dewline.sources.table import Table
 
 
 def sensor_data_semi_hourly(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +53,7 @@ def refresh_hourly_rollup(
     spark: SparkSession, folder: str, as_of: datetime = TRAFFIC_END
 ) -> DataFrame:
     """The hourly rollup after the decoded readings have been merged in and one refresh has run."""
-    store = _store_with_rollups(spark, folder, [HOURLY], until=SNAPSHOT_TIME)
+    store = store_with_rollups(spark, folder, [HOURLY], until=SNAPSHOT_TIME)
     ingest.upsert_readings(store, read(spark, folder, "reading_arrivals"))
     refresh.refresh_rollup(store, HOURLY.width, as_of)
     return store.rollup(HOURLY).read()
@@ -58,7 +65,7 @@ def refresh_semi_hourly_rollup(
     schedule: Sequence[datetime] = (TRAFFIC_END - 8 * HOUR, TRAFFIC_END - 4 * HOUR, TRAFFIC_END),
 ) -> DataFrame:
     """The 30-minute rollup after scheduled refreshes, each of which sees what came before it."""
-    store = _store_with_rollups(spark, folder, [SEMI_HOURLY], until=SNAPSHOT_TIME)
+    store = store_with_rollups(spark, folder, [SEMI_HOURLY], until=SNAPSHOT_TIME)
     arrivals = read(spark, folder, "reading_arrivals")
     for previous, as_of in pairwise([None, *schedule]):
         ingest.upsert_readings(store, arrivals.where(within("reception_time", previous, as_of)))
@@ -70,7 +77,7 @@ def backfill_stale_rollups(
     spark: SparkSession, folder: str, as_of: datetime = TRAFFIC_END
 ) -> DataFrame:
     """The hourly buckets that decoded readings changed too late for a refresh, as repaired."""
-    store = _store_with_rollups(spark, folder, [HOURLY], until=SNAPSHOT_TIME)
+    store = store_with_rollups(spark, folder, [HOURLY], until=SNAPSHOT_TIME)
     arrivals = read(spark, folder, "reading_arrivals")
     return refresh.backfill_stale_rollups(store, arrivals, as_of, [HOURLY])
 
@@ -78,8 +85,8 @@ def backfill_stale_rollups(
 def repair_late_buckets(
     spark: SparkSession, folder: str, as_of: datetime = TRAFFIC_END
 ) -> DataFrame:
-    """The old buckets that backlog in the message log touches, as recomputed after ingesting it."""
-    store = scratch_store(spark, folder, "devices", "sensor_data")
+    """Both stored rollups, after the old buckets that the log's backlog made stale are repaired."""
+    store = store_with_rollups(spark, folder, ROLLUPS, until=SNAPSHOT_TIME)
     ingest.ingest_messages(store, read(spark, folder, "sensor_messages"))
     refresh.repair_late_buckets(store, received_since=SNAPSHOT_TIME, as_of=as_of)
     return refresh.stored_buckets(store)
@@ -106,7 +113,7 @@ def maintenance_cycle(
     spark: SparkSession, folder: str, as_of: datetime = datetime(2025, 1, 27, 12, tzinfo=UTC)
 ) -> DataFrame:
     """Per device and day, the raw rows and the rollup totals that one maintenance cycle leaves."""
-    store = _store_with_rollups(spark, folder, ROLLUPS, copies=["sensor_data"])
+    store = store_with_rollups(spark, folder, ROLLUPS, copies=["sensor_data"])
     maintenance.run_maintenance(store, as_of)
 
     def per_day(rows: DataFrame, time: str, **totals: str) -> DataFrame:
@@ -129,6 +136,35 @@ def maintenance_cycle(
     )
 
 
+def backup_and_restore(
+    spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """A restore drill: per table and day, what comes back of a store that has changed since."""
+    store = store_with_rollups(spark, folder, ROLLUPS, copies=CORE_TABLES)
+    maintenance.apply_retention(store, as_of)
+    location, restored = new_folder(spark, "backup"), scratch_store(spark, folder)
+    backup.back_up(store, location)
+    ingest.upsert_readings(store, read(spark, folder, "reading_arrivals"))
+    backup.restore(restored, location)
+
+    def described(table: Table) -> DataFrame:
+        names, time = table.spec.schema.names, table.spec.day_of
+        (stamp,) = {"updated_at", "reception_time", "bucket_end"}.intersection(names)
+        columns = named(
+            table_name=f"'{table.spec.name}'",
+            chunk=f"string({utc_day(time)})" if time else "'all'",
+            counted="measurement_count" if "measurement_count" in names else "bigint(NULL)",
+            stamp=stamp,
+        )
+        return table.read().select(*columns)
+
+    return (
+        reduce(DataFrame.unionByName, map(described, restored.tables()))
+        .groupBy("table_name", "chunk")
+        .agg(*named(row_count="count(*)", measurement_count="sum(counted)", newest="max(stamp)"))
+    )
+
+
 def storage_usage(spark: SparkSession, folder: str) -> DataFrame:
     """The files, bytes and rows that the core tables take in a store, per table and day."""
     return maintenance.storage_usage(scratch_store(spark, folder, *CORE_TABLES))
@@ -138,21 +174,3 @@ def _complete_rollup(spark: SparkSession, folder: str, rollup: Rollup) -> DataFr
     store = scratch_store(spark, folder)
     refresh.build_rollup(store, rollup, read(spark, folder, "sensor_data"))
     return rollups.newest_first(store.rollup(rollup).read())
-
-
-def _store_with_rollups(
-    spark: SparkSession,
-    folder: str,
-    wanted: Sequence[Rollup],
-    until: datetime | None = None,
-    copies: Sequence[str] = ("devices", "sensor_data"),
-) -> Store:
-    """A fresh store with copies of core tables, and the buckets that had closed by ``until``."""
-    store = scratch_store(spark, folder)
-    readings = read(spark, folder, "sensor_data")
-    run_together(
-        spark,
-        *(partial(store.open(name).put, read(spark, folder, name)) for name in copies),
-        *(partial(refresh.build_rollup, store, rollup, readings, until) for rollup in wanted),
-    )
-    return store

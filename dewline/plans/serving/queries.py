@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dewline.functions.clock import DAY
-from dewline.jobs import export, serving
+from dewline.concurrency import run_together
+from dewline.functions.clock import DAY, HOUR, instant, within
+from dewline.jobs import export, ingest, serving
 from dewline.operators import rollups, views
 from dewline.plans.extract import (
     CORE_TABLES,
@@ -52,6 +55,28 @@ def register_views(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_
     return spark.sql(serving.FLEET_OVERVIEW)
 
 
+def query_live_views(
+    spark: SparkSession,
+    folder: str,
+    polls: Sequence[datetime] = (SNAPSHOT_TIME, SNAPSHOT_TIME + 6 * HOUR, TRAFFIC_END),
+) -> DataFrame:
+    """What one open SQL session answers at each poll, while arrivals are merged between them."""
+    store = scratch_store(spark, folder, "devices", "sensor_data", "device_heartbeats")
+    readings, heartbeats = read_all(spark, folder, "reading_arrivals", "heartbeat_arrivals")
+    answers = []
+    session = serving.LiveSql(store, clock=lambda: polls[len(answers)])
+    for previous, as_of in pairwise([None, *polls]):
+        received = within("reception_time", previous, as_of)
+        run_together(
+            spark,
+            partial(ingest.upsert_readings, store, readings.where(received)),
+            partial(ingest.upsert_heartbeats, store, heartbeats.where(received)),
+        )
+        status = session.sql(serving.DEVICE_STATUS)
+        answers.append(status.selectExpr(f"{instant(as_of)} AS as_of", "*"))
+    return reduce(DataFrame.unionByName, answers)
+
+
 def scan_time_range(
     spark: SparkSession,
     folder: str,

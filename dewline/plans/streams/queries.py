@@ -4,18 +4,38 @@ The traffic is played in several deliveries, and the job is stopped and resumed
 Each query returns the job's stored table at the end, which does not depend on their number.
 """
 
-from datetime import datetime
-from functools import partial
+import threading
+from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dewline.functions.clock import instant, utc_day
+from dewline.functions.expressions import named
 from dewline.jobs.refresh import stored_buckets
-from dewline.plans.extract import TRAFFIC_END, read, read_all, scratch_store
-from dewline.streaming import alerts, current_state, ingestor, link_quality, windows
-from dewline.streaming.replay import BY_RECEPTION, replay
+from dewline.operators.rollups import ROLLUPS
+from dewline.plans.extract import (
+    SNAPSHOT_TIME,
+    TRAFFIC_END,
+    read,
+    read_all,
+    scratch_store,
+    store_with_rollups,
+)
+from dewline.schemas import MAC
+from dewline.sources.scratch import materialize
+from dewline.sources.store import Store
+from dewline.streaming import alerts, current_state, ingestor, link_quality, unattended, windows
+from dewline.streaming.replay import BY_RECEPTION, Inbox, replay
 
 DELIVERIES = 2
 
+# The end of the traffic, the close of its last hour, and a day on which heartbeats of it expire.
+_QUIET_TIMES = (
+    TRAFFIC_END, datetime(2024, 1, 31, 7, tzinfo=UTC), datetime(2024, 7, 29, 12, tzinfo=UTC)
+)
+
 
 def stream_latest_readings(
     spark: SparkSession, folder: str, deliveries: int = DELIVERIES
@@ -64,7 +84,8 @@ def stream_offline_alerts(
     """The alerts raised up to ``as_of`` for devices not heard for 30 minutes, and their ends."""
     store = scratch_store(spark, folder, "devices")
     start = partial(alerts.track_offline_alerts, store=store, until=as_of)
-    replay([read(spark, folder, "heartbeat_arrivals")], BY_RECEPTION, start, deliveries)
+    feeds = read_all(spark, folder, "heartbeat_arrivals")
+    replay(feeds, BY_RECEPTION, start, deliveries, in_order=True)
     alerts.raise_overdue_alerts(store, as_of)
     return store.table(alerts.OFFLINE_ALERTS).read()
 
@@ -75,7 +96,7 @@ def stream_temperature_alerts(
     """The alerts raised above 28 °C and cleared below 26 °C."""
     store = scratch_store(spark, folder, "devices")
     start = partial(alerts.track_temperature_alerts, store=store)
-    replay([read(spark, folder, "reading_arrivals")], "seq", start, deliveries)
+    replay([read(spark, folder, "reading_arrivals")], "seq", start, deliveries, in_order=True)
     return store.table(alerts.TEMPERATURE_ALERTS).read()
 
 
@@ -98,3 +119,51 @@ def stream_ingest_metrics(
     start = partial(ingestor.track_ingest_metrics, store=store)
     replay([read(spark, folder, "sensor_messages")], "seq", start, deliveries)
     return ingestor.ingest_metrics(store)
+
+
+def run_unattended(
+    spark: SparkSession, folder: str, times: Sequence[datetime] = _QUIET_TIMES
+) -> DataFrame:
+    """What the store holds at each time, while one ingestor takes the log and then gets nothing."""
+    copies = "devices", "sensor_data", "device_heartbeats"
+    store = store_with_rollups(spark, folder, ROLLUPS, SNAPSHOT_TIME, copies)
+    inbox, stop, reports = Inbox(read(spark, folder, "sensor_messages")), threading.Event(), []
+    inbox.deliver("true")
+
+    def clock() -> datetime:
+        return times[len(reports)]
+
+    def report() -> None:
+        contents = _daily_contents(store).selectExpr(f"{instant(clock())} AS as_of", "*")
+        reports.append(materialize(contents))
+        if len(reports) == len(times):
+            stop.set()
+
+    unattended.run_unattended(
+        inbox.stream(), store, stop, every=timedelta(seconds=1), clock=clock, when_settled=report
+    )
+    return reduce(DataFrame.unionByName, reports)
+
+
+def _daily_contents(store: Store) -> DataFrame:
+    """A summary of both series and both rollups, per device and day."""
+    values = {
+        store.readings: named(counted="bigint(NULL)", peak="temperature"),
+        store.heartbeats: named(counted="bigint(NULL)", peak="float(NULL)"),
+    }
+    for rollup in ROLLUPS:
+        values[store.rollup(rollup)] = named(counted="measurement_count", peak="max_temperature")
+    parts = (
+        table.read().select(
+            MAC, *named(table_name=f"'{table.spec.name}'", time=table.spec.day_of), *columns
+        )
+        for table, columns in values.items()
+    )
+    totals = named(
+        row_count="count(*)",
+        last_time="max(time)",
+        measurement_count="sum(counted)",
+        max_temperature="max(peak)",
+    )
+    everything = reduce(DataFrame.unionByName, parts)
+    return everything.groupBy("table_name", MAC, *named(day=utc_day("time"))).agg(*totals)

@@ -18,6 +18,8 @@ _WRITE_OPTIONS = {
 }
 FILE_FORMATS = tuple(_READ_OPTIONS)
 
+BYTES_PER_BATCH = 1 << 30
+
 
 def read_records(
     spark: SparkSession,
@@ -26,12 +28,20 @@ def read_records(
     file_format: str = "parquet",
     streaming: bool = False,
     files_per_batch: int | None = None,
+    bytes_per_batch: int | None = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """Read files with a declared schema, as a table or as a stream of the files that land."""
+    """Read files with a declared schema, as a table or as a stream of the files that land.
+
+    A batch of a stream takes ``files_per_batch`` or else about ``bytes_per_batch``, and leaves
+    the rest of a backlog to the next. A job that needs its input in order should set neither,
+    unless the files land in that order.
+    """
     _check(folder, file_format)
     reader = spark.readStream if streaming else spark.read
     if streaming and files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif streaming and bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.schema(schema).options(**_READ_OPTIONS[file_format]).load(folder, file_format)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from dewline.concurrency import run_together
-from dewline.sources.message_log import read_records
+from dewline.sources.message_log import BYTES_PER_BATCH, read_records
 from dewline.sources.scratch import new_folder
 
 BY_RECEPTION = "unix_micros(reception_time)"
@@ -25,10 +25,10 @@ class Inbox:
         """Land the rows that meet the condition."""
         self._recording.where(condition).write.parquet(self.folder, mode="append")
 
-    def stream(self) -> DataFrame:
+    def stream(self, bytes_per_batch: int | None = BYTES_PER_BATCH) -> DataFrame:
         """The landed rows as a stream. Needs a first delivery."""
-        recording = self._recording
-        return read_records(recording.sparkSession, self.folder, recording.schema, streaming=True)
+        read = partial(read_records, streaming=True, bytes_per_batch=bytes_per_batch)
+        return read(self._recording.sparkSession, self.folder, self._recording.schema)
 
 
 def even_cuts(recording: DataFrame, position: str, deliveries: int) -> list[int]:
@@ -49,14 +49,17 @@ def replay(
     position: str,
     start: Callable[..., StreamingQuery],
     deliveries: int,
+    in_order: bool = False,
 ) -> None:
     """Deliver the feeds in order of ``position``, and run the job to its end after each delivery.
 
     ``start`` is called with one stream per feed. Every run after the first resumes from the
-    progress and the tables that the previous one left.
+    progress and the tables that the previous one left. The files of a delivery are in no order,
+    so a job that needs its input ``in_order`` gets each delivery as one batch.
     """
     spark = recordings[0].sparkSession
     inboxes = [Inbox(recording) for recording in recordings]
     for condition in between_cuts(position, even_cuts(recordings[0], position, deliveries)):
         run_together(spark, *(partial(inbox.deliver, condition) for inbox in inboxes))
-        start(*(inbox.stream() for inbox in inboxes)).awaitTermination()
+        streams = (inbox.stream(None if in_order else BYTES_PER_BATCH) for inbox in inboxes)
+        start(*streams).awaitTermination()

@@ -45,6 +45,8 @@ def crowded(spark):
 @pytest.fixture(scope="session")
 def sample_fleet():
     """The folder of the sample extract of a given scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return lambda scale="sf0.001": os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -143,3 +143,14 @@ def test_commands_on_heartbeats_and_metrics(spark, store, run, landed):
 
     run("metrics", *landed("log", message_log(spark, reading_message())))
     assert rows_of(store.open("ingest_metrics").read(), "outcome") == [("accepted",)]
+
+
+def test_moving_a_device_and_restoring_a_backup(spark, store, run, landed, tmp_path):
+    store.devices.put(devices(spark, [(A, SITE)]))
+    run("update-sites", *landed("s", frame(spark, schemas.SITE_REQUESTS, [(1, SITE, None, None)])))
+    run("update-devices", *landed("d", frame(spark, schemas.DEVICE_REQUESTS, [(1, A, None)])))
+    run("backup", "--target", tmp_path / "backup")
+    restored = Store(spark, str(tmp_path / "restored"))
+    main(["restore", "--store", restored.root, "--source", str(tmp_path / "backup")])
+    assert rows_of(restored.devices.read(), "site_ref") == [(None,)]
+    assert rows_of(restored.refused("site_updates").read(), "reject_reason") == [("unknown_site",)]

@@ -12,8 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dewline import schemas
-from dewline.functions.clock import DAY, HOUR, MICROSECOND, hour_of_day, instant
-from dewline.models import kernels, probes, reliability, rooms
+from dewline.functions.clock import DAY, EPOCH, HOUR, MICROSECOND, hour_of_day, instant
+from dewline.models import kernels, placement, probes, reliability, rooms
 from dewline.operators import resampling, sketches
 from dewline.plans.climate.queries import smooth_temperature_trend
 from dewline.plans.estimates import queries
@@ -21,7 +21,7 @@ from dewline.plans.estimates.queries import LAST_DAY
 from dewline.plans.extract import read
 from dewline.schemas import MAC
 from tests.comparison import assert_same_rows, run_sql, run_statement
-from tests.samples import MINUTE, TEN, A, B, devices, frame, readings, rows_of, sorted_rows
+from tests.samples import MINUTE, SITE, TEN, A, B, devices, frame, readings, rows_of, sorted_rows
 
 
 def smoothed_by_loop(points):
@@ -273,7 +273,8 @@ def test_models_without_training_rows_fall_back(spark):
     ) == [(A, TEN, True, 0.5)]
 
 
-def test_planted_faults_lead_the_ranking(spark):
+@pytest.mark.parametrize("start", [TEN, TEN.replace(year=2030)], ids=str)
+def test_planted_faults_lead_the_ranking(spark, start):
     chance = random.Random(2)
     faults = {
         "weak_signal": lambda n: {"rssi": -95},
@@ -281,11 +282,17 @@ def test_planted_faults_lead_the_ranking(spark):
         "reboots": lambda n: {"uptime": 600 * (n % 5 + 1)},
         "unsynced_clock": lambda n: {"ntp_sync": False},
         "missing_metrics": lambda n: {"rssi": -999, "free_heap": None},
+        "low_memory": lambda n: {"min_heap": 20_000},
+        "clock_offset": lambda n: {"time": EPOCH + n * MINUTE},
+        "clock_offset at times": lambda n: {"time": EPOCH + n * MINUTE} if n % 2 else {},
     }
     macs = [*faults, *(f"healthy {number}" for number in range(20))]
     rows = []
     for mac, n in itertools.product([*macs, "unregistered"], range(100)):
+        time = start + 10 * n * MINUTE
         metrics = {
+            "time": time,
+            MAC: mac,
             "rssi": chance.randrange(-65, -55),
             "free_heap": chance.randrange(199_000, 201_000),
             "uptime": 600 * (n + 1),
@@ -293,8 +300,7 @@ def test_planted_faults_lead_the_ranking(spark):
             "ntp_sync": True,
             **(faults[mac](n) if mac in faults else {}),
         }
-        time = TEN + 10 * n * MINUTE
-        rows.append((time, mac, *metrics.values(), time))
+        rows.append((*metrics.values(), time))
 
     registry = devices(spark, [(mac, None) for mac in [*macs, "mute"]])
     ranking = reliability.heartbeat_anomaly_ranking(
@@ -304,4 +310,25 @@ def test_planted_faults_lead_the_ranking(spark):
     assert found["rank"].tolist() == list(range(1, len(macs) + 1))
     assert found["anomaly_score"].is_monotonic_decreasing
     leaders = found.head(len(faults))
-    assert dict(zip(leaders[MAC], leaders["main_symptom"])) == {fault: fault for fault in faults}
+    symptoms = {fault: fault.split()[0] for fault in faults}
+    assert dict(zip(leaders[MAC], leaders["main_symptom"])) == symptoms
+
+
+def test_climate_leads_most_devices_to_their_site_whatever_their_entry_says(spark, sample_fleet):
+    stored, registry = (read(spark, sample_fleet("sf0.1"), t) for t in ("sensor_data", "devices"))
+    found = placement.suggest_device_sites(stored, registry).toPandas().set_index(MAC)
+    seasoned = found[found.hours_used >= 24].dropna(subset="site_ref")
+    with_peers = seasoned[seasoned.site_ref.duplicated(keep=False)]
+    assert len(with_peers) > 100
+    assert (with_peers.suggested_site_ref == with_peers.site_ref).mean() > 0.85
+
+    mac = with_peers.index.min()
+    moved = registry.selectExpr(MAC, f"if({MAC} = '{mac}', 'elsewhere', site_ref) AS site_ref")
+    again = placement.suggest_device_sites(stored, moved).where(f"{MAC} = '{mac}'")
+    assert rows_of(again, "suggested_site_ref") == [(found.suggested_site_ref[mac],)]
+
+
+def test_a_device_does_not_vote_for_its_own_site(crowded):
+    stored = readings(crowded, (A, TEN, 20.0), (B, TEN, 20.0), (B, TEN + HOUR, 85.0))
+    suggested = placement.suggest_device_sites(stored, devices(crowded))
+    assert sorted_rows(suggested) == [(A, SITE, 1, None), (B, None, 1, SITE)]

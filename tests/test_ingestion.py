@@ -5,15 +5,18 @@ import pytest
 from dewline import schemas
 from dewline.jobs import bootstrap, ingest, registration
 from dewline.plans.extract import read, read_all
+from dewline.plans.ingestion import queries as ingestion_queries
 from dewline.plans.registry import queries as registry_queries
 from dewline.sources.message_log import FILE_FORMATS, land_messages, read_messages
 from dewline.sources.store import Store
 from tests.comparison import assert_same_rows, run_statement
 from tests.samples import (
     RECEIVED,
+    SITE,
     STRANGER,
     TEN,
     A,
+    B,
     arrivals,
     frame,
     heartbeat_message,
@@ -163,3 +166,30 @@ def test_invalid_requests_are_set_aside_and_repeats_change_nothing(spark, tmp_pa
         (3, "bad_column_value"),
         (4, "bad_column_value"),
     ]
+
+
+@pytest.mark.parametrize("name", ["ingest_readings", "ingest_heartbeats"])
+def test_ingest_queries_quarantine_messages_of_any_topic(spark, store, tmp_path, monkeypatch, name):
+    log = message_log(spark, (f"telemetry/sensor/{A}/status", b"{}"))
+    log.write.parquet(str(tmp_path / "sensor_messages.parquet"))
+    monkeypatch.setattr(ingestion_queries, "scratch_store", lambda *_: store)
+    getattr(ingestion_queries, name)(spark, str(tmp_path))
+    assert rows_of(store.quarantine.read(), "reject_reason") == [("unsupported_type",)]
+
+
+def test_updates_keep_identities_and_set_invalid_requests_aside(spark, store):
+    store.sites.put(frame(spark, schemas.SITES, [(7, SITE, "old", "text", TEN, None)]))
+    renames = [(1, SITE, "new", None), (2, SITE, "n" * 256, None), (3, "nowhere", None, None)]
+    moves = [(1, B, SITE), (2, B, "nowhere"), (3, STRANGER, SITE), (4, A, None), (5, A, SITE)]
+    for as_of in (RECEIVED, TEN):
+        registration.update_sites(store, frame(spark, schemas.SITE_REQUESTS, renames), as_of)
+        registration.update_devices(store, frame(spark, schemas.DEVICE_REQUESTS, moves), as_of)
+        assert rows_of(store.sites.read()) == [(7, SITE, "new", None, TEN, RECEIVED)]
+        moved = sorted_rows(store.devices.read())
+        assert moved == [(1, A, SITE, None, None), (2, B, SITE, None, RECEIVED)]
+
+    def reasons(source):
+        return sorted_rows(store.refused(source).read(), "request_id", "reject_reason")
+
+    assert reasons("site_updates") == [(2, "bad_column_value"), (3, "unknown_site")]
+    assert reasons("device_updates") == [(2, "unknown_site"), (3, "unknown_device")]

@@ -10,6 +10,7 @@ from dewline.functions.clock import DAY, HOUR
 from dewline.jobs import export, refresh, serving
 from dewline.operators import views
 from dewline.plans.catalog import all_queries
+from dewline.sources.store import Store
 from tests.samples import SITE, TEN, A, B, devices, frame, readings, rows_of, sorted_rows
 
 
@@ -26,6 +27,10 @@ def test_health_changes_at_exactly_5_and_30_minutes(spark):
         ("latest_sensor_readings", [("device_mac_addr", "ascending")]),
         ("device_health", [("device_mac_addr", "ascending")]),
         ("sensor_data_hourly", [("bucket_start", "descending"), ("device_mac_addr", "ascending")]),
+        (
+            "sensor_data_semi_hourly",
+            [("bucket_start", "descending"), ("device_mac_addr", "ascending")],
+        ),
         ("recent_hourly_stats", [("bucket_start", "descending")]),
         ("device_history", [("time", "descending"), ("kind", "ascending")]),
         ("site_heartbeats", [("time", "descending")]),
@@ -58,6 +63,21 @@ def test_registering_the_views_again_shows_later_writes(spark, store):
     assert rows_of(spark.sql("SELECT bucket_start FROM sensor_data_hourly")) == [(TEN,)]
 
 
+def test_an_open_sql_session_sees_each_finished_write_and_no_later_one(spark, store):
+    now = [TEN]
+    session = serving.LiveSql(store, clock=lambda: now[0])
+    writer, question = Store(spark, store.root), "SELECT temperature FROM latest_sensor_readings"
+    answers = [session.sql(question)]
+    for temperature in (1.0, 2.0):
+        writer.readings.put(readings(spark, (A, TEN, temperature)))
+        answers.append(session.sql(question))
+    assert list(map(rows_of, answers)) == [[], [(1.0,)], [(2.0,)]]
+
+    writer.heartbeats.put(frame(spark, schemas.HEARTBEATS, [(TEN, A, *[None] * 6)]))
+    for now[0], status in ((TEN, "online"), (TEN + HOUR, "offline")):
+        assert rows_of(session.sql("SELECT health_status FROM device_health")) == [(status,)]
+
+
 def test_queries_read_a_store_as_well_as_an_extract(spark, store):
     store.readings.put(readings(spark, (A, TEN - 2 * DAY, 1.0), (A, TEN, 2.0)))
     counts = all_queries()["measurements_per_device"](spark, store.root, as_of=TEN)

@@ -2,18 +2,21 @@
 
 import threading
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from dewline import schemas
-from dewline.functions.clock import HOUR, MICROSECOND
+from dewline.functions.clock import DAY, HOUR, MICROSECOND
+from dewline.operators.messages import check_messages
 from dewline.operators.rollups import HOURLY
 from dewline.plans.catalog import all_queries
 from dewline.plans.extract import read_all
 from dewline.sources import files
 from dewline.sources.message_log import read_records
 from dewline.streaming import alerts, current_state, ingestor, link_quality, replay, runner, windows
+from dewline.streaming.unattended import run_unattended
 from tests.comparison import assert_same_rows, run_statement
 from tests.samples import (
     MINUTE,
@@ -154,6 +157,45 @@ def test_running_ingestor_sees_a_new_device_and_stops_on_request(spark, store, f
     assert rows_of(store.quarantine.read(), "seq") == [(0,)]
 
 
+def test_a_stream_is_checked_alike_against_a_small_and_a_large_registry(spark, crowded, tmp_path):
+    log = message_log(spark, reading_message(), reading_message(STRANGER))
+    log.write.parquet(str(tmp_path / "log"))
+    for name, session in (("small_registry", spark), ("large_registry", crowded)):
+        stream = read_records(session, str(tmp_path / "log"), log.schema, streaming=True)
+        writer = check_messages(stream, devices(session)).writeStream.trigger(availableNow=True)
+        options = {"queryName": name, "checkpointLocation": str(tmp_path / name)}
+        writer.start(format="memory", **options).awaitTermination()
+        verdicts = sorted_rows(session.table(name), "seq", "reject_reason")
+        assert verdicts == [(0, None), (1, "unknown_device")]
+
+
+def test_a_backlog_is_stored_whole_in_batches_of_bounded_size(spark, store, tmp_path):
+    for seq, mac in enumerate([A, STRANGER, B]):
+        arrivals(spark, (seq, mac, TEN, 1.0)).write.parquet(str(tmp_path / "in"), mode="append")
+    schema = schemas.READING_ARRIVALS
+    stream = read_records(spark, str(tmp_path / "in"), schema, streaming=True, bytes_per_batch=1)
+    job = ingestor.ingest_with_live_registry(stream, store)
+    job.awaitTermination()
+    assert job.lastProgress["batchId"] == 2
+    assert sorted_rows(store.readings.read(), "device_mac_addr") == [(A,), (B,)]
+
+
+def test_unattended_ingestor_closes_buckets_and_expires_days_without_traffic(spark, store, feed):
+    times, states, stop = [TEN + MINUTE, TEN + HOUR, TEN + 400 * DAY], [], threading.Event()
+
+    def look():
+        days_on_disk = len(list(Path(store.readings.path).glob("*/day=*")))
+        states.append((days_on_disk, store.rollup(HOURLY).read().count()))
+        if len(states) == len(times):
+            stop.set()
+
+    stream, every = feed(message_log(spark, reading_message())), timedelta(seconds=1)
+    run_unattended(
+        stream, store, stop, every=every, clock=lambda: times[len(states)], when_settled=look
+    )
+    assert states == [(1, 0), (1, 1), (0, 1)]
+
+
 def test_bucket_is_stored_when_it_closes_even_if_no_batch_touches_it(spark, store, feed):
     def run(batch, now):
         windows.track_rollups(feed(batch), store, clock=lambda: now).awaitTermination()
