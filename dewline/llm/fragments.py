@@ -31,6 +31,7 @@ WINDOW_RUNS = "block long, start long, windows long"
 SPANS = "array<struct<start: long, end: long>>"
 
 _SUSPECTS = f"{WINDOW_RUNS}, id_key long, anchor long, copies long, text binary"
+_PLACE = ["id_key", "block", "start"]
 _BLOCKS_PER_COUNT_PARTITION = 8
 
 
@@ -113,23 +114,16 @@ def map_shards(
     A shard has each ``text`` once, with its ``anchor``, its number of ``copies`` and the
     ``block`` and ``start`` of the earliest copy. It is in the order of those copies.
     """
-    to_table, place = table_maker(schema), ["id_key", "block", "start"]
+    to_table = table_maker(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, windowing):
-            in_order = shard.sort_by([(name, "ascending") for name in place])
+            in_order = shard.sort_by([(name, "ascending") for name in _PLACE])
             yield from to_table(function(in_order)).to_batches()
 
-    earliest = F.min(F.struct(*place, "windows")).alias("earliest")
-    return (
-        _spread_crowds(suspects.where("copies > 0"), windowing)
-        .repartition("anchor")
-        .groupBy("anchor", "text")
-        .agg(F.sum("copies").alias("copies"), earliest)
-        .sortWithinPartitions("anchor")
-        .select("anchor", "text", "copies", "earliest.*")
-        .mapInArrow(apply, schema)
-    )
+    # A text comes at most once from each block, so one shuffle can serve to merge and to shard.
+    by_anchor = _spread_crowds(suspects.where("copies > 0"), windowing).repartition("anchor")
+    return _distinct(by_anchor).sortWithinPartitions("anchor").mapInArrow(apply, schema)
 
 
 def window_runs(shard: pa.Table, offsets: np.ndarray, places: np.ndarray) -> dict:
@@ -180,6 +174,13 @@ def covered_spans(
     return starts, ends, {"spans": spans, "n_removed": np.diff(offsets_of(ends - starts)[firsts])}
 
 
+def _distinct(fragments: DataFrame) -> DataFrame:
+    """The earliest copy of each text, standing for all its ``copies``."""
+    earliest = F.min(F.struct(*_PLACE, "windows")).alias("earliest")
+    merged = fragments.groupBy("anchor", "text").agg(F.sum("copies").alias("copies"), earliest)
+    return merged.select("anchor", "text", "copies", "earliest.*")
+
+
 def _spread_crowds(fragments: DataFrame, windowing: Windowing) -> DataFrame:
     """Anchor anew the fragments of any anchor that has too much distinct text for a shard.
 
@@ -200,7 +201,7 @@ def _spread_crowds(fragments: DataFrame, windowing: Windowing) -> DataFrame:
             break
         settled.append(lookup(fragments, crowded, ["anchor"], "left_anti", spread_by="block"))
         crowds = lookup(fragments, crowded, ["anchor"], "left_semi", spread_by="block")
-        fragments = staged(_cut_again(crowds, windowing, anchor_share))
+        fragments = staged(_distinct(_cut_again(crowds, windowing, anchor_share)))
     return reduce(DataFrame.unionByName, settled, fragments)
 
 
