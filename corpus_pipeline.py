@@ -6,6 +6,9 @@ before it kept, and all but the last return the columns that they were given, ex
 included. Null texts count as empty, null ids come after all others, and no rows give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,14 +73,33 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    return _output_of(STAGES, spark, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from a shell or through ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the result, as Parquet")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    with discarding_materialized(spark):
+        run(spark, options.tables).write.parquet(options.output)
+
+
+def _output_of(stages: Sequence, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored result of the last of some stages. Its input is removed once that is written."""
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, (_, stage) = stages
     with discarding_materialized(spark, keep_last=True):
-        for _, stage in STAGES:
-            with discarding_materialized(spark, keep_last=True):
-                docs = staged(stage(spark, docs, sf_dir))
-    return docs
+        return staged(stage(spark, _output_of(earlier, spark, sf_dir), sf_dir))
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
     """What an operator reads, beside the whole ``document``, where none of its columns clash."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()
