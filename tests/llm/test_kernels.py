@@ -41,10 +41,10 @@ def test_induced_sorting_orders_all_suffixes_and_finds_their_common_prefixes(sym
 
 @thorough
 @given(st.lists(st.tuples(few_symbols.filter(len), st.integers(1, 2)), min_size=1), few_symbols)
-def test_matching_statistics_give_the_longest_suffix_held_twice(reference, other):
-    sequences, copies = zip(*reference)
+def test_matching_statistics_give_the_longest_suffix_held_twice(held, other):
+    sequences, copies = zip(*held)
     counts = Counter()
-    for sequence, weight in reference:
+    for sequence, weight in held:
         for length in range(1, len(sequence) + 1):
             counts.update(windows(sequence, length) * weight)
 

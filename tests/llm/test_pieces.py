@@ -1,10 +1,21 @@
 """SentencePiece encoding against a plain Viterbi search, and decoding as its inverse."""
 
+import os
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-
-from dewline.llm.pieces import UNKNOWN_PENALTY, UNKNOWN_TEXT, Vocabulary, decode, encode
+import sentencepiece
+
+from dewline.llm.pieces import (
+    DEFAULT_MODEL,
+    UNKNOWN_PENALTY,
+    UNKNOWN_TEXT,
+    Vocabulary,
+    decode,
+    encode,
+)
 from tests.llm.brute_force import best_pieces
 from tests.llm.corpora import documents, found
 from tests.samples import frame, rows_of
@@ -44,6 +55,24 @@ def test_the_public_vocabulary_gives_a_best_segmentation(spark, public):
             assert [public.pieces[piece] for piece in ids[:3]] == ["▁Hello", "▁world", ","]
 
 
+def test_a_unigram_model_file_gives_the_ids_of_the_sentencepiece_library(
+    spark, sample_fleet, public, tmp_path
+):
+    model = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
+    model.ParseFromString(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes())
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    # Sums of eighths are exact in the library's single precision too, so ties are the same.
+    for piece, score in zip(model.pieces, public.scores):
+        piece.score = round(8 * score) / 8
+    (path := tmp_path / "unigram.model").write_bytes(model.SerializeToString())
+
+    texts = pq.read_table(f"{sample_fleet()}/documents.parquet")["text"].to_pylist()
+    docs = documents(spark, list(enumerate([*texts, "  Größe   überall\n日本語 🙂𓀀 "])))
+    library = sentencepiece.SentencePieceProcessor(model_file=str(path))
+    for text, ids in found(encode(docs, Vocabulary.load(str(path))), "text", "token_ids"):
+        assert ids == library.encode(text)
+
+
 @pytest.mark.parametrize("byte_fallback", [True, False])
 def test_ties_and_unknown_characters_are_settled_as_documented(spark, byte_fallback):
     rng = random.Random(6)

@@ -46,7 +46,7 @@ def test_repeated_bytes_equal_brute_force(spark, sample_fleet):
     )
 
 
-def test_each_stage_of_the_pipeline_works_on_what_the_one_before_kept(spark, sample_fleet):
+def test_each_stage_works_on_what_the_one_before_kept(spark, sample_fleet, tmp_path):
     folder = sample_fleet()
     good = dict(found(queries.quality_scores(spark, folder), "doc_id", "predicted"))
     rows = [row for row in read_rows(folder, "documents", "doc_id", "text") if good[row[0]]]
@@ -56,7 +56,8 @@ def test_each_stage_of_the_pipeline_works_on_what_the_one_before_kept(spark, sam
     leaks = brute_force.leaks(rows, read_rows(folder, "benchmark", "item_id", "text"), 10)
     rows = [row for row, (_, _, hit, _) in zip(rows, leaks) if not hit]
 
-    result = found(corpus_pipeline.run(spark, folder), "doc_id", "text", "n_chars", "round_trip")
+    corpus_pipeline.main([folder, output := str(tmp_path / "tokens")])
+    result = found(spark.read.parquet(output), "doc_id", "text", "n_chars", "round_trip")
     assert result == in_any_order((doc_id, text, len(text), True) for doc_id, text in rows)
     assert len(good) / 2 < len(result) < sum(good.values())
 
