@@ -49,7 +49,7 @@ from dewline.sources import files
 from dewline.sources.version_log import READER_GRACE, ConcurrentChangeError, Version, VersionLog
 
 # Once a day has so many folders that were never merged, the next write merges them. What has been
-# merged waits for compaction, so no row is written more than three times.
+# merged waits for compaction, so the cost of streaming into a day stays linear.
 MERGE_AFTER = 16
 
 _MERGED = "merged-"

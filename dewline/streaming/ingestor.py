@@ -5,6 +5,7 @@ it cannot be read, the batch fails and is tried again; no message is dropped for
 """
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -41,16 +42,18 @@ def ingest_stream(
     rules: MessageRules = MessageRules(),
     every: timedelta | None = None,
     after_batch: Callable[[], None] = lambda: None,
+    lock: AbstractContextManager = nullcontext(),
 ) -> StreamingQuery:
     """Validate a stream of messages, upsert both series and quarantine what is refused.
 
     ``after_batch`` runs when a batch is written but not yet recorded as done. If it fails, the
-    batch is repeated on the next start, and so is ``after_batch``.
+    batch is repeated on the next start, and so is ``after_batch``. Both run under ``lock``.
     """
 
     def process(batch: DataFrame, _number: int) -> None:
-        ingest_messages(store, batch, rules)
-        after_batch()
+        with lock:
+            ingest_messages(store, batch, rules)
+            after_batch()
 
     return start_job(messages, store, "ingestor", process, every)
 

@@ -37,7 +37,7 @@ def run_unattended(
     ``clock``. The first of a day also compacts the days that have closed. ``when_settled`` is
     called again and again while no message is waiting and no policy is due.
     """
-    one_at_a_time, last_run = threading.Lock(), None
+    one_at_a_time, last_run = threading.RLock(), None
     written = [store.readings, store.heartbeats, store.quarantine, *map(store.rollup, ROLLUPS)]
 
     def apply_policies() -> None:
@@ -56,4 +56,5 @@ def run_unattended(
             apply_policies()
         when_settled()
 
-    run_until_stopped(ingest_stream(messages, store, rules, every, apply_policies), stop, when_idle)
+    job = ingest_stream(messages, store, rules, every, apply_policies, one_at_a_time)
+    run_until_stopped(job, stop, when_idle)
