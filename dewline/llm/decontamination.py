@@ -44,51 +44,32 @@ class _Winnowing:
     def gram(self) -> int:
         return (self.guarantee + 1) // 2
 
-    @property
-    def margin(self) -> int:
-        return self.window - self.gram
-
     def fingerprints(self, texts: DataFrame) -> DataFrame:
         """Repeat each row with ``words`` for the ``position`` of each ``fingerprint``.
 
-        The rightmost least hash of a stretch is new if it has just entered, or if a smaller one
-        has just left.
+        The leftmost least hash of a stretch is new if it has just entered, or if one that is no
+        greater has just left. This runs for every word, and array functions keep the generated
+        loop far smaller and faster than comparing element by element does.
         """
         width = self.guarantee - self.gram + 1
         hashes = f"transform({starts_of('words', self.gram)}, i -> {gram_hash('i', self.gram)})"
-        stretch = [f"hashes[first + {step}]" for step in range(width)]
-        least = f"least({', '.join(stretch)})" if width > 1 else stretch[0]
-        is_new = f"first = 0 OR {stretch[-1]} = fingerprint OR get(hashes, first - 1) < fingerprint"
-        steps = " ".join(f"WHEN {stretch[step]} THEN {step}" for step in reversed(range(width)))
+        stretch = f"slice(hashes, first + 1, {width})"
+        # A generator, even of one item, keeps the optimizer from copying its input into filters.
+        choice = "struct(array_min(stretch), int(array_position(stretch, array_min(stretch)) - 1))"
         return (
             texts.withColumn("hashes", F.expr(hashes))
-            .withColumn("first", F.expr(f"explode({starts_of('hashes', width)})"))
-            .withColumn("fingerprint", F.expr(least))
-            .where(is_new)
-            .withColumn("position", F.expr(f"first + CASE fingerprint {steps} END"))
-            .drop("hashes", "first")
+            .selectExpr("*", f"explode({starts_of('hashes', width)}) AS first")
+            .selectExpr("*", f"{stretch} AS stretch")
+            .selectExpr("*", f"inline(array({choice})) AS (fingerprint, step)")
+            .where(f"first = 0 OR step = {width - 1} OR get(hashes, first - 1) <= fingerprint")
+            .selectExpr(*texts.columns, "fingerprint", "first + step AS position")
         )
 
     def context(self) -> str:
-        """The k-gram at ``position`` with a margin on both sides; null beyond the text."""
-        steps = range(-self.margin, self.window)
-        return f"array({', '.join(f'get(words, position + {step})' for step in steps)})"
-
-    def extend(self, hits: DataFrame) -> DataFrame:
-        """The spans in which ``context`` and ``item_context`` agree on the ``needed`` words."""
-
-        def agreeing(places: range) -> str:
-            differ = [f"(context[{place}] = item_context[{place}]) IS NOT TRUE" for place in places]
-            return f"array_position(array({', '.join([*differ, 'true'])}), true) - 1"
-
-        before = agreeing(range(self.margin - 1, -1, -1))
-        onwards = agreeing(range(self.margin, self.margin + self.window))
-        return (
-            hits.withColumn("start", F.expr(f"position - ({before})"))
-            .withColumn("end", F.expr(f"position + {onwards}"))
-            .where("end - start >= needed")
-            .select(*KEY, "item_id", "start", "end")
-        )
+        """The words ``before`` the one at ``position``, nearest first, and from it ``onwards``."""
+        room = f"least(position, {self.window - self.gram})"
+        before = f"reverse(slice(words, position + 1 - {room}, {room}))"
+        return f"struct({before} AS before, slice(words, position + 1, {self.window}) AS onwards)"
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -144,7 +125,7 @@ def _shared_spans(rows: DataFrame, items: DataFrame, winnowing: _Winnowing) -> D
     in_context = [*KEY, "position", "fingerprint", f"{winnowing.context()} AS context"]
     if known.count() * _CONTEXT_ROWS <= broadcast_rows(rows.sparkSession):
         hits = prints.join(F.broadcast(wanted), "fingerprint", "left_semi").selectExpr(*in_context)
-        return winnowing.extend(hits.join(F.broadcast(known), "fingerprint"))
+        return _extended(hits.join(F.broadcast(known), "fingerprint"))
 
     bare, place = prints.select(*KEY, "position", "fingerprint"), "text_key, position"
     places = lookup(bare, wanted, ["fingerprint"], "left_semi", spread_by=place)
@@ -156,7 +137,19 @@ def _shared_spans(rows: DataFrame, items: DataFrame, winnowing: _Winnowing) -> D
         .withColumn("fingerprint", F.expr(gram_hash("position", winnowing.gram)))
         .selectExpr(*in_context)
     )
-    return winnowing.extend(lookup(hits, known, ["fingerprint"], "inner", spread_by=place))
+    return _extended(lookup(hits, known, ["fingerprint"], "inner", spread_by=place))
+
+
+def _extended(hits: DataFrame) -> DataFrame:
+    """The spans in which ``context`` and ``item_context`` agree on the ``needed`` words."""
+
+    def agreeing(side: str) -> str:
+        same = f"zip_with(context.{side}, item_context.{side}, (own, other) -> own <=> other)"
+        return f"(array_position(array_append({same}, false), false) - 1)"
+
+    start, end = f"position - {agreeing('before')}", f"position + {agreeing('onwards')}"
+    spans = hits.select(*KEY, "item_id", "needed", *named(start=start, end=end))
+    return spans.where("end - start >= needed").drop("needed")
 
 
 def _maximal(spans: DataFrame) -> DataFrame:
