@@ -35,6 +35,7 @@ _FEATURES = 1 << _FEATURE_BITS
 _ALWAYS = 0
 _COUNT_RANGES = 64
 _FOLDS = 3
+_MODEL = "ratios binary, weights binary, slope double, intercept double"
 
 # What stands for each byte in a word's shape: the first of its kind, or else itself.
 _BYTE_KINDS = np.minimum(np.arange(256, dtype=np.uint64), 0x80)
@@ -62,7 +63,7 @@ def fit_quality(
 ) -> QualityModel:
     """Learn the 0 or 1 in the column ``label`` of ``labels`` from the texts alone.
 
-    The log-count ratios cover all labelled documents. The weights and the sigmoid are fitted on
+    The log-count ratios cover all labelled documents. One task fits the weights and the sigmoid on
     a sample, drawn by hash, of at most ``max_fit_rows`` of them and about ``max_fit_ngrams``
     indicators. ``cost`` weighs the hinge loss against the size of the weights.
 
@@ -85,9 +86,13 @@ def fit_quality(
             .select("draw", "label", features("text").alias("features"))
             .orderBy("draw")
             .limit(max_fit_rows)
-            .toArrow()
         )
-    return _fit(sample, counts, cost)
+        fitted = sample.groupBy().applyInArrow(lambda rows: _fit(rows, counts, cost), _MODEL)
+        model = fitted.first()
+    if model is None:
+        return QualityModel(np.ones(_FEATURES), np.zeros(_FEATURES), slope=0.0, intercept=0.0)
+    ratios, weights = (np.frombuffer(model[name], np.float32) for name in ("ratios", "weights"))
+    return QualityModel(ratios, weights, model.slope, model.intercept)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -192,7 +197,7 @@ def _log_count_ratios(counts: np.ndarray, without: tuple[int, int] = (0, 0)) ->
     return ratios
 
 
-def _fit(sample: pa.Table, counts: np.ndarray, cost: float) -> QualityModel:
+def _fit(sample: pa.Table, counts: np.ndarray, cost: float) -> pa.Table:
     """Fit the weights, and the sigmoid on margins of rows that the weights did not see.
 
     A row is scaled by ratios that leave its own counts out. Otherwise its rare n-grams would
@@ -212,5 +217,6 @@ def _fit(sample: pa.Table, counts: np.ndarray, cost: float) -> QualityModel:
         seen = np.flatnonzero(folds != fold)
         weights = fit_hinge([rows[row] for row in seen], labels[seen], _FEATURES, cost)
         margins[fold::_FOLDS] = [weights[where] @ values for where, values in rows[fold::_FOLDS]]
-    weights = fit_hinge(rows, labels, _FEATURES, cost)
-    return QualityModel(_log_count_ratios(counts), weights, *fit_sigmoid(margins, labels))
+    arrays = _log_count_ratios(counts), fit_hinge(rows, labels, _FEATURES, cost)
+    values = *(array.tobytes() for array in arrays), *fit_sigmoid(margins, labels)
+    return pa.table([[value] for value in values], ["ratios", "weights", "slope", "intercept"])
