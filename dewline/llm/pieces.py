@@ -5,17 +5,17 @@ a vocabulary that has byte pieces, decoding gives back exactly the text that was
 """
 
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.llm.documents import by_portion, text
+from dewline.llm.documents import by_portion, text, unwrapped, wrapped
 from dewline.llm.kernels.arrays import from_binary, from_lists, to_binary, to_lists
 from dewline.llm.kernels.double_array import build_trie
 from dewline.llm.kernels.viterbi import Unigram, segment
@@ -76,15 +76,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     text contains it, which keeps it apart from a space. Null and empty texts have no tokens.
     Every row and column stays, except an earlier ``token_ids``.
     """
-    spark, prefix = docs.sparkSession, b" " * vocabulary.leading_space
-    model = _unigram(vocabulary)
-
-    def to_ids(texts: pa.Array) -> pa.Array:
-        raw = texts.cast(pa.binary())
-        spaced = pc.if_else(pc.equal(raw, b""), raw, pc.binary_join_element_wise(prefix, raw, b""))
-        return to_lists(*segment(model, *from_binary(spaced)))
-
-    encoded = by_portion(to_ids, "array<int>", block_bytes(spark))
+    encoded = by_portion(_encoder(vocabulary), "array<int>", block_bytes(docs.sparkSession))
     return docs.withColumn("token_ids", encoded(text()))
 
 
@@ -96,6 +88,37 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     as U+FFFD, and a null list as the empty text. Every row and column stays, except an earlier
     ``decoded``.
     """
+    spelled = by_portion(_decoder(vocabulary), "binary", block_bytes(rows.sparkSession))
+    return rows.withColumn("decoded", _as_text(spelled(F.col("token_ids").try_cast("array<int>"))))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """What :func:`encode` and then :func:`decode` give, with one Python worker a task for both."""
+    to_ids, to_bytes = _encoder(vocabulary), _decoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = to_ids(texts)
+        return pa.StructArray.from_arrays([ids, to_bytes(ids)], ["ids", "spelled"])
+
+    limit = block_bytes(docs.sparkSession)
+    both = by_portion(there_and_back, "ids array<int>, spelled binary", limit)
+    rows = wrapped(docs).select("row", both("text").alias("both"))
+    results = {"token_ids": F.col("both.ids"), "decoded": _as_text(F.col("both.spelled"))}
+    return unwrapped(rows.withColumns(results), *results)
+
+
+def _encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    model, prefix = _unigram(vocabulary), b" " * vocabulary.leading_space
+
+    def to_ids(texts: pa.Array) -> pa.Array:
+        raw = texts.cast(pa.binary())
+        spaced = pc.if_else(pc.equal(raw, b""), raw, pc.binary_join_element_wise(prefix, raw, b""))
+        return to_lists(*segment(model, *from_binary(spaced)))
+
+    return to_ids
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     spellings, unknown_id = _spellings(vocabulary), vocabulary.unknown_id
     spellings[unknown_id] = UNKNOWN_TEXT.encode()
     for byte, piece in vocabulary.byte_ids.items():
@@ -110,9 +133,11 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         unprefixed = pc.binary_replace_slice(spelled, 0, len(prefix), "")
         return pc.if_else(pc.starts_with(spelled, prefix), unprefixed, spelled)
 
-    spell = by_portion(to_bytes, "binary", block_bytes(rows.sparkSession))
-    decoded = spell(F.col("token_ids").try_cast("array<int>")).cast("string")
-    return rows.withColumn("decoded", F.make_valid_utf8(decoded))
+    return to_bytes
+
+
+def _as_text(spelled: Column) -> Column:
+    return F.make_valid_utf8(spelled.cast("string"))
 
 
 def _spellings(vocabulary: Vocabulary) -> list[bytes]:

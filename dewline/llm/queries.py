@@ -51,8 +51,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Each document's token ids, and whether they decode to its text."""
     vocabulary = pieces.Vocabulary.load(model_file)
-    encoded = pieces.encode(_documents(spark, folder), vocabulary)
-    return pieces.decode(encoded, vocabulary).selectExpr(
+    return pieces.round_trip(_documents(spark, folder), vocabulary).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "token_ids",

@@ -15,6 +15,7 @@ from dewline.llm.pieces import (
     Vocabulary,
     decode,
     encode,
+    round_trip,
 )
 from tests.llm.brute_force import best_pieces
 from tests.llm.corpora import documents, found
@@ -43,6 +44,7 @@ def test_every_text_comes_back_exactly(session, odd_corpus, public):
     rows = [*odd_corpus, (1, "  two  spaces "), (2, "<s>▁</s><unk><0x41>"), (3, "\U0010ffff�")]
     pairs = found(decode(encode(documents(session, rows), public), public), "text", "decoded")
     assert len(pairs) == len(rows) and all((text or "") == decoded for text, decoded in pairs)
+    assert found(round_trip(documents(session, rows), public), "text", "decoded") == pairs
 
 
 def test_the_public_vocabulary_gives_a_best_segmentation(spark, public):
