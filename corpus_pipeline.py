@@ -53,8 +53,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, their number ``n_tokens``, and whether they decode to the text."""
-    vocabulary = pieces.Vocabulary.load()
-    decoded = pieces.decode(pieces.encode(docs, vocabulary), vocabulary)
+    decoded = pieces.round_trip(docs, pieces.Vocabulary.load())
     checks = {
         "n_tokens": F.size("token_ids").cast("long"),
         "round_trip": F.expr("decoded = coalesce(text, '')"),
