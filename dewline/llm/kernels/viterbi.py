@@ -22,6 +22,8 @@ from dewline.llm.kernels.double_array import Trie, prefixes
 _FALLBACK = -1
 _NO_TOKEN = -1
 _LATTICE_STARTS = 1 << 15
+# With fewer edges in a column, as within a very long word, array operations cost more than a loop.
+_WIDE_COLUMN = 32
 
 
 class Unigram(NamedTuple):
@@ -36,6 +38,24 @@ class Unigram(NamedTuple):
     """For ``256 * a + b``, whether one token can hold the bytes ``a`` and ``b`` in a row."""
 
 
+class _Edges(NamedTuple):
+    """Possible tokens, ordered by ``columns``: where each begins within its stretch."""
+
+    columns: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+
+class _Paths(NamedTuple):
+    """For each byte position, the score and the last token of the best path that ends there."""
+
+    best: np.ndarray
+    last_start: np.ndarray
+    last_id: np.ndarray
+
+
 def segment(model: Unigram, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """The token ids of some UTF-8 texts, and the offsets of each text's ids.
 
@@ -61,22 +81,35 @@ def _best_paths(model: Unigram, data: np.ndarray, offsets: np.ndarray) -> tuple[
     columns = starts - offsets[stretches]
     by_column = np.sort((columns << 32) | np.arange(len(starts))) & 0xFFFFFFFF
 
-    best = np.full(len(data) + 1, -np.inf)
-    last_start, last_id = np.zeros((2, len(data) + 1), np.int32)
+    paths = _Paths(np.full(len(data) + 1, -np.inf), *np.zeros((2, len(data) + 1), np.int32))
     for first in range(0, len(starts), _LATTICE_STARTS):
         chosen = by_column[first : first + _LATTICE_STARTS]
         limits = offsets[stretches[chosen] + 1]
         origins, ends, ids = _lattice(model, data, starts[chosen], character_ends[chosen], limits)
         origins = chosen[origins]
-        begins, edge_columns, scores = starts[origins], columns[origins], model.scores[ids]
-        for low, high in pairwise([*run_starts(edge_columns).tolist(), len(ids)]):
-            totals = scores[low:high] + (best[begins[low:high]] if edge_columns[low] else 0)
-            (better,) = (totals > best[ends[low:high]]).nonzero()
-            edges = low + better
-            reached = ends[edges]
-            best[reached] = totals[better]
-            last_start[reached], last_id[reached] = begins[edges], ids[edges]
-    return _trace_back(model, data, offsets, last_start, last_id)
+        edges = _Edges(columns[origins], starts[origins], ends, ids, model.scores[ids])
+        wide = len(ids) >= _WIDE_COLUMN * len(run_starts(edges.columns))
+        (_extend_by_column if wide else _extend_by_edge)(paths, edges)
+    return _trace_back(model, data, offsets, paths)
+
+
+def _extend_by_column(paths: _Paths, edges: _Edges) -> None:
+    (best, last_start, last_id), (columns, begins, ends, ids, scores) = paths, edges
+    for low, high in pairwise([*run_starts(columns).tolist(), len(ids)]):
+        totals = scores[low:high] + (best[begins[low:high]] if columns[low] else 0)
+        (better,) = (totals > best[ends[low:high]]).nonzero()
+        taken = low + better
+        reached = ends[taken]
+        best[reached] = totals[better]
+        last_start[reached], last_id[reached] = begins[taken], ids[taken]
+
+
+def _extend_by_edge(paths: _Paths, edges: _Edges) -> None:
+    best, last_start, last_id = map(memoryview, paths)
+    for column, begin, end, piece, score in zip(*(array.tolist() for array in edges)):
+        total = score + best[begin] if column else score
+        if total > best[end]:
+            best[end], last_start[end], last_id[end] = total, begin, piece
 
 
 def _lattice(
@@ -94,21 +127,19 @@ def _lattice(
 
 
 def _trace_back(
-    model: Unigram,
-    data: np.ndarray,
-    offsets: np.ndarray,
-    last_start: np.ndarray,
-    last_id: np.ndarray,
+    model: Unigram, data: np.ndarray, offsets: np.ndarray, paths: _Paths
 ) -> tuple[np.ndarray, np.ndarray]:
-    token_at = np.full(len(data), _NO_TOKEN, np.int32)
-    origins, ends = offsets[:-1], offsets[1:]
-    while len(ends):
-        begins, ids = last_start[ends], last_id[ends]
-        token_at[begins] = ids
-        if (unknown := ids == _FALLBACK).any():
-            spelled = ranges(begins[unknown], (ends - begins)[unknown])
-            token_at[spelled] = model.byte_ids[data[spelled]]
-        going = begins > origins
-        origins, ends = origins[going], begins[going]
+    """Follow the best paths back from the ends of the stretches, twice as far in each pass."""
+    on_path, back = np.zeros(len(data) + 1, bool), paths.last_start
+    on_path[offsets] = True
+    while not on_path[reached := back[on_path]].all():
+        on_path[reached], back = True, back[back]
+    cuts = np.flatnonzero(on_path)
+    begins, ids = cuts[:-1], paths.last_id[cuts[1:]]
+
+    token_at, unknown = np.full(len(data), _NO_TOKEN, np.int32), ids == _FALLBACK
+    token_at[begins] = ids
+    spelled = ranges(begins[unknown], np.diff(cuts)[unknown])
+    token_at[spelled] = model.byte_ids[data[spelled]]
     tokens = np.flatnonzero(token_at != _NO_TOKEN)
     return token_at[tokens], np.searchsorted(tokens, offsets)

@@ -87,6 +87,18 @@ def test_ties_and_unknown_characters_are_settled_as_documented(spark, byte_fallb
         assert ids == list(expected_ids(text, vocabulary))
 
 
+def test_a_very_long_word_is_segmented_like_the_short_ones_beside_it(spark):
+    rng = random.Random(8)
+    names = ["a", "b", "aa", "ab", "ba", "bb", "aba", "bbab"]
+    scores = [-rng.randint(1, 4) / 2 for _ in names]
+    vocabulary = Vocabulary(["", *names], [0, *scores], 0, {}, leading_space=False)
+    lengths = [*(rng.randrange(60) for _ in range(2000)), 5000]
+    rows = [(n, "".join(rng.choices("ab", k=length))) for n, length in enumerate(lengths)]
+    encoded = encode(documents(spark, rows).coalesce(1), vocabulary)
+    for text, ids in found(encoded, "text", "token_ids"):
+        assert ids == list(expected_ids(text, vocabulary))
+
+
 def test_odd_ids_decode_to_something_defined(spark, public):
     hello, half_character = public.pieces.index("▁Hello"), public.byte_ids[0xC3]
     lists = [None, [], [1, hello, hello, 2], [hello, None, -1, 10**12], [half_character]]
