@@ -16,7 +16,6 @@ from dewline.operators.rollups import REFRESH_PERIOD, REFRESH_REACH
 from dewline.operators.series import SLICE, slice_by_quantiles, slice_by_time, with_neighbours
 from dewline.operators.views import both_kinds
 from dewline.schemas import MAC
-from dewline.sources.scratch import materialize
 
 
 def overwritten_readings(readings: DataFrame, arrivals: DataFrame, devices: DataFrame) -> DataFrame:
@@ -166,18 +165,19 @@ def reading_gaps(
 ) -> DataFrame:
     """The intervals between readings that exceed both limits; usual is the device's median."""
     times = slice_by_time(readings.where(plausible_time("time")).selectExpr(MAC, "time"))
-    intervals = materialize(
-        with_neighbours(times, [MAC], "time", ["time"]).selectExpr(
-            MAC, "time AS gap_start", f"{micros_between('time', 'next.time')} AS length"
-        )
+    # Only a long interval needs its start. Short ones, which fill a dense series, are counted.
+    lengths = (
+        with_neighbours(times, [MAC], "time", ["time"])
+        .selectExpr(MAC, "time", f"{micros_between('time', 'next.time')} AS length")
+        .selectExpr(MAC, "length", f"if(length > {micros(at_least)}, time, NULL) AS gap_start")
+        .transform(quantiles.histogram, [MAC, "gap_start"], "length")
     )
     # One device's intervals add up to at most 30 years, so they cover few distinct seconds.
     _, by_second = quantiles.duration_bins("length")
-    lengths = quantiles.histogram(intervals, [MAC], "length")
     position = {"usual": quantiles.MIDDLE["lower_middle"]}
     usual = measured(quantiles.values_at(lengths, [MAC], "length", position, [by_second]))
 
-    candidates = intervals.where(f"length > {micros(at_least)}")
+    candidates = lengths.where("gap_start IS NOT NULL")
     return (
         lookup(candidates, usual, [MAC], "inner", spread_by="gap_start")
         .where(f"length > {times_usual} * usual")
