@@ -6,7 +6,7 @@ of words and of word shapes, so that shouting, symbol soup and stutter show in u
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.expressions import named
+from dewline.llm.blocks import table_maker
 from dewline.llm.documents import by_portion, portions_of, text
 from dewline.llm.kernels.arrays import (
     from_binary,
@@ -31,7 +32,7 @@ from dewline.sources.scratch import discarding_materialized
 
 _FEATURE_BITS = 20
 _FEATURES = 1 << _FEATURE_BITS
-# The feature that every text has. It counts the documents, and its weight is the bias.
+# The feature that every text has. Its weight is the bias.
 _ALWAYS = 0
 _COUNT_RANGES = 64
 _FOLDS = 3
@@ -68,27 +69,32 @@ def fit_quality(
     indicators. ``cost`` weighs the hinge loss against the size of the weights.
 
     Labels with a null id, with another value or in contradiction to each other are ignored. A
-    null text is empty. With no labelled document, the model scores every text 0.5.
+    null text is empty. With no labelled document in the sample, the model scores every text 0.5.
     """
-    spark = docs.sparkSession
+    spark, to_table = docs.sparkSession, table_maker(_MODEL)
+
+    def fit(sample, parts):
+        if not len(sample):
+            return to_table({field.name: [] for field in fields(QualityModel)})
+        counts = from_binary(parts.sort_by("part")["counts"], np.int64)[0]
+        return to_table(_fit(sample, counts.reshape(2, _FEATURES), cost))
+
     with discarding_materialized(spark):
         examples = _labelled(docs, labels, label)
-        counts = _class_counts(examples)
-        share = min(
-            max_fit_rows / max(counts[:, _ALWAYS].sum(), 1), max_fit_ngrams / max(counts.sum(), 1)
-        )
+        parts = staged(_class_counts(examples))
+        (indicators,) = parts.selectExpr("coalesce(sum(indicators), 1)").first()
+        share = min(max_fit_rows / max(examples.count(), 1), max_fit_ngrams / indicators)
         features = by_portion(
             lambda texts: to_lists(*_indicators(texts)), "array<int>", block_bytes(spark)
         )
         sample = (
             examples.withColumn("draw", F.expr("xxhash64(doc_id, text) / pow(2, 64) + 0.5"))
-            .where(F.col("draw") <= float(share))
+            .where(F.col("draw") <= share)
             .select("draw", "label", features("text").alias("features"))
             .orderBy("draw")
             .limit(max_fit_rows)
         )
-        fitted = sample.groupBy().applyInArrow(lambda rows: _fit(rows, counts, cost), _MODEL)
-        model = fitted.first()
+        model = sample.groupBy().cogroup(parts.groupBy()).applyInArrow(fit, _MODEL).first()
     if model is None:
         return QualityModel(np.ones(_FEATURES), np.zeros(_FEATURES), slope=0.0, intercept=0.0)
     ratios, weights = (np.frombuffer(model[name], np.float32) for name in ("ratios", "weights"))
@@ -156,8 +162,11 @@ def _shapes(words: Words) -> np.ndarray:
     return shapes
 
 
-def _class_counts(examples: DataFrame) -> np.ndarray:
-    """In how many documents of each class each feature occurs. Its size is fixed."""
+def _class_counts(examples: DataFrame) -> DataFrame:
+    """In how many documents of each class each feature occurs, as one array of fixed size.
+
+    Each row has a ``part`` of these ``counts``, and their sum as ``indicators``.
+    """
     limit, schema = block_bytes(examples.sparkSession), "part long, counts binary"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,13 +185,11 @@ def _class_counts(examples: DataFrame) -> np.ndarray:
         total = 0
         for batch in batches:
             total += from_binary(batch["counts"], np.int64)[0].reshape(len(batch), -1).sum(axis=0)
-        yield pa.record_batch({"part": batch["part"][:1], "counts": [total.tobytes()]})
+        sums = {"counts": [total.tobytes()], "indicators": [total.sum()]}
+        yield pa.record_batch({"part": batch["part"][:1], **sums})
 
     per_task = examples.select("label", "text").mapInArrow(count, schema)
-    parts = per_task.groupBy("part").applyInArrow(add_up, schema).toArrow().sort_by("part")
-    if not len(parts):
-        return np.zeros((2, _FEATURES), np.int64)
-    return from_binary(parts["counts"], np.int64)[0].reshape(2, _FEATURES)
+    return per_task.groupBy("part").applyInArrow(add_up, f"{schema}, indicators long")
 
 
 def _log_count_ratios(counts: np.ndarray, without: tuple[int, int] = (0, 0)) -> np.ndarray:
@@ -197,7 +204,7 @@ def _log_count_ratios(counts: np.ndarray, without: tuple[int, int] = (0, 0)) ->
     return ratios
 
 
-def _fit(sample: pa.Table, counts: np.ndarray, cost: float) -> pa.Table:
+def _fit(sample: pa.Table, counts: np.ndarray, cost: float) -> dict:
     """Fit the weights, and the sigmoid on margins of rows that the weights did not see.
 
     A row is scaled by ratios that leave its own counts out. Otherwise its rare n-grams would
@@ -217,6 +224,10 @@ def _fit(sample: pa.Table, counts: np.ndarray, cost: float) -> pa.Table:
         seen = np.flatnonzero(folds != fold)
         weights = fit_hinge([rows[row] for row in seen], labels[seen], _FEATURES, cost)
         margins[fold::_FOLDS] = [weights[where] @ values for where, values in rows[fold::_FOLDS]]
-    arrays = _log_count_ratios(counts), fit_hinge(rows, labels, _FEATURES, cost)
-    values = *(array.tobytes() for array in arrays), *fit_sigmoid(margins, labels)
-    return pa.table([[value] for value in values], ["ratios", "weights", "slope", "intercept"])
+    slope, intercept = fit_sigmoid(margins, labels)
+    return {
+        "ratios": [_log_count_ratios(counts).tobytes()],
+        "weights": [fit_hinge(rows, labels, _FEATURES, cost).tobytes()],
+        "slope": [slope],
+        "intercept": [intercept],
+    }

@@ -50,6 +50,12 @@ def test_too_few_labels_give_their_smoothed_share(spark, known, expected):
     assert score_quality(documents(spark, []), model).collect() == []
 
 
+def test_a_sample_without_rows_leaves_every_text_in_doubt(spark):
+    docs = documents(spark, [(1, "one text"), (2, None)])
+    model = fit_quality(docs, labels(spark, [(1, 1), (2, 0)]), max_fit_ngrams=0)
+    assert found(score_quality(docs, model), "score") == [(0.5,), (0.5,)]
+
+
 def assert_scores(result, expected):
     actual = found(result, "doc_id", "n_words", "round(log10_score, 5) + 0D")
     assert actual == in_any_order(
