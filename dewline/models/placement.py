@@ -3,7 +3,9 @@
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from dewline import tuning
 from dewline.functions.clock import HOUR, bucket_number
 from dewline.functions.expressions import named, over
 from dewline.functions.measures import GOOD_HUMIDITY, GOOD_TEMPERATURE
@@ -15,9 +17,9 @@ from dewline.sources.scratch import materialize
 # By about how much two probes in one room differ, in °C and %: in the cosine and the sine of
 # their daily cycle, and in its level.
 _TOLERANCES = {"temperature": (0.2, 0.2, 2.0), "humidity": (0.7, 0.7, 1.0)}
+_PARTS = range(sum(map(len, _TOLERANCES.values())))
 
-# The parts of a climate by which neighbours are sought. A biased probe shifts none of them.
-_SEARCHED_PARTS = (0, 1, 5)
+# The curves only narrow the search. None of these changes a result.
 _CURVES = 6
 _CURVE_BITS = 9
 _STEPS_PER_TOLERANCE = 16
@@ -27,30 +29,25 @@ _NEIGHBOURS_EACH_WAY = 3
 def suggest_device_sites(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Suggest for each device the site whose other devices measured the most similar climate.
 
-    A climate is the level and the daily cycle of both measures. Similar ones lie near each other
-    on space-filling curves, so each is compared with a few neighbours and not with the fleet.
-    Devices vote for their site with their similarity, and a device's own vote is left out.
+    A climate is the level and the daily cycle of both measures. A site gets a vote from each
+    other device with the very same climate, plus the similarity, below 1, of the closest of the
+    rest. Ties go to the first site by name. The search is exact: neighbours on space-filling
+    curves show how far away the best match can be, and all within that reach are compared.
     """
     measured = materialize(_climates(readings).join(devices.select(MAC, "site_ref"), MAC))
     voters = (
         measured.where("site_ref IS NOT NULL")
-        .groupBy(*named(other="climate", site="site_ref"))
-        .agg(*named(votes="count(*)"))
+        .groupBy("climate", *named(site="site_ref"))
+        .agg(*named(identical="count(*)"))
     )
-    differences = "zip_with(climate, other, (own, theirs) -> own - theirs)"
-    similarity = f"aggregate({differences}, 1D, (product, gap) -> product / (1 + gap * gap))"
+    points = materialize(_points(measured, voters))
+    closest = _most_similar(points, materialize(_bounds(points)))
     ranking = over(["climate"], "identical + similar DESC, site")
     # Taking out a device's own vote lowers one site, so the best two are all that it can get.
     leading = materialize(
-        _neighbours(measured.select("climate").distinct())
-        .join(voters, "other")
+        voters.unionByName(closest, allowMissingColumns=True)
         .groupBy("climate", "site")
-        .agg(
-            *named(
-                identical="sum(if(other = climate, votes, 0))",
-                similar=f"max(if(other = climate, 0, {similarity}))",
-            )
-        )
+        .agg(*named(identical="coalesce(max(identical), 0)", similar="coalesce(max(similar), 0)"))
         .selectExpr("*", f"row_number() {ranking} AS place")
         .where("place <= 2")
     )
@@ -85,26 +82,104 @@ def _climates(readings: DataFrame) -> DataFrame:
     return hours.groupBy(MAC).agg(*named(hours_used="count(*)", climate=climate))
 
 
-def _neighbours(climates: DataFrame) -> DataFrame:
-    """Pair each climate with itself, and with those beside it on some shifted Z-order curves."""
+def _similarity(other: str) -> str:
+    """How like ``climate`` another one is: 1 if they are equal, and less with every gap."""
+    gaps = (f"(climate[{part}] - {other}[{part}])" for part in _PARTS)
+    return " / ".join(["1D", *(f"(1 + {gap} * {gap})" for gap in gaps)])
+
+
+def _points(measured: DataFrame, voters: DataFrame) -> DataFrame:
+    """The distinct climates of each ``scope``. One that ``seeks`` is matched to one with a site.
+
+    The whole fleet is a scope. Sites that share a climate can tie in its votes, and then their
+    own next closest devices decide, so each such site is a scope too.
+    """
+    fleet = measured.groupBy("climate").agg(
+        *named(site="min(site_ref)", shared="min(site_ref) != max(site_ref)")
+    )
+    at_sites = voters.join(fleet.drop("site"), "climate")
+    rivals = at_sites.where("shared").select("site").distinct()
+    return fleet.selectExpr("'fleet' AS scope", "climate", "site", "true AS seeks").unionByName(
+        at_sites.join(rivals, "site", "left_semi").selectExpr(
+            "concat('site ', site) AS scope", "climate", "site", "shared AS seeks"
+        )
+    )
+
+
+def _bounds(points: DataFrame) -> DataFrame:
+    """The similarity that each seeker's best match has at least, and a grid ``width`` to fit it.
+
+    The ``bound`` comes from the placed climates beside the seeker on some shifted Z-order curves.
+    """
     shift = f"curve * {(1 << _CURVE_BITS) // _CURVES + 1}"
     steps = {
         f"step_{part}": f"floor(climate[{part}] * {_STEPS_PER_TOLERANCE}) + {shift}"
-        for part in _SEARCHED_PARTS
+        for part in _PARTS
     }
-    cell = ["curve", *(f"shiftright({step}, {_CURVE_BITS})" for step in steps)]
+    cell = ", ".join(f"shiftright({step}, {_CURVE_BITS})" for step in steps)
     place = " + ".join(
         f"shiftleft(bigint(getbit({step}, {bit})), {bit * len(steps) + axis})"
         for bit in range(_CURVE_BITS)
         for axis, step in enumerate(steps)
     )
-    around = f"ROWS BETWEEN {_NEIGHBOURS_EACH_WAY} PRECEDING AND {_NEIGHBOURS_EACH_WAY} FOLLOWING"
-    along_curve = over(cell, "place, climate", around)
-    return (
-        climates.selectExpr("*", f"explode(sequence(0, {_CURVES - 1})) AS curve")
+    on_curves = (
+        points.selectExpr("*", f"explode(sequence(0, {_CURVES - 1})) AS curve")
         .select("*", *named(**steps))
-        .selectExpr("*", f"{place} AS place")
-        .select("climate", *named(near=f"collect_list(climate) {along_curve}"))
-        .selectExpr("climate", "explode(near) AS other")
-        .distinct()
+        .selectExpr(*points.columns, "curve", f"array({cell}) AS cell", f"{place} AS place")
+    )
+    along = over(["scope", "curve", "cell"], "place, climate")
+    beside = {
+        f"{way}_{rows}": f"{way}(if(site IS NULL, NULL, climate), {rows}) IGNORE NULLS {along}"
+        for way in ("lag", "lead")
+        for rows in range(1, _NEIGHBOURS_EACH_WAY + 1)
+    }
+    # Without a placed neighbour, the bound is one that every climate meets.
+    bound = f"coalesce(max(greatest({', '.join(map(_similarity, beside))})), 1e-300D)"
+    # A greater gap in any one part puts the similarity below the bound, even after rounding.
+    radius = "sqrt((1 + 1e-12D) / bound - 1)"
+    return (
+        on_curves.select("scope", "climate", "seeks", *named(**beside))
+        .where("seeks")
+        .groupBy("scope", "climate")
+        .agg(*named(bound=bound))
+        .selectExpr("*", f"pow(2, ceil(log2({radius}))) AS width")
+    )
+
+
+def _most_similar(points: DataFrame, bounds: DataFrame) -> DataFrame:
+    """For each seeker, the site of the closest other placed climate, and how ``similar`` it is.
+
+    That climate lies in the seeker's grid cell or an adjacent one. A cell is left out only if
+    even its nearest point is less similar than the bound.
+    """
+    reached = bounds.selectExpr("*", "1D AS at_best")
+    own_cell = [f"floor(climate[{part}] / width)" for part in _PARTS]
+    for part, own in enumerate(own_cell):
+        value, index = f"climate[{part}]", f"index_{part}"
+        gap = f"greatest({index} * width - {value}, {value} - ({index} + 1) * width, 0D)"
+        reached = (
+            reached.selectExpr("*", f"explode(array({own} - 1, {own}, {own} + 1)) AS {index}")
+            .withColumn("at_best", F.expr(f"at_best / (1 + {gap} * {gap})"))
+            .where("at_best >= bound")
+        )
+    # Cells with the same hash only add comparisons.
+    cell = f"xxhash64(width, {', '.join(f'index_{part}' for part in _PARTS)}) AS cell"
+    sought = materialize(reached.selectExpr("scope", "climate", "bound", cell))
+
+    # Widths are powers of two, so there are few at any size of the fleet.
+    widths = [row.width for row in bounds.select("width").distinct().collect()]
+    placed = (
+        points.where("site IS NOT NULL")
+        .repartition(tuning.shuffle_partitions(points.sparkSession), "scope", "climate")
+        .withColumn("width", F.explode(F.lit(widths).cast("array<double>")))
+        .selectExpr(
+            "scope", "site", "climate AS other", f"xxhash64(width, {', '.join(own_cell)}) AS cell"
+        )
+    )
+    close = (
+        lookup(placed, sought, ["cell", "scope"], "inner", spread_by="other")
+        .selectExpr("*", f"{_similarity('other')} AS similar")
+        .where("similar >= bound AND other != climate")
+        .select("scope", "climate", "site", "similar")
     )
+    return first_per_key(close, ["scope", "climate"], "similar DESC, site").drop("scope")
