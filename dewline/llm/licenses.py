@@ -2,11 +2,12 @@
 
 Every k-gram of a document that a template also has votes for a diagonal: the word at which the
 template would begin. An exact quotation puts all its votes on one diagonal. Each added or
-missing word moves the later votes to the next one, so neighbouring diagonals are merged. The
-span of a well-supported band is then compared with the template word by word.
+missing word moves the later votes to the next one, so neighbouring diagonals are merged. A
+well-supported band spans all the words that a quotation on its diagonals could reach, and the
+stretch of them with the fewest edits against the template is the match.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +37,8 @@ def scan_licenses(
     Case and punctuation do not count; see :mod:`dewline.llm.words`. A place has its ``start``
     and ``end`` (in words from 0, end excluded), the position of its ``template``, its ``label``
     and a ``score``: 1 less the edits of words per word of the template. Every exact quotation is
-    listed. An inexact one needs ``min_score``, gaps of at most ``max_shift`` words, and no better
-    match on half of its span.
+    listed. An inexact one needs ``min_score`` and no better match on half of its span, and may be
+    missed if it has a gap of over ``max_shift`` words. It begins and ends with a matching word.
 
     Every row stays, repeated or not and whatever its id. A null text has no words. The two
     columns replace any of the same names.
@@ -65,7 +66,8 @@ def scan_licenses(
         .select("row", *named(n_words="bigint(size(words))"), _verified(catalog).alias("found"))
     )
     overlap = "least(own.end, other.end) - greatest(own.start, other.start)"
-    beats = f"other.score > own.score AND 2 * ({overlap}) >= own.end - own.start"
+    repeats = "other.score = own.score AND other.template = own.template AND other < own"
+    beats = f"(other.score > own.score OR {repeats}) AND 2 * ({overlap}) >= own.end - own.start"
     best = f"filter(found, own -> own.score = 1 OR NOT exists(found, other -> {beats}))"
     return unwrapped(found.withColumn("licenses", F.expr(best)), "n_words", "licenses")
 
@@ -88,61 +90,101 @@ def _template_grams(spark: SparkSession, catalog: Column) -> DataFrame:
             "place",
             "grams",
             f"grams - {GRAM} * edits AS least_votes",
-            "size(words) + edits AS most_words",
+            "edits",
         )
     )
 
 
 def _vote(rows: DataFrame, template_grams: DataFrame) -> DataFrame:
     """The votes on each diagonal of each document and template."""
-    tally = named(
-        votes="size(collect_set(place))", start="min(position)", end=f"max(position) + {GRAM}"
-    )
     return (
         rows.select(*KEY, words_column())
         .selectExpr("*", f"explode({starts_of('words', GRAM)}) AS position")
         .selectExpr(*KEY, "position", f"{gram_hash('position', GRAM)} AS gram")
         .join(F.broadcast(template_grams), "gram")
         .withColumn("diagonal", F.expr("position - place"))
-        .groupBy(*KEY, "template", "grams", "least_votes", "most_words", "diagonal")
-        .agg(*tally)
+        .groupBy(*KEY, "template", "grams", "least_votes", "edits", "diagonal")
+        .agg(*named(votes="size(collect_set(place))"))
     )
 
 
 def _merge_diagonals(diagonals: DataFrame, max_shift: int) -> DataFrame:
-    """The ``span`` of each band with enough votes. A complete diagonal is a band of its own."""
+    """The ``span`` of each band with enough votes. A complete diagonal is a band of its own.
+
+    A span runs from where the template would begin to where it would end, with room for added
+    words. A band that is wider than one quotation can be has several spans, which overlap.
+    """
     alike = [*KEY, "template", "complete"]
     shift = f"diagonal - lag(diagonal) {over(alike, 'diagonal')}"
+    start = "bigint(greatest(diagonal - room, 0))"
+    end = f"bigint(least(diagonal + edits, highest) + grams + {GRAM - 1} + room)"
     return (
         diagonals.withColumn("complete", F.expr("votes = grams"))
         .where("complete OR least_votes < grams")
         .withColumn("opens", F.expr(f"complete OR coalesce({shift} > {max_shift}, true)"))
         .withColumn("band", F.expr(f"count_if(opens) {over(alike, 'diagonal', ROWS_SO_FAR)}"))
-        .groupBy(*alike, "band", "least_votes", "most_words")
-        .agg(*named(votes="sum(votes)", start="bigint(min(start))", end="bigint(max(end))"))
-        .where("votes >= least_votes AND end - start <= most_words")
-        .selectExpr(*KEY, "struct(start, end, template) AS span")
+        .groupBy(*alike, "band", "grams", "least_votes", "edits")
+        .agg(*named(votes="sum(votes)", lowest="min(diagonal)", highest="max(diagonal)"))
+        .where("votes >= least_votes")
+        .withColumn("room", F.expr("if(complete, 0, edits)"))
+        .withColumn("diagonal", F.expr("explode(sequence(lowest, highest, edits + 1))"))
+        .selectExpr(*KEY, f"struct({start} AS start, {end} AS end, template) AS span")
     )
 
 
 def _verified(catalog: Column) -> Column:
-    """Those of a document's spans that are within their template's edits, with their scores."""
+    """The best match in each of a document's spans, if it is within its template's edits."""
 
-    def compare(span: Column) -> Column:
+    def spell(span: Column) -> Column:
         known = catalog[span.template].words
         quoted = F.slice("words", (span.start + 1).cast("int"), (span.end - span.start).cast("int"))
-        letters = _one_letter_per_word(quoted, known), _one_letter_per_word(known, known)
-        edits = F.when(quoted == known, 0).otherwise(F.levenshtein(*letters))
-        return span.withField("edits", edits)
+        spelled = span.withField("quoted", _one_letter_per_word(quoted, known))
+        return spelled.withField("known", _one_letter_per_word(known, known))
+
+    def compare(span: Column) -> Column:
+        return span.withField("edits", _fewest_edits(span.quoted, span.known))
+
+    def trim_end(span: Column) -> Column:
+        return span.withField("quoted", _shortest_match(span, F.left))
+
+    def locate(span: Column) -> Column:
+        end = span.start + F.length(span.quoted)
+        start = end - F.length(_shortest_match(span, F.right))
+        return span.withField("start", start).withField("end", end).dropFields("quoted", "known")
 
     def describe(span: Column) -> Column:
         template = catalog[span.template]
         labelled = span.dropFields("edits").withField("label", template.label)
         return labelled.withField("score", 1 - span.edits / F.size(template.words))
 
-    compared = F.transform("span", compare)
+    compared = F.transform(F.transform("span", spell), compare)
     close = F.filter(compared, lambda span: span.edits <= catalog[span.template].edits)
-    return F.transform(close, describe)
+    located = F.transform(F.transform(close, trim_end), locate)
+    return F.sort_array(F.array_distinct(F.transform(located, describe)))
+
+
+def _fewest_edits(letters: Column, known: Column) -> Column:
+    """The least edit distance between ``known`` and any substring of ``letters``.
+
+    Padding that matches nothing costs its own length, however many letters it stands in for.
+    """
+    padding = F.repeat(F.lit(" "), F.length(letters))
+    padded = F.levenshtein(letters, F.concat(padding, known, padding)) - 2 * F.length(letters)
+    return F.when(letters == known, 0).otherwise(padded)
+
+
+def _shortest_match(span: Column, side: Callable[[Column, Column], Column]) -> Column:
+    """The fewest letters from one ``side`` of a span that need no more edits than all of them."""
+
+    def shorten(length: Column, power: Column) -> Column:
+        shorter = length - F.pow(F.lit(2), power).cast("int")
+        possible = shorter >= F.length(span.known) - span.edits
+        as_good = _fewest_edits(side(span.quoted, shorter), span.known) == span.edits
+        return F.when(possible & as_good, shorter).otherwise(length)
+
+    whole = F.length(span.quoted)
+    powers = F.sequence(F.ceil(F.log2(whole)), F.lit(0))
+    return side(span.quoted, F.aggregate(powers, whole, shorten))
 
 
 def _one_letter_per_word(words: Column, known: Column) -> Column:

@@ -44,6 +44,59 @@ def test_exact_and_edited_quotations_of_licenses_are_found(session):
         assert [(one.label, one.start, one.end, one.score) for one in licenses] == cases[text]
 
 
+def edits_by_end(template, words, free_start):
+    """The edit distance of the template to the words up to each end."""
+    row = [0 if free_start else end for end in range(len(words) + 1)]
+    for wanted in template:
+        above, row = row, [row[0] + 1]
+        for end, word in enumerate(words):
+            row.append(min(above[end] + (word != wanted), above[end + 1] + 1, row[-1] + 1))
+    return row
+
+
+def test_an_edit_near_the_end_of_a_notice_costs_one_edit(spark):
+    # The corrupted notices are made up for the test.
+    mpl = NOTICE["mpl-2"]
+    cases = [
+        ([*mpl[:2], "x", *mpl[3:9], "x", *mpl[10:]], 0, 17, 2),
+        (["a", *mpl[:14], "x", *mpl[15:], "b"], 1, 18, 1),
+        (["a", *mpl[:2], *mpl[3:14], *mpl[15:], "b"], 1, 16, 2),
+        (["a", *mpl[:2], "x", *mpl[2:15], "x", *mpl[15:], "b"], 1, 20, 2),
+        (mpl[1:-1], 0, 15, 2),
+        ([*mpl[:3] * 40, *mpl[:9], "x", *mpl[10:]], 120, 137, 1),
+    ]
+    docs = documents(spark, [(n, " ".join(case[0])) for n, case in enumerate(cases)])
+    scanned = scan_licenses(docs, NOTICES).orderBy("doc_id").collect()
+    assert [[(one.start, one.end, one.score) for one in row.licenses] for row in scanned] == [
+        [(start, end, 1 - edits / 17)] for _, start, end, edits in cases
+    ]
+
+
+@pytest.mark.parametrize("label", ["mpl-2", "apache-2"])
+def test_scores_are_those_of_the_closest_stretch_of_the_text(spark, label):
+    # The corrupted notices are made up for the test.
+    rng, notice, texts = random.Random(6), NOTICE[label], []
+    for _ in range(400):
+        words = list(notice)
+        for _ in range(rng.randint(1, 7)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 1)] = rng.choices(["x", *notice], k=rng.randint(0, 1))
+        before, after = (rng.choices(["x", *notice], k=rng.randint(0, 6)) for _ in range(2))
+        texts.append([*before, *words, *after])
+
+    docs = documents(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])
+    wrong = []
+    for row in scan_licenses(docs, [Template(label, " ".join(notice))]).collect():
+        words = texts[row.doc_id]
+        best = 1 - min(edits_by_end(notice, words, free_start=True)) / len(notice)
+        if [one.score for one in row.licenses] != ([best] if best >= 0.8 else []):
+            wrong.append(row.doc_id)
+        for one in row.licenses:
+            edits = edits_by_end(notice, words[one.start : one.end], free_start=False)[-1]
+            assert one.score == 1 - edits / len(notice)
+    assert not wrong, f"{len(wrong)} of {len(texts)} differ"
+
+
 def test_a_template_too_short_to_vote_is_refused(spark):
     with pytest.raises(ValueError, match="3 words"):
         scan_licenses(documents(spark, []), [Template("short", "two words")])
