@@ -25,6 +25,8 @@ _CURVE_BITS = 9
 _STEPS_PER_TOLERANCE = 16
 _NEIGHBOURS_EACH_WAY = 3
 
+_CURVE_KEY = ("scope", "curve")
+
 
 def suggest_device_sites(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Suggest for each device the site whose other devices measured the most similar climate.
@@ -106,10 +108,11 @@ def _points(measured: DataFrame, voters: DataFrame) -> DataFrame:
     )
 
 
-def _bounds(points: DataFrame) -> DataFrame:
-    """The similarity that each seeker's best match has at least, and a grid ``width`` to fit it.
+def _on_curves(points: DataFrame) -> DataFrame:
+    """Each point's ``place`` on some shifted Z-order curves, and the ``range`` that it lies in.
 
-    The ``bound`` comes from the placed climates beside the seeker on some shifted Z-order curves.
+    Ranges are cut at sampled quantiles of the place, so they stay small however alike the
+    climates are. The rows are written out, so that all who read them see the same cuts.
     """
     shift = f"curve * {(1 << _CURVE_BITS) // _CURVES + 1}"
     steps = {
@@ -117,24 +120,50 @@ def _bounds(points: DataFrame) -> DataFrame:
         for part in _PARTS
     }
     cell = ", ".join(f"shiftright({step}, {_CURVE_BITS})" for step in steps)
-    place = " + ".join(
+    in_cell = " + ".join(
         f"shiftleft(bigint(getbit({step}, {bit})), {bit * len(steps) + axis})"
         for bit in range(_CURVE_BITS)
         for axis, step in enumerate(steps)
     )
-    on_curves = (
+    place = f"struct(array({cell}) AS cell, {in_cell} AS in_cell, climate) AS place"
+    spark = points.sparkSession
+    ranges = math.ceil(points.count() * _CURVES / tuning.group_rows(spark))
+    return materialize(
         points.selectExpr("*", f"explode(sequence(0, {_CURVES - 1})) AS curve")
         .select("*", *named(**steps))
-        .selectExpr(*points.columns, "curve", f"array({cell}) AS cell", f"{place} AS place")
+        .selectExpr("scope", "curve", place, "site IS NOT NULL AS placed", "seeks")
+        .repartitionByRange(max(ranges, tuning.shuffle_partitions(spark)), *_CURVE_KEY, "place")
+        .withColumn("range", F.spark_partition_id())
+    )
+
+
+def _with_edges(on_curves: DataFrame) -> DataFrame:
+    """Copy into each range the last placed point before it and the first one after it."""
+    across = over(_CURVE_KEY, "range")
+    edges = f"array(lag(highest) IGNORE NULLS {across}, lead(lowest) IGNORE NULLS {across})"
+    return on_curves.unionByName(
+        on_curves.groupBy(*_CURVE_KEY, "range")
+        .agg(*named(lowest="min(if(placed, place, NULL))", highest="max(if(placed, place, NULL))"))
+        .select(*_CURVE_KEY, "range", *named(edges=edges))
+        .select(*_CURVE_KEY, "range", *named(place="explode(edges)", placed="true", seeks="false"))
+        .where("place IS NOT NULL")
     )
-    along = over(["scope", "curve", "cell"], "place, climate")
+
+
+def _bounds(points: DataFrame) -> DataFrame:
+    """The similarity that each seeker's best match has at least, and a grid ``width`` to fit it.
+
+    The ``bound`` comes from the placed climates beside the seeker on the curves.
+    """
+    on_curves = _with_edges(_on_curves(points)).select("*", "place.climate")
+    along = over([*_CURVE_KEY, "range"], "place")
     beside = {
-        f"{way}_{rows}": f"{way}(if(site IS NULL, NULL, climate), {rows}) IGNORE NULLS {along}"
+        f"{way}_{rows}": f"{way}(if(placed, climate, NULL), {rows}) IGNORE NULLS {along}"
         for way in ("lag", "lead")
         for rows in range(1, _NEIGHBOURS_EACH_WAY + 1)
     }
-    # Without a placed neighbour, the bound is one that every climate meets.
-    bound = f"coalesce(max(greatest({', '.join(map(_similarity, beside))})), 1e-300D)"
+    # Null only if the scope has no other placed climate, and so nothing to find.
+    bound = f"max(greatest({', '.join(map(_similarity, beside))}))"
     # A greater gap in any one part puts the similarity below the bound, even after rounding.
     radius = "sqrt((1 + 1e-12D) / bound - 1)"
     return (
@@ -142,6 +171,7 @@ def _bounds(points: DataFrame) -> DataFrame:
         .where("seeks")
         .groupBy("scope", "climate")
         .agg(*named(bound=bound))
+        .where("bound IS NOT NULL")
         .selectExpr("*", f"pow(2, ceil(log2({radius}))) AS width")
     )
 

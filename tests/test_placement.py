@@ -89,3 +89,24 @@ def test_the_only_other_device_counts_at_any_distance(spark, site):
 
 def test_an_empty_fleet_gets_no_suggestions(spark):
     assert suggestions(*tables(spark, [])) == {}
+
+
+def one_room(spark):
+    """A thousand unplaced climates within one step of the curves, and a distant placed one."""
+    return spark.range(1001).selectExpr(
+        "'fleet' AS scope",
+        "array_repeat(if(id = 0, 100D, id / 1e6), 6) AS climate",
+        "if(id = 0, 'far away', NULL) AS site",
+        "id > 0 AS seeks",
+    )
+
+
+def test_alike_climates_are_cut_into_small_ranges(spread):
+    sizes = placement._on_curves(one_room(spread)).groupBy("scope", "curve", "range").count()
+    assert max(row["count"] for row in sizes.collect()) <= 2 * tuning.group_rows(spread)
+
+
+def test_a_placed_neighbour_is_carried_over_ranges_without_one(spread):
+    bounds = rows_of(placement._bounds(one_room(spread)), "100 - climate[0]", "bound")
+    assert len(bounds) == 1000
+    assert all(math.isclose(bound, (1 + gap * gap) ** -6) for gap, bound in bounds)
