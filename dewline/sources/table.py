@@ -25,6 +25,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial, reduce
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -154,7 +155,10 @@ class Table:
             # With the day in the key, a filter on it reaches every scan and prunes partitions.
             key, versions = [*self.spec.key, *self._partition], scan(small)
             if large:
-                newer = F.broadcast(versions.select(*key).alias("newer"))
+                # The other days are shuffled whole, so none of their keys is broadcast.
+                spared = set(map(day_of, large))
+                late = scan([folder for folder in small if day_of(folder) in spared])
+                newer = F.broadcast(late.select(*key).alias("newer"))
                 equals = {column.name: "<=>" for column in self.spec.schema if column.nullable}
                 same = [F.expr(f"bulk.{name} {equals.get(name, '=')} newer.{name}") for name in key]
                 against_newer = partial(scan(large).alias("bulk").join, newer, same)
@@ -294,11 +298,19 @@ class Table:
         """The largest folder of as many days as leave all their others within one broadcast."""
         sizes = {f: files.size_of(self.spark, f"{self.path}/{f}") for day in days for f in day}
         by_size = [sorted(day, key=sizes.get) for day in days]
-        largest, room = [], broadcast_limit(self.spark)
-        for others, folder in sorted((sum(map(sizes.get, day[:-1])), day[-1]) for day in by_size):
-            if (room := room - others) >= 0:
-                largest.append(folder)
-        return largest
+        others = {day[-1]: day[:-1] for day in by_size}
+        their_bytes = {largest: sum(map(sizes.get, rest)) for largest, rest in others.items()}
+        if not (chosen := _fitting(their_bytes, broadcast_limit(self.spark))):
+            return []
+        # A key takes over a hundred bytes in a hash table, however well its file is compressed.
+        counts = self._rows_per_day([folder for largest in chosen for folder in others[largest]])
+        their_rows = {largest: counts.get(day_of(largest), 0) for largest in chosen}
+        return _fitting(their_rows, tuning.broadcast_rows(self.spark))
+
+    def _rows_per_day(self, folders: Sequence[str]) -> dict[int, int]:
+        """The number of rows in the folders, by :func:`day_of`. No column of the files is read."""
+        days = self.scan(folders).select(*named(day="unix_date(day)" if self._partition else "0"))
+        return dict(days.groupBy("day").count().collect())
 
     def _write(
         self, rows: DataFrame, number: int, sort_by: Sequence[str] = (), mark: str = ""
@@ -369,6 +381,13 @@ def _layered_days(folders: Sequence[str]) -> list[list[str]]:
     return [day for day in by_day.values() if len(day) > 1]
 
 
+def _fitting(costs: Mapping[str, int], room: int) -> list[str]:
+    """As many of the folders as cost no more than ``room`` together, cheapest first."""
+    cheapest = sorted(costs, key=costs.get)
+    totals = accumulate(map(costs.get, cheapest))
+    return [folder for folder, total in zip(cheapest, totals) if total <= room]
+
+
 def _ready_to_merge(folders: Sequence[str]) -> list[str]:
     """A day's first folder may be a bulk load, so it is left alone like those merged before."""
     days = ([f for f in day[1:] if _MERGED not in f] for day in _layered_days(folders))

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 SLICE_SECONDS = "spark.dewline.sliceSeconds"
 GROUP_ROWS = "spark.dewline.groupRows"
+BROADCAST_ROWS = "spark.dewline.broadcastRows"
 
 _overriding = threading.Lock()
 _earlier_values: dict[tuple[SparkSession, str], list[str]] = {}
@@ -25,6 +26,11 @@ def group_rows(spark: SparkSession) -> int:
     return positive(spark, GROUP_ROWS, 200_000)
 
 
+def broadcast_rows(spark: SparkSession) -> int:
+    """The most keys of changed rows that are broadcast; more are matched through a shuffle."""
+    return positive(spark, BROADCAST_ROWS, 250_000)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds."""
     return positive(spark, "spark.sql.shuffle.partitions", 200)
