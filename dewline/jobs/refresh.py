@@ -11,6 +11,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from dewline import tuning
 from dewline.concurrency import run_together
 from dewline.functions.clock import MINUTE, bucket_start, ceil_to, floor_to, within
 from dewline.functions.expressions import named
@@ -212,8 +213,10 @@ def _touched_by(changes: DataFrame, rollup: Rollup) -> Callable[[DataFrame], Dat
     """A filter for the readings that share a device and a bucket with one of the changes."""
     key, bucket = [MAC, "_bucket"], f"{bucket_start('time', rollup.width)} AS _bucket"
     touched = measured(changes.selectExpr(MAC, bucket).distinct())
+    few = touched.count() <= tuning.broadcast_rows(changes.sparkSession)
 
     def keep(readings: DataFrame) -> DataFrame:
-        return lookup(readings.selectExpr("*", bucket), touched, key, "left_semi", spread_by="time")
+        bucketed = readings.selectExpr("*", bucket)
+        return lookup(bucketed, touched, key, "left_semi", spread_by="time", may_broadcast=few)
 
     return keep

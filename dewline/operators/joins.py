@@ -41,7 +41,12 @@ def measured(table: DataFrame) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, spread_by: str
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str,
+    spread_by: str,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join ``rows`` to ``table``, as ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
@@ -50,12 +55,19 @@ def lookup(
     only that key's table row is copied to them. The salt depends on the row alone, so a task
     that is run again sends every row where it went before. The keys of a stream cannot be
     counted beforehand, so it is joined without salt.
+
+    The size check goes by compressed bytes. A caller who knows that the table has too many rows
+    turns ``may_broadcast`` off, which also keeps Spark from choosing a broadcast by itself.
     """
+
+    def hinted(side: DataFrame) -> DataFrame:
+        return side if may_broadcast else side.hint("merge")
+
     on = list(on)
-    if fits_broadcast(table):
+    if may_broadcast and fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
     if rows.isStreaming:
-        return rows.join(table, on, how)
+        return rows.join(hinted(table), on, how)
 
     most_salts = _SALTS_PER_TASK * tuning.shuffle_partitions(rows.sparkSession)
     hot = F.broadcast(_hot_keys(rows, on, most_salts))
@@ -68,7 +80,7 @@ def lookup(
     salted_table = table.join(hot, on, "left").selectExpr(
         *table.columns, "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
     )
-    return salted_rows.join(salted_table, [*on, "_salt"], how).drop("_salt")
+    return salted_rows.join(hinted(salted_table), [*on, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, on: list[str], most_salts: int) -> DataFrame:
