@@ -326,7 +326,7 @@ class Table:
         path = files.new_path(self.path, f"write={number:010d}-{mark}")
         # Spark's default timestamp encoding has no statistics, so no time filter could skip data.
         encoding = "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"
-        with tuning.overridden(rows.sparkSession, *encoding):
+        with tuning.overridden(rows.sparkSession, *encoding), tuning.small_tasks(rows.sparkSession):
             laid_out.write.partitionBy(*self._partition).parquet(path)
         return self._folders_of(posixpath.basename(path))
 

@@ -2,7 +2,7 @@
 
 import threading
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
@@ -11,6 +11,12 @@ SLICE_SECONDS = "spark.dewline.sliceSeconds"
 GROUP_ROWS = "spark.dewline.groupRows"
 BROADCAST_ROWS = "spark.dewline.broadcastRows"
 
+# Both count compressed bytes. A sort holds the same rows in about ten and four times the space.
+TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 * 2**20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 32 * 2**20,
+}
+
 _overriding = threading.Lock()
 _earlier_values: dict[tuple[SparkSession, str], list[str]] = {}
 
@@ -57,3 +63,18 @@ def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
             spark.conf.set(setting, _earlier_values[spark, setting].pop())
             if not _earlier_values[spark, setting]:
                 del _earlier_values[spark, setting]
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Give a task at most ``TASK_BYTES`` of files or of a shuffle. Lower settings stay.
+
+    Spark splits a large shuffle partition only between the tasks that wrote it, so the tasks
+    after a shuffle are small only if those before it are too.
+    """
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    with ExitStack() as held:
+        for setting, most in TASK_BYTES.items():
+            size = min(most, as_bytes(spark.conf.get(setting)))
+            held.enter_context(overridden(spark, setting, str(size)))
+        yield

@@ -21,6 +21,7 @@ UPSERTING_QUERIES = [
     "refresh_hourly_rollup",
     "refresh_semi_hourly_rollup",
     "upsert_heartbeats",
+    "upsert_readings",
 ]
 
 

@@ -224,3 +224,27 @@ def test_tables_describe_themselves_to_a_later_run(spark, store):
     assert [table.spec.name for table in later.tables()] == ["copy", "devices"]
     with pytest.raises(LookupError):
         later.open("nothing")
+
+
+@pytest.mark.parametrize("write", [Table.put, Table.upsert])
+def test_no_task_sorts_and_writes_a_whole_large_day(spark, tmp_path, write):
+    session, source = spark.newSession(), str(tmp_path / "source")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    # The addresses are made up, and long so that few rows make a day of 50 MB.
+    session.range(0, 400_000, numPartitions=8).selectExpr(
+        "id AS seq",
+        "timestamp_micros(id) AS time",
+        "sha2(string(id), 512) AS device_mac_addr",
+        "1 AS temperature",
+        "1 AS humidity",
+        "timestamp_micros(id) AS reception_time",
+    ).write.parquet(source)
+    sizes = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = list(map(session.conf.get, sizes))
+
+    table = Table(session, str(tmp_path), READINGS)
+    written = write(table, session.read.parquet(source))
+    per_file = dict(table.scan(written).groupBy("_metadata.file_path").count().collect())
+    assert sum(per_file.values()) == 400_000
+    assert max(per_file.values()) <= 300_000
+    assert list(map(session.conf.get, sizes)) == before
