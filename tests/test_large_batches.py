@@ -18,6 +18,7 @@ CASE = "spark.dewline.test.case"
 
 UPSERTING_QUERIES = [
     "ingest_heartbeats",
+    "ingest_restart",
     "refresh_hourly_rollup",
     "refresh_semi_hourly_rollup",
     "upsert_heartbeats",
