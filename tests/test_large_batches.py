@@ -19,6 +19,7 @@ CASE = "spark.dewline.test.case"
 UPSERTING_QUERIES = [
     "ingest_heartbeats",
     "ingest_restart",
+    "messages_to_dashboard",
     "refresh_hourly_rollup",
     "refresh_semi_hourly_rollup",
     "upsert_heartbeats",
