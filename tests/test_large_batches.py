@@ -22,6 +22,7 @@ UPSERTING_QUERIES = [
     "messages_to_dashboard",
     "refresh_hourly_rollup",
     "refresh_semi_hourly_rollup",
+    "run_unattended",
     "upsert_heartbeats",
     "upsert_readings",
 ]
