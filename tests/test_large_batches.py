@@ -24,6 +24,7 @@ UPSERTING_QUERIES = [
     "refresh_semi_hourly_rollup",
     "run_unattended",
     "upsert_heartbeats",
+    "ingest_stream",
     "upsert_readings",
 ]
 
