@@ -59,7 +59,7 @@ def _copy(tables: list[Table], target: Store) -> list[Table]:
     def copy(table: Table) -> Table:
         rows = table.read(extra=[column.name for column in table.spec.hidden])
         horizon, copied = table.complete_since(), target.table(table.spec)
-        copied.put(rows, notes=horizon and {"complete_since": horizon.isoformat()})
+        copied.put(rows, notes=horizon and {"complete_since": horizon.isoformat()}, gather=False)
         return copied
 
     return run_together(target.spark, *(partial(copy, table) for table in tables))

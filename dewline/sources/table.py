@@ -208,15 +208,18 @@ class Table:
         spec = self.spec
         return self.put(last_write_wins(rows, spec.key, spec.newest_by or spec.key), notes)
 
-    def put(self, rows: DataFrame, notes: Mapping | None = None) -> list[str]:
-        """As :meth:`upsert`, for rows known to have unique keys, which saves a shuffle."""
+    def put(self, rows: DataFrame, notes: Mapping | None = None, gather: bool = True) -> list[str]:
+        """As :meth:`upsert`, for rows known to have unique keys, which saves a shuffle.
+
+        Rows read from another table lie together by day, and need no shuffle to ``gather`` them.
+        """
         with self._writing:
             before = self.version()
             if not self.spec.append_only and (crowded := _ready_to_merge(before.folders)):
                 # If another job has compacted or expired them, there is nothing left to do.
                 with contextlib.suppress(ConcurrentChangeError):
                     self.rewrite(crowded, lambda rows: rows)
-            written = self._write(rows, before.number + 1)
+            written = self._write(rows, before.number + 1, gather)
             if written or notes or not before.number:
                 self._publish(self._without_writes_since(before), written, notes=notes)
         return written
@@ -234,7 +237,7 @@ class Table:
             before = self.version()
             stored = self.read_folders(before.folders)
             new = rows.join(stored, list(self.spec.key), "left_anti") if before.folders else rows
-            written = self._write(complete(new, stored), before.number + 1, self.spec.key)
+            written = self._write(complete(new, stored), before.number + 1, sort_by=self.spec.key)
             self._publish(self._without_writes_since(before), written)
 
     def rewrite(
@@ -246,7 +249,7 @@ class Table:
         """Replace the rows in ``folders`` by ``change(those rows)``."""
         rows = change(self.read_folders(folders, [column.name for column in self.spec.hidden]))
         # Reusing the number keeps the result older than an upsert that lands in the meantime.
-        written = self._write(rows, last_write(folders), self.spec.key, _MERGED)
+        written = self._write(rows, last_write(folders), sort_by=self.spec.key, mark=_MERGED)
         with self._writing:
             self._publish(self.version(), written, folders, notes)
 
@@ -313,11 +316,16 @@ class Table:
         return dict(days.groupBy("day").count().collect())
 
     def _write(
-        self, rows: DataFrame, number: int, sort_by: Sequence[str] = (), mark: str = ""
+        self,
+        rows: DataFrame,
+        number: int,
+        gather: bool = True,
+        sort_by: Sequence[str] = (),
+        mark: str = "",
     ) -> list[str]:
         absent = {column.name for column in self.spec.hidden}.difference(rows.columns)
         laid_out = rows.select(*named(**_typed(self._stored_fields, absent), **self._partition))
-        if self._partition:
+        if self._partition and gather:
             # Gathers a small day in one file, and splits a large one over many tasks.
             laid_out = laid_out.hint("rebalance", *self._partition)
         if sort_by:

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from dewline.functions.clock import DAY, HOUR
+from dewline.jobs.backup import back_up, restore
 from dewline.jobs.refresh import refresh_rollup
 from dewline.jobs.serving import register_store_views
 from dewline.operators.constraints import flag_orphans, refused
@@ -13,10 +15,10 @@ from dewline.operators.messages import check_messages
 from dewline.plans.catalog import all_queries
 from dewline.plans.extract import read_all
 from dewline.schemas import MAC
-from dewline.sources.store import READINGS
+from dewline.sources.store import READINGS, Store
 from dewline.sources.table import Table
 from dewline.streaming.windows import _touched_windows
-from tests.samples import MINUTE, TEN, A, arrivals, readings
+from tests.samples import MINUTE, TEN, A, arrivals, readings, sorted_rows
 
 
 def plan_of(rows) -> str:
@@ -152,3 +154,20 @@ def test_incremental_jobs_scan_only_the_times_that_changed(spark, store, monkeyp
         assert re.search(r"PushedFilters: .*LessThanOrEqual\(time", plan_of(rows))
         assert set(re.findall(r"day=([\d-]+)", str(rows.inputFiles()))) == {"2024-01-15"}
     assert len(results) == 2
+
+
+def test_backup_and_restore_copy_merged_days_without_a_shuffle(spark, store, tmp_path, monkeypatch):
+    store.readings.put(readings(spark, (A, TEN, 1.0), (A, TEN + DAY, 2.0)))
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        shuffles.append(operators(writer._df, "Exchange"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    restored = Store(spark, str(tmp_path / "restored"))
+    back_up(store, str(tmp_path / "backup"))
+    restore(restored, str(tmp_path / "backup"))
+    assert shuffles == [0] * 4
+    assert len(restored.readings.folders()) == 2
+    assert sorted_rows(restored.readings.read()) == sorted_rows(store.readings.read())
