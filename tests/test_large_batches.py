@@ -20,6 +20,7 @@ UPSERTING_QUERIES = [
     "ingest_heartbeats",
     "ingest_restart",
     "messages_to_dashboard",
+    "query_live_views",
     "refresh_hourly_rollup",
     "refresh_semi_hourly_rollup",
     "run_unattended",
