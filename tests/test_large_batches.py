@@ -26,6 +26,7 @@ UPSERTING_QUERIES = [
     "run_unattended",
     "upsert_heartbeats",
     "ingest_stream",
+    "ingest_readings",
     "upsert_readings",
 ]
 
