@@ -20,7 +20,7 @@ from dewline.plans.extract import (
     read_period,
     scratch_store,
 )
-from dewline.sources.scratch import new_folder
+from dewline.sources.scratch import materialize, new_folder
 
 
 def latest_sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +73,8 @@ def query_live_views(
             partial(ingest.upsert_heartbeats, store, heartbeats.where(received)),
         )
         status = session.sql(serving.DEVICE_STATUS)
-        answers.append(status.selectExpr(f"{instant(as_of)} AS as_of", "*"))
+        # Left lazy, all polls would run as one plan, with all their broadcasts held at once.
+        answers.append(materialize(status.selectExpr(f"{instant(as_of)} AS as_of", "*")))
     return reduce(DataFrame.unionByName, answers)
 
 

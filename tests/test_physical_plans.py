@@ -171,3 +171,9 @@ def test_backup_and_restore_copy_merged_days_without_a_shuffle(spark, store, tmp
     assert shuffles == [0] * 4
     assert len(restored.readings.folders()) == 2
     assert sorted_rows(restored.readings.read()) == sorted_rows(store.readings.read())
+
+
+def test_finished_polls_hold_no_broadcast(spark, odd_extract):
+    answers = all_queries()["query_live_views"](spark, odd_extract)
+    assert operators(answers, "BroadcastExchange") == 0
+    assert answers.select("as_of").distinct().count() == 3
