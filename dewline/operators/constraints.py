@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, StructType
 
 from dewline.functions.expressions import named
-from dewline.operators.joins import fits_broadcast, lookup
+from dewline.operators.joins import fits_broadcast, has_few_rows, lookup
 from dewline.sources.scratch import materialize
 
 
@@ -64,15 +64,20 @@ def flag_orphans(rows: DataFrame, parent: DataFrame, key: str, spread_by: str) -
 
     If the parent is too large to broadcast, the values that it lacks are looked up instead. They
     are usually few, so the rows still need no shuffle. A stream is always joined to the parent.
+
+    Either list is counted before it is broadcast, because the driver needs over a hundred bytes
+    for each key, however well the files are compressed.
     """
     known = parent.selectExpr(key, "true AS _listed")
-    if rows.isStreaming or fits_broadcast(known):
+    few = fits_broadcast(known) and has_few_rows(known)
+    if rows.isStreaming or few:
         listed, is_orphan = known, f"{key} IS NOT NULL AND _listed IS NULL"
     else:
-        lacking = find_orphans(rows, parent, key)
+        # Without the hint, Spark would still broadcast a parent whose files are small.
+        lacking = find_orphans(rows, parent.hint("merge"), key)
         listed = materialize(lacking.selectExpr(f"missing_key AS {key}", "true AS _listed"))
-        is_orphan = "_listed IS NOT NULL"
-    joined = lookup(rows, listed, [key], "left", spread_by)
+        few, is_orphan = has_few_rows(listed), "_listed IS NOT NULL"
+    joined = lookup(rows, listed, [key], "left", spread_by, may_broadcast=few)
     return joined.selectExpr(*rows.columns, f"{is_orphan} AS is_orphan")
 
 

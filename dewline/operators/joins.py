@@ -31,6 +31,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
+def has_few_rows(table: DataFrame) -> bool:
+    """Whether a table is within :func:`tuning.broadcast_rows`. It runs a job to count the rows."""
+    return table.count() <= tuning.broadcast_rows(table.sparkSession)
+
+
 def measured(table: DataFrame) -> DataFrame:
     """Prepare an aggregated or filtered table for :func:`lookup`.
 

@@ -33,7 +33,7 @@ def group_rows(spark: SparkSession) -> int:
 
 
 def broadcast_rows(spark: SparkSession) -> int:
-    """The most keys of changed rows that are broadcast; more are matched through a shuffle."""
+    """The most changed, registered or unknown keys that are broadcast; more take a shuffle."""
     return positive(spark, BROADCAST_ROWS, 250_000)
 
 

@@ -40,11 +40,11 @@ def session_for(spark, case, setting, value):
 
 @pytest.fixture(scope="module")
 def broadcast_keys():
-    """Per case, the number of rows in each broadcast of changed keys or buckets."""
+    """Per case, the number of rows in each broadcast of changed keys, buckets or senders."""
     counts, broadcast = defaultdict(list), F.broadcast
 
     def counting(rows):
-        if {"day", "_bucket"}.intersection(rows.columns):
+        if {"day", "_bucket", "_listed"}.intersection(rows.columns):
             counts[rows.sparkSession.conf.get(CASE)].append(rows.count())
         return broadcast(rows)
 
