@@ -147,7 +147,8 @@ class Table:
             return keep(rows) if keep else rows
 
         days = [] if self.spec.append_only else _layered_days(folders)
-        large = [] if keep else self._largest_folders(days)
+        sizes = {} if keep else self._sizes(days)
+        large = [] if keep else self._largest_folders(days, sizes)
         small = [folder for day in days for folder in day if folder not in large]
         settled = sorted(set(folders).difference(large, small))
         parts = [scan(settled)] if settled or not days else []
@@ -165,8 +166,8 @@ class Table:
                 parts.append(against_newer("left_anti"))
                 versions = versions.unionByName(against_newer("left_semi"))
             # A key has at most one row per folder, so a pass before the shuffle would save nothing.
-            newest_by = [*self.spec.newest_by, "write"]
-            parts.append(last_write_wins(versions.repartition(*key), key, newest_by))
+            by_key = _shuffled(versions, key, sum(sizes.get(folder, 0) for folder in small))
+            parts.append(last_write_wins(by_key, key, [*self.spec.newest_by, "write"]))
         return reduce(DataFrame.unionByName, parts).selectExpr(*self.spec.schema.names, *extra)
 
     def read_around(
@@ -297,9 +298,13 @@ class Table:
             raise ConcurrentChangeError(f"another process is writing to {self.path}")
         return latest
 
-    def _largest_folders(self, days: Sequence[Sequence[str]]) -> list[str]:
+    def _sizes(self, days: Sequence[Sequence[str]]) -> dict[str, int]:
+        return {f: files.size_of(self.spark, f"{self.path}/{f}") for day in days for f in day}
+
+    def _largest_folders(
+        self, days: Sequence[Sequence[str]], sizes: Mapping[str, int]
+    ) -> list[str]:
         """The largest folder of as many days as leave all their others within one broadcast."""
-        sizes = {f: files.size_of(self.spark, f"{self.path}/{f}") for day in days for f in day}
         by_size = [sorted(day, key=sizes.get) for day in days]
         others = {day[-1]: day[:-1] for day in by_size}
         their_bytes = {largest: sum(map(sizes.get, rest)) for largest, rest in others.items()}
@@ -396,6 +401,14 @@ def _fitting(costs: Mapping[str, int], room: int) -> list[str]:
     return [folder for folder, total in zip(cheapest, totals) if total <= room]
 
 
+def _shuffled(rows: DataFrame, key: Sequence[str], file_bytes: int) -> DataFrame:
+    """Deal the rows by key. If the session's tasks would each sort too many, more tasks do it."""
+    tasks = tuning.tasks_for(rows.sparkSession, file_bytes)
+    if tasks > tuning.shuffle_partitions(rows.sparkSession):
+        return rows.repartition(tasks, *key)
+    return rows.repartition(*key)
+
+
 def _ready_to_merge(folders: Sequence[str]) -> list[str]:
     """A day's first folder may be a bulk load, so it is left alone like those merged before."""
     days = ([f for f in day[1:] if _MERGED not in f] for day in _layered_days(folders))

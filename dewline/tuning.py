@@ -1,5 +1,6 @@
 """Session settings that decide how work is spread over tasks. None of them changes a result."""
 
+import math
 import threading
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -10,10 +11,11 @@ from pyspark.sql import SparkSession
 SLICE_SECONDS = "spark.dewline.sliceSeconds"
 GROUP_ROWS = "spark.dewline.groupRows"
 BROADCAST_ROWS = "spark.dewline.broadcastRows"
+FILE_BYTES = "spark.sql.files.maxPartitionBytes"
 
 # Both count compressed bytes. A sort holds the same rows in about ten and four times the space.
 TASK_BYTES = {
-    "spark.sql.files.maxPartitionBytes": 16 * 2**20,
+    FILE_BYTES: 16 * 2**20,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 32 * 2**20,
 }
 
@@ -42,6 +44,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return positive(spark, "spark.sql.shuffle.partitions", 200)
 
 
+def tasks_for(spark: SparkSession, file_bytes: int) -> int:
+    """The number of tasks that share the rows of some files, if none gets over ``TASK_BYTES``."""
+    return math.ceil(file_bytes / _task_bytes(spark, FILE_BYTES))
+
+
 def positive(spark: SparkSession, setting: str, default: int) -> int:
     """The value of a setting that must be a positive integer."""
     value = int(spark.conf.get(setting, str(default)))
@@ -72,9 +79,12 @@ def small_tasks(spark: SparkSession) -> Iterator[None]:
     Spark splits a large shuffle partition only between the tasks that wrote it, so the tasks
     after a shuffle are small only if those before it are too.
     """
-    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
     with ExitStack() as held:
-        for setting, most in TASK_BYTES.items():
-            size = min(most, as_bytes(spark.conf.get(setting)))
-            held.enter_context(overridden(spark, setting, str(size)))
+        for setting in TASK_BYTES:
+            held.enter_context(overridden(spark, setting, str(_task_bytes(spark, setting))))
         yield
+
+
+def _task_bytes(spark: SparkSession, setting: str) -> int:
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    return min(TASK_BYTES[setting], as_bytes(spark.conf.get(setting)))

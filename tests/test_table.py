@@ -248,3 +248,19 @@ def test_no_task_sorts_and_writes_a_whole_large_day(spark, tmp_path, write):
     assert sum(per_file.values()) == 400_000
     assert max(per_file.values()) <= 300_000
     assert list(map(session.conf.get, sizes)) == before
+
+
+def test_a_large_unmerged_day_is_resolved_by_more_tasks_not_larger_ones(spark, tmp_path):
+    times = [TEN + timedelta(seconds=n) for n in range(4000)]
+    table = Table(spark, str(tmp_path), READINGS)
+    table.put(readings(spark, *((A, time, 1.0) for time in times)))
+    table.upsert(arrivals(spark, *((seq, A, time, 2.0) for seq, time in enumerate(times))))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    current = Table(session, str(tmp_path), READINGS).read()
+    per_task = current.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(row["count"] for row in per_task.collect()) < len(times) / 4
+    assert sorted_rows(current, "time", "temperature") == [(time, 2.0) for time in times]
